@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.dates import month_start
 from starmill.functions.sketches import distinct_sketch
+from starmill.operators.cube import exact_cube
 from starmill.plans.layers import Source, open_layers
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -19,15 +20,13 @@ def dashboard_aggregates(spark: SparkSession, source: Source) -> DataFrame:
     `rollup_level` adds 4 where years are totalled, 2 for categories and 1 for countries.
     """
     lines = open_layers(spark, source).gold.lines("category", "country", "customer_key")
-    axes = ("order_year", "category", "country")
-    cube = lines.withColumn("order_year", F.year("order_date")).cube(*axes).agg(
-        F.grouping_id().cast("int").alias("rollup_level"),
-        F.sum("sales_amount").alias("total_revenue"),
-        F.sum("quantity").alias("total_items_sold"),
-        F.count_distinct("order_number").alias("total_orders"),
-        F.count_distinct("customer_key").alias("total_customers"),
+    return exact_cube(
+        lines.withColumn("order_year", F.year("order_date")),
+        axes=("order_year", "category", "country"),
+        level="rollup_level",
+        sums={"total_revenue": "sales_amount", "total_items_sold": "quantity"},
+        counts={"total_orders": "order_number", "total_customers": "customer_key"},
     )
-    return cube.select("rollup_level", *axes, "total_revenue", "total_items_sold", "total_orders", "total_customers")
 
 
 def approx_orders_and_buyers(spark: SparkSession, source: Source) -> DataFrame:

@@ -12,18 +12,18 @@ LATEST_SALES_DATE = date(2050, 1, 1)
 # The smallest and largest numbers with the eight digits of yyyyMMdd.
 EIGHT_DIGITS = (10_000_000, 99_999_999)
 
+MONTH_LENGTHS = (31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)
+
 
 def parse_int_date(number: Column) -> Column:
     """Read an integer as yyyyMMdd; null unless it has eight digits and names a real day.
 
-    The day is reached by adding months and days, which cannot fail and needs no text parsing. An impossible
-    month or day spills into another month, and is recognised by that.
+    Taking the number apart is several times faster than parsing it as text.
     """
-    year = (number / 10_000).cast("int")
-    month = (number / 100).cast("int") % 100
-    first_of_month = F.add_months(F.lit("2000-01-01").cast("date"), (year - 2000) * 12 + month - 1)
-    day = F.date_add(first_of_month, number % 100 - 1)
-    return F.when(number.between(*EIGHT_DIGITS) & (F.month(day) == month), day)
+    year, month, day = (number / 10_000).cast("int"), (number / 100).cast("int") % 100, number % 100
+    in_month = (day >= 1) & (day <= F.get(F.expr(f"array{MONTH_LENGTHS}"), month - 1))
+    leap_day = (number % 10_000 == 229) & (F.dayofmonth(F.last_day(F.make_date(year, F.lit(2), F.lit(1)))) == 29)
+    return F.when(number.between(*EIGHT_DIGITS) & (in_month | leap_day), F.make_date(year, month, day))
 
 
 def to_int_date(day: Column) -> Column:

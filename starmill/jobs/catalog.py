@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from starmill.jobs.publish import declare_warehouse, publish_views
 from starmill.operators.frames import small_frame, union_all
 from starmill.plans.cleaning import with_load_time
 from starmill.plans.layers import DEFAULT_RUN_TIME
-from starmill.schemas import BOOLEAN, EXTRACTS, INT, TEXT, schema
+from starmill.schemas import BOOLEAN, EXTRACTS, INT, TEXT, Extract, schema
+from starmill.session import in_parallel
 from starmill.sources.tables import read_extract
 from starmill.storage.warehouse import LAYERS, Warehouse, given_or_scratch
 
@@ -22,9 +24,12 @@ COLUMNS_SCHEMA = schema(
 
 def import_extracts(warehouse: Warehouse, source: str, run_time: datetime) -> None:
     """Replace the raw tables with the typed extracts in a folder, unchanged."""
-    for extract in EXTRACTS:
+
+    def replace(extract: Extract) -> None:
         warehouse.bronze(extract).replace(with_load_time(read_extract(warehouse.spark, source, extract), run_time))
 
+    in_parallel(warehouse.spark, (partial(replace, extract) for extract in EXTRACTS))
+
 
 def list_tables(warehouse: Warehouse) -> DataFrame:
     """The tables and views that the catalog lists in the three layers, with the rows that each returns."""

@@ -56,12 +56,11 @@ def refresh_silver(warehouse: Warehouse, layers: Layers) -> LoadRun:
     """Replace the six clean tables from the raw tables of `layers`, all stamped with its run time."""
 
     def load(extract: Extract) -> dict[str, int]:
-        raw = layers.bronze(extract)
-        read, written = Observation(), Observation()
-        cleaned = CLEANERS[extract](raw.observe(read, F.count("*").alias("rows_read")), layers.run_time)
+        raw, written = layers.bronze(extract), Observation()
+        cleaned = CLEANERS[extract](raw, layers.run_time)
         warehouse.silver(extract).replace(cleaned.observe(written, F.count("*").alias("rows_written")))
-        # Once a result is known to be empty, Spark drops the plan below it, and the count of its input with it.
-        return {**(read.get if written.get["rows_written"] else {"rows_read": raw.count()}), **written.get}
+        # Observing the input instead would count rows twice whenever a lost shuffle output is recomputed.
+        return {"rows_read": raw.count(), **written.get}
 
     create_tables(warehouse, SILVER)
     return run_steps(warehouse, SILVER, layers.run_time, load)

@@ -27,17 +27,17 @@ def frequent_pairs(rows: DataFrame, min_baskets: int, block_size: int = BLOCK_SI
     basket_count, largest = sizes.agg(F.count("*"), F.max("size")).first()
 
     if (largest or 0) <= block_size:
-        blocks = _blocks(rows, "basket")
-        pairs, items = _count(_pairs_within(blocks)), blocks.select(F.explode("items").alias("item"))
+        pairs = _count(_pairs_within(_blocks(rows, "basket")))
     else:
         large = Lookup(sizes.where(F.col("size") > block_size), "basket")
-        blocks = _blocks(large.join(rows, "left_anti"), "basket")
+        small_pairs = _pairs_within(_blocks(large.join(rows, "left_anti"), "basket"))
         contents = checkpoint(large.join(rows, "inner").distinct())
-        pairs = _count_with_large_baskets(_pairs_within(blocks), contents, min_baskets, block_size)
-        items = blocks.select(F.explode("items").alias("item")).union(contents.select("item"))
+        pairs = _count_with_large_baskets(small_pairs, contents, min_baskets, block_size)
 
+    # Each item is also paired with itself, which counts its baskets in the same pass.
     frequent = checkpoint(pairs.where(F.col("together") >= min_baskets))
-    counted = _join_both_items(frequent, Lookup(items.groupBy("item").agg(F.count("*").alias("baskets")), "item"), "baskets")
+    items = Lookup(frequent.where("a = b").select("a", "together").toDF("item", "baskets"), "item")
+    counted = _join_both_items(frequent.where("a < b"), items, "baskets")
     lift = F.col("together").cast("double") * basket_count / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
     return counted.select("a", "b", "together", lift.alias("lift"))
 
@@ -74,7 +74,7 @@ def _blocks(rows: DataFrame, *keys: str) -> DataFrame:
 
 def _pairs_within(blocks: DataFrame) -> DataFrame:
     firsts = blocks.select("items", F.posexplode("items").alias("place", "a"))
-    return firsts.select("a", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("b"))
+    return firsts.select("a", F.explode(F.slice("items", F.col("place") + 1, F.size("items"))).alias("b"))
 
 
 def _pairs_across(blocks: DataFrame) -> DataFrame:

@@ -10,8 +10,11 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     """Keep each key's greatest row by `order`, then by the remaining columns; null is lowest.
 
     This is an aggregate rather than a window, so a hot key shrinks to one row per task before the shuffle, and
-    it works on a stream too.
+    it works on a stream too. The `order` columns have an aggregate of their own, so that a query that uses only
+    them does not read the rest.
     """
-    ranked = [*order, *(name for name in rows.columns if name not in keys and name not in order)]
-    latest = rows.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("latest"))
-    return latest.select(*keys, "latest.*").select(*rows.columns)
+    rest = [name for name in rows.columns if name not in keys and name not in order]
+    latest = rows.groupBy(*keys).agg(
+        F.max(F.struct(*order)).alias("_leading"), F.max(F.struct(*order, *rest)).alias("_whole")
+    )
+    return latest.select(*keys, "_leading.*", *(f"_whole.{name}" for name in rest)).select(*rows.columns)

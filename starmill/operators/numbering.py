@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.frames import COPIES, condense
-from starmill.session import shuffle_partitions
+from starmill.session import rows_for_one_task, shuffle_partitions
 from starmill.storage.scratch import checkpoint_and_measure
 
-ROWS_FOR_ONE_TASK = 100_000
 COPIES_PER_PIECE = 10_000
 RANGES_PER_PARTITION = 16
 MAX_RANGES = 1 << 16
@@ -35,22 +34,23 @@ class Numbering:
     within: tuple[str, ...] = ()
     descending: bool = False
 
-    def apply(self, rows: DataFrame, rows_for_one_task: int = ROWS_FOR_ONE_TASK) -> DataFrame:
+    def apply(self, rows: DataFrame) -> DataFrame:
         """The number, followed by `columns`. The rows are measured first, and small inputs skip the ranges."""
         spark = rows.sparkSession
         partitions = shuffle_partitions(spark)
         distinct, size = checkpoint_and_measure(condense(rows, self.columns), rows=F.count("*"), copies=F.max(COPIES))
-        if size["rows"] <= rows_for_one_task:
+        if size["rows"] <= rows_for_one_task(spark):
             counted = f"SELECT *, {self._running_count(self.within)} AS last_number FROM {{rows}}"
         else:
             counted = self._count_by_ranges("{rows}", str(size["rows"]), partitions)
         spread = (size["copies"] or 0) > COPIES_PER_PIECE
         return spark.sql(self._expand(counted, partitions if spread else None), rows=distinct)
 
-    def view_sql(self, condensed_sql: str, partitions: int) -> str:
+    def view_sql(self, rows_sql: str, partitions: int) -> str:
         """The same numbering over a query that gives `columns` and `copies`, fit for any size it may reach."""
+        condensed = f"SELECT {', '.join(self.columns)}, sum({COPIES}) AS {COPIES} FROM ({rows_sql}) GROUP BY ALL"
         counted = self._count_by_ranges("condensed", "(SELECT count(*) FROM condensed)", partitions)
-        return f"WITH condensed AS ({condensed_sql}) {self._expand(counted, partitions)}"
+        return f"WITH condensed AS ({condensed}) {self._expand(counted, partitions)}"
 
     @property
     def _direction(self) -> str:
@@ -99,17 +99,12 @@ class Numbering:
 
     def _expand(self, counted: str, partitions: int | None) -> str:
         """Writes out every copy with its own number, in pieces of bounded size that are spread over `partitions`."""
-        columns = ", ".join(self.columns)
-        pieces = f"""
-            SELECT {columns}, last_number,
-                explode(sequence(last_number - {COPIES} + 1, last_number, {COPIES_PER_PIECE})) AS first_number
-            FROM ({counted})
-        """
+        pieces = f"SELECT *, explode(sequence(0, {COPIES} - 1, {COPIES_PER_PIECE})) AS piece FROM ({counted})"
         if partitions:
-            piece = ", ".join((*self.within, "first_number"))
-            pieces = f"SELECT /*+ REPARTITION({partitions}, {piece}) */ * FROM ({pieces})"
+            spread_by = ", ".join((*self.within, *self.order, "piece"))
+            pieces = f"SELECT /*+ REPARTITION({partitions}, {spread_by}) */ * FROM ({pieces})"
         return f"""
-            SELECT explode(sequence(first_number, least(first_number + {COPIES_PER_PIECE - 1}, last_number)))
-                AS {self.name}, {columns}
+            SELECT last_number - copy AS {self.name}, {", ".join(self.columns)}
             FROM ({pieces})
+            LATERAL VIEW explode(sequence(piece, least(piece + {COPIES_PER_PIECE}, {COPIES}) - 1)) AS copy
         """

@@ -24,7 +24,7 @@ def with_load_time(rows: DataFrame, run_time: datetime) -> DataFrame:
 
 def clean_customers(raw: DataFrame, run_time: datetime) -> DataFrame:
     """Keep the latest record of each id, trim the names and spell out the codes. Records without an id go."""
-    latest = latest_per_key(raw.where(F.col("cst_id").isNotNull()), ["cst_id"], ["cst_create_date"])
+    latest = latest_per_key(raw.where(F.col("cst_id").isNotNull()), ["cst_id"], ["cst_create_date", "cst_key"])
     cleaned = latest.withColumns(
         {
             "cst_firstname": F.trim("cst_firstname"),

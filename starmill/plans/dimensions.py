@@ -4,12 +4,14 @@ Each is defined once, in Spark SQL, and that text serves both DataFrames and cat
 category row repeats the dimension row; until keys are handed out, such repeats are only counted, in `copies`.
 """
 
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmill.functions.codes import prefer_source_sql
+from starmill.operators.frames import COPIES
 from starmill.operators.numbering import Numbering
 from starmill.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, Extract
 
@@ -48,17 +50,20 @@ PRODUCT_ROWS_SQL = """
         version.prd_cost AS cost,
         version.prd_line AS product_line,
         version.prd_start_dt AS start_date,
-        count(*) AS copies
+        1L AS copies
     FROM {products} AS version
     LEFT JOIN {categories} AS listed ON version.cat_id = listed.id
     WHERE version.prd_end_dt IS NULL
-    GROUP BY ALL
 """
 
 
 @dataclass(frozen=True, eq=False)
 class Dimension:
-    """A dimension: where its rows come from, how order lines find them, and the order of its surrogate keys."""
+    """A dimension: where its rows come from, how order lines find them, and the order of its surrogate keys.
+
+    Spark cannot prune a column that `rows_sql` groups by. `grouped_inputs` names such input columns under their
+    attribute, so that they can be blanked, and are never read, when the attribute is not wanted.
+    """
 
     name: str
     surrogate_key: str
@@ -67,6 +72,7 @@ class Dimension:
     key_order: tuple[str, ...]
     rows_sql: str
     inputs: Mapping[str, Extract]
+    grouped_inputs: Mapping[str, tuple[str, str]] = field(default_factory=dict)
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -77,10 +83,13 @@ class Dimension:
         """Those of `columns` that an order line can get only from this dimension."""
         return [name for name in columns if name in self.columns and name != self.natural_key]
 
-    def rows(self, silver: Callable[[Extract], DataFrame]) -> DataFrame:
-        """The attributes and `copies`, without keys, over the clean tables."""
+    def rows(self, silver: Callable[[Extract], DataFrame], attributes: Sequence[str]) -> DataFrame:
+        """Some attributes and `copies`, without keys, over the clean tables."""
         tables = {name: silver(extract) for name, extract in self.inputs.items()}
-        return next(iter(tables.values())).sparkSession.sql(self.rows_sql, **tables)
+        for attribute, (table, column) in self.grouped_inputs.items():
+            if attribute not in attributes:
+                tables[table] = tables[table].withColumn(column, F.when(F.lit(False), F.col(column)))
+        return next(iter(tables.values())).sparkSession.sql(self.rows_sql, **tables).select(*attributes, COPIES)
 
     def numbering(self, attributes: Iterable[str]) -> Numbering:
         """The numbering that pairs keys with `attributes`.
@@ -116,6 +125,11 @@ CUSTOMER = Dimension(
     key_order=("customer_id", "country", "gender", "birthdate"),
     rows_sql=CUSTOMER_ROWS_SQL,
     inputs={"customers": CUSTOMERS, "demographics": DEMOGRAPHICS, "locations": LOCATIONS},
+    grouped_inputs={
+        "country": ("locations", "cntry"),
+        "gender": ("demographics", "gen"),
+        "birthdate": ("demographics", "bdate"),
+    },
 )
 
 PRODUCT = Dimension(

@@ -6,7 +6,7 @@ whole fact and joining it back to the dimensions. The results are the same.
 """
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from starmill.operators.frames import COPIES, condense
 from starmill.operators.lookup import Lookup
 from starmill.plans.dimensions import CUSTOMER, PRODUCT, Dimension
 from starmill.schemas import BIGINT, DATE, INT, SALES, TEXT, Extract, schema
+from starmill.session import in_parallel
 
 # The columns of the clean order lines, and their names in the star.
 SALES_NAMES = {
@@ -56,11 +57,10 @@ def measure_sums() -> list[Column]:
 
 
 class Star:
-    """The dimensions and facts over one set of clean tables. Each lookup is computed once and then reused."""
+    """The dimensions and facts over one set of clean tables."""
 
     def __init__(self, silver: Callable[[Extract], DataFrame]):
         self._silver = silver
-        self._lookups: dict[tuple[str, ...], Lookup] = {}
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -69,11 +69,12 @@ class Star:
 
     def members(self, dimension: Dimension, *attributes: str) -> DataFrame:
         """The distinct values of some attributes, with the number of dimension rows that hold each in `copies`."""
-        return condense(dimension.rows(self._silver), attributes)
+        return condense(dimension.rows(self._silver, attributes), attributes)
 
     def keyed(self, dimension: Dimension, *columns: str) -> DataFrame:
         """Some columns of the dimension, with one row per surrogate key."""
-        return dimension.numbering(columns).apply(dimension.rows(self._silver)).select(*columns)
+        numbering = dimension.numbering(columns)
+        return numbering.apply(dimension.rows(self._silver, numbering.columns)).select(*columns)
 
     def lines(self, *columns: str) -> DataFrame:
         """The sales fact with the given dimension columns, which are null for a line without a match.
@@ -82,14 +83,15 @@ class Star:
         how many it stands for, and `quantity` and `sales_amount` are their totals. Asking for both surrogate keys
         gives exactly one row per fact row. `product_number` and `customer_id` are always the line's own.
         """
-        return self.attach(self.attach(self.sales, PRODUCT, *PRODUCT.own(columns)), CUSTOMER, *CUSTOMER.own(columns))
+        lookups = (partial(self.lookup, dimension, *dimension.own(columns)) for dimension in (PRODUCT, CUSTOMER))
+        lines = self.sales
+        for lookup in in_parallel(lines.sparkSession, lookups):
+            lines = weigh(lookup.join(lines, origin=self.sales))
+        return lines
 
     def attach(self, lines: DataFrame, dimension: Dimension, *columns: str) -> DataFrame:
         """Join one dimension to some of the order lines, as `lines` does for both."""
-        wanted = (dimension.natural_key, *columns)
-        if wanted not in self._lookups:
-            self._lookups[wanted] = Lookup(self.matches(dimension, *columns), dimension.natural_key)
-        return weigh(self._lookups[wanted].join(lines, origin=self.sales))
+        return weigh(self.lookup(dimension, *columns).join(lines))
 
     def totals(self, *columns: str, **line_groups: Column) -> DataFrame:
         """The fact's measures, summed by dimension columns and by expressions over the lines.
@@ -119,6 +121,10 @@ class Star:
             F.sum("sales_amount").alias("sales_amount"),
         )
 
+    def lookup(self, dimension: Dimension, *columns: str) -> Lookup:
+        """`matches`, computed and ready to be joined to order lines."""
+        return Lookup(self.matches(dimension, *columns), dimension.natural_key)
+
     def matches(self, dimension: Dimension, *columns: str) -> DataFrame:
         """What an order line finds under each natural key.
 

@@ -55,18 +55,14 @@ def reconcile_layers(spark: SparkSession, source: Source) -> DataFrame:
     """Lines, orders, missing amounts, quantity and revenue in each layer, to show what cleaning and joining change."""
     layers = open_layers(spark, source)
     lines = {"bronze": order_lines(layers.bronze(SALES)), "silver": layers.gold.sales, "gold": layers.gold.lines()}
-    # No layer adds or drops an order number, so the costly distinct count is taken once.
-    order_count = lines["bronze"].agg(F.count_distinct("order_number")).scalar()
-    totals = union_all(
+    return union_all(
         rows.agg(
             F.lit(layer).alias("layer"),
             sum_or_zero("line_count").alias("line_count"),
+            F.count_distinct("order_number").alias("order_count"),
             sum_or_zero(F.when(F.col("sales_amount").isNull(), F.col("line_count"))).alias("missing_amounts"),
             F.sum("quantity").alias("total_quantity"),
             F.sum("sales_amount").alias("total_sales"),
         )
         for layer, rows in lines.items()
     )
-    return totals.select(
-        "layer", "line_count", order_count.alias("order_count"), "missing_amounts", "total_quantity", "total_sales"
-    )

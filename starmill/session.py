@@ -1,12 +1,20 @@
 """Session defaults, and the session settings that the library reads."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 BROADCAST_LIMIT_SETTING = "spark.starmill.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+ONE_TASK_SETTING = "spark.starmill.rowsForOneTask"
+DEFAULT_ROWS_FOR_ONE_TASK = 100_000
+
 # Results do not depend on any of these, so every job also runs in a session that was built elsewhere.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -36,3 +44,15 @@ def broadcast_limit(spark: SparkSession) -> int:
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return -1
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def rows_for_one_task(spark: SparkSession) -> int:
+    """The largest measured number of rows that is numbered in one task rather than by ranges."""
+    return int(spark.conf.get(ONE_TASK_SETTING, str(DEFAULT_ROWS_FOR_ONE_TASK)))
+
+
+def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Submit independent Spark actions together, so that small ones do not leave the cluster idle in turn."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

@@ -7,8 +7,9 @@ lists what a retention policy may remove.
 """
 
 import json
+import re
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,8 +19,10 @@ from pyspark.sql.types import StructType
 from starmill.operators.lookup import Lookup
 from starmill.storage.files import Folder
 
+COMMITS = "_commits"
 SEGMENT = "segment"
-SEGMENT_OF_FILE = rf"(/v\d+-[0-9a-f]+(?:/{SEGMENT}=\w+)?)/[^/]+$"
+WRITE_FOLDER = r"v\d+-[0-9a-f]+"
+SEGMENT_OF_FILE = rf"(/{WRITE_FOLDER}(?:/{SEGMENT}=\w+)?)/[^/]+$"
 
 
 @dataclass(frozen=True)
@@ -43,9 +46,7 @@ class Dataset:
 
     def current(self) -> Version:
         """The latest committed version; number 0 if nothing was ever committed."""
-        commits = self._folder("_commits")
-        names = [name for name in commits.names() if name.endswith(".json")]
-        return Version(**json.loads(commits.read_text(names[-1]))) if names else Version()
+        return _current_version(self.spark, self.folder)
 
     def locations(self) -> list[str]:
         """The folders that hold the rows now; an empty folder if there are none."""
@@ -111,10 +112,24 @@ class Dataset:
         if batch_id is not None and batch_id <= before.batch_id:
             return
         version = Version(before.number + 1, list(segments), before.batch_id if batch_id is None else batch_id)
-        self._folder("_commits").create_text(f"{version.number:010d}.json", json.dumps(asdict(version), indent=1))
+        self._folder(COMMITS).create_text(f"{version.number:010d}.json", json.dumps(asdict(version), indent=1))
 
     def _read(self, segments: list[str]) -> DataFrame:
         return self.spark.read.load(segments, self.format, self.schema, **self.options)
 
     def _folder(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.folder}/{name}")
+
+
+def superseded(spark: SparkSession, datasets: Sequence[str]) -> list[str]:
+    """The written folders of the given datasets that none of them uses any more. Ask while no job is writing."""
+    live = [f"{segment}/" for dataset in datasets for segment in _current_version(spark, dataset).segments]
+    folders = [Folder(spark, dataset) for dataset in datasets]
+    written = [f"{folder.path}/{name}" for folder in folders for name in folder.names() if re.fullmatch(WRITE_FOLDER, name)]
+    return [path for path in written if not any(segment.startswith(f"{path}/") for segment in live)]
+
+
+def _current_version(spark: SparkSession, dataset: str) -> Version:
+    commits = Folder(spark, f"{dataset}/{COMMITS}")
+    names = [name for name in commits.names() if name.endswith(".json")]
+    return Version(**json.loads(commits.read_text(names[-1]))) if names else Version()

@@ -1,7 +1,7 @@
 """The warehouse: stored tables under one root folder, and their names in Spark's catalog."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from starmill.plans.layers import DEFAULT_RUN_TIME, Layers
 from starmill.schemas import Extract
-from starmill.storage.dataset import SEGMENT, Dataset
+from starmill.storage.dataset import SEGMENT, Dataset, superseded
 from starmill.storage.files import Folder
 from starmill.storage.scratch import new_folder
 
@@ -27,7 +27,7 @@ class Table(Dataset):
 
     name: str
 
-    def commit(self, segments, batch_id=None) -> None:
+    def commit(self, segments: Iterable[str], batch_id: int | None = None) -> None:
         super().commit(segments, batch_id)
         self.register()
 
@@ -92,6 +92,11 @@ class Warehouse:
             run_time=run_time,
         )
 
+    def superseded(self) -> list[str]:
+        """The folders of earlier and failed writes, which a retention policy may remove."""
+        layers = [Folder(self.spark, f"{self.root}/{layer}") for layer in self.namespaces]
+        return superseded(self.spark, [f"{layer.path}/{table}" for layer in layers for table in layer.names()])
+
 
 @contextmanager
 def given_or_scratch(spark: SparkSession, warehouse: Warehouse | None) -> Iterator[Warehouse]:

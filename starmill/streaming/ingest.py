@@ -1,10 +1,13 @@
 """Loads delivered lines into the raw tables as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.operators.frames import union_all
-from starmill.schemas import BIGINT, EXTRACTS, TEXT, schema
+from starmill.schemas import BIGINT, EXTRACTS, TEXT, Extract, schema
+from starmill.session import in_parallel
 from starmill.sources.delivery import LINES_SCHEMA, PACKED_TABLE
 from starmill.sources.parsing import HEADER, LOADED, REJECTED, REJECTS_SCHEMA, parse_lines, stage_by_outcome
 from starmill.streaming.runner import StreamJob
@@ -21,12 +24,14 @@ def stream_source_files(spark: SparkSession, source: str, job: StreamJob | None
     raw = {extract: job.dataset(extract.table, schema(extract.columns, ORIGIN_SCHEMA)) for extract in EXTRACTS}
     shared = {REJECTED: job.dataset("quarantine", REJECTS_SCHEMA), HEADER: job.dataset("headers", LINES_SCHEMA)}
 
+    def append(lines: DataFrame, batch_id: int, extract: Extract) -> dict[str, list[str]]:
+        parsed = parse_lines(lines.where(F.col("file_name") == extract.file_name), extract.columns)
+        segments = stage_by_outcome(parsed, raw[extract])
+        raw[extract].add(segments[LOADED], batch_id)
+        return segments
+
     def store(lines: DataFrame, batch_id: int) -> None:
-        staged = []
-        for extract, table in raw.items():
-            parsed = parse_lines(lines.where(F.col("file_name") == extract.file_name), extract.columns)
-            staged.append(stage_by_outcome(parsed, table))
-            table.add(staged[-1][LOADED], batch_id)
+        staged = in_parallel(spark, (partial(append, lines, batch_id, extract) for extract in EXTRACTS))
         for outcome, table in shared.items():
             table.add([segment for segments in staged for segment in segments[outcome]], batch_id)
 

@@ -26,12 +26,12 @@ def bottom_products(spark: SparkSession, source: Source, count: int = 5) -> Data
 
 def top_products_ranked(spark: SparkSession, source: Source, ranks: int = 5) -> DataFrame:
     """The products in the first ranks by highest revenue. Ties share a rank, so there may be more rows than ranks."""
-    return first_ranks(_revenue_by_name(spark, source), F.desc("total_revenue"), ranks, "revenue_rank")
+    return first_ranks(_revenue_by_name(spark, source), "total_revenue", ranks, "revenue_rank", descending=True)
 
 
 def bottom_products_ranked(spark: SparkSession, source: Source, ranks: int = 5) -> DataFrame:
     """The products in the first ranks by lowest revenue. Ties share a rank, so there may be more rows than ranks."""
-    return first_ranks(_revenue_by_name(spark, source), F.asc("total_revenue"), ranks, "revenue_rank")
+    return first_ranks(_revenue_by_name(spark, source), "total_revenue", ranks, "revenue_rank")
 
 
 def top_customers(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -11,10 +11,14 @@ def sort_with_repeats(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
 
 
-def first_ranks(rows: DataFrame, order: Column, ranks: int, name: str) -> DataFrame:
-    """Rank rows by `order` in column `name` and keep the first `ranks` ranks, ties included.
+def first_ranks(rows: DataFrame, by: str, ranks: int, name: str, descending: bool = False) -> DataFrame:
+    """Rank rows by one column, null lowest, and keep the first `ranks` ranks, ties included.
 
-    Spark applies the rank limit in every task before it brings the survivors together.
+    Any number of rows may tie, so the ranks are worked out on the distinct values. At most `ranks` of those
+    qualify, and only they are broadcast back to the rows.
     """
-    ranked = rows.withColumn(name, F.rank().over(Window.orderBy(order))).where(F.col(name) <= ranks)
-    return ranked.withColumn(name, F.col(name).cast("bigint"))
+    order = F.desc("_value") if descending else F.asc("_value")
+    leading = rows.groupBy(F.col(by).alias("_value")).count().orderBy(order).limit(ranks)
+    rank = F.sum("count").over(Window.orderBy(order)) - F.col("count") + 1
+    ranked = leading.select("_value", rank.alias(name)).where(F.col(name) <= ranks)
+    return rows.join(F.broadcast(ranked), F.col(by).eqNullSafe(F.col("_value"))).drop("_value")

@@ -70,6 +70,12 @@ def check_int_date(spark: SparkSession, source: Source) -> DataFrame:
     return counts.withColumnRenamed("value", "raw_value")
 
 
+def check_impossible_dates(spark: SparkSession, source: Source) -> DataFrame:
+    """Raw compact dates, such as 20230230, that pass `check_int_date` but name no day, so that cleaning blanks them."""
+    counts = value_counts(open_layers(spark, source).bronze(SALES), SALES_DATES, keep=rules.is_impossible_date)
+    return counts.withColumnRenamed("value", "raw_value")
+
+
 def check_order_dates(spark: SparkSession, source: Source) -> DataFrame:
     """Order lines shipped or due before they were ordered, with dates as yyyyMMdd in both layers."""
     layers = open_layers(spark, source)
@@ -89,6 +95,19 @@ def check_sales_consistency(spark: SparkSession, source: Source) -> DataFrame:
     return sort_with_repeats(in_both_layers(open_layers(spark, source), find), ["layer", *SALES_AMOUNTS])
 
 
+def check_order_consistency(spark: SparkSession, source: Source) -> DataFrame:
+    """Orders whose clean lines disagree on the customer or the order date, of which the orders fact keeps only one."""
+    numbered = open_layers(spark, source).gold.sales.where(F.col("order_number").isNotNull())
+    orders = numbered.groupBy("order_number").agg(
+        F.count("*").alias("line_count"),
+        F.min("customer_id").alias("lowest_customer_id"),
+        F.max("customer_id").alias("highest_customer_id"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+    )
+    return orders.where("lowest_customer_id < highest_customer_id OR first_order_date < last_order_date")
+
+
 def check_date_range(spark: SparkSession, source: Source) -> DataFrame:
     """The distinct birthdates that are implausibly old or lie after the run date."""
     layers = open_layers(spark, source)

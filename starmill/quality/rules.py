@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmill.functions.dates import EARLIEST_BIRTHDATE, EIGHT_DIGITS, LATEST_SALES_DATE, date_literal
+from starmill.functions.dates import EARLIEST_BIRTHDATE, EIGHT_DIGITS, LATEST_SALES_DATE, date_literal, parse_int_date
 
 
 def is_untrimmed(text: Column) -> Column:
@@ -23,6 +23,11 @@ def is_bad_int_date(number: Column, latest: date = LATEST_SALES_DATE) -> Column:
     return (number < EIGHT_DIGITS[0]) | (number > int(latest.strftime("%Y%m%d")))
 
 
+def is_impossible_date(number: Column) -> Column:
+    """The compact date lies within the plausible numbers but names no day of the calendar."""
+    return ~is_bad_int_date(number) & parse_int_date(number).isNull()
+
+
 def is_implausible_birthdate(day: Column, today: date, earliest: date = EARLIEST_BIRTHDATE) -> Column:
     """The date lies before `earliest` or after `today`. Null passes."""
     return (day < date_literal(earliest)) | (day > date_literal(today))

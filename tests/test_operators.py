@@ -174,11 +174,11 @@ def test_exact_cube_equals_the_built_in_cube(spark):
     assert bag(cube.select("x", "y", "z", "level", "total", "ps", "qs").collect()) == bag(expected.collect())
 
 
-def test_ranks_keep_ties_and_are_cut_before_the_shuffle(spark):
-    frame = spark.createDataFrame([(value,) for value in (9, 8, 8, 6, 5, 5, 4, None)], "value int")
-    ranked = first_ranks(frame, F.desc("value"), 5, "rank")
-    assert rows_of(ranked) == [(9, 1), (8, 2), (8, 2), (6, 4), (5, 5), (5, 5)]
-    assert "Partial" in plan_of(ranked).partition("Exchange SinglePartition")[2]
+def test_ranks_keep_ties_and_put_null_lowest(spark):
+    frame = spark.createDataFrame([(value,) for value in (9, 8, 8, 6, 5, 5, 4, None, None)], "value int")
+    highest = first_ranks(frame, "value", 5, "rank", descending=True)
+    assert bag(highest.collect()) == bag([(9, 1), (8, 2), (8, 2), (6, 4), (5, 5), (5, 5)])
+    assert bag(first_ranks(frame, "value", 3, "rank").collect()) == bag([(None, 1), (None, 1), (4, 3)])
 
 
 def test_sorting_spreads_equal_rows(spark):

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from starmill.functions.dates import month_start, months_crossed
 from starmill.plans.dimensions import CUSTOMER, PRODUCT
-from starmill.operators.frames import COPIES
 from starmill.plans.layers import Source, open_layers
 
 
@@ -17,7 +16,8 @@ def customer_segments(spark: SparkSession, source: Source, min_months: int = 12,
     """
     gold = open_layers(spark, source).gold
     # Every key of a repeated customer has all of that customer's lines, so one history per id serves them all.
-    histories = gold.attach(gold.sales, PRODUCT).groupBy("customer_id").agg(
+    lines = gold.lines_with(PRODUCT)
+    histories = lines.groupBy("customer_id").agg(
         F.count_distinct("order_number").alias("total_orders"),
         F.sum("sales_amount").alias("total_spend"),
         F.min("order_date").alias("first_order_date"),
@@ -40,11 +40,10 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     gold = open_layers(spark, source).gold
     active = gold.sales.select("customer_id", month_start("order_date").alias("month")).distinct().dropna()
     dated = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
-    # A customer counts once per key in the dimension.
     cells = (
-        dated.join(gold.members(CUSTOMER, "customer_id"), "customer_id")
+        dated.join(gold.matches(CUSTOMER, "customer_keys"), "customer_id")
         .groupBy("cohort_month", months_crossed("cohort_month", "month").alias("months_since"))
-        .agg(F.sum(COPIES).alias("active_customers"))
+        .agg(F.sum("customer_keys").alias("active_customers"))
     )
     sized = cells.withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
     return sized.withColumn("retention", F.col("active_customers") / F.col("cohort_size"))

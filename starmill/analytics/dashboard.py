@@ -7,6 +7,7 @@ from starmill.functions.dates import month_start
 from starmill.functions.sketches import distinct_sketch
 from starmill.operators.cube import exact_cube
 from starmill.plans.layers import Source, open_layers
+from starmill.plans.star import sum_orders
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -51,7 +52,7 @@ def approx_orders_and_buyers(spark: SparkSession, source: Source) -> DataFrame:
 
 def approx_order_value_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimates of the median and upper quantiles of order value per year, which a few huge orders cannot distort."""
-    orders = open_layers(spark, source).gold.orders().where(F.col("sales_amount").isNotNull())
+    orders = sum_orders(open_layers(spark, source).gold.lines()).where(F.col("sales_amount").isNotNull())
     quantiles = F.percentile_approx("sales_amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return orders.groupBy(F.year("order_date").alias("order_year")).agg(
         F.count("*").alias("order_count"), *(quantiles[place].alias(name) for place, name in enumerate(QUANTILES))

@@ -13,9 +13,10 @@ from starmill.plans.layers import Source, open_layers
 def order_date_range(spark: SparkSession, source: Source) -> DataFrame:
     """The first and last order date, and the calendar years between them."""
     first, last = F.min("order_date"), F.max("order_date")
-    # The dimensions can only repeat lines, which changes no extreme and no distinct count.
     return open_layers(spark, source).gold.sales.agg(
-        first.alias("first_order_date"), last.alias("last_order_date"), years_crossed(first, last).alias("years_of_sales")
+        first.alias("first_order_date"),
+        last.alias("last_order_date"),
+        years_crossed(first, last).alias("years_of_sales"),
     )
 
 

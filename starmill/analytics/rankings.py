@@ -1,10 +1,14 @@
-"""The best and worst products and customers. A null total is lowest, and unsold products and idle customers do not compete."""
+"""The best and worst products and customers.
+
+A null total is lowest. Unsold products and idle customers do not compete.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.analytics.breakdowns import CUSTOMER_LABEL, revenue_by_customer
 from starmill.operators.ordering import first_ranks
+from starmill.plans.dimensions import CUSTOMER
 from starmill.plans.layers import Source, open_layers
 
 
@@ -41,6 +45,6 @@ def top_customers(spark: SparkSession, source: Source, count: int = 10) -> DataF
 
 def customers_fewest_orders(spark: SparkSession, source: Source, count: int = 3) -> DataFrame:
     """The customers with the fewest distinct orders; ties go to the smaller key."""
-    lines = open_layers(spark, source).gold.lines(*CUSTOMER_LABEL)
+    lines = open_layers(spark, source).gold.lines_with(CUSTOMER, *CUSTOMER_LABEL)
     orders = lines.groupBy(*CUSTOMER_LABEL).agg(F.count_distinct("order_number").alias("total_orders"))
     return orders.orderBy("total_orders", "customer_key").limit(count)

@@ -6,20 +6,29 @@ from pyspark.sql import functions as F
 from starmill.functions.amounts import sum_or_zero
 from starmill.functions.dates import month_start
 from starmill.plans.layers import Source, open_layers
+from starmill.plans.star import sum_orders
 
 
 def monthly_sales_trend(spark: SparkSession, source: Source) -> DataFrame:
-    """Each month's revenue, orders and buyers, the change from the month just before, and the running revenue."""
-    dated = open_layers(spark, source).gold.lines("customer_key").where(F.col("order_date").isNotNull())
-    months = dated.groupBy(month_start("order_date").alias("order_month")).agg(
-        sum_or_zero("sales_amount").alias("revenue"),
-        F.count_distinct("order_number").alias("total_orders"),
-        F.count_distinct("customer_key").alias("total_customers"),
+    """Each month's revenue, orders and buyers, the change from the month just before, and the running revenue.
+
+    Orders and buyers are counted apart, because two distinct counts in one aggregate would triple the lines.
+    """
+    gold = open_layers(spark, source).gold
+    month = month_start("order_date")
+    per_buyer = gold.totals("customer_id", "customer_keys", order_month=month)
+    buyers = per_buyer.groupBy("order_month").agg(
+        sum_or_zero("sales_amount").alias("revenue"), sum_or_zero("customer_keys").alias("total_customers")
     )
+    orders = gold.sales.groupBy(month.alias("order_month")).agg(F.count_distinct("order_number").alias("total_orders"))
+
     in_time = Window.orderBy("order_month")
     follows_directly = F.lag("order_month").over(in_time) == F.add_months("order_month", -1)
-    return months.select(
-        "*",
+    return buyers.join(orders, "order_month").select(
+        "order_month",
+        "revenue",
+        "total_orders",
+        "total_customers",
         F.when(follows_directly, F.col("revenue") - F.lag("revenue").over(in_time)).alias("revenue_change"),
         F.sum("revenue").over(in_time).alias("running_revenue"),
     )
@@ -44,9 +53,12 @@ def order_behavior(spark: SparkSession, source: Source) -> DataFrame:
     A customer's orders of one day follow each other at a distance of 0, so orders are first summed per customer
     and day, and only the days are put in sequence.
     """
-    orders = open_layers(spark, source).gold.orders().where(F.col("order_date").isNotNull())
+    # Keys rise with ids, so the smallest known id of an order stands for its smallest key.
+    buyer = F.min(F.when(F.col("customer_keys").isNotNull(), F.col("customer_id")))
+    lines = open_layers(spark, source).gold.lines("customer_keys")
+    orders = sum_orders(lines, buyer=buyer).where(F.col("order_date").isNotNull())
     days_to_ship = F.datediff("shipping_date", "order_date")
-    days = orders.groupBy("customer_key", "order_date").agg(
+    days = orders.groupBy("buyer", "order_date").agg(
         F.count("*").alias("orders"),
         F.sum("line_count").alias("lines"),
         F.sum("sales_amount").alias("value"),
@@ -55,8 +67,8 @@ def order_behavior(spark: SparkSession, source: Source) -> DataFrame:
         F.count(days_to_ship).alias("shipped"),
         F.count_if(F.col("shipping_date") > F.col("due_date")).alias("late"),
     )
-    known = F.col("customer_key").isNotNull()
-    previous_day = F.lag("order_date").over(Window.partitionBy("customer_key").orderBy("order_date"))
+    known = F.col("buyer").isNotNull()
+    previous_day = F.lag("order_date").over(Window.partitionBy("buyer").orderBy("order_date"))
     sequenced = days.withColumn("gap", F.when(known, F.datediff("order_date", previous_day))).withColumn(
         "repeats", F.when(known, F.col("orders") - F.col("gap").isNull().cast("int")).otherwise(0)
     )

@@ -60,6 +60,6 @@ def normalize_country(text: Column, aliases: Mapping[str, str] = COUNTRIES) -> C
     return decode(name, aliases, default=respaced)
 
 
-def prefer_source_sql(primary: str, fallback: str) -> str:
-    """The label in column `primary` unless it is unknown, then `fallback`. It is SQL so that views can hold it."""
-    return f"coalesce(nullif({primary}, '{UNKNOWN}'), {fallback}, '{UNKNOWN}')"
+def prefer_source(primary: Column, fallback: Column) -> Column:
+    """The label of the leading source unless it is unknown, then that of the other source."""
+    return F.coalesce(F.nullif(primary, F.lit(UNKNOWN)), fallback, F.lit(UNKNOWN))

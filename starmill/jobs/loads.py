@@ -5,12 +5,13 @@ and running the load again gives the tables of an undisturbed load.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.jobs.publish import create_tables, publish_views
-from starmill.jobs.steps import LoadRun, run_steps
+from starmill.jobs.publish import publish_views
+from starmill.jobs.steps import LoadRun, Staged, load_layer
 from starmill.operators.frames import union_all
 from starmill.plans.cleaning import CLEANERS, with_load_time
 from starmill.plans.layers import DEFAULT_RUN_TIME, Layers, Source, open_layers
@@ -25,45 +26,41 @@ def quarantine(warehouse: Warehouse, extract: Extract) -> Table:
     return warehouse.table(CONTROL, f"{extract.table}_rejected", REJECTS_SCHEMA)
 
 
-def replace_raw_table(warehouse: Warehouse, extract: Extract, lines: DataFrame, run_time: datetime) -> dict[str, int]:
-    """Replace one raw table and its quarantine, parsing each line once, and return the row counts."""
+def stage_raw_table(warehouse: Warehouse, run_time: datetime, extract: Extract, lines: DataFrame) -> Staged:
+    """Write the next rows of one raw table and of its quarantine, parsing each line once."""
     table = warehouse.bronze(extract)
-    outcome = F.col("outcome")
-    counts = Observation()
+    observation = Observation()
     parsed = with_load_time(parse_lines(lines, extract.columns), run_time).observe(
-        counts,
-        F.count_if(outcome == LOADED).alias("rows_written"),
-        F.count_if(outcome == REJECTED).alias("rows_rejected"),
+        observation, *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in (LOADED, REJECTED))
     )
-    staged = stage_by_outcome(parsed, table)
-    quarantine(warehouse, extract).commit(staged[REJECTED])
-    table.commit(staged[LOADED])
-    return {"rows_read": sum(counts.get.values()), **counts.get}
+    segments = stage_by_outcome(parsed, table)
+    counts = observation.get
+    return Staged(
+        commits=[(quarantine(warehouse, extract), segments[REJECTED]), (table, segments[LOADED])],
+        rows_read=counts[LOADED] + counts[REJECTED],
+        rows_written=counts[LOADED],
+        rows_rejected=counts[REJECTED],
+    )
+
+
+def stage_clean_table(warehouse: Warehouse, run_time: datetime, extract: Extract, raw: DataFrame) -> Staged:
+    """Write the next rows of one clean table."""
+    table = warehouse.silver(extract)
+    written = Observation()
+    segments = table.stage(CLEANERS[extract](raw, run_time).observe(written, F.count("*").alias("rows")))
+    # Observing the input too would count rows twice whenever a lost shuffle output is recomputed.
+    return Staged(commits=[(table, list(segments.values()))], rows_read=raw.count(), rows_written=written.get["rows"])
 
 
 def refresh_bronze(warehouse: Warehouse, delivery: Delivery, run_time: datetime) -> LoadRun:
     """Replace the six raw tables from a delivery."""
-    create_tables(warehouse, BRONZE)
-    return run_steps(
-        warehouse,
-        BRONZE,
-        run_time,
-        lambda extract: replace_raw_table(warehouse, extract, delivery.lines_of(extract), run_time),
-    )
+    return load_layer(warehouse, BRONZE, run_time, delivery.lines_of, partial(stage_raw_table, warehouse, run_time))
 
 
 def refresh_silver(warehouse: Warehouse, layers: Layers) -> LoadRun:
     """Replace the six clean tables from the raw tables of `layers`, all stamped with its run time."""
-
-    def load(extract: Extract) -> dict[str, int]:
-        raw, written = layers.bronze(extract), Observation()
-        cleaned = CLEANERS[extract](raw, layers.run_time)
-        warehouse.silver(extract).replace(cleaned.observe(written, F.count("*").alias("rows_written")))
-        # Observing the input instead would count rows twice whenever a lost shuffle output is recomputed.
-        return {"rows_read": raw.count(), **written.get}
-
-    create_tables(warehouse, SILVER)
-    return run_steps(warehouse, SILVER, layers.run_time, load)
+    run_time = layers.run_time
+    return load_layer(warehouse, SILVER, run_time, layers.bronze, partial(stage_clean_table, warehouse, run_time))
 
 
 def load_bronze(
@@ -79,7 +76,7 @@ def load_bronze(
 def bronze_sales_rows(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace only the raw sales table from a source folder, and return its rows as stored."""
     with given_or_scratch(spark, warehouse) as warehouse:
-        replace_raw_table(warehouse, SALES, open_delivery(spark, source).lines_of(SALES), DEFAULT_RUN_TIME)
+        stage_raw_table(warehouse, DEFAULT_RUN_TIME, SALES, open_delivery(spark, source).lines_of(SALES)).commit()
         return warehouse.bronze(SALES).read()
 
 

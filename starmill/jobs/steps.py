@@ -1,8 +1,13 @@
-"""Runs the table loads of one layer in order, stops at the first failure, and keeps the load log."""
+"""Loads the tables of one layer, stops at the first failure, and keeps the load log.
+
+The new rows of all tables are written side by side, where no reader sees them, so that small tables do not leave
+the cluster idle. The tables then switch to their new rows strictly in load order. After a failure none switches.
+"""
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
@@ -11,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from starmill.operators.frames import small_frame
 from starmill.schemas import BIGINT, DOUBLE, EXTRACTS, INT, TEXT, TIMESTAMP, Extract, schema
+from starmill.session import Submit, side_by_side
 from starmill.storage.warehouse import CONTROL, Table, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -37,13 +43,27 @@ class LoadFailed(RuntimeError):
     """A table of a layer could not be loaded."""
 
 
-@dataclass
+@dataclass(frozen=True)
+class Staged:
+    """The rows of one step, written but not yet visible: the segments for each table to commit, and their counts."""
+
+    commits: list[tuple[Table, list[str]]]
+    rows_read: int
+    rows_written: int
+    rows_rejected: int = 0
+
+    def commit(self) -> None:
+        """Switch the tables to the staged rows."""
+        for table, segments in self.commits:
+            table.commit(segments)
+
+
+@dataclass(frozen=True)
 class Step:
     """How the load of one table went."""
 
-    step: int
     table_name: str
-    status: str = SKIPPED
+    status: str
     rows_read: int = 0
     rows_written: int = 0
     rows_rejected: int = 0
@@ -54,7 +74,7 @@ class Step:
 
 @dataclass(frozen=True)
 class LoadRun:
-    """The steps of one layer's load, and the same as rows of the load log."""
+    """The steps of one layer's load in order, and the same as rows of the load log."""
 
     layer: str
     steps: list[Step]
@@ -67,36 +87,64 @@ class LoadRun:
                 raise LoadFailed(f"{self.layer}.{step.table_name} failed with {step.error_code}: {step.error}")
 
 
+Read = Callable[[Extract], DataFrame]
+Stage = Callable[[Extract, DataFrame], Staged]
+Write = Future[tuple[Staged, float]]
+
+
 def load_log(warehouse: Warehouse) -> Table:
     """The stored log of all loads."""
     return warehouse.table(CONTROL, "load_log", LOG_SCHEMA)
 
 
-def run_steps(
-    warehouse: Warehouse, layer: str, run_time: datetime, load: Callable[[Extract], dict[str, int]]
-) -> LoadRun:
-    """Call `load`, which returns the step's row counts, for each extract until one fails. The rest are skipped."""
+def load_layer(warehouse: Warehouse, layer: str, run_time: datetime, read: Read, stage: Stage) -> LoadRun:
+    """Open each extract with `read`, write it with `stage` and commit it, until one fails. The rest are skipped.
+
+    Afterwards the catalog lists all six tables, with their new rows or their old ones.
+    """
     started = time.monotonic()
-    steps: list[Step] = []
-    for number, extract in enumerate(EXTRACTS, 1):
-        stopped = any(step.status == FAILED for step in steps)
-        steps.append(Step(number, extract.table) if stopped else _run_step(layer, number, extract, load))
+    steps = []
+    with side_by_side(warehouse.spark) as submit:
+        for extract, write in dict(_start_writes(submit, read, stage)).items():
+            step = _finish(extract, write, started)
+            steps.append(step)
+            if step.status == FAILED:
+                logger.error("%s.%s failed with %s: %s", layer, extract.table, step.error_code, step.error)
+                break
+            logger.info("%s.%s loaded: %d rows in %.1f s", layer, extract.table, step.rows_written, step.seconds)
+
+    steps += [Step(extract.table, SKIPPED) for extract in EXTRACTS[len(steps) :]]
+    for extract, step in zip(EXTRACTS, steps, strict=True):
+        if step.status != LOADED:
+            warehouse.extract_table(layer, extract).register()
 
     batch = {"run_time": run_time, "layer": layer, "batch_seconds": time.monotonic() - started}
     logger.info("%s load took %.1f s", layer, batch["batch_seconds"])
-    log = small_frame(warehouse.spark, [{**batch, **asdict(step)} for step in steps], LOG_SCHEMA)
+    entries = [{**batch, "step": number, **asdict(step)} for number, step in enumerate(steps, 1)]
+    log = small_frame(warehouse.spark, entries, LOG_SCHEMA)
     load_log(warehouse).append(log.coalesce(1))
     return LoadRun(layer, steps, log)
 
 
-def _run_step(layer: str, number: int, extract: Extract, load: Callable[[Extract], dict[str, int]]) -> Step:
-    started = time.monotonic()
+def _start_writes(submit: Submit, read: Read, stage: Stage) -> Iterator[tuple[Extract, Write]]:
+    """Starts the writes in load order. Those after a source that cannot be opened never start."""
+
+    def write(extract: Extract, source: Future[DataFrame]) -> tuple[Staged, float]:
+        started = time.monotonic()
+        return stage(extract, source.result()), time.monotonic() - started
+
+    for extract in EXTRACTS:
+        source = submit(read, extract)
+        yield extract, submit(write, extract, source)
+        if source.exception() is not None:
+            return
+
+
+def _finish(extract: Extract, write: Write, batch_start: float) -> Step:
     try:
-        step = Step(number, extract.table, LOADED, **load(extract))
+        staged, seconds = write.result()
+        staged.commit()
     except Exception as error:
-        condition = error.getCondition() if isinstance(error, PySparkException) else None
-        step = Step(number, extract.table, FAILED, error_code=condition or type(error).__name__, error=str(error))
-        logger.error("%s.%s failed with %s: %s", layer, extract.table, step.error_code, step.error)
-    step.seconds = time.monotonic() - started
-    logger.info("%s.%s %s: %d rows in %.1f s", layer, extract.table, step.status, step.rows_written, step.seconds)
-    return step
+        code = (error.getCondition() if isinstance(error, PySparkException) else None) or type(error).__name__
+        return Step(extract.table, FAILED, seconds=time.monotonic() - batch_start, error_code=code, error=str(error))
+    return Step(extract.table, LOADED, staged.rows_read, staged.rows_written, staged.rows_rejected, seconds)

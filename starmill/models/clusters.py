@@ -20,8 +20,8 @@ def customer_clusters(spark: SparkSession, source: Source, clusters: int = 5) ->
     layers = open_layers(spark, source)
     today = date_literal(layers.run_time.date())
     buyers = (
-        layers.gold.orders()
-        .where((F.col("order_date") < today) & F.col("customer_key").isNotNull())
+        layers.gold.customer_orders()
+        .where(F.col("order_date") < today)
         .groupBy("customer_key")
         .agg(
             F.datediff(today, F.max("order_date")).alias("recency_days"),

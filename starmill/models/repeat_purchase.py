@@ -24,7 +24,7 @@ def repeat_purchase_scores(spark: SparkSession, source: Source, cutoff: date = d
     A logistic regression learns from the customers as they stood one year earlier, whose outcomes are known by
     the cutoff. Later orders never reach the model.
     """
-    orders = open_layers(spark, source).gold.orders().dropna(subset=["customer_key", "order_date"])
+    orders = open_layers(spark, source).gold.customer_orders()
     today = date_literal(cutoff)
     is_example = F.col("as_of") < today
     histories, counts = checkpoint_and_measure(

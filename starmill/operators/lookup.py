@@ -4,11 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
+from starmill.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, TEXT, TIMESTAMP
 from starmill.session import broadcast_limit, shuffle_partitions
-from starmill.storage.scratch import checkpoint, checkpoint_and_measure
+from starmill.storage.scratch import checkpoint_and_measure
 
+FIXED_WIDTH_TYPES = (BOOLEAN, INT, BIGINT, DOUBLE, DATE, TIMESTAMP)
 BYTES_PER_FIELD = 8
 HOT_KEY_SAMPLE = 0.01
 PIECES_PER_PARTITION = 4
@@ -17,14 +18,15 @@ PIECES_PER_PARTITION = 4
 class Lookup:
     """The right side of equi-joins, computed once and measured.
 
-    It is broadcast if its measured size is within the session's limit. Otherwise the join is a shuffle in which
-    the hot keys of the left side, null among them, are spread over several tasks.
+    Its `rows` are broadcast if their measured size is within the session's limit. Otherwise `join` is a shuffle in
+    which the hot keys of the left side, null among them, are spread over several tasks.
     """
 
     def __init__(self, rows: DataFrame, *keys: str):
+        stored, size = checkpoint_and_measure(rows.dropna(subset=keys), bytes=F.sum(_row_bytes(rows)))
         self.keys = keys
-        self.rows, size = checkpoint_and_measure(rows.dropna(subset=keys), bytes=F.sum(_row_bytes(rows)))
         self.broadcast = (size["bytes"] or 0) <= broadcast_limit(rows.sparkSession)
+        self.rows = F.broadcast(stored) if self.broadcast else stored
 
     def join(
         self, rows: DataFrame, how: str = "left", condition: Column | None = None, origin: DataFrame | None = None
@@ -32,13 +34,12 @@ class Lookup:
         """Join `rows` to the lookup on the key columns, which both name alike, and on an optional `condition`.
 
         `how` is "left", "inner", "left_semi" or "left_anti". Hot keys are found in a sample of `origin`, which
-        defaults to `rows`; pass the table that `rows` came from if that is cheaper to read.
+        defaults to `rows`; pass the table that `rows` came from if that is cheaper to read. The sample decides
+        only where rows are joined, never which.
         """
         lookup, keys = self.rows, self.keys
-        if self.broadcast:
-            lookup = F.broadcast(lookup)
-        else:
-            hot = _hot_keys(rows if origin is None else origin, keys)
+        hot = None if self.broadcast else _hot_keys(rows if origin is None else origin, keys)
+        if hot is not None:
             # A retried task has the same partition id and the same rows, so it sends them to the same places.
             rows = _with_salt(rows, keys, hot, F.spark_partition_id() % F.col("_pieces"))
             lookup = _with_salt(lookup, keys, hot, F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
@@ -52,23 +53,24 @@ class Lookup:
 
 
 def _row_bytes(rows: DataFrame) -> Column:
-    """The size in memory of a row of numbers, dates and text."""
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    fixed = F.lit(BYTES_PER_FIELD * (len(rows.columns) + 1)).cast("bigint")
-    return sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
+    """The size of a row in memory. A field of varying width also counts with the length of its text."""
+    varying = [F.col(field.name).cast(TEXT) for field in rows.schema if field.dataType not in FIXED_WIDTH_TYPES]
+    fixed = F.lit(BYTES_PER_FIELD * (len(rows.columns) + 1)).cast(BIGINT)
+    return sum((F.coalesce(F.octet_length(text), F.lit(0)) for text in varying), fixed)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hashes of the keys that would fill more than one piece of a shuffle, and the pieces that each needs.
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The hashes of the keys that would fill more than one piece of a shuffle, with the pieces that each needs.
 
-    Shares add up to 1, so there are fewer such keys than pieces, whatever the size of the table. The result is
-    stored because both sides of the join must see the same sample.
+    Shares add up to 1, so there are fewer such keys than pieces, whatever the size of the table, and they are safe
+    to broadcast. They are stored because both sides of the join must see the same sample. None if there are none.
     """
     pieces = shuffle_partitions(rows.sparkSession) * PIECES_PER_PARTITION
     counts = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(F.xxhash64(*keys).alias("_hash")).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    needs = counts.select("_hash", F.ceil(share * pieces).cast("int").alias("_pieces"))
-    return checkpoint(needs.where(F.col("_pieces") > 1))
+    needs = counts.select("_hash", F.ceil(share * pieces).cast(INT).alias("_pieces"))
+    hot, size = checkpoint_and_measure(needs.where(F.col("_pieces") > 1), keys=F.count("*"))
+    return hot if size["keys"] else None
 
 
 def _with_salt(rows: DataFrame, keys: Sequence[str], hot: DataFrame, salt: Column) -> DataFrame:

@@ -35,22 +35,27 @@ class Numbering:
     descending: bool = False
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """The number, followed by `columns`. The rows are measured first, and small inputs skip the ranges."""
+        """The number, followed by `columns`. A row with a column `copies` stands for that many.
+
+        The rows are measured first, so that few rows skip the ranges and few copies skip being spread.
+        """
         spark = rows.sparkSession
         partitions = shuffle_partitions(spark)
-        distinct, size = checkpoint_and_measure(condense(rows, self.columns), rows=F.count("*"), copies=F.max(COPIES))
+        condensed = rows if COPIES in rows.columns else condense(rows, self.columns)
+        stored, size = checkpoint_and_measure(condensed, rows=F.count("*"), most_copies=F.max(COPIES))
         if size["rows"] <= rows_for_one_task(spark):
+            stored = stored.coalesce(1)
             counted = f"SELECT *, {self._running_count(self.within)} AS last_number FROM {{rows}}"
         else:
             counted = self._count_by_ranges("{rows}", str(size["rows"]), partitions)
-        spread = (size["copies"] or 0) > COPIES_PER_PIECE
-        return spark.sql(self._expand(counted, partitions if spread else None), rows=distinct)
+        if (size["most_copies"] or 0) > COPIES_PER_PIECE:
+            counted = self._spread_copies(counted, partitions)
+        return spark.sql(self._number_copies(counted), rows=stored)
 
     def view_sql(self, rows_sql: str, partitions: int) -> str:
         """The same numbering over a query that gives `columns` and `copies`, fit for any size it may reach."""
-        condensed = f"SELECT {', '.join(self.columns)}, sum({COPIES}) AS {COPIES} FROM ({rows_sql}) GROUP BY ALL"
         counted = self._count_by_ranges("condensed", "(SELECT count(*) FROM condensed)", partitions)
-        return f"WITH condensed AS ({condensed}) {self._expand(counted, partitions)}"
+        return f"WITH condensed AS ({rows_sql}) {self._number_copies(self._spread_copies(counted, partitions))}"
 
     @property
     def _direction(self) -> str:
@@ -97,14 +102,20 @@ class Numbering:
             FROM ranged LEFT JOIN carried USING (row_group, row_range)
         """
 
-    def _expand(self, counted: str, partitions: int | None) -> str:
-        """Writes out every copy with its own number, in pieces of bounded size that are spread over `partitions`."""
-        pieces = f"SELECT *, explode(sequence(0, {COPIES} - 1, {COPIES_PER_PIECE})) AS piece FROM ({counted})"
-        if partitions:
-            spread_by = ", ".join((*self.within, *self.order, "piece"))
-            pieces = f"SELECT /*+ REPARTITION({partitions}, {spread_by}) */ * FROM ({pieces})"
+    def _spread_copies(self, counted: str, partitions: int) -> str:
+        """Cuts each row's copies into pieces of bounded size, and spreads the pieces over `partitions` tasks."""
+        return f"""
+            SELECT {", ".join(self.columns)}, last_number - skipped AS last_number,
+                least({COPIES} - skipped, {COPIES_PER_PIECE}) AS {COPIES}
+            FROM (
+                SELECT /*+ REPARTITION({partitions}, {", ".join(self.within + self.order)}, skipped) */ *
+                FROM ({counted}) LATERAL VIEW explode(sequence(0, {COPIES} - 1, {COPIES_PER_PIECE})) AS skipped
+            )
+        """
+
+    def _number_copies(self, counted: str) -> str:
+        """Writes out every copy with its own number."""
         return f"""
             SELECT last_number - copy AS {self.name}, {", ".join(self.columns)}
-            FROM ({pieces})
-            LATERAL VIEW explode(sequence(piece, least(piece + {COPIES_PER_PIECE}, {COPIES}) - 1)) AS copy
+            FROM ({counted}) LATERAL VIEW explode(sequence(0, {COPIES} - 1)) AS copy
         """

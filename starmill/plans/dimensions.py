@@ -1,78 +1,58 @@
 """The customer and product dimensions.
 
-Each is defined once, in Spark SQL, and that text serves both DataFrames and catalog views. A repeated ERP or
-category row repeats the dimension row; until keys are handed out, such repeats are only counted, in `copies`.
+A repeated ERP or category row repeats the dimension row. Until surrogate keys are handed out, such repeats are only
+counted, in `copies`, so a row that is repeated very often costs no more than any other.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.codes import prefer_source_sql
-from starmill.operators.frames import COPIES
+from starmill.functions.codes import prefer_source
+from starmill.operators.frames import COPIES, condense
 from starmill.operators.numbering import Numbering
-from starmill.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, Extract
-
-# The null-safe comparison changes no match, as these ids are never null. It gives the second join a shuffle of
-# its own, and only then does adaptive execution split a customer number that very many customers share.
-CUSTOMER_ROWS_SQL = f"""
-    SELECT
-        crm.cst_id AS customer_id,
-        crm.cst_key AS customer_number,
-        crm.cst_firstname AS first_name,
-        crm.cst_lastname AS last_name,
-        place.cntry AS country,
-        crm.cst_material_status AS marital_status,
-        {prefer_source_sql("crm.cst_gndr", "person.gen")} AS gender,
-        person.bdate AS birthdate,
-        crm.cst_create_date AS create_date,
-        coalesce(person.copies, 1) * coalesce(place.copies, 1) AS copies
-    FROM {{customers}} AS crm
-    LEFT JOIN (
-        SELECT cid, bdate, gen, count(*) AS copies FROM {{demographics}} WHERE cid IS NOT NULL GROUP BY ALL
-    ) AS person ON crm.cst_key = person.cid
-    LEFT JOIN (
-        SELECT cid, cntry, count(*) AS copies FROM {{locations}} WHERE cid IS NOT NULL GROUP BY ALL
-    ) AS place ON crm.cst_key <=> place.cid
-"""
-
-PRODUCT_ROWS_SQL = """
-    SELECT
-        version.prd_id AS product_id,
-        version.prd_key AS product_number,
-        version.prd_nm AS product_name,
-        version.cat_id AS category_id,
-        listed.cat AS category,
-        listed.subcat AS subcategory,
-        listed.maintenance,
-        version.prd_cost AS cost,
-        version.prd_line AS product_line,
-        version.prd_start_dt AS start_date,
-        1L AS copies
-    FROM {products} AS version
-    LEFT JOIN {categories} AS listed ON version.cat_id = listed.id
-    WHERE version.prd_end_dt IS NULL
-"""
+from starmill.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, Layer
+
+# The columns of the clean tables, and their names in the dimensions.
+CUSTOMER_NAMES = {
+    "cst_id": "customer_id",
+    "cst_key": "customer_number",
+    "cst_firstname": "first_name",
+    "cst_lastname": "last_name",
+    "cst_material_status": "marital_status",
+    "cst_create_date": "create_date",
+}
+PRODUCT_NAMES = {
+    "prd_id": "product_id",
+    "prd_key": "product_number",
+    "prd_nm": "product_name",
+    "cat_id": "category_id",
+    "cat": "category",
+    "subcat": "subcategory",
+    "maintenance": "maintenance",
+    "prd_cost": "cost",
+    "prd_line": "product_line",
+    "prd_start_dt": "start_date",
+}
 
 
 @dataclass(frozen=True, eq=False)
 class Dimension:
     """A dimension: where its rows come from, how order lines find them, and the order of its surrogate keys.
 
-    Spark cannot prune a column that `rows_sql` groups by. `grouped_inputs` names such input columns under their
-    attribute, so that they can be blanked, and are never read, when the attribute is not wanted.
+    `rows` takes the clean layer and some attributes, and gives those attributes and `copies`, without keys.
+    `key_count` names a column that an order line can ask for: how many keys it matches, or null if none.
     """
 
     name: str
     surrogate_key: str
     natural_key: str
+    key_count: str
     attributes: tuple[str, ...]
     key_order: tuple[str, ...]
-    rows_sql: str
-    inputs: Mapping[str, Extract]
-    grouped_inputs: Mapping[str, tuple[str, str]] = field(default_factory=dict)
+    rows: Callable[[Layer, Sequence[str]], DataFrame]
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -81,15 +61,7 @@ class Dimension:
 
     def own(self, columns: Iterable[str]) -> list[str]:
         """Those of `columns` that an order line can get only from this dimension."""
-        return [name for name in columns if name in self.columns and name != self.natural_key]
-
-    def rows(self, silver: Callable[[Extract], DataFrame], attributes: Sequence[str]) -> DataFrame:
-        """Some attributes and `copies`, without keys, over the clean tables."""
-        tables = {name: silver(extract) for name, extract in self.inputs.items()}
-        for attribute, (table, column) in self.grouped_inputs.items():
-            if attribute not in attributes:
-                tables[table] = tables[table].withColumn(column, F.when(F.lit(False), F.col(column)))
-        return next(iter(tables.values())).sparkSession.sql(self.rows_sql, **tables).select(*attributes, COPIES)
+        return [name for name in columns if name in (*self.columns, self.key_count) and name != self.natural_key]
 
     def numbering(self, attributes: Iterable[str]) -> Numbering:
         """The numbering that pairs keys with `attributes`.
@@ -99,18 +71,57 @@ class Dimension:
         wanted = {self.natural_key, *attributes}
         depth = max(place for place, name in enumerate(self.key_order, 1) if name in wanted)
         order = self.key_order[:depth]
-        return Numbering(self.surrogate_key, tuple(name for name in self.attributes if name in {*wanted, *order}), order)
-
-    def view_sql(self, table_name: Callable[[Extract], str], partitions: int) -> str:
-        """The whole dimension as one query over the named clean tables."""
-        rows_sql = self.rows_sql.format(**{name: table_name(extract) for name, extract in self.inputs.items()})
-        return self.numbering(self.attributes).view_sql(rows_sql, partitions)
+        columns = tuple(name for name in self.attributes if name in wanted or name in order)
+        return Numbering(self.surrogate_key, columns, order)
+
+
+def customer_rows(silver: Layer, attributes: Sequence[str]) -> DataFrame:
+    """CRM customers with their ERP rows. The CRM's gender wins unless it is unknown."""
+    customers = silver(CUSTOMERS).withColumnsRenamed(CUSTOMER_NAMES).withColumn(COPIES, F.lit(1))
+    number, cid = F.col("customer_number"), F.col("cid")
+    for place, erp in enumerate(_erp_tables(silver, attributes)):
+        # The hash changes no match. It gives both sides of each join a shuffle of their own, without which adaptive
+        # execution cannot split a number that very many customers share. It also sorts faster than the text.
+        same_number = [F.xxhash64(number, F.lit(place)) == F.xxhash64(cid, F.lit(place)), number == cid]
+        joined = customers.join(erp.withColumnRenamed(COPIES, "matches"), same_number, "left")
+        customers = joined.withColumn(COPIES, F.col(COPIES) * F.coalesce("matches", F.lit(1))).drop("cid", "matches")
+    if "gender" in attributes:
+        customers = customers.withColumn("gender", prefer_source(F.col("cst_gndr"), F.col("gender")))
+    return customers.select(*attributes, COPIES)
+
+
+def _erp_tables(silver: Layer, attributes: Sequence[str]) -> list[DataFrame]:
+    """What the ERP adds under each `cid`: the wanted attributes and `copies`.
+
+    A table that supplies no wanted attribute matters only where it repeats an id. If that holds for both, they are
+    counted in one shuffle.
+    """
+    people = silver(DEMOGRAPHICS).withColumnsRenamed({"bdate": "birthdate", "gen": "gender"}).dropna(subset="cid")
+    places = silver(LOCATIONS).withColumnRenamed("cntry", "country").dropna(subset="cid")
+    from_people, from_places = ([name for name in attributes if name in erp.columns] for erp in (people, places))
+    repeated = F.col(COPIES) > 1
+    if from_people or from_places:
+        return [
+            condense(erp, ["cid", *wanted]) if wanted else condense(erp, ["cid"]).where(repeated)
+            for erp, wanted in ((people, from_people), (places, from_places))
+        ]
+    ids = people.select("cid", F.lit(True).alias("is_person")).union(places.select("cid", F.lit(False)))
+    copies = F.greatest(F.count_if("is_person"), F.lit(1)) * F.greatest(F.count_if(~F.col("is_person")), F.lit(1))
+    return [ids.groupBy("cid").agg(copies.alias(COPIES)).where(repeated)]
+
+
+def product_rows(silver: Layer, attributes: Sequence[str]) -> DataFrame:
+    """The current product versions, which have no end date, with their categories."""
+    current = silver(PRODUCTS).where(F.col("prd_end_dt").isNull())
+    listed = current.join(silver(CATEGORIES), F.col("cat_id") == F.col("id"), "left")
+    return condense(listed.withColumnsRenamed(PRODUCT_NAMES), attributes)
 
 
 CUSTOMER = Dimension(
     name="dim_customers",
     surrogate_key="customer_key",
     natural_key="customer_id",
+    key_count="customer_keys",
     attributes=(
         "customer_id",
         "customer_number",
@@ -123,31 +134,15 @@ CUSTOMER = Dimension(
         "create_date",
     ),
     key_order=("customer_id", "country", "gender", "birthdate"),
-    rows_sql=CUSTOMER_ROWS_SQL,
-    inputs={"customers": CUSTOMERS, "demographics": DEMOGRAPHICS, "locations": LOCATIONS},
-    grouped_inputs={
-        "country": ("locations", "cntry"),
-        "gender": ("demographics", "gen"),
-        "birthdate": ("demographics", "bdate"),
-    },
+    rows=customer_rows,
 )
 
 PRODUCT = Dimension(
     name="dim_products",
     surrogate_key="product_key",
     natural_key="product_number",
-    attributes=(
-        "product_id",
-        "product_number",
-        "product_name",
-        "category_id",
-        "category",
-        "subcategory",
-        "maintenance",
-        "cost",
-        "product_line",
-        "start_date",
-    ),
+    key_count="product_keys",
+    attributes=tuple(PRODUCT_NAMES.values()),
     key_order=(
         "start_date",
         "product_number",
@@ -160,6 +155,5 @@ PRODUCT = Dimension(
         "cost",
         "product_line",
     ),
-    rows_sql=PRODUCT_ROWS_SQL,
-    inputs={"products": PRODUCTS, "categories": CATEGORIES},
+    rows=product_rows,
 )

@@ -1,6 +1,5 @@
 """The three layers as DataFrames: what every check and report reads."""
 
-from collections.abc import Callable
 from datetime import datetime
 from functools import cache
 
@@ -8,14 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmill.plans.cleaning import CLEANERS
 from starmill.plans.star import Star
-from starmill.schemas import Extract
+from starmill.schemas import Extract, Layer
 from starmill.sources.tables import read_extract
 
-# The run time of calls that give none. It is fixed so that results can be reproduced; the command line passes the clock.
+# The run time of calls that give none, fixed so that results can be reproduced. The command line passes the clock.
 DEFAULT_RUN_TIME = datetime(2025, 1, 1)
 
-Layer = Callable[[Extract], DataFrame]
-
 
 class Layers:
     """The raw tables (`bronze`), the clean tables (`silver`) and the star (`gold`), as of one run time.

@@ -5,7 +5,7 @@ dimension repeats. Reports therefore ask for attributes, which are joined by nat
 whole fact and joining it back to the dimensions. The results are the same.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starmill.operators.frames import COPIES, condense
 from starmill.operators.lookup import Lookup
 from starmill.plans.dimensions import CUSTOMER, PRODUCT, Dimension
-from starmill.schemas import BIGINT, DATE, INT, SALES, TEXT, Extract, schema
+from starmill.schemas import BIGINT, DATE, INT, SALES, TEXT, Layer, schema
 from starmill.session import in_parallel
 
 # The columns of the clean order lines, and their names in the star.
@@ -30,6 +30,7 @@ SALES_NAMES = {
     "sls_price": "price",
 }
 
+FACT_NAME = "fact_sales"
 FACT_SCHEMA = schema(
     order_number=TEXT,
     product_key=BIGINT,
@@ -47,8 +48,7 @@ MEASURES = ("line_count", "quantity", "sales_amount")
 
 def order_lines(clean_sales: DataFrame) -> DataFrame:
     """Clean order lines under the star's column names, each counting as one line."""
-    renamed = (F.col(clean).alias(name) for clean, name in SALES_NAMES.items())
-    return clean_sales.select(*renamed, F.lit(1).cast("bigint").alias("line_count"))
+    return clean_sales.selectExpr(*(f"{clean} AS {name}" for clean, name in SALES_NAMES.items()), "1L AS line_count")
 
 
 def measure_sums() -> list[Column]:
@@ -56,15 +56,38 @@ def measure_sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in MEASURES]
 
 
+def weigh(joined: DataFrame) -> DataFrame:
+    """Count each line once per dimension row that it matched, or once if it matched none."""
+    if COPIES not in joined.columns:
+        return joined
+    copies = F.coalesce(COPIES, F.lit(1))
+    return joined.withColumns({name: F.col(name) * copies for name in MEASURES}).drop(COPIES)
+
+
+def sum_orders(lines: DataFrame, **more: Column) -> DataFrame:
+    """One row per order number, with its measures, its widest dates and `more` aggregates over its lines."""
+    numbered = lines.where(F.col("order_number").isNotNull())
+    return numbered.groupBy("order_number").agg(
+        F.min("order_date").alias("order_date"),
+        F.max("shipping_date").alias("shipping_date"),
+        F.max("due_date").alias("due_date"),
+        *measure_sums(),
+        *(aggregate.alias(name) for name, aggregate in more.items()),
+    )
+
+
 class Star:
     """The dimensions and facts over one set of clean tables."""
 
-    def __init__(self, silver: Callable[[Extract], DataFrame]):
+    def __init__(self, silver: Layer):
         self._silver = silver
 
     @cached_property
     def sales(self) -> DataFrame:
-        """The order lines before any dimension is joined."""
+        """The order lines before any dimension is joined.
+
+        The dimensions can only repeat lines, so extremes and distinct counts can be taken from here.
+        """
         return order_lines(self._silver(SALES))
 
     def members(self, dimension: Dimension, *attributes: str) -> DataFrame:
@@ -76,6 +99,19 @@ class Star:
         numbering = dimension.numbering(columns)
         return numbering.apply(dimension.rows(self._silver, numbering.columns)).select(*columns)
 
+    def matches(self, dimension: Dimension, *columns: str) -> DataFrame:
+        """What an order line finds under each natural key: `columns`, and `copies` unless they hold the surrogate key.
+
+        If no column is wanted, only repeated keys are listed: one match counts a line once, and so does none.
+        """
+        if dimension.surrogate_key in columns:
+            return self.keyed(dimension, dimension.natural_key, *columns)
+        attributes = [name for name in columns if name != dimension.key_count]
+        rows = dimension.rows(self._silver, [dimension.natural_key, *attributes])
+        if dimension.key_count in columns:
+            return rows.withColumn(dimension.key_count, F.col(COPIES))
+        return rows if columns else rows.where(F.col(COPIES) > 1)
+
     def lines(self, *columns: str) -> DataFrame:
         """The sales fact with the given dimension columns, which are null for a line without a match.
 
@@ -83,15 +119,14 @@ class Star:
         how many it stands for, and `quantity` and `sales_amount` are their totals. Asking for both surrogate keys
         gives exactly one row per fact row. `product_number` and `customer_id` are always the line's own.
         """
-        lookups = (partial(self.lookup, dimension, *dimension.own(columns)) for dimension in (PRODUCT, CUSTOMER))
         lines = self.sales
-        for lookup in in_parallel(lines.sparkSession, lookups):
+        for lookup in self.lookups((PRODUCT, CUSTOMER), columns):
             lines = weigh(lookup.join(lines, origin=self.sales))
         return lines
 
-    def attach(self, lines: DataFrame, dimension: Dimension, *columns: str) -> DataFrame:
-        """Join one dimension to some of the order lines, as `lines` does for both."""
-        return weigh(self.lookup(dimension, *columns).join(lines))
+    def lines_with(self, dimension: Dimension, *columns: str) -> DataFrame:
+        """The order lines joined to one dimension, as `lines` joins them to both."""
+        return weigh(self._lookup(dimension, columns).join(self.sales))
 
     def totals(self, *columns: str, **line_groups: Column) -> DataFrame:
         """The fact's measures, summed by dimension columns and by expressions over the lines.
@@ -100,45 +135,20 @@ class Star:
         dimension is joined. Its hot keys are gone by then.
         """
         early, late = (CUSTOMER, PRODUCT) if PRODUCT.own(columns) else (PRODUCT, CUSTOMER)
-        lines = self.attach(self.sales, early, *early.own(columns)).withColumns(line_groups)
+        early_lookup, late_lookup = self.lookups((early, late), columns)
+        lines = weigh(early_lookup.join(self.sales)).withColumns(line_groups)
         per_key = lines.groupBy(late.natural_key, *early.own(columns), *line_groups).agg(*measure_sums())
-        joined = weigh(per_key.join(self.matches(late, *late.own(columns)), late.natural_key, "left"))
+        joined = weigh(per_key.join(late_lookup.rows, late.natural_key, "left"))
         return joined.groupBy(*columns, *line_groups).agg(*measure_sums())
 
-    def orders(self, with_product_count: bool = False) -> DataFrame:
-        """One row per order number. Where lines disagree, the smallest key and the widest dates stand."""
-        keys = ("product_key", "customer_key") if with_product_count else ("customer_key",)
-        product_count = [F.count_distinct("product_key").alias("product_count")] if with_product_count else []
-        numbered = self.lines(*keys).where(F.col("order_number").isNotNull())
-        return numbered.groupBy("order_number").agg(
-            F.min("customer_key").alias("customer_key"),
-            F.min("order_date").alias("order_date"),
-            F.max("shipping_date").alias("shipping_date"),
-            F.max("due_date").alias("due_date"),
-            F.sum("line_count").alias("line_count"),
-            *product_count,
-            F.sum("quantity").alias("quantity"),
-            F.sum("sales_amount").alias("sales_amount"),
-        )
-
-    def lookup(self, dimension: Dimension, *columns: str) -> Lookup:
-        """`matches`, computed and ready to be joined to order lines."""
-        return Lookup(self.matches(dimension, *columns), dimension.natural_key)
-
-    def matches(self, dimension: Dimension, *columns: str) -> DataFrame:
-        """What an order line finds under each natural key.
-
-        If no column is wanted, only repeated keys are listed: one match counts a line once, and so does none.
-        """
-        if dimension.surrogate_key in columns:
-            return self.keyed(dimension, dimension.natural_key, *columns)
-        members = self.members(dimension, dimension.natural_key, *columns)
-        return members if columns else members.where(F.col(COPIES) > 1)
+    def customer_orders(self) -> DataFrame:
+        """The dated orders that have a customer, each under the smallest `customer_key` of its lines."""
+        orders = sum_orders(self.lines("customer_key"), customer_key=F.min("customer_key"))
+        return orders.dropna(subset=["customer_key", "order_date"])
 
+    def lookups(self, dimensions: Sequence[Dimension], columns: Sequence[str]) -> list[Lookup]:
+        """Each dimension's `matches` for its share of `columns`, computed side by side and ready to be joined."""
+        return in_parallel(self.sales.sparkSession, (partial(self._lookup, each, columns) for each in dimensions))
 
-def weigh(joined: DataFrame) -> DataFrame:
-    """Count each line once per dimension row that it matched, or once if it matched none."""
-    if COPIES not in joined.columns:
-        return joined
-    copies = F.coalesce(COPIES, F.lit(1))
-    return joined.withColumns({name: F.col(name) * copies for name in MEASURES}).drop(COPIES)
+    def _lookup(self, dimension: Dimension, columns: Sequence[str]) -> Lookup:
+        return Lookup(self.matches(dimension, *dimension.own(columns)), dimension.natural_key)

@@ -7,10 +7,10 @@ from starmill.functions.dates import to_int_date
 from starmill.operators.frames import union_all
 from starmill.operators.ordering import sort_with_repeats
 from starmill.plans.cleaning import SALES_AMOUNTS, SALES_DATES
-from starmill.plans.layers import Layer, Source, open_layers
+from starmill.plans.layers import Source, open_layers
 from starmill.quality import rules
 from starmill.quality.layered import by_layer, in_both_layers, labelled, layered_value_counts, value_counts
-from starmill.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, PRODUCTS, SALES, TIMESTAMP
+from starmill.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, PRODUCTS, SALES, TIMESTAMP, Layer
 
 PRIMARY_KEYS = {CUSTOMERS: "cst_id", PRODUCTS: "prd_id"}
 
@@ -59,7 +59,8 @@ def check_validity_order(spark: SparkSession, source: Source) -> DataFrame:
 
     def find(layer: Layer) -> DataFrame:
         start, end = F.col("prd_start_dt"), F.col("prd_end_dt")
-        return layer(PRODUCTS).where(end < start).select("prd_id", "prd_key", start.cast(TIMESTAMP), end.cast(TIMESTAMP))
+        reversed_ranges = layer(PRODUCTS).where(end < start)
+        return reversed_ranges.select("prd_id", "prd_key", start.cast(TIMESTAMP), end.cast(TIMESTAMP))
 
     return in_both_layers(open_layers(spark, source), find)
 

@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.operators.lookup import Lookup
 from starmill.plans.dimensions import CUSTOMER, PRODUCT, Dimension
 from starmill.plans.layers import Source, open_layers
-from starmill.plans.star import FACT_SCHEMA, Star
+from starmill.plans.star import FACT_SCHEMA, Star, weigh
 
 
-def unmatched_lines(gold: Star, dimension: Dimension) -> DataFrame:
-    """The order lines that match no row of a dimension."""
-    key = dimension.natural_key
-    return Lookup(gold.members(dimension, key).select(key), key).join(gold.sales, "left_anti")
+def unmatched_lines(gold: Star, missing: Dimension, other: Dimension, *columns: str) -> DataFrame:
+    """The fact's lines that match no row of one dimension, with some `columns` of the other."""
+    known, described = gold.lookups((missing, other), [missing.key_count, *columns])
+    return weigh(described.join(known.join(gold.sales, "left_anti"), origin=gold.sales))
 
 
 def check_customer_fanout(spark: SparkSession, source: Source) -> DataFrame:
@@ -36,7 +35,7 @@ def check_fact_customers(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _orphan_facts(gold: Star, missing: Dimension, shown: Dimension) -> DataFrame:
-    orphans = gold.attach(unmatched_lines(gold, missing), shown, *shown.own(shown.columns))
+    orphans = unmatched_lines(gold, missing, shown, *shown.columns)
     keys = {
         missing.surrogate_key: F.lit(None).cast("bigint"),
         shown.natural_key: F.when(F.col(shown.surrogate_key).isNotNull(), F.col(shown.natural_key)),

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.frames import union_all
-from starmill.plans.layers import Layer, Layers
-from starmill.schemas import Extract
+from starmill.plans.layers import Layers
+from starmill.schemas import Extract, Layer
 
 
 def labelled(rows: DataFrame, **labels: str) -> DataFrame:

@@ -70,7 +70,7 @@ def profile_source_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     crm = silver(CUSTOMERS).select(F.col("cst_key").alias("cid"), "cst_gndr").distinct()
     erp = silver(DEMOGRAPHICS).select("cid", "gen").distinct()
     pairs = crm.join(erp, "cid", "left").select("cst_gndr", "gen").distinct()
-    return pairs.withColumn("new_gen", F.expr(codes.prefer_source_sql("cst_gndr", "gen"))).orderBy("cst_gndr", "gen")
+    return pairs.withColumn("new_gen", codes.prefer_source(F.col("cst_gndr"), F.col("gen"))).orderBy("cst_gndr", "gen")
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:

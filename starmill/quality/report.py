@@ -1,17 +1,24 @@
 """Summaries of data quality across the whole warehouse."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.amounts import sum_or_zero
-from starmill.operators.frames import union_all
+from starmill.operators.frames import small_frame, union_all
 from starmill.plans.dimensions import CUSTOMER, PRODUCT
-from starmill.plans.layers import Source, open_layers
+from starmill.plans.layers import Layers, Source, open_layers
 from starmill.plans.star import order_lines
 from starmill.quality import checks, integrity
-from starmill.quality.layered import labelled
 from starmill.quality.links import LINKS
-from starmill.schemas import SALES
+from starmill.schemas import BIGINT, BOOLEAN, SALES, TEXT, schema
+from starmill.session import in_parallel
+
+Check = Callable[[SparkSession, Source], DataFrame]
+
+REPORT_SCHEMA = schema(check_name=TEXT, layer=TEXT, findings=BIGINT, passed=BOOLEAN)
 
 LAYERED_CHECKS = (
     checks.check_primary_key,
@@ -31,24 +38,42 @@ SINGLE_LAYER_CHECKS = {
 
 
 def quality_report(spark: SparkSession, source: Source) -> DataFrame:
-    """The number of findings of every check in every layer that it covers, and whether it passes."""
-    layers = open_layers(spark, source)
-    per_layer = [F.count_if(F.col("layer") == name).alias(name) for name in ("bronze", "silver")]
+    """The number of findings of every check in every layer that it covers, and whether it passes.
 
-    counts = {
-        check.__name__: check(spark, layers).agg(*per_layer).unpivot([], None, "layer", "findings")
-        for check in LAYERED_CHECKS
+    The checks run side by side, each as a query of its own that returns only its counts.
+    """
+    layers = open_layers(spark, source)
+    counters = {
+        **{check.__name__: partial(_count_per_layer, spark, layers, check) for check in LAYERED_CHECKS},
+        **{check.__name__: partial(_count_rows, spark, layers, check) for check in SINGLE_LAYER_CHECKS},
+        **{name: partial(_count_orphans, layers, name) for name in LINKS},
+        integrity.check_fact_integrity.__name__: partial(_count_facts_without_product, layers),
     }
-    for check, layer in SINGLE_LAYER_CHECKS.items():
-        counts[check.__name__] = labelled(check(spark, layers).agg(F.count("*").alias("findings")), layer=layer)
-    # Orphans are counted per key, which is cheaper than listing them.
-    for name, link in LINKS.items():
-        counts[name] = labelled(link(layers).counts().select(F.col("orphans").alias("findings")), layer="bronze")
-    orphans = layers.gold.attach(integrity.unmatched_lines(layers.gold, PRODUCT), CUSTOMER)
-    counts["check_fact_integrity"] = labelled(orphans.agg(sum_or_zero("line_count").alias("findings")), layer="gold")
-
-    report = union_all(labelled(count, check_name=name) for name, count in counts.items())
-    return report.withColumn("passed", F.col("findings") == 0)
+    report = [
+        {"check_name": name, "layer": layer, "findings": findings, "passed": findings == 0}
+        for name, per_layer in zip(counters, in_parallel(spark, counters.values()), strict=True)
+        for layer, findings in per_layer.items()
+    ]
+    return small_frame(spark, report, REPORT_SCHEMA)
+
+
+def _count_per_layer(spark: SparkSession, layers: Layers, check: Check) -> dict[str, int]:
+    return {"bronze": 0, "silver": 0} | dict(check(spark, layers).groupBy("layer").count().collect())
+
+
+def _count_rows(spark: SparkSession, layers: Layers, check: Check) -> dict[str, int]:
+    return {SINGLE_LAYER_CHECKS[check]: check(spark, layers).count()}
+
+
+def _count_orphans(layers: Layers, link: str) -> dict[str, int]:
+    """Counts per key, which is cheaper than listing the orphans."""
+    return {"bronze": LINKS[link](layers).counts().first()["orphans"]}
+
+
+def _count_facts_without_product(layers: Layers) -> dict[str, int]:
+    """Counts without the customers' keys and attributes, which only the listing shows."""
+    orphans = integrity.unmatched_lines(layers.gold, PRODUCT, CUSTOMER)
+    return {"gold": orphans.agg(sum_or_zero("line_count")).first()[0]}
 
 
 def reconcile_layers(spark: SparkSession, source: Source) -> DataFrame:

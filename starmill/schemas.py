@@ -1,7 +1,9 @@
 """The six source extracts and their declared schemas. The sources promise no keys, so every column is nullable."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -61,6 +63,9 @@ class Extract:
         return stamped(self.clean_columns or self.columns)
 
 
+# The raw or the clean layer: it gives the table of any extract.
+Layer = Callable[[Extract], DataFrame]
+
 CUSTOMERS = Extract(
     table="crm_cust_info",
     file_name="cust_info.csv",

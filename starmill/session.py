@@ -1,13 +1,16 @@
 """Session defaults, and the session settings that the library reads."""
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
+Submit = Callable[..., Future]
 
 BROADCAST_LIMIT_SETTING = "spark.starmill.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -52,8 +55,31 @@ def rows_for_one_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ONE_TASK_SETTING, str(DEFAULT_ROWS_FOR_ONE_TASK)))
 
 
-def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Submit independent Spark actions together, so that small ones do not leave the cluster idle in turn."""
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Submit]:
+    """Gives a function that starts a Spark action, with its arguments, without waiting for it.
+
+    Actions keep the caller's job group and tags. Those that are unfinished when the block ends are cancelled.
+    """
+    tag = f"starmill-{uuid.uuid4().hex}"
+
+    def run_tagged(action: Callable[..., Result], *arguments: Any) -> Result:
+        spark.sparkContext.addJobTag(tag)
+        return action(*arguments)
+
+    def submit(action: Callable[..., Result], *arguments: Any) -> Future[Result]:
+        return pool.submit(inheritable_thread_target(spark)(run_tagged), action, *arguments)
+
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        try:
+            yield submit
+        finally:
+            pool.shutdown(wait=False, cancel_futures=True)
+            spark.sparkContext.cancelJobsWithTag(tag)
+
+
+def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark actions together, so that small ones do not leave the cluster idle in turn."""
+    with side_by_side(spark) as submit:
+        running = [submit(action) for action in actions]
         return [action.result() for action in running]

@@ -43,7 +43,7 @@ def open_delivery(spark: SparkSession, source: str | Delivery) -> Delivery:
     if isinstance(source, Delivery):
         return source
     folder = Folder(spark, source)
-    if table_file(PACKED_TABLE) in folder.names():
+    if folder.holds(table_file(PACKED_TABLE)):
         return packed_delivery(read_table(spark, source, PACKED_TABLE, LINES_SCHEMA))
     return _file_delivery(spark, folder.path)
 

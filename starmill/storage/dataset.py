@@ -1,7 +1,7 @@
 """Stored tables that change all at once or not at all.
 
-Overwriting plain Parquet deletes the old files first, so a job that fails halfway loses the table. Here every
-write goes to new folders, called segments, and a small commit file then names the segments that make up the table.
+Overwriting plain Parquet deletes the old files first, so a job that fails halfway loses the table. Here Spark
+writes to new folders, called segments, and a small commit file then names the segments that make up the table.
 Until that file exists, readers and restarted jobs see the table as it was. Nothing is ever deleted: `superseded`
 lists what a retention policy may remove.
 """
@@ -9,6 +9,7 @@ lists what a retention policy may remove.
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -20,6 +21,7 @@ from starmill.operators.lookup import Lookup
 from starmill.storage.files import Folder
 
 COMMITS = "_commits"
+COMMIT_FILE = "{:010d}.json"
 SEGMENT = "segment"
 WRITE_FOLDER = r"v\d+-[0-9a-f]+"
 SEGMENT_OF_FILE = rf"(/{WRITE_FOLDER}(?:/{SEGMENT}=\w+)?)/[^/]+$"
@@ -36,7 +38,7 @@ class Version:
 
 @dataclass(frozen=True)
 class Dataset:
-    """A table in a folder, under a declared schema. It allows one writer at a time."""
+    """A table in a folder, under a declared schema. It is meant for one writer at a time."""
 
     spark: SparkSession
     folder: str
@@ -50,11 +52,11 @@ class Dataset:
 
     def locations(self) -> list[str]:
         """The folders that hold the rows now; an empty folder if there are none."""
-        return self.current().segments or [self._folder("empty").make()]
+        return self._or_empty(self.current().segments)
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later commits do not change the DataFrame."""
-        return self._read(self.locations())
+        return self._read(self.current().segments)
 
     def replace(self, rows: DataFrame, split_by: Column | None = None, batch_id: int | None = None) -> None:
         """Replace all rows."""
@@ -75,17 +77,17 @@ class Dataset:
         Only segments that hold such a row are rewritten; of the others, only the key is read.
         """
         (key_name,) = replaced.keys
-        segments = self.locations()
-        located = self._read(segments).select(
+        base = self.current()
+        located = self._read(base.segments).select(
             key.alias(key_name), F.regexp_extract("_metadata.file_path", SEGMENT_OF_FILE, 1).alias(SEGMENT)
         )
         hits = tuple(row[SEGMENT] for row in replaced.join(located, "left_semi").select(SEGMENT).distinct().collect())
-        touched = [segment for segment in segments if segment.endswith(hits)]
+        touched = [segment for segment in base.segments if segment.endswith(hits)]
         if touched:
             kept = replaced.join(self._read(touched).withColumn(key_name, key), "left_anti")
             rows = kept.select(*self.schema.names).unionByName(rows.select(*self.schema.names))
-        untouched = [segment for segment in self.current().segments if segment not in touched]
-        self.commit([*untouched, *self.stage(rows, split_by).values()])
+        untouched = [segment for segment in base.segments if segment not in touched]
+        self.commit([*untouched, *self.stage(rows, split_by).values()], base=base)
 
     def stage(self, rows: DataFrame, split_by: Column | None = None) -> dict[str, str]:
         """Write segments that no reader sees yet: one, or one per value of `split_by`, a number or a plain word.
@@ -93,29 +95,37 @@ class Dataset:
         Returns the folder of each value.
         """
         target = self._folder(f"v{self.current().number + 1:06d}-{uuid.uuid4().hex[:8]}")
-        columns = [F.col(column.name).cast(column.dataType) for column in self.schema]
+        columns = [f"CAST(`{column.name}` AS {column.dataType.simpleString()})" for column in self.schema]
         if split_by is None:
-            rows.select(*columns).write.options(**self.options).save(target.path, self.format)
+            rows.selectExpr(*columns).write.options(**self.options).save(target.path, self.format)
             return {"": target.path}
-        split = rows.select(*columns, split_by.alias(SEGMENT))
+        split = rows.withColumn(SEGMENT, split_by).selectExpr(*columns, SEGMENT)
         split.write.options(**self.options).save(target.path, self.format, partitionBy=SEGMENT)
         parts = [name for name in target.names() if name.startswith(f"{SEGMENT}=")]
         return {name.partition("=")[2]: f"{target.path}/{name}" for name in parts}
 
     def add(self, segments: Iterable[str], batch_id: int | None = None) -> None:
         """Add staged segments to the table."""
-        self.commit([*self.current().segments, *segments], batch_id)
+        base = self.current()
+        self.commit([*base.segments, *segments], batch_id, base)
 
-    def commit(self, segments: Iterable[str], batch_id: int | None = None) -> None:
-        """Make `segments` the contents of the table. A streaming batch that is replayed commits only once."""
-        before = self.current()
-        if batch_id is not None and batch_id <= before.batch_id:
+    def commit(self, segments: Iterable[str], batch_id: int | None = None, base: Version | None = None) -> None:
+        """Make `segments` the contents of the table. A streaming batch that is replayed commits only once.
+
+        If the segments build on version `base` and another writer has committed since, this raises FileExistsError
+        rather than undo that writer's change.
+        """
+        base = base or self.current()
+        if batch_id is not None and batch_id <= base.batch_id:
             return
-        version = Version(before.number + 1, list(segments), before.batch_id if batch_id is None else batch_id)
-        self._folder(COMMITS).create_text(f"{version.number:010d}.json", json.dumps(asdict(version), indent=1))
+        version = Version(base.number + 1, list(segments), base.batch_id if batch_id is None else batch_id)
+        self._folder(COMMITS).create_text(COMMIT_FILE.format(version.number), json.dumps(asdict(version), indent=1))
 
     def _read(self, segments: list[str]) -> DataFrame:
-        return self.spark.read.load(segments, self.format, self.schema, **self.options)
+        return self.spark.read.load(self._or_empty(segments), self.format, self.schema, **self.options)
+
+    def _or_empty(self, segments: list[str]) -> list[str]:
+        return segments or [self._folder("empty").make()]
 
     def _folder(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.folder}/{name}")
@@ -123,13 +133,29 @@ class Dataset:
 
 def superseded(spark: SparkSession, datasets: Sequence[str]) -> list[str]:
     """The written folders of the given datasets that none of them uses any more. Ask while no job is writing."""
-    live = [f"{segment}/" for dataset in datasets for segment in _current_version(spark, dataset).segments]
-    folders = [Folder(spark, dataset) for dataset in datasets]
-    written = [f"{folder.path}/{name}" for folder in folders for name in folder.names() if re.fullmatch(WRITE_FOLDER, name)]
-    return [path for path in written if not any(segment.startswith(f"{path}/") for segment in live)]
+    live = {segment for dataset in datasets for segment in _current_version(spark, dataset).segments}
+    partly_live = {segment.rpartition(f"/{SEGMENT}=")[0] for segment in live}
+    unused = []
+    for write in _entries(spark, datasets, WRITE_FOLDER):
+        segments = _entries(spark, [write], rf"{SEGMENT}=\w+") if write in partly_live else [write]
+        unused += [segment for segment in segments if segment not in live]
+    return unused
+
+
+def _entries(spark: SparkSession, paths: Sequence[str], pattern: str) -> list[str]:
+    folders = [Folder(spark, path) for path in paths]
+    return [f"{folder.path}/{name}" for folder in folders for name in folder.names() if re.fullmatch(pattern, name)]
 
 
 def _current_version(spark: SparkSession, dataset: str) -> Version:
+    """Commits are numbered without gaps, so the last is found by bisection, however many a stream has made."""
     commits = Folder(spark, f"{dataset}/{COMMITS}")
-    names = [name for name in commits.names() if name.endswith(".json")]
-    return Version(**json.loads(commits.read_text(names[-1]))) if names else Version()
+
+    def is_missing(number: int) -> bool:
+        return not commits.holds(COMMIT_FILE.format(number))
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+    return Version(**json.loads(commits.read_text(COMMIT_FILE.format(last)))) if last else Version()

@@ -2,16 +2,19 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+HADOOP_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 class Folder:
     """A folder, reached through Hadoop's file API so that it uses the same credentials as Spark's own reads."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        location = self._jvm.org.apache.hadoop.fs.Path(path)
-        self._files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        context = spark.sparkContext
+        location = getattr(context._jvm, HADOOP_PATH_CLASS)(path)
+        self._files = location.getFileSystem(context._jsc.hadoopConfiguration())
         self._location = self._files.makeQualified(location)
 
     @property
@@ -19,6 +22,10 @@ class Folder:
         """The absolute path, with its scheme."""
         return self._location.toString()
 
+    def holds(self, name: str) -> bool:
+        """Whether the folder has an entry of that name."""
+        return self._files.exists(self._entry(name))
+
     def names(self) -> list[str]:
         """The names of the entries, sorted; none if the folder does not exist."""
         if not self._files.exists(self._location):
@@ -46,8 +53,8 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(self._entry(name)) or not self._files.rename(draft, self._entry(name)):
+        if self.holds(name) or not self._files.rename(draft, self._entry(name)):
             raise FileExistsError(f"{self.path}/{name} exists already")
 
-    def _entry(self, name: str):
+    def _entry(self, name: str) -> JavaObject:
         return self._location.suffix(f"/{name}")

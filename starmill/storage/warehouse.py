@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from starmill.plans.layers import DEFAULT_RUN_TIME, Layers
 from starmill.schemas import Extract
-from starmill.storage.dataset import SEGMENT, Dataset, superseded
+from starmill.storage.dataset import SEGMENT, Dataset, Version, superseded
 from starmill.storage.files import Folder
 from starmill.storage.scratch import new_folder
 
@@ -27,27 +27,44 @@ class Table(Dataset):
 
     name: str
 
-    def commit(self, segments: Iterable[str], batch_id: int | None = None) -> None:
-        super().commit(segments, batch_id)
+    def commit(self, segments: Iterable[str], batch_id: int | None = None, base: Version | None = None) -> None:
+        """Make `segments` the contents of the table, for SQL readers too."""
+        super().commit(segments, batch_id, base)
         self.register()
 
     def register(self) -> None:
-        """Drop the catalog entry, whatever schema it had, and create it over the current rows.
+        """Point the catalog entry at the current rows. An entry with another schema is dropped and created anew.
 
-        The table is external, so dropping it removes no files. A table of several segments is declared as
-        partitioned by segment, because that is how the catalog gives one table several locations.
+        A table of several segments is declared as partitioned by segment, because that is how the catalog gives
+        one table several locations.
         """
-        locations = self.locations()
+        declared = self._declared_schema()
+        locations = [_quoted(path) for path in self.locations()]
+        if declared == self.schema and len(locations) == 1:
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {locations[0]}")
+            return
+        if declared is not None:
+            self.spark.sql(f"DROP TABLE {self.name}")
         columns = ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in self.schema)
         create = f"CREATE TABLE {self.name} ({columns}) USING {self.format}"
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         if len(locations) == 1:
-            self.spark.sql(f"{create} LOCATION {_quoted(locations[0])}")
+            self.spark.sql(f"{create} LOCATION {locations[0]}")
             return
-        parts = " ".join(f"PARTITION ({SEGMENT} = {n}) LOCATION {_quoted(path)}" for n, path in enumerate(locations))
+        parts = " ".join(f"PARTITION ({SEGMENT} = {place}) LOCATION {path}" for place, path in enumerate(locations))
         self.spark.sql(f"{create} PARTITIONED BY ({SEGMENT} INT) LOCATION {_quoted(self.folder)}")
         self.spark.sql(f"ALTER TABLE {self.name} ADD {parts}")
 
+    def _declared_schema(self) -> StructType | None:
+        """The schema that the catalog has under this name, if any.
+
+        The warehouse's own tables are external. A managed one is someone else's, and dropping it would remove files.
+        """
+        if not self.spark.catalog.tableExists(self.name):
+            return None
+        if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
+            raise RuntimeError(f"{self.name} is not an external table; give the warehouse another prefix")
+        return self.spark.table(self.name).schema
+
 
 class Warehouse:
     """The layers under `root`, as the catalog namespaces `<prefix>bronze`, `<prefix>silver` and `<prefix>gold`.
@@ -80,6 +97,10 @@ class Warehouse:
         """The clean table of an extract."""
         return self.table(SILVER, extract.table, extract.clean_schema)
 
+    def extract_table(self, layer: str, extract: Extract) -> Table:
+        """The table of an extract in the bronze or the silver layer."""
+        return {BRONZE: self.bronze, SILVER: self.silver}[layer](extract)
+
     def publish_view(self, view: str, query: str) -> None:
         """Name a query in the gold layer, without storing its rows."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(GOLD, view)} AS {query}")
@@ -100,7 +121,7 @@ class Warehouse:
 
 @contextmanager
 def given_or_scratch(spark: SparkSession, warehouse: Warehouse | None) -> Iterator[Warehouse]:
-    """The given warehouse or, for a trial run, a new one in the shared folder whose catalog names end with the block."""
+    """The given warehouse or, for a trial run, a new one in the shared folder that leaves the catalog afterwards."""
     if warehouse is not None:
         yield warehouse
         return

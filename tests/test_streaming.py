@@ -38,8 +38,8 @@ def test_resumes_after_a_stop_and_after_a_crash(spark, odd_dir, tmp_path, monkey
 
     commit = Dataset.commit
 
-    def crash_before_the_batch_is_recorded(*arguments):
-        commit(*arguments)
+    def crash_before_the_batch_is_recorded(*arguments, **options):
+        commit(*arguments, **options)
         raise OSError("machine lost")
 
     add_file(source, table, rows[1::3])

@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmill.functions.amounts import sum_or_zero
 from starmill.functions.dates import month_start, months_crossed
+from starmill.operators.frames import condense
+from starmill.operators.numbering import Numbering
+from starmill.operators.ordering import equal_bands
 from starmill.plans.dimensions import CUSTOMER, PRODUCT
 from starmill.plans.layers import Source, open_layers
 
@@ -47,3 +51,21 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     )
     sized = cells.withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
     return sized.withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
+
+
+def revenue_concentration(spark: SparkSession, source: Source, bands: int = 10) -> DataFrame:
+    """How much the business depends on its best buyers: their revenue in equal bands, band 1 spending most."""
+    gold = open_layers(spark, source).gold
+    spends = gold.lines_with(PRODUCT).groupBy("customer_id").agg(sum_or_zero("sales_amount").alias("spend"))
+    buyers = condense(spends.join(gold.matches(CUSTOMER, "customer_keys"), "customer_id"), ["spend"])
+    banded = equal_bands(buyers, Numbering("band", ("spend",), order=("spend",), descending=True), bands)
+    totals = banded.groupBy((F.col("band") + 1).alias("band")).agg(
+        F.count("*").alias("total_customers"), F.sum("spend").alias("total_revenue")
+    )
+    revenue = F.sum("total_revenue")
+    overall = revenue.over(Window.partitionBy())
+    return totals.select(
+        "*",
+        F.try_divide("total_revenue", overall).alias("revenue_share"),
+        F.try_divide(revenue.over(Window.orderBy("band")), overall).alias("running_share"),
+    )

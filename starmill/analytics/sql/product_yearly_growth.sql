@@ -1,6 +1,10 @@
 -- Yearly revenue per product key beside the year before.
 WITH years AS (
-    SELECT product_key, year(order_date)::INT AS order_year, product_name, sum(coalesce(sales_amount, 0))::BIGINT AS revenue
+    SELECT
+        product_key,
+        year(order_date)::INT AS order_year,
+        product_name,
+        sum(coalesce(sales_amount, 0))::BIGINT AS revenue
     FROM wide_sales
     WHERE product_key IS NOT NULL AND order_date IS NOT NULL
     GROUP BY ALL

@@ -81,3 +81,30 @@ def order_behavior(spark: SparkSession, source: Source) -> DataFrame:
         F.sum("repeats").alias("repeat_orders"),
         F.try_divide(sum_or_zero("gap"), F.sum("repeats")).alias("avg_days_since_previous"),
     )
+
+
+def order_backlog(spark: SparkSession, source: Source) -> DataFrame:
+    """For each day on which the backlog moves: orders placed and shipped, and those open or overdue at its end.
+
+    An order is open from its order date until it ships, and overdue if it is still open when its due date ends.
+    Orders without a shipping date on or after their order date are left out. Each order adds one event per change,
+    not one row per day that it is open.
+    """
+    placed, shipped, due = F.col("order_date"), F.col("shipping_date"), F.col("due_date")
+    orders = sum_orders(open_layers(spark, source).gold.sales).where(shipped >= placed)
+    changes = {
+        "placed": placed,
+        "shipped": shipped,
+        "fell_overdue": F.when(shipped > due, F.greatest(due, placed)),
+        "caught_up": F.when(shipped > due, shipped),
+    }
+    events = orders.withColumns(changes).unpivot([], list(changes), "event", "calendar_date").dropna()
+    days = events.groupBy("calendar_date").agg(*(F.count_if(F.col("event") == name).alias(name) for name in changes))
+    so_far = Window.orderBy("calendar_date")
+    return days.select(
+        "calendar_date",
+        F.col("placed").alias("orders_placed"),
+        F.col("shipped").alias("orders_shipped"),
+        F.sum(F.col("placed") - F.col("shipped")).over(so_far).alias("open_orders"),
+        F.sum(F.col("fell_overdue") - F.col("caught_up")).over(so_far).alias("overdue_orders"),
+    )

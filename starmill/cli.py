@@ -1,151 +1,213 @@
 """Load, merge, stream, check and query a sales warehouse."""
 
-import argparse
 import inspect
 import logging
-from collections.abc import Sequence
-from datetime import datetime
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.jobs import catalog, exports, loads, merges, publish
-from starmill.jobs.steps import LoadFailed, load_log
-from starmill.plans.layers import open_layers
-from starmill.reports import REPORTS, entry_points
-from starmill.schemas import EXTRACTS
+from starmill.jobs import catalog, exports, loads, publish, snapshot
+from starmill.jobs.steps import LoadFailed
+from starmill.plans.layers import Layers, open_layers
+from starmill.quality.report import ChecksFailed, quality_report, require_passed
+from starmill.reports import MERGES, REPORTS, STREAMS
 from starmill.session import build_session
 from starmill.sources.delivery import open_delivery
-from starmill.storage.warehouse import Warehouse
-from starmill.streaming import customers, ingest, sales
+from starmill.storage.warehouse import LAYERS, Warehouse
 from starmill.streaming.runner import StreamJob
 
 logger = logging.getLogger(__name__)
 
-MERGES = entry_points(merges)
-STREAMS = entry_points(ingest, customers, sales)
+Command = Callable[[SparkSession, Namespace], None]
+
 EXPORTERS = {"csv": exports.export_csv, "parquet": exports.export_parquet}
 
+# How the text of a report's parameter is read, by the parameter's type.
+PARAMETER_READERS = {int: int, int | None: int, date: date.fromisoformat}
+
+WAREHOUSE_HELP = "root folder of the warehouse"
+EXTRACTS_HELP = "folder of typed Parquet extracts"
+
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status, which is 1 if a load fails."""
-    options = _parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("starmill").setLevel(logging.INFO)
+    """Run one command and return the exit status, which is 1 if a load or a required check fails."""
+    parser = _parser()
+    options = parser.parse_args(argv)
     if options.command == "list":
         for name, function in {**REPORTS, **MERGES, **STREAMS}.items():
             print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
         return 0
+    if options.command == "report":
+        try:
+            options.parameters = _report_parameters(options.name, options.set)
+        except ValueError as error:
+            parser.error(str(error))
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("starmill").setLevel(logging.INFO)
     try:
         options.run(build_session(), options)
-    except LoadFailed as failure:
+    except (LoadFailed, ChecksFailed) as failure:
         logger.error("%s", failure)
         return 1
     return 0
 
 
-def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+def _load(spark: SparkSession, options: Namespace) -> None:
     """Replace the raw layer from a source, if one is given, then the clean layer, and publish the views."""
-    warehouse = Warehouse(spark, options.warehouse, options.prefix)
+    warehouse = _warehouse(spark, options)
     if options.delivery:
         loads.refresh_bronze(warehouse, open_delivery(spark, options.delivery), options.run_time).raise_on_failure()
     elif options.extracts:
-        catalog.import_extracts(warehouse, options.extracts, options.run_time)
+        loads.import_extracts(warehouse, options.extracts, options.run_time).raise_on_failure()
     if not options.bronze_only:
         loads.refresh_silver(warehouse, warehouse.layers(options.run_time)).raise_on_failure()
         publish.publish_views(warehouse)
 
 
-def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+def _merge(spark: SparkSession, options: Namespace) -> None:
     """Apply a CRM delta to the warehouse."""
-    MERGES[options.name](spark, options.extracts, Warehouse(spark, options.warehouse, options.prefix), options.run_time)
+    MERGES[options.name](spark, options.extracts, _warehouse(spark, options), options.run_time)
 
 
-def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+def _stream(spark: SparkSession, options: Namespace) -> None:
     """Start or resume a streaming job."""
     job = StreamJob(spark, options.folder, options.files_per_batch, options.interval)
     _deliver(STREAMS[options.name](spark, options.extracts, job), options)
 
 
-def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+def _snapshot(spark: SparkSession, options: Namespace) -> None:
+    """Store the dimensions and the sales fact as tables beside their views."""
+    warehouse = _warehouse(spark, options)
+    snapshot.store_star(warehouse, warehouse.layers(options.run_time).gold)
+
+
+def _check(spark: SparkSession, options: Namespace) -> None:
+    """Run the quality checks, and fail if one that is not tolerated finds anything."""
+    report = quality_report(spark, _layers(spark, options))
+    _deliver(report, options)
+    require_passed(report, options.layers, options.tolerate)
+
+
+def _report(spark: SparkSession, options: Namespace) -> None:
     """Show or export a table, check, profile or report."""
-    if options.warehouse:
-        layers = Warehouse(spark, options.warehouse, options.prefix).layers(options.run_time)
-    else:
-        layers = open_layers(spark, options.extracts, options.run_time)
-    _deliver(REPORTS[options.name](spark, layers), options)
+    _deliver(REPORTS[options.name](spark, _layers(spark, options), **options.parameters), options)
+
 
+def _catalog(spark: SparkSession, options: Namespace) -> None:
+    """List the warehouse's tables and views, or the columns of one name."""
+    warehouse = _warehouse(spark, options)
+    catalog.attach_warehouse(warehouse)
+    listing = catalog.list_columns(warehouse, options.table) if options.table else catalog.list_tables(warehouse)
+    _deliver(listing, options)
 
-def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+
+def _sql(spark: SparkSession, options: Namespace) -> None:
     """Run Spark SQL over the warehouse's tables and views."""
-    warehouse = Warehouse(spark, options.warehouse, options.prefix)
-    publish.declare_warehouse(warehouse)
-    for table in (load_log(warehouse), *(loads.quarantine(warehouse, extract) for extract in EXTRACTS)):
-        table.register()
+    catalog.attach_warehouse(_warehouse(spark, options))
     _deliver(spark.sql(options.query), options)
 
 
-def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+def _superseded(spark: SparkSession, options: Namespace) -> None:
     """Print the warehouse's folders that no table uses any more."""
-    for folder in Warehouse(spark, options.warehouse, options.prefix).superseded():
+    for folder in _warehouse(spark, options).superseded():
         print(folder)
 
 
-def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
+def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
+    return Warehouse(spark, options.warehouse, options.prefix)
+
+
+def _layers(spark: SparkSession, options: Namespace) -> Layers:
+    if options.warehouse:
+        return _warehouse(spark, options).layers(options.run_time)
+    return open_layers(spark, options.extracts, options.run_time)
+
+
+def _deliver(rows: DataFrame, options: Namespace) -> None:
     if options.output:
         print(*EXPORTERS[options.format](rows, options.output).locations())
     else:
         rows.show(options.rows, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="starmill", description=__doc__)
+def _report_parameters(report: str, assignments: Sequence[str]) -> dict[str, int | date]:
+    """Reads NAME=VALUE texts as the parameters that the report takes after its session and source."""
+    declared = dict(list(inspect.signature(REPORTS[report]).parameters.items())[2:])
+    parameters = {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in declared:
+            raise ValueError(f"{report} has no parameter {name}; it has: {', '.join(declared) or 'none'}")
+        parameters[name] = PARAMETER_READERS[declared[name].annotation](text)
+    return parameters
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="starmill", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the names that report, merge and stream accept.")
 
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--prefix", default="", help="prefix of the warehouse's catalog namespaces")
-    common.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
-    result = argparse.ArgumentParser(add_help=False)
-    result.add_argument("--rows", type=int, default=40, help="rows to show")
-    result.add_argument("--output", help="folder to export all rows to, instead of showing some")
-    result.add_argument("--format", choices=EXPORTERS, default="csv")
-
-    def command(run, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(run.__name__.strip("_"), help=run.__doc__, parents=parents)
+    def command(name: str, run: Command, *option_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
+        for add_options in option_groups:
+            add_options(subparser)
         return subparser
 
-    warehouse = {"help": "root folder of the warehouse"}
-    extracts = {"help": "folder of typed Parquet extracts"}
-
-    load = command(_load, common)
-    load.add_argument("--warehouse", required=True, **warehouse)
+    load = command("load", _load, _warehouse_options)
     load.add_argument("--bronze-only", action="store_true", help="stop after the raw layer")
     load_source = load.add_mutually_exclusive_group()
     load_source.add_argument("--delivery", help="folder of delivered comma-separated files")
-    load_source.add_argument("--extracts", **extracts)
+    load_source.add_argument("--extracts", help=EXTRACTS_HELP)
 
-    merge = command(_merge, common)
+    merge = command("merge", _merge, _warehouse_options)
     merge.add_argument("name", choices=MERGES)
-    merge.add_argument("--warehouse", required=True, **warehouse)
-    merge.add_argument("--extracts", required=True, **extracts)
+    merge.add_argument("--extracts", required=True, help=EXTRACTS_HELP)
 
-    stream = command(_stream, result)
+    stream = command("stream", _stream, _result_options)
     stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--extracts", required=True, **extracts)
+    stream.add_argument("--extracts", required=True, help=EXTRACTS_HELP)
     stream.add_argument("--folder", required=True, help="folder of the job's progress and tables")
-    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
     stream.add_argument("--interval", help='keep running at this pace, such as "1 minute"')
 
-    report = command(_report, common, result)
-    report.add_argument("name", choices=REPORTS, metavar="name")
-    report_source = report.add_mutually_exclusive_group(required=True)
-    report_source.add_argument("--warehouse", **warehouse)
-    report_source.add_argument("--extracts", **extracts)
+    command("snapshot", _snapshot, _warehouse_options)
+
+    check = command("check", _check, _source_options, _result_options)
+    check.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS, help="layers whose checks must pass")
+    check.add_argument("--tolerate", nargs="+", default=[], metavar="CHECK", help="checks that may fail")
 
-    sql = command(_sql, common, result)
-    sql.add_argument("query")
-    sql.add_argument("--warehouse", required=True, **warehouse)
+    report = command("report", _report, _source_options, _result_options)
+    report.add_argument("name", choices=REPORTS, metavar="name", help="see the list command")
+    report.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the report")
 
-    command(_superseded, common).add_argument("--warehouse", required=True, **warehouse)
+    command("catalog", _catalog, _warehouse_options, _result_options).add_argument("table", nargs="?")
+    command("sql", _sql, _warehouse_options, _result_options).add_argument("query")
+    command("superseded", _superseded, _warehouse_options)
     return parser
+
+
+def _warehouse_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--warehouse", required=True, help=WAREHOUSE_HELP)
+    _run_options(parser)
+
+
+def _source_options(parser: ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--warehouse", help=WAREHOUSE_HELP)
+    source.add_argument("--extracts", help=EXTRACTS_HELP)
+    _run_options(parser)
+
+
+def _run_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--prefix", default="", help="prefix of the warehouse's catalog namespaces")
+    parser.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
+
+
+def _result_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--rows", type=int, default=40, help="rows to show")
+    parser.add_argument("--output", help="folder to export all rows to, instead of showing some")
+    parser.add_argument("--format", choices=EXPORTERS, default="csv", help="format of the export")

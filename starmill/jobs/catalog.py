@@ -5,49 +5,60 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starmill.jobs.loads import refresh_silver
+from starmill.jobs.loads import import_extracts, quarantine, refresh_silver
+from starmill.jobs.merges import customer_keys
 from starmill.jobs.publish import declare_warehouse, publish_views
-from starmill.operators.frames import small_frame, union_all
-from starmill.plans.cleaning import with_load_time
+from starmill.jobs.snapshot import STAR_SCHEMAS, snapshot_table
+from starmill.jobs.steps import load_log
+from starmill.operators.frames import small_frame
 from starmill.plans.layers import DEFAULT_RUN_TIME
-from starmill.schemas import BOOLEAN, EXTRACTS, INT, TEXT, Extract, schema
+from starmill.schemas import BIGINT, BOOLEAN, EXTRACTS, INT, TEXT, schema
 from starmill.session import in_parallel
-from starmill.sources.tables import read_extract
 from starmill.storage.warehouse import LAYERS, Warehouse, given_or_scratch
 
+TABLES_SCHEMA = schema(layer=TEXT, table_name=TEXT, kind=TEXT, row_count=BIGINT)
 COLUMNS_SCHEMA = schema(
     layer=TEXT, table_name=TEXT, column_name=TEXT, ordinal_position=INT, data_type=TEXT, is_nullable=BOOLEAN
 )
 
 
-def import_extracts(warehouse: Warehouse, source: str, run_time: datetime) -> None:
-    """Replace the raw tables with the typed extracts in a folder, unchanged."""
-
-    def replace(extract: Extract) -> None:
-        warehouse.bronze(extract).replace(with_load_time(read_extract(warehouse.spark, source, extract), run_time))
-
-    in_parallel(warehouse.spark, (partial(replace, extract) for extract in EXTRACTS))
+def attach_warehouse(warehouse: Warehouse) -> None:
+    """Bring a stored warehouse into the session's catalog: its layers, and any snapshots and control tables it has."""
+    declare_warehouse(warehouse)
+    optional = [
+        load_log(warehouse),
+        customer_keys(warehouse),
+        *(quarantine(warehouse, extract) for extract in EXTRACTS),
+        *(snapshot_table(warehouse, view) for view in STAR_SCHEMAS),
+    ]
+    for table in optional:
+        if table.exists():
+            table.register()
 
 
 def list_tables(warehouse: Warehouse) -> DataFrame:
     """The tables and views that the catalog lists in the three layers, with the rows that each returns."""
-    return union_all(
-        warehouse.spark.table(warehouse.name(layer, table)).agg(
-            F.lit(layer).alias("layer"),
-            F.lit(table).alias("table_name"),
-            F.lit(kind).alias("kind"),
-            F.count("*").alias("row_count"),
-        )
-        for layer, table, kind in _catalog_entries(warehouse)
-    )
+
+    def describe(layer: str, table: str, kind: str) -> dict[str, str | int]:
+        row_count = warehouse.spark.table(warehouse.name(layer, table)).count()
+        return {"layer": layer, "table_name": table, "kind": kind, "row_count": row_count}
+
+    tables = in_parallel(warehouse.spark, (partial(describe, *entry) for entry in _catalog_entries(warehouse)))
+    return small_frame(warehouse.spark, tables, TABLES_SCHEMA)
 
 
 def list_columns(warehouse: Warehouse, table_name: str | None = None) -> DataFrame:
     """The columns that the catalog lists in the three layers: all, or those of one name in any layer."""
     columns = [
-        dict(zip(COLUMNS_SCHEMA.names, (layer, table, column.name, place, column.dataType.simpleString(), column.nullable)))
+        {
+            "layer": layer,
+            "table_name": table,
+            "column_name": column.name,
+            "ordinal_position": place,
+            "data_type": column.dataType.simpleString(),
+            "is_nullable": column.nullable,
+        }
         for layer, table, _ in _catalog_entries(warehouse)
         if table_name in (None, table)
         for place, column in enumerate(warehouse.spark.table(warehouse.name(layer, table)).schema, 1)
@@ -60,7 +71,7 @@ def publish_warehouse(
 ) -> DataFrame:
     """Build all three layers from a folder of typed extracts, and list the tables and views."""
     with given_or_scratch(spark, warehouse) as warehouse:
-        import_extracts(warehouse, source, run_time)
+        import_extracts(warehouse, source, run_time).raise_on_failure()
         refresh_silver(warehouse, warehouse.layers(run_time)).raise_on_failure()
         publish_views(warehouse)
         return list_tables(warehouse)
@@ -71,7 +82,7 @@ def catalog_columns(
 ) -> DataFrame:
     """Import a folder of typed extracts, declare the layers over them, and list the columns of every object."""
     with given_or_scratch(spark, warehouse) as warehouse:
-        import_extracts(warehouse, source, run_time)
+        import_extracts(warehouse, source, run_time).raise_on_failure()
         declare_warehouse(warehouse)
         return list_columns(warehouse)
 

@@ -17,7 +17,8 @@ from starmill.plans.cleaning import CLEANERS, with_load_time
 from starmill.plans.layers import DEFAULT_RUN_TIME, Layers, Source, open_layers
 from starmill.schemas import EXTRACTS, SALES, Extract
 from starmill.sources.delivery import Delivery, open_delivery
-from starmill.sources.parsing import LOADED, REJECTED, REJECTS_SCHEMA, parse_lines, stage_by_outcome
+from starmill.sources.parsing import LOADED, REJECTED, REJECTS_SCHEMA, is_header, parse_lines, stage_by_outcome
+from starmill.sources.tables import read_extract
 from starmill.storage.warehouse import BRONZE, CONTROL, SILVER, Table, Warehouse, given_or_scratch
 
 
@@ -29,11 +30,10 @@ def quarantine(warehouse: Warehouse, extract: Extract) -> Table:
 def stage_raw_table(warehouse: Warehouse, run_time: datetime, extract: Extract, lines: DataFrame) -> Staged:
     """Write the next rows of one raw table and of its quarantine, parsing each line once."""
     table = warehouse.bronze(extract)
+    parsed = with_load_time(parse_lines(lines.where(~is_header()), extract.columns), run_time)
     observation = Observation()
-    parsed = with_load_time(parse_lines(lines, extract.columns), run_time).observe(
-        observation, *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in (LOADED, REJECTED))
-    )
-    segments = stage_by_outcome(parsed, table)
+    tallies = (F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in (LOADED, REJECTED))
+    segments = stage_by_outcome(parsed.observe(observation, *tallies), table)
     counts = observation.get
     return Staged(
         commits=[(quarantine(warehouse, extract), segments[REJECTED]), (table, segments[LOADED])],
@@ -43,13 +43,12 @@ def stage_raw_table(warehouse: Warehouse, run_time: datetime, extract: Extract,
     )
 
 
-def stage_clean_table(warehouse: Warehouse, run_time: datetime, extract: Extract, raw: DataFrame) -> Staged:
-    """Write the next rows of one clean table."""
-    table = warehouse.silver(extract)
+def stage_rows(table: Table, source: DataFrame, rows: DataFrame) -> Staged:
+    """Write `rows`, which were made from `source`, as the next rows of a table."""
     written = Observation()
-    segments = table.stage(CLEANERS[extract](raw, run_time).observe(written, F.count("*").alias("rows")))
-    # Observing the input too would count rows twice whenever a lost shuffle output is recomputed.
-    return Staged(commits=[(table, list(segments.values()))], rows_read=raw.count(), rows_written=written.get["rows"])
+    segments = table.stage(rows.observe(written, F.count("*").alias("rows")))
+    # Observing the source too would count rows twice whenever a lost shuffle output is recomputed.
+    return Staged(commits=[(table, segments)], rows_read=source.count(), rows_written=written.get["rows"])
 
 
 def refresh_bronze(warehouse: Warehouse, delivery: Delivery, run_time: datetime) -> LoadRun:
@@ -57,10 +56,22 @@ def refresh_bronze(warehouse: Warehouse, delivery: Delivery, run_time: datetime)
     return load_layer(warehouse, BRONZE, run_time, delivery.lines_of, partial(stage_raw_table, warehouse, run_time))
 
 
+def import_extracts(warehouse: Warehouse, folder: str, run_time: datetime) -> LoadRun:
+    """Replace the six raw tables with the typed extracts in a folder, unchanged."""
+
+    def stage(extract: Extract, rows: DataFrame) -> Staged:
+        return stage_rows(warehouse.bronze(extract), rows, with_load_time(rows, run_time))
+
+    return load_layer(warehouse, BRONZE, run_time, partial(read_extract, warehouse.spark, folder), stage)
+
+
 def refresh_silver(warehouse: Warehouse, layers: Layers) -> LoadRun:
     """Replace the six clean tables from the raw tables of `layers`, all stamped with its run time."""
-    run_time = layers.run_time
-    return load_layer(warehouse, SILVER, run_time, layers.bronze, partial(stage_clean_table, warehouse, run_time))
+
+    def stage(extract: Extract, raw: DataFrame) -> Staged:
+        return stage_rows(warehouse.silver(extract), raw, CLEANERS[extract](raw, layers.run_time))
+
+    return load_layer(warehouse, SILVER, layers.run_time, layers.bronze, stage)
 
 
 def load_bronze(

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.functions.amounts import int_divide
 from starmill.functions.dates import date_literal
 from starmill.operators.kmeans import refine_clusters
 from starmill.operators.numbering import Numbering
+from starmill.operators.ordering import equal_bands
 from starmill.plans.layers import Source, open_layers
 
 FEATURES = ("recency_days", "total_orders", "total_spend")
@@ -29,7 +29,6 @@ def customer_clusters(spark: SparkSession, source: Source, clusters: int = 5) ->
             F.greatest(F.sum("sales_amount"), F.lit(0)).alias("total_spend"),
         )
     )
-    by_spend = Numbering("place", ("customer_key", *FEATURES), order=("total_spend", "customer_key")).apply(buyers)
-    band = int_divide((F.col("place") - 1) * clusters, by_spend.agg(F.count("*")).scalar())
-    banded = by_spend.withColumn("cluster", band.cast("int")).drop("place")
+    by_spend = Numbering("cluster", ("customer_key", *FEATURES), order=("total_spend", "customer_key"))
+    banded = equal_bands(buyers, by_spend, clusters).select(*by_spend.columns, "cluster")
     return refine_clusters(banded, [F.log1p(name) for name in FEATURES], "cluster")

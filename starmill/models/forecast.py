@@ -60,8 +60,9 @@ def _with_forecast(series: DataFrame) -> DataFrame:
     season = Window.partitionBy("category", F.pmod(month, F.lit(YEAR)))
 
     offset = F.col("offset")
-    slope = F.coalesce(F.try_divide(F.sum(offset * past_revenue).over(category), F.sum(offset**2).over(category)), F.lit(0))
-    trend = F.avg(past_revenue).over(category) + slope * (month - F.avg(past_month).over(category))
+    slope = F.try_divide(F.sum(offset * past_revenue).over(category), F.sum(offset**2).over(category))
+    rise = F.coalesce(slope, F.lit(0)) * (month - F.avg(past_month).over(category))
+    trend = F.avg(past_revenue).over(category) + rise
     factor = F.try_divide(F.sum(past_revenue).over(season), F.sum(F.when(month < 0, F.col("trend"))).over(season))
     return (
         series.withColumn("offset", past_month - F.avg(past_month).over(season))

@@ -44,5 +44,6 @@ def as_of_join(
     if (size["longest"] or 0) > long_history:
         keys.append("_month")
         rows = rows.withColumn("_month", month_start(day))
-        periods = rows.select(*keys).distinct().join(periods, key).where(overlaps(F.col("_month"), F.last_day("_month")))
+        asked = rows.select(*keys).distinct()
+        periods = asked.join(periods, key).where(overlaps(F.col("_month"), F.last_day("_month")))
     return Lookup(periods, *keys).join(rows, condition=overlaps(F.col(day), F.col(day))).drop("_next_start", "_month")

@@ -42,7 +42,9 @@ def frequent_pairs(rows: DataFrame, min_baskets: int, block_size: int = BLOCK_SI
     return counted.select("a", "b", "together", lift.alias("lift"))
 
 
-def _count_with_large_baskets(small_pairs: DataFrame, contents: DataFrame, min_baskets: int, block_size: int) -> DataFrame:
+def _count_with_large_baskets(
+    small_pairs: DataFrame, contents: DataFrame, min_baskets: int, block_size: int
+) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
     held = contents.withColumn("place", place).where(F.col("place") < min_baskets)
     remaining = contents.join(held, ["basket", "item"], "left_anti")

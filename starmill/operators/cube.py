@@ -14,7 +14,9 @@ Axes = tuple[str, str, str]
 LEVELS = range(8)
 
 
-def exact_cube(rows: DataFrame, axes: Axes, level: str, sums: Mapping[str, str], counts: Mapping[str, str]) -> DataFrame:
+def exact_cube(
+    rows: DataFrame, axes: Axes, level: str, sums: Mapping[str, str], counts: Mapping[str, str]
+) -> DataFrame:
     """Aggregate by every subset of three `axes`. Column `level` adds 4, 2 and 1 for the axes that are totalled.
 
     `sums` and `counts` map output names to the columns to sum, and to those whose distinct non-null values count.

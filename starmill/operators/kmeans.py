@@ -41,17 +41,26 @@ def refine_clusters(rows: DataFrame, features: Sequence[Column], label: str) ->
     variances = [(int(moments[f"{name}_squared"]) * count - moments[name] ** 2) / count**2 for name in names]
     weights = {name: 1 / variance if variance else 0.0 for name, variance in zip(names, variances)}
 
-    labels = F.col(label)
+    cached = points.select(*names, label).persist()
+    try:
+        labels = _settled_labels(cached, F.col(label), weights, count)
+    finally:
+        cached.unpersist()
+    return points.withColumn(label, labels).drop(*names)
+
+
+def _settled_labels(points: DataFrame, labels: Column, weights: Mapping[str, float], count: int) -> Column:
+    """Moves each point to its nearest mean until few points move, and returns the last labels as an expression."""
+    names = list(weights)
     centres, _ = _means(points, names, labels, labels)
     for _ in range(MAX_PASSES):
         nearest = _nearest(centres, weights)
         moved_centres, settled = _means(points, names, nearest, labels)
         if settled >= SETTLED_SHARE * count:
-            break
+            return labels
         labels, centres = nearest, {**centres, **moved_centres}
-    else:
-        logger.warning("Clusters have not settled after %d passes", MAX_PASSES)
-    return points.withColumn(label, labels).drop(*names)
+    logger.warning("Clusters have not settled after %d passes", MAX_PASSES)
+    return labels
 
 
 def _means(points: DataFrame, names: Sequence[str], labels: Column, previous: Column) -> tuple[Centres, int]:

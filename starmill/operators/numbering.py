@@ -7,6 +7,7 @@ the very end. The sample is chosen by hash and the numbers do not depend on it,
 The plan is Spark SQL text, because catalog views number their rows in the same way and can hold only text.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,42 @@ RANGES_PER_PARTITION = 16
 MAX_RANGES = 1 << 16
 
 
+@dataclass(frozen=True)
+class Ranges:
+    """Ranges of the columns `cut_by`, enough for `partitions` tasks, cut at a sample of the rows of `table`."""
+
+    table: str
+    cut_by: Sequence[str]
+    partitions: int
+    known_rows: int | None = None
+
+    @property
+    def count(self) -> int:
+        """The number of ranges, some of which may be empty."""
+        return min(self.partitions * RANGES_PER_PARTITION, MAX_RANGES)
+
+    def assign(self, rows: str) -> str:
+        """The query that adds `row_range` to `rows`, by binary search in the sorted bounds."""
+        key = f"struct({', '.join(self.cut_by)})"
+        size = self.known_rows or f"(SELECT count(*) FROM {self.table})"
+        steps = ", ".join(str(1 << bit) for bit in reversed(range((self.count - 1).bit_length())))
+        bounds = f"""
+            SELECT sort_array(collect_list(bound)) FROM (
+                SELECT {key} AS bound FROM {self.table}
+                WHERE pmod(xxhash64({key}), {size} DIV {self.count} + 1) = 0
+                ORDER BY xxhash64(bound), bound LIMIT {self.count - 1}
+            )
+        """
+        return f"""
+            SELECT * EXCEPT (bounds),
+                aggregate(
+                    array({steps}), 0,
+                    (found, step) -> if(try_element_at(bounds, found + step) <= {key}, found + step, found)
+                ) AS row_range
+            FROM (SELECT *, ({bounds}) AS bounds FROM {rows})
+        """
+
+
 @dataclass(frozen=True)
 class Numbering:
     """Numbers rows from 1 in column `name`, by `order`, starting again for each value of `within`.
@@ -47,59 +84,54 @@ class Numbering:
             stored = stored.coalesce(1)
             counted = f"SELECT *, {self._running_count(self.within)} AS last_number FROM {{rows}}"
         else:
-            counted = self._count_by_ranges("{rows}", str(size["rows"]), partitions)
+            ranges = Ranges("{rows}", self.within + self.order, partitions, size["rows"])
+            counted = self._count_by_ranges("{rows}", ranges)
         if (size["most_copies"] or 0) > COPIES_PER_PIECE:
             counted = self._spread_copies(counted, partitions)
         return spark.sql(self._number_copies(counted), rows=stored)
 
-    def view_sql(self, rows_sql: str, partitions: int) -> str:
-        """The same numbering over a query that gives `columns` and `copies`, fit for any size it may reach."""
-        counted = self._count_by_ranges("condensed", "(SELECT count(*) FROM condensed)", partitions)
-        return f"WITH condensed AS ({rows_sql}) {self._number_copies(self._spread_copies(counted, partitions))}"
+    def view_sql(self, rows_sql: str, ranges: Ranges) -> str:
+        """The same numbering over a query that gives `columns` and `copies`, fit for any size it may reach.
+
+        The ranges may be cut by the first few sort columns only, in a table that is cheaper to read than the rows.
+        A reader that does not use the number pays for none of it.
+        """
+        counted = self._count_by_ranges(f"({rows_sql})", ranges)
+        return self._number_copies(self._spread_copies(counted, ranges.partitions))
 
     @property
     def _direction(self) -> str:
         return "DESC" if self.descending else "ASC"
 
-    def _running_count(self, groups: tuple[str, ...]) -> str:
+    def _running_count(self, groups: Sequence[str]) -> str:
         partition = f"PARTITION BY {', '.join(groups)}" if groups else ""
         order = ", ".join(f"{column} {self._direction}" for column in self.order)
         return f"sum({COPIES}) OVER ({partition} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
 
-    def _count_by_ranges(self, table: str, row_count: str, partitions: int) -> str:
+    def _count_by_ranges(self, rows: str, ranges: Ranges) -> str:
         """Adds `last_number`, the number of each row's last copy.
 
-        A row finds its range by binary search in the sorted bounds. At most one group continues past each
-        bound, so `carried` has fewer than MAX_RANGES rows and is safe to broadcast.
+        At most one group continues from earlier ranges into each range. `carried` lists that group and its rows
+        so far, in an array with one entry per range.
         """
-        ranges = min(partitions * RANGES_PER_PARTITION, MAX_RANGES)
-        steps = ", ".join(str(1 << bit) for bit in reversed(range((ranges - 1).bit_length())))
-        sort_key = f"struct({', '.join(self.within + self.order)})"
         group = f"struct({', '.join(self.within)})" if self.within else "true"
         return f"""
-            WITH sampled AS (
-                SELECT {sort_key} AS bound FROM {table}
-                WHERE pmod(xxhash64({sort_key}), {row_count} DIV {ranges} + 1) = 0
-                ORDER BY xxhash64(bound), bound LIMIT {ranges - 1}
-            ),
-            ranged AS (
-                SELECT * EXCEPT (bounds), {group} AS row_group,
-                    aggregate(array({steps}), 0,
-                        (found, step) -> if(try_element_at(bounds, found + step) <= {sort_key}, found + step, found)
-                    ) AS row_range
-                FROM (SELECT *, (SELECT sort_array(collect_list(bound)) FROM sampled) AS bounds FROM {table})
+            WITH ranged AS ({ranges.assign(rows)}),
+            parts AS (
+                SELECT row_group, row_range,
+                    sum(sum({COPIES})) OVER (PARTITION BY row_group ORDER BY row_range {self._direction})
+                        - sum({COPIES}) AS rows_before
+                FROM (SELECT *, {group} AS row_group FROM ranged)
+                GROUP BY row_group, row_range
             ),
             carried AS (
-                SELECT * FROM (
-                    SELECT row_group, row_range,
-                        sum(sum({COPIES})) OVER (PARTITION BY row_group ORDER BY row_range {self._direction})
-                            - sum({COPIES}) AS rows_before
-                    FROM ranged GROUP BY row_group, row_range
-                ) WHERE rows_before > 0
+                SELECT sort_array(collect_list(struct(id, row_group, rows_before)))
+                FROM range(0, {ranges.count}, 1, 1) LEFT JOIN parts ON id = row_range AND rows_before > 0
             )
-            SELECT /*+ BROADCAST(carried) */ *,
-                coalesce(rows_before, 0) + {self._running_count((*self.within, "row_range"))} AS last_number
-            FROM ranged LEFT JOIN carried USING (row_group, row_range)
+            SELECT *,
+                if(carry.row_group = {group}, carry.rows_before, 0)
+                    + {self._running_count((*self.within, "row_range"))} AS last_number
+            FROM (SELECT *, (SELECT * FROM carried)[row_range] AS carry FROM ranged)
         """
 
     def _spread_copies(self, counted: str, partitions: int) -> str:

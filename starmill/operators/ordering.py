@@ -1,10 +1,13 @@
-"""Sorting and ranking."""
+"""Sorting, ranking and banding."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmill.functions.amounts import int_divide
+from starmill.operators.numbering import Numbering
+
 
 def sort_with_repeats(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort ascending, nulls first. The input partition breaks ties, so equal rows can fill several tasks."""
@@ -22,3 +25,10 @@ def first_ranks(rows: DataFrame, by: str, ranks: int, name: str, descending: boo
     rank = F.sum("count").over(Window.orderBy(order)) - F.col("count") + 1
     ranked = leading.select("_value", rank.alias(name)).where(F.col(name) <= ranks)
     return rows.join(F.broadcast(ranked), F.col(by).eqNullSafe(F.col("_value"))).drop("_value")
+
+
+def equal_bands(rows: DataFrame, numbering: Numbering, bands: int) -> DataFrame:
+    """Cut the rows, in the order of `numbering`, into bands of equal size. Its column holds the band, from 0."""
+    numbered = numbering.apply(rows)
+    band = int_divide((F.col(numbering.name) - 1) * bands, numbered.agg(F.count("*")).scalar())
+    return numbered.withColumn(numbering.name, band.cast("int"))

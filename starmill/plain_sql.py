@@ -1,7 +1,8 @@
 """Plain DuckDB statements of what the queries return, against which the Spark plans are tested.
 
 Each lies in the `sql` folder beside its query's code, assumes the default parameters and run time, and may read
-the raw tables and other statements by name.
+the raw tables and other statements by name. `${name}` puts a statement in place instead, so that it can be applied
+to other rows: those that an enclosing WITH clause gives the name of a raw table.
 """
 
 import re
@@ -9,6 +10,7 @@ from functools import cache
 from pathlib import Path
 
 TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+PLACEHOLDER = re.compile(r"\$\{(\w+)\}")
 
 
 @cache
@@ -16,6 +18,10 @@ def _statements() -> dict[str, str]:
     return {path.stem: path.read_text() for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def _text(name: str) -> str:
+    return PLACEHOLDER.sub(lambda match: f"(\n{plain_sql(match[1])})", _statements()[name])
+
+
 def _inputs(name: str) -> list[str]:
     """The statements that `name` reads, directly or not, each after its own inputs."""
     direct = [table for table in TABLE_NAME.findall(_statements()[name]) if table in _statements()]
@@ -24,6 +30,5 @@ def _inputs(name: str) -> list[str]:
 
 def plain_sql(name: str) -> str:
     """The statement of that name as one query over the raw tables."""
-    statements = _statements()
-    inputs = ",\n".join(f"{needed} AS (\n{statements[needed]})" for needed in _inputs(name))
-    return f"WITH {inputs}\nSELECT * FROM (\n{statements[name]})" if inputs else statements[name]
+    inputs = ",\n".join(f"{needed} AS (\n{_text(needed)})" for needed in _inputs(name))
+    return f"WITH {inputs}\nSELECT * FROM (\n{_text(name)})" if inputs else _text(name)

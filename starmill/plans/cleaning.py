@@ -1,4 +1,8 @@
-"""The cleaning of each raw table. Only customers lose rows, and only customers and products need a shuffle."""
+"""The cleaning of each raw table.
+
+Only customers lose rows, and only customers and products need a shuffle. Columns beyond the declared ones, such as
+a row's origin, pass through.
+"""
 
 from collections.abc import Callable
 from datetime import datetime
@@ -25,15 +29,13 @@ def with_load_time(rows: DataFrame, run_time: datetime) -> DataFrame:
 def clean_customers(raw: DataFrame, run_time: datetime) -> DataFrame:
     """Keep the latest record of each id, trim the names and spell out the codes. Records without an id go."""
     latest = latest_per_key(raw.where(F.col("cst_id").isNotNull()), ["cst_id"], ["cst_create_date", "cst_key"])
-    cleaned = latest.withColumns(
-        {
-            "cst_firstname": F.trim("cst_firstname"),
-            "cst_lastname": F.trim("cst_lastname"),
-            "cst_material_status": codes.decode_marital_status(F.col("cst_material_status")),
-            "cst_gndr": codes.decode_gender(F.col("cst_gndr")),
-        }
-    )
-    return with_load_time(cleaned, run_time)
+    rules = {
+        "cst_firstname": F.trim("cst_firstname"),
+        "cst_lastname": F.trim("cst_lastname"),
+        "cst_material_status": codes.decode_marital_status(F.col("cst_material_status")),
+        "cst_gndr": codes.decode_gender(F.col("cst_gndr")),
+    }
+    return with_load_time(latest.withColumns(rules), run_time)
 
 
 def clean_products(raw: DataFrame, run_time: datetime) -> DataFrame:
@@ -48,44 +50,42 @@ def clean_products(raw: DataFrame, run_time: datetime) -> DataFrame:
         tie_breakers=["prd_id", "prd_nm", "prd_cost", "prd_line"],
         end="prd_end_dt",
     )
-    cleaned = versions.select(
-        "prd_id",
-        text.category_id(F.col("prd_key")).alias("cat_id"),
-        text.product_number(F.col("prd_key")).alias("prd_key"),
-        "prd_nm",
-        F.coalesce("prd_cost", F.lit(0)).alias("prd_cost"),
-        codes.decode_product_line(F.col("prd_line")).alias("prd_line"),
-        F.col("prd_start_dt").cast("date"),
-        "prd_end_dt",
-    )
-    return with_load_time(cleaned, run_time)
+    rules = {
+        "cat_id": text.category_id(F.col("prd_key")),
+        "prd_key": text.product_number(F.col("prd_key")),
+        "prd_cost": F.coalesce("prd_cost", F.lit(0)),
+        "prd_line": codes.decode_product_line(F.col("prd_line")),
+        "prd_start_dt": F.col("prd_start_dt").cast("date"),
+    }
+    others = [name for name in raw.columns if name not in PRODUCTS.columns.names]
+    return with_load_time(versions.withColumns(rules).select(*PRODUCTS.clean_columns.names, *others), run_time)
 
 
 def clean_sales(raw: DataFrame, run_time: datetime) -> DataFrame:
     """Turn compact integers into dates, and repair amounts and prices. Both repairs read the raw values."""
     amounts = [F.col(name) for name in SALES_AMOUNTS]
-    dates = {name: parse_int_date(F.col(name)) for name in SALES_DATES}
-    cleaned = raw.withColumns({**dates, "sls_sales": repair_sales(*amounts), "sls_price": repair_price(*amounts)})
-    return with_load_time(cleaned, run_time)
+    rules = {
+        **{name: parse_int_date(F.col(name)) for name in SALES_DATES},
+        "sls_sales": repair_sales(*amounts),
+        "sls_price": repair_price(*amounts),
+    }
+    return with_load_time(raw.withColumns(rules), run_time)
 
 
 def clean_demographics(raw: DataFrame, run_time: datetime) -> DataFrame:
     """Strip the prefix from ids, blank birthdates after the run date and standardise gender."""
-    cleaned = raw.select(
-        text.strip_prefix(F.col("cid")).alias("cid"),
-        null_future_date(F.col("bdate"), run_time.date()).alias("bdate"),
-        codes.normalize_gender(F.col("gen")).alias("gen"),
-    )
-    return with_load_time(cleaned, run_time)
+    rules = {
+        "cid": text.strip_prefix(F.col("cid")),
+        "bdate": null_future_date(F.col("bdate"), run_time.date()),
+        "gen": codes.normalize_gender(F.col("gen")),
+    }
+    return with_load_time(raw.withColumns(rules), run_time)
 
 
 def clean_locations(raw: DataFrame, run_time: datetime) -> DataFrame:
     """Remove the dashes from ids and standardise countries."""
-    cleaned = raw.select(
-        text.strip_separator(F.col("cid")).alias("cid"),
-        codes.normalize_country(F.col("cntry")).alias("cntry"),
-    )
-    return with_load_time(cleaned, run_time)
+    rules = {"cid": text.strip_separator(F.col("cid")), "cntry": codes.normalize_country(F.col("cntry"))}
+    return with_load_time(raw.withColumns(rules), run_time)
 
 
 def clean_categories(raw: DataFrame, run_time: datetime) -> DataFrame:

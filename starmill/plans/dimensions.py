@@ -9,11 +9,24 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmill.functions.codes import prefer_source
 from starmill.operators.frames import COPIES, condense
 from starmill.operators.numbering import Numbering
-from starmill.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, Layer
+from starmill.schemas import (
+    BIGINT,
+    CATEGORIES,
+    CUSTOMERS,
+    DATE,
+    DEMOGRAPHICS,
+    INT,
+    LOCATIONS,
+    PRODUCTS,
+    TEXT,
+    Layer,
+    schema,
+)
 
 # The columns of the clean tables, and their names in the dimensions.
 CUSTOMER_NAMES = {
@@ -40,24 +53,33 @@ PRODUCT_NAMES = {
 
 @dataclass(frozen=True, eq=False)
 class Dimension:
-    """A dimension: where its rows come from, how order lines find them, and the order of its surrogate keys.
+    """A dimension: its columns, how order lines find its rows, the order of its keys and where the rows come from.
 
     `rows` takes the clean layer and some attributes, and gives those attributes and `copies`, without keys.
     `key_count` names a column that an order line can ask for: how many keys it matches, or null if none.
     """
 
     name: str
-    surrogate_key: str
+    schema: StructType
     natural_key: str
     key_count: str
-    attributes: tuple[str, ...]
     key_order: tuple[str, ...]
     rows: Callable[[Layer, Sequence[str]], DataFrame]
 
     @property
-    def columns(self) -> tuple[str, ...]:
-        """The surrogate key and the attributes."""
-        return (self.surrogate_key, *self.attributes)
+    def columns(self) -> list[str]:
+        """The surrogate key, followed by the attributes."""
+        return self.schema.fieldNames()
+
+    @property
+    def surrogate_key(self) -> str:
+        """The column that numbers the rows."""
+        return self.columns[0]
+
+    @property
+    def attributes(self) -> list[str]:
+        """All columns but the surrogate key."""
+        return self.columns[1:]
 
     def own(self, columns: Iterable[str]) -> list[str]:
         """Those of `columns` that an order line can get only from this dimension."""
@@ -119,30 +141,41 @@ def product_rows(silver: Layer, attributes: Sequence[str]) -> DataFrame:
 
 CUSTOMER = Dimension(
     name="dim_customers",
-    surrogate_key="customer_key",
+    schema=schema(
+        customer_key=BIGINT,
+        customer_id=BIGINT,
+        customer_number=TEXT,
+        first_name=TEXT,
+        last_name=TEXT,
+        country=TEXT,
+        marital_status=TEXT,
+        gender=TEXT,
+        birthdate=DATE,
+        create_date=DATE,
+    ),
     natural_key="customer_id",
     key_count="customer_keys",
-    attributes=(
-        "customer_id",
-        "customer_number",
-        "first_name",
-        "last_name",
-        "country",
-        "marital_status",
-        "gender",
-        "birthdate",
-        "create_date",
-    ),
     key_order=("customer_id", "country", "gender", "birthdate"),
     rows=customer_rows,
 )
 
 PRODUCT = Dimension(
     name="dim_products",
-    surrogate_key="product_key",
+    schema=schema(
+        product_key=BIGINT,
+        product_id=BIGINT,
+        product_number=TEXT,
+        product_name=TEXT,
+        category_id=TEXT,
+        category=TEXT,
+        subcategory=TEXT,
+        maintenance=TEXT,
+        cost=INT,
+        product_line=TEXT,
+        start_date=DATE,
+    ),
     natural_key="product_number",
     key_count="product_keys",
-    attributes=tuple(PRODUCT_NAMES.values()),
     key_order=(
         "start_date",
         "product_number",

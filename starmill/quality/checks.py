@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.functions.amounts import int_divide
 from starmill.functions.dates import to_int_date
-from starmill.operators.frames import union_all
+from starmill.operators.frames import labelled, union_all
+from starmill.operators.lookup import Lookup
 from starmill.operators.ordering import sort_with_repeats
 from starmill.plans.cleaning import SALES_AMOUNTS, SALES_DATES
 from starmill.plans.layers import Source, open_layers
 from starmill.quality import rules
-from starmill.quality.layered import by_layer, in_both_layers, labelled, layered_value_counts, value_counts
+from starmill.quality.layered import by_layer, in_both_layers, layered_value_counts, value_counts
 from starmill.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, PRODUCTS, SALES, TIMESTAMP, Layer
 
 PRIMARY_KEYS = {CUSTOMERS: "cst_id", PRODUCTS: "prd_id"}
@@ -109,6 +111,23 @@ def check_order_consistency(spark: SparkSession, source: Source) -> DataFrame:
     return orders.where("lowest_customer_id < highest_customer_id OR first_order_date < last_order_date")
 
 
+def check_price_outliers(spark: SparkSession, source: Source, factor: int = 5) -> DataFrame:
+    """Clean order lines whose price is off by more than `factor` from what the product usually sells for.
+
+    Such a line can be consistent in itself, so no repair catches it. The usual price is the mean over the product's
+    other lines, which keeps an outlier from hiding itself. Only positive prices count.
+    """
+    price, usual = F.col("sls_price"), F.col("usual_price")
+    lines = open_layers(spark, source).silver(SALES).where(price > 0)
+    products = lines.groupBy("sls_prd_key").agg(F.sum(price).alias("price_sum"), F.count("*").alias("lines"))
+    compared = Lookup(products, "sls_prd_key").join(lines, "inner")
+    return (
+        compared.withColumn("usual_price", int_divide(F.col("price_sum") - price, F.col("lines") - 1))
+        .where((price > factor * usual) | (factor * price < usual))
+        .select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_quantity", price, usual)
+    )
+
+
 def check_date_range(spark: SparkSession, source: Source) -> DataFrame:
     """The distinct birthdates that are implausibly old or lie after the run date."""
     layers = open_layers(spark, source)

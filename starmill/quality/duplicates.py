@@ -45,7 +45,8 @@ def customer_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     shared = Lookup(holders.where(F.col("first_id") < F.col("last_id")).drop("last_id"), "cst_key")
 
     # Linking each holder of a number to its first holder connects them all, with one link per record.
-    members = connected_components(shared.join(numbered, "inner").select("cst_id", "first_id")).toDF("cst_id", "group_id")
+    links = shared.join(numbered, "inner").select("cst_id", "first_id")
+    members = connected_components(links).toDF("cst_id", "group_id")
     sizes = Lookup(members.groupBy("group_id").agg(F.count("*").alias("group_size")), "group_id")
     return (
         records.select("cst_id")

@@ -5,16 +5,11 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.frames import union_all
+from starmill.operators.frames import labelled, union_all
 from starmill.plans.layers import Layers
 from starmill.schemas import Extract, Layer
 
 
-def labelled(rows: DataFrame, **labels: str) -> DataFrame:
-    """The rows behind some constant columns."""
-    return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
-
-
 def by_layer(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """The findings of both layers, told apart by a `layer` column."""
     return labelled(bronze, layer="bronze").unionByName(labelled(silver, layer="silver"))

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from starmill.functions import text
 from starmill.functions.amounts import sum_or_zero
-from starmill.operators.frames import union_all
+from starmill.operators.frames import labelled, union_all
 from starmill.operators.lookup import Lookup
 from starmill.plans.layers import Layers, Source, open_layers
-from starmill.quality.layered import labelled
 from starmill.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 
 

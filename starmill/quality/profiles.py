@@ -1,17 +1,20 @@
 """Profiles that show what the data looks like and what the cleaning rules make of it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions import codes
 from starmill.functions.amounts import repair_price, repair_sales
+from starmill.functions.dates import to_int_date
 from starmill.functions.sketches import distinct_sketch
 from starmill.functions.text import scrub_whitespace
-from starmill.operators.frames import union_all
+from starmill.operators.frames import labelled, union_all
 from starmill.operators.ordering import sort_with_repeats
-from starmill.plans.cleaning import SALES_AMOUNTS
+from starmill.plans.cleaning import CLEANERS, SALES_AMOUNTS, SALES_DATES
 from starmill.plans.layers import Source, open_layers
-from starmill.quality.layered import labelled, layered_value_counts, value_counts
+from starmill.quality.layered import layered_value_counts, value_counts
 from starmill.quality.rules import is_inconsistent_sale
 from starmill.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, EXTRACTS, LOCATIONS, PRODUCTS, SALES
 
@@ -73,21 +76,55 @@ def profile_source_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     return pairs.withColumn("new_gen", codes.prefer_source(F.col("cst_gndr"), F.col("gen"))).orderBy("cst_gndr", "gen")
 
 
+def profile_cleaning(spark: SparkSession, source: Source) -> DataFrame:
+    """For every raw column, how many values cleaning fills in, blanks or changes, among the rows that it keeps.
+
+    Each raw row rides through its table's real cleaning, so no join is needed to pair the two.
+    """
+
+    def measures(name: str) -> dict[str, Column]:
+        before = F.col("raw")[name]
+        after = to_int_date(F.col(name)) if name in SALES_DATES else F.col(name)
+        return {
+            "filled": F.count_if(before.isNull() & after.isNotNull()),
+            "blanked": F.count_if(before.isNotNull() & after.isNull()),
+            "changed": F.count_if(before != after),
+        }
+
+    layers = open_layers(spark, source)
+    profiles = []
+    for extract in EXTRACTS:
+        paired = CLEANERS[extract](layers.bronze(extract).withColumn("raw", F.struct("*")), layers.run_time)
+        profiles.append(labelled(_per_column(paired, extract.columns.names, measures), table_name=extract.table))
+    return union_all(profiles)
+
+
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """For each column of any table, in one pass: rows, nulls and an estimate of its distinct values."""
+    """For each column of any table: rows, nulls and an estimate of its distinct values."""
+
+    def measures(name: str) -> dict[str, Column]:
+        return {
+            "null_count": F.count("*") - F.count(name),
+            "approx_distinct": F.hll_sketch_estimate(distinct_sketch(name)),
+        }
+
+    return _per_column(rows, rows.columns, measures)
+
+
+def approx_column_profile(spark: SparkSession, source: Source) -> DataFrame:
+    """Rows, nulls and estimated distinct values of every column of the raw tables."""
+    bronze = open_layers(spark, source).bronze
+    return union_all(labelled(profile_columns(bronze(extract)), table_name=extract.table) for extract in EXTRACTS)
+
+
+def _per_column(rows: DataFrame, names: Sequence[str], measures: Callable[[str], dict[str, Column]]) -> DataFrame:
+    """One row per named column, with the table's `row_count` and the column's `measures`, all from one pass."""
     profiles = (
         F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            F.hll_sketch_estimate(distinct_sketch(name)).alias("approx_distinct"),
+            *(aggregate.alias(measure) for measure, aggregate in measures(name).items()),
         )
-        for name in rows.columns
+        for name in names
     )
     return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
-
-
-def approx_column_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Rows, nulls and estimated distinct values of every column of the raw tables."""
-    bronze = open_layers(spark, source).bronze
-    return union_all(labelled(profile_columns(bronze(extract)), table_name=extract.table) for extract in EXTRACTS)

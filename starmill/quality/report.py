@@ -1,6 +1,6 @@
 """Summaries of data quality across the whole warehouse."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +37,10 @@ SINGLE_LAYER_CHECKS = {
 }
 
 
+class ChecksFailed(RuntimeError):
+    """A check that had to pass found something."""
+
+
 def quality_report(spark: SparkSession, source: Source) -> DataFrame:
     """The number of findings of every check in every layer that it covers, and whether it passes.
 
@@ -57,6 +61,17 @@ def quality_report(spark: SparkSession, source: Source) -> DataFrame:
     return small_frame(spark, report, REPORT_SCHEMA)
 
 
+def require_passed(report: DataFrame, layers: Collection[str], tolerated: Collection[str] = ()) -> None:
+    """Raise ChecksFailed if a quality report has findings in one of `layers`, other than those of tolerated checks."""
+    failed = [
+        f"{row.check_name} in {row.layer} ({row.findings})"
+        for row in report.where(~F.col("passed")).collect()
+        if row.layer in layers and row.check_name not in tolerated
+    ]
+    if failed:
+        raise ChecksFailed(f"Failed checks: {', '.join(failed)}")
+
+
 def _count_per_layer(spark: SparkSession, layers: Layers, check: Check) -> dict[str, int]:
     return {"bronze": 0, "silver": 0} | dict(check(spark, layers).groupBy("layer").count().collect())
 

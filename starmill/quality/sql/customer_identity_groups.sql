@@ -1,13 +1,19 @@
--- The ids that each id reaches through shared customer numbers.
+-- The smallest id that each id reaches through shared customer numbers.
 WITH RECURSIVE holds AS (
-    SELECT DISTINCT cst_id, cst_key FROM crm_cust_info WHERE cst_id IS NOT NULL AND trim(cst_key, ' ') <> ''
+    SELECT DISTINCT cst_id, min(cst_id) OVER (PARTITION BY cst_key) AS first_id
+    FROM crm_cust_info
+    WHERE cst_id IS NOT NULL AND trim(cst_key, ' ') <> ''
 ),
-reaches (cst_id, other_id) AS (
-    SELECT DISTINCT cst_id, cst_id FROM crm_cust_info WHERE cst_id IS NOT NULL
+links (near, far) AS (
+    SELECT cst_id, first_id FROM holds UNION SELECT first_id, cst_id FROM holds
+),
+reaches (origin, cst_id) AS (
+    SELECT DISTINCT cst_id, cst_id
+    FROM crm_cust_info
+    WHERE cst_id NOT IN (SELECT near FROM links WHERE far < near) AND cst_id IS NOT NULL
     UNION
-    SELECT reaches.cst_id, far.cst_id
-    FROM reaches
-    JOIN holds AS near ON near.cst_id = reaches.other_id
-    JOIN holds AS far ON far.cst_key = near.cst_key
+    SELECT origin, far FROM reaches JOIN links ON near = cst_id
 )
-SELECT cst_id, min(other_id) AS group_id, count(*) AS group_size FROM reaches GROUP BY cst_id
+SELECT cst_id, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size
+FROM reaches
+GROUP BY cst_id

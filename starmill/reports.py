@@ -1,4 +1,4 @@
-"""The index of everything that can be asked of a source by name: tables, checks, profiles and reports."""
+"""The index of everything that can be run by name: tables, checks, profiles, reports, merges and streams."""
 
 import inspect
 from collections.abc import Callable
@@ -7,14 +7,18 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from starmill.analytics import breakdowns, customers, dashboard, measures, products, rankings, trends
+from starmill.jobs import merges
 from starmill.models import clusters, forecast, repeat_purchase
 from starmill.plans import gold, silver
 from starmill.quality import checks, duplicates, integrity, links, profiles, report
+from starmill.streaming import customers as customer_streams
+from starmill.streaming import ingest
+from starmill.streaming import sales as sales_streams
 
 Query = Callable[..., DataFrame]
 
 
-def entry_points(*modules: ModuleType) -> dict[str, Query]:
+def _entry_points(*modules: ModuleType) -> dict[str, Query]:
     """The public functions of the modules that take a session and a source, by name."""
     return {
         name: function
@@ -27,8 +31,11 @@ def entry_points(*modules: ModuleType) -> dict[str, Query]:
     }
 
 
-TABLES = entry_points(silver, gold)
-QUALITY = entry_points(checks, links, integrity, report, profiles, duplicates)
-ANALYTICS = entry_points(measures, breakdowns, rankings, trends, customers, products, dashboard)
-MODELS = entry_points(clusters, forecast, repeat_purchase)
+TABLES = _entry_points(silver, gold)
+QUALITY = _entry_points(checks, links, integrity, report, profiles, duplicates)
+ANALYTICS = _entry_points(measures, breakdowns, rankings, trends, customers, products, dashboard)
+MODELS = _entry_points(clusters, forecast, repeat_purchase)
 REPORTS = {**TABLES, **QUALITY, **ANALYTICS, **MODELS}
+
+MERGES = _entry_points(merges)
+STREAMS = _entry_points(ingest, customer_streams, sales_streams)

@@ -23,10 +23,15 @@ TIMESTAMP_FORM = DATE_FORM + "( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
 FORMS = {INT: INTEGER_FORM, BIGINT: INTEGER_FORM, DATE: DATE_FORM, TIMESTAMP: TIMESTAMP_FORM}
 
 
+def is_header() -> Column:
+    """Line 1 of a file is its header, whatever it says."""
+    return F.col("line_no") == 1
+
+
 def parse_lines(lines: DataFrame, columns: StructType) -> DataFrame:
     """Add the typed `columns` to numbered lines, with `outcome`, and with `reason` and `column_name` if unfit.
 
-    Line 1 is a header whatever it says. One closing carriage return is dropped, and an empty field is null.
+    One closing carriage return is dropped, and an empty field is null.
     """
     fields = F.split(F.regexp_replace("line_text", r"\r\z", ""), ",")
     # A generator keeps the optimizer from repeating the split in every filter that reads a field.
@@ -41,9 +46,7 @@ def parse_lines(lines: DataFrame, columns: StructType) -> DataFrame:
     return (
         typed.withColumn("column_name", F.when(complete, F.coalesce(*unfit, F.lit(None).cast(TEXT))))
         .withColumn("reason", F.when(~complete, FIELD_COUNT).when(F.col("column_name").isNotNull(), BAD_VALUE))
-        .withColumn(
-            "outcome", F.when(F.col("line_no") == 1, HEADER).when(F.col("reason").isNull(), LOADED).otherwise(REJECTED)
-        )
+        .withColumn("outcome", F.when(is_header(), HEADER).when(F.col("reason").isNull(), LOADED).otherwise(REJECTED))
         .drop("_fields")
     )
 
@@ -53,10 +56,11 @@ def stage_by_outcome(parsed: DataFrame, table: Dataset) -> dict[str, list[str]]:
 
     The files have the columns of both `table` and a quarantine, so each can commit its segments and read its own.
     """
-    columns = schema(table.schema, **{c.name: c.dataType for c in REJECTS_SCHEMA if c.name not in table.schema.names})
+    only_rejects = StructType([column for column in REJECTS_SCHEMA if column.name not in table.schema.names])
+    both = Dataset(table.spark, table.folder, schema(table.schema, only_rejects))
     lean = parsed.withColumn("line_text", F.when(F.col("outcome") != LOADED, F.col("line_text")))
-    staged = Dataset(table.spark, table.folder, columns).stage(lean, split_by=F.col("outcome"))
-    return {outcome: [staged[outcome]] if outcome in staged else [] for outcome in (HEADER, LOADED, REJECTED)}
+    segments = both.stage(lean, split_by=F.col("outcome"))
+    return {outcome: [path for path in segments if path.endswith(outcome)] for outcome in (HEADER, LOADED, REJECTED)}
 
 
 def _typed(text: Column, kind: DataType) -> Column:

@@ -24,7 +24,8 @@ COMMITS = "_commits"
 COMMIT_FILE = "{:010d}.json"
 SEGMENT = "segment"
 WRITE_FOLDER = r"v\d+-[0-9a-f]+"
-SEGMENT_OF_FILE = rf"(/{WRITE_FOLDER}(?:/{SEGMENT}=\w+)?)/[^/]+$"
+SEGMENT_FOLDER = rf"{SEGMENT}=\w+"
+SEGMENT_OF_FILE = rf"(/{WRITE_FOLDER}(?:/{SEGMENT_FOLDER})?)/[^/]+$"
 
 
 @dataclass(frozen=True)
@@ -50,26 +51,34 @@ class Dataset:
         """The latest committed version; number 0 if nothing was ever committed."""
         return _current_version(self.spark, self.folder)
 
+    def exists(self) -> bool:
+        """Whether the table was ever written, with or without rows."""
+        return self.current().number > 0
+
     def locations(self) -> list[str]:
         """The folders that hold the rows now; an empty folder if there are none."""
         return self._or_empty(self.current().segments)
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later commits do not change the DataFrame."""
-        return self._read(self.current().segments)
+        return self.read_segments(self.current().segments)
+
+    def read_segments(self, segments: list[str]) -> DataFrame:
+        """The rows of some segments, committed or only staged."""
+        return self.spark.read.load(self._or_empty(segments), self.format, self.schema, **self.options)
 
     def replace(self, rows: DataFrame, split_by: Column | None = None, batch_id: int | None = None) -> None:
         """Replace all rows."""
-        self.commit(self.stage(rows, split_by).values(), batch_id)
+        self.commit(self.stage(rows, split_by), batch_id)
 
     def fill_once(self, rows: Callable[[], DataFrame], split_by: Column | None = None) -> None:
         """Compute and store the first rows of the table, unless it was written before."""
-        if self.current().number == 0:
+        if not self.exists():
             self.replace(rows(), split_by)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows."""
-        self.add(self.stage(rows).values(), batch_id)
+        self.add(self.stage(rows), batch_id)
 
     def upsert(self, rows: DataFrame, key: Column, replaced: Lookup, split_by: Column | None = None) -> None:
         """Remove the stored rows whose `key` is listed in `replaced`, and add `rows`, in one commit.
@@ -78,31 +87,27 @@ class Dataset:
         """
         (key_name,) = replaced.keys
         base = self.current()
-        located = self._read(base.segments).select(
+        located = self.read_segments(base.segments).select(
             key.alias(key_name), F.regexp_extract("_metadata.file_path", SEGMENT_OF_FILE, 1).alias(SEGMENT)
         )
         hits = tuple(row[SEGMENT] for row in replaced.join(located, "left_semi").select(SEGMENT).distinct().collect())
         touched = [segment for segment in base.segments if segment.endswith(hits)]
         if touched:
-            kept = replaced.join(self._read(touched).withColumn(key_name, key), "left_anti")
+            kept = replaced.join(self.read_segments(touched).withColumn(key_name, key), "left_anti")
             rows = kept.select(*self.schema.names).unionByName(rows.select(*self.schema.names))
         untouched = [segment for segment in base.segments if segment not in touched]
-        self.commit([*untouched, *self.stage(rows, split_by).values()], base=base)
-
-    def stage(self, rows: DataFrame, split_by: Column | None = None) -> dict[str, str]:
-        """Write segments that no reader sees yet: one, or one per value of `split_by`, a number or a plain word.
+        self.commit([*untouched, *self.stage(rows, split_by)], base=base)
 
-        Returns the folder of each value.
-        """
+    def stage(self, rows: DataFrame, split_by: Column | None = None) -> list[str]:
+        """Write segments that no reader sees yet: one, or one per value of `split_by`, a number or a plain word."""
         target = self._folder(f"v{self.current().number + 1:06d}-{uuid.uuid4().hex[:8]}")
         columns = [f"CAST(`{column.name}` AS {column.dataType.simpleString()})" for column in self.schema]
         if split_by is None:
             rows.selectExpr(*columns).write.options(**self.options).save(target.path, self.format)
-            return {"": target.path}
+            return [target.path]
         split = rows.withColumn(SEGMENT, split_by).selectExpr(*columns, SEGMENT)
         split.write.options(**self.options).save(target.path, self.format, partitionBy=SEGMENT)
-        parts = [name for name in target.names() if name.startswith(f"{SEGMENT}=")]
-        return {name.partition("=")[2]: f"{target.path}/{name}" for name in parts}
+        return _entries(self.spark, [target.path], SEGMENT_FOLDER)
 
     def add(self, segments: Iterable[str], batch_id: int | None = None) -> None:
         """Add staged segments to the table."""
@@ -121,9 +126,6 @@ class Dataset:
         version = Version(base.number + 1, list(segments), base.batch_id if batch_id is None else batch_id)
         self._folder(COMMITS).create_text(COMMIT_FILE.format(version.number), json.dumps(asdict(version), indent=1))
 
-    def _read(self, segments: list[str]) -> DataFrame:
-        return self.spark.read.load(self._or_empty(segments), self.format, self.schema, **self.options)
-
     def _or_empty(self, segments: list[str]) -> list[str]:
         return segments or [self._folder("empty").make()]
 
@@ -137,7 +139,7 @@ def superseded(spark: SparkSession, datasets: Sequence[str]) -> list[str]:
     partly_live = {segment.rpartition(f"/{SEGMENT}=")[0] for segment in live}
     unused = []
     for write in _entries(spark, datasets, WRITE_FOLDER):
-        segments = _entries(spark, [write], rf"{SEGMENT}=\w+") if write in partly_live else [write]
+        segments = _entries(spark, [write], SEGMENT_FOLDER) if write in partly_live else [write]
         unused += [segment for segment in segments if segment not in live]
     return unused
 

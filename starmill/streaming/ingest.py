@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.operators.frames import union_all
+from starmill.operators.frames import labelled, union_all
 from starmill.schemas import BIGINT, EXTRACTS, TEXT, Extract, schema
 from starmill.session import in_parallel
 from starmill.sources.delivery import LINES_SCHEMA, PACKED_TABLE
@@ -38,7 +38,7 @@ def stream_source_files(spark: SparkSession, source: str, job: StreamJob | None
     job.run(job.read(source, PACKED_TABLE, LINES_SCHEMA), store)
 
     tables = [*((LOADED, table) for table in raw.values()), *shared.items()]
-    stored = union_all(table.read().select("folder", "file_name", F.lit(kind).alias("outcome")) for kind, table in tables)
+    stored = union_all(labelled(table.read().select("folder", "file_name"), outcome=kind) for kind, table in tables)
     return stored.groupBy("folder", "file_name").agg(
         F.count_if(F.col("outcome") == LOADED).alias("rows_loaded"),
         F.count_if(F.col("outcome") == REJECTED).alias("rows_rejected"),

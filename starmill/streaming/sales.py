@@ -5,6 +5,8 @@ a restart meet the same keys.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +15,11 @@ from pyspark.sql.types import StructType
 from starmill.operators.lookup import Lookup
 from starmill.plans.cleaning import SALES_DATES, clean_sales
 from starmill.plans.dimensions import CUSTOMER, PRODUCT
-from starmill.plans.layers import open_layers
-from starmill.plans.star import FACT_SCHEMA, measure_sums, order_lines, weigh
+from starmill.plans.layers import Layers, open_layers
+from starmill.plans.star import FACT_NAME, FACT_SCHEMA, measure_sums, order_lines, weigh
 from starmill.quality import rules
 from starmill.schemas import BIGINT, BOOLEAN, CUSTOMERS, DATE, PRODUCTS, SALES, TEXT, schema
+from starmill.session import in_parallel
 from starmill.streaming.runner import StreamJob, add_to_totals
 
 DAILY_REVENUE_SCHEMA = schema(
@@ -25,17 +28,54 @@ DAILY_REVENUE_SCHEMA = schema(
 SALES_QUALITY_SCHEMA = schema(check_name=TEXT, lines_seen=BIGINT, lines_failed=BIGINT)
 
 
+@dataclass(frozen=True)
+class FixedLookup:
+    """A lookup on the first of `columns`, over the rows as they were when the job first started."""
+
+    name: str
+    columns: StructType
+    rows: Callable[[Layers], DataFrame]
+
+    def open(self, job: StreamJob, layers: Layers) -> Lookup:
+        """Store the rows in the job's folder, unless they are there already, and look up in the stored ones."""
+        stored = job.dataset(self.name, self.columns)
+        stored.fill_once(lambda: self.rows(layers).toDF(*self.columns.names))
+        return Lookup(stored.read(), self.columns.names[0])
+
+
+PRODUCT_KEYS = FixedLookup(
+    "products",
+    schema(product_number=TEXT, product_key=BIGINT),
+    lambda layers: layers.gold.matches(PRODUCT, "product_key"),
+)
+CUSTOMER_KEYS = FixedLookup(
+    "customers",
+    schema(customer_id=BIGINT, customer_key=BIGINT),
+    lambda layers: layers.gold.matches(CUSTOMER, "customer_key"),
+)
+PRODUCT_CATEGORIES = FixedLookup(
+    "categories",
+    schema(product_number=TEXT, category=TEXT, copies=BIGINT),
+    lambda layers: layers.gold.matches(PRODUCT, "category"),
+)
+KNOWN_PRODUCTS = FixedLookup(
+    "known_products",
+    schema(sls_prd_key=TEXT, has_product=BOOLEAN),
+    lambda layers: layers.silver(PRODUCTS).select("prd_key", F.lit(True)).distinct(),
+)
+KNOWN_CUSTOMERS = FixedLookup(
+    "known_customers",
+    schema(sls_cust_id=BIGINT, has_customer=BOOLEAN),
+    lambda layers: layers.silver(CUSTOMERS).select("cst_id", F.lit(True)),
+)
+
+
 def stream_fact_sales(spark: SparkSession, source: str, job: StreamJob | None = None) -> DataFrame:
     """Clean arriving lines, give them their surrogate keys and append them to a stored fact, which is returned."""
     job = job or StreamJob.scratch(spark)
     layers = open_layers(spark, source)
-    products = _fixed_lookup(
-        job, "products", schema(product_number=TEXT, product_key=BIGINT), lambda: layers.gold.matches(PRODUCT, "product_key")
-    )
-    customers = _fixed_lookup(
-        job, "customers", schema(customer_id=BIGINT, customer_key=BIGINT), lambda: layers.gold.matches(CUSTOMER, "customer_key")
-    )
-    fact = job.dataset("fact_sales", FACT_SCHEMA)
+    products, customers = _open_lookups(job, layers, PRODUCT_KEYS, CUSTOMER_KEYS)
+    fact = job.dataset(FACT_NAME, FACT_SCHEMA)
 
     def store(lines: DataFrame, batch_id: int) -> None:
         fact.append(customers.join(products.join(lines), origin=lines), batch_id)
@@ -48,12 +88,7 @@ def stream_daily_revenue(spark: SparkSession, source: str, job: StreamJob | None
     """Keep stored totals per order date and category current, however late lines come, and return them."""
     job = job or StreamJob.scratch(spark)
     layers = open_layers(spark, source)
-    categories = _fixed_lookup(
-        job,
-        "categories",
-        schema(product_number=TEXT, category=TEXT, copies=BIGINT),
-        lambda: layers.gold.matches(PRODUCT, "category"),
-    )
+    categories = PRODUCT_CATEGORIES.open(job, layers)
     totals = job.dataset("daily_revenue", DAILY_REVENUE_SCHEMA)
     keys = ("order_date", "category")
 
@@ -68,19 +103,7 @@ def stream_daily_revenue(spark: SparkSession, source: str, job: StreamJob | None
 def stream_sales_quality(spark: SparkSession, source: str, job: StreamJob | None = None) -> DataFrame:
     """Keep a running count of the arriving raw lines that fail each sales check, and return it."""
     job = job or StreamJob.scratch(spark)
-    silver = open_layers(spark, source).silver
-    products = _fixed_lookup(
-        job,
-        "known_products",
-        schema(sls_prd_key=TEXT, has_product=BOOLEAN),
-        lambda: silver(PRODUCTS).select("prd_key", F.lit(True)).distinct(),
-    )
-    customers = _fixed_lookup(
-        job,
-        "known_customers",
-        schema(sls_cust_id=BIGINT, has_customer=BOOLEAN),
-        lambda: silver(CUSTOMERS).select("cst_id", F.lit(True)),
-    )
+    products, customers = _open_lookups(job, open_layers(spark, source), KNOWN_PRODUCTS, KNOWN_CUSTOMERS)
     counts = job.dataset("sales_quality", SALES_QUALITY_SCHEMA)
 
     def count_failures(lines: DataFrame) -> DataFrame:
@@ -107,8 +130,5 @@ def _line_checks() -> dict[str, Column]:
     }
 
 
-def _fixed_lookup(job: StreamJob, name: str, columns: StructType, rows: Callable[[], DataFrame]) -> Lookup:
-    """A lookup on the first of `columns`, over the rows as they were when the job first started."""
-    stored = job.dataset(name, columns)
-    stored.fill_once(lambda: rows().toDF(*columns.names))
-    return Lookup(stored.read(), columns.names[0])
+def _open_lookups(job: StreamJob, layers: Layers, *lookups: FixedLookup) -> list[Lookup]:
+    return in_parallel(job.spark, (partial(lookup.open, job, layers) for lookup in lookups))

@@ -5,10 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from starmill.session import ONE_TASK_SETTING, build_session
+from starmill.session import build_session
 from starmill.storage.warehouse import given_or_scratch
 from tests.odd_tables import odd_tables
-from tests.support import settings, write_tables
+from tests.support import AS_IF_LARGE, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,8 +29,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Makes small inputs take the paths meant for large ones: no broadcasts, and numbering by ranges."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", ONE_TASK_SETTING: "0"}):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -7,6 +7,7 @@ from starmill.schemas import EXTRACTS
 
 NAMES = [None, "", " ", "Ada", " Ada", "Ada ", "ada", "\tBo", "Bo ", 'C"y, D', "é\\", "名", "\U0001f3d5", "～"]
 CODES = [None, "", "M", "m", " F ", "f", "S", " s", "R ", "t", "Male", "M\r", "X"]
+COUNTRIES = [None, "", " \r", "de", "U S A", "united kingdom", "UNITED STATES", "New Zealand", "Reunited", "n/a"]
 DAYS = [None, date(2020, 1, 1), date(2020, 1, 1), date(2021, 6, 30), date(2024, 2, 29)]
 CUSTOMER_IDS = [None, -3, 2**40, *range(1, 40), *[7] * 15]
 NUMBERS = [None, "", " ", "k1", " K1", *(f"K{n}" for n in range(45))]
@@ -60,8 +61,7 @@ def odd_tables(seed):
         return erp_id(["", "NAS", "nas", "NASNAS"]), pick(birthdates), pick([*CODES, " fe male\t", "MALE\n", "F "])
 
     def place():
-        countries = [None, "", " \r", "de", "U S A", "united kingdom", "UNITED STATES", "New Zealand", "Reunited", "n/a"]
-        return erp_id(["", "-", "--"]), pick(countries)
+        return erp_id(["", "-", "--"]), pick(COUNTRIES)
 
     tables = {
         "crm_cust_info": with_repeats(customer, 90),
@@ -87,7 +87,11 @@ def odd_tables(seed):
 
 def _delivered(tables, rng):
     """The six extracts as lines in two folders, some of them damaged, beside a file that is no extract."""
-    lines = [("a", "notes.txt", 1, "hello"), ("a", "Cust_Info.csv", 1, ""), ("only header", "LOC_A101.csv", 1, "cid,cntry")]
+    lines = [
+        ("a", "notes.txt", 1, "hello"),
+        ("a", "Cust_Info.csv", 1, ""),
+        ("only header", "LOC_A101.csv", 1, "cid,cntry"),
+    ]
     for extract in EXTRACTS:
         for half, (folder, ending) in enumerate([("a", ""), ("b/c+d 100%", "\r")]):
             texts = [",".join(extract.columns.names)]

@@ -12,9 +12,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from starmill.plain_sql import plain_sql
 from starmill.schemas import EXTRACTS
+from starmill.session import ONE_TASK_SETTING
 from starmill.sources.delivery import LINES_SCHEMA, PACKED_TABLE
 from starmill.sources.tables import DELTA_TABLES, table_file
 
+# Makes small inputs take the paths meant for large ones: no broadcasts, and numbering by ranges.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", ONE_TASK_SETTING: "0"}
+
 SCHEMAS = {
     **{extract.table: extract.columns for extract in EXTRACTS},
     **{table: extract.columns for extract, table in DELTA_TABLES.items()},

@@ -2,22 +2,25 @@
 
 from datetime import date
 
+import pytest
+
 from starmill.analytics.breakdowns import revenue_by_category
-from starmill.jobs import catalog, exports, loads
+from starmill.jobs import catalog, exports, loads, publish, snapshot
 from starmill.plain_sql import plain_sql
 from starmill.plans.star import FACT_SCHEMA
 from starmill.schemas import CATEGORIES, CUSTOMERS, EXTRACTS, SALES
 from starmill.storage.warehouse import GOLD
-from tests.support import assert_matches_sql, bag, fetch, rows_of
+from tests.support import assert_matches_sql, bag, fetch
 
 VIEWS = ("dim_customers", "dim_products", "fact_sales")
 
 
 def test_views_give_the_star_and_follow_a_reload(spark, warehouse, sample_dir, odd_dir):
-    listed = rows_of(catalog.publish_warehouse(spark, sample_dir, warehouse))
+    listed = catalog.publish_warehouse(spark, sample_dir, warehouse)
+    assert_matches_sql(listed, sample_dir, "published_objects")
     raw = {extract.table: len(fetch(sample_dir, f"FROM {extract.table}")) for extract in EXTRACTS}
     clean = {**raw, CUSTOMERS.table: len(fetch(sample_dir, plain_sql("silver_customers")))}
-    assert bag(listed) == bag(
+    assert bag(listed.collect()) == bag(
         [
             *(("bronze", table, "table", count) for table, count in raw.items()),
             *(("silver", table, "table", count) for table, count in clean.items()),
@@ -50,6 +53,21 @@ def test_columns_come_from_the_catalog_and_replace_an_older_schema(spark, wareho
     assert dict(one_name.collect()) == {"bronze": 4, "silver": 5}
 
 
+def test_a_managed_table_of_the_same_name_is_never_dropped(spark, warehouse):
+    name = warehouse.silver(SALES).name
+    spark.range(3).write.saveAsTable(name)
+    with pytest.raises(RuntimeError, match="not an external table"):
+        publish.declare_warehouse(warehouse)
+    assert spark.table(name).count() == 3
+
+
+def test_a_snapshot_stores_the_star_and_replaces_the_one_before(spark, warehouse, sample_dir, odd_dir, empty_dir):
+    for folder in (sample_dir, odd_dir, empty_dir):
+        assert_matches_sql(snapshot.snapshot_star(spark, folder, warehouse), folder, "fact_sales")
+        for view in VIEWS:
+            assert_matches_sql(spark.table(snapshot.snapshot_table(warehouse, view).name), folder, view)
+
+
 def test_an_export_replaces_the_one_before(spark, sample_dir, odd_dir, empty_dir, tmp_path):
     for export in (exports.export_dim_products, exports.export_dashboard_sales):
         for folder in (sample_dir, odd_dir, empty_dir):
@@ -58,7 +76,8 @@ def test_an_export_replaces_the_one_before(spark, sample_dir, odd_dir, empty_dir
 
 def test_awkward_text_survives_a_csv_export(spark, tmp_path):
     # Made up to exercise every character that means something in CSV.
-    texts = [None, "", " ", " a ", ",", '"', '""', '"a"', 'a""', "\\", '\\"', "a\\", "\n", "\r", "a\r\nb", "#", "\t", "\0", "null"]
+    texts = [None, "", " ", " a ", ",", '"', '""', '"a"', 'a""', "\\", '\\"', "a\\"]
+    texts += ["\n", "\r", "a\r\nb", "#", "\t", "\0", "null"]
     rows = [(text, text) for text in texts]
     export = exports.export_csv(spark.createDataFrame(rows, "first string, last string"), str(tmp_path))
     assert bag(export.read().collect()) == bag(rows)

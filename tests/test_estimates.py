@@ -49,7 +49,7 @@ def test_order_value_quantiles(spark, folder):
     """
     years = dict(fetch(folder, exact))
     estimates = approx_order_value_quantiles(spark, folder).collect()
-    assert {row.order_year: row.order_count for row in estimates} == {year: len(values) for year, values in years.items()}
+    assert dict(row[:2] for row in estimates) == {year: len(values) for year, values in years.items()}
     for row in estimates:
         values = years[row.order_year]
         for name, share in QUANTILES.items():

@@ -72,8 +72,8 @@ def test_lines_are_loaded_or_rejected(spark, request, folder, query):
 
 
 def test_a_failed_raw_load_stops_and_its_rerun_completes(spark, warehouse, odd_dir, odd_lines, tmp_path):
-    counts = fetch(odd_dir, f"SELECT file_name, sum(rows_loaded), sum(rows_rejected) FROM ({plain_sql('lines_per_file')}) GROUP BY ALL")
-    per_file = {file_name: rest for file_name, *rest in counts}
+    counts = f"SELECT file_name, sum(rows_loaded), sum(rows_rejected) FROM ({plain_sql('lines_per_file')}) GROUP BY ALL"
+    per_file = {file_name: rest for file_name, *rest in fetch(odd_dir, counts)}
     expected = [(n, extract.table, "loaded", *per_file[extract.file_name]) for n, extract in enumerate(EXTRACTS, 1)]
     run_time = datetime(2025, 2, 3, 4, 5)
 
@@ -125,11 +125,28 @@ def test_a_failed_clean_load_keeps_the_old_table(spark, warehouse, odd_dir):
     with pytest.raises(LoadFailed, match="USER_RAISED_EXCEPTION.*unreadable"):
         run.raise_on_failure()
     assert_matches_sql(warehouse.silver(SALES).read(), odd_dir, "silver_sales")
+    assert [warehouse.silver(extract).current().number for extract in EXTRACTS] == [2, 2, 1, 1, 1, 1]
+
+
+def test_only_the_first_of_two_failures_is_reported(spark, warehouse, odd_dir):
+    raw = open_layers(spark, odd_dir).bronze
+
+    def broken(extract):
+        if extract is SALES:
+            raise OSError("cannot open")
+        rows = raw(extract)
+        return rows.withColumn("prd_cost", F.raise_error("unreadable").cast("int")) if extract is PRODUCTS else rows
+
+    run = loads.refresh_silver(warehouse, Layers(broken))
+    assert [step.status for step in run.steps] == ["loaded", "failed", *["skipped"] * 4]
+    assert [spark.table(warehouse.silver(extract).name).count() for extract in EXTRACTS[1:]] == [0] * 5
 
 
 def test_refresh_reports_on_what_it_loaded_and_can_be_repeated(spark, warehouse, odd_dir, tmp_path):
-    first = rows_of(loads.refresh_warehouse(spark, odd_dir, warehouse))
-    loaded = write_tables(tmp_path, **{extract.table: rows_of(warehouse.layers().bronze(extract)) for extract in EXTRACTS})
+    report = loads.refresh_warehouse(spark, odd_dir, warehouse)
+    assert_matches_sql(report, odd_dir, "delivered_sales_totals")
+    first, bronze = rows_of(report), warehouse.layers().bronze
+    loaded = write_tables(tmp_path, **{extract.table: rows_of(bronze(extract)) for extract in EXTRACTS})
     totals = f"SELECT category, country, count(*), sum(quantity), sum(sales_amount) FROM ({plain_sql('wide_sales')})"
     assert bag(first) == bag(fetch(loaded, f"{totals} GROUP BY ALL"))
     assert warehouse.superseded() == []

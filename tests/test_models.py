@@ -22,7 +22,8 @@ ORDERS = f"FROM ({plain_sql('fact_orders')}) WHERE customer_key IS NOT NULL AND
 def before_2024(spark, folder):
     """The layers without the lines that are dated in 2024 or later."""
     raw = open_layers(spark, folder).bronze
-    return Layers(lambda extract: raw(extract).where(F.col("sls_order_dt") < 20240101) if extract is SALES else raw(extract))
+    earlier = raw(SALES).where(F.col("sls_order_dt") < 20240101)
+    return Layers(lambda extract: earlier if extract is SALES else raw(extract))
 
 
 def sale(order, customer_id, day, amount):
@@ -68,7 +69,8 @@ def test_clusters_do_not_depend_on_partitioning(spark, sample_dir):
 
 def test_identical_customers_share_a_cluster(spark, tmp_path):
     customers = [(n, *[None] * 6) for n in range(3)]
-    folder = write_tables(tmp_path, crm_cust_info=customers, crm_sales_details=[sale(n, n, 20240101, 5) for n in range(3)])
+    lines = [sale(n, n, 20240101, 5) for n in range(3)]
+    folder = write_tables(tmp_path, crm_cust_info=customers, crm_sales_details=lines)
     assert [row.cluster for row in customer_clusters(spark, folder).collect()] == [0, 0, 0]
 
 
@@ -119,12 +121,14 @@ def test_repeat_scores_beat_their_baselines(spark, request, folder):
 
 def test_repeat_scores_ignore_orders_after_the_cutoff(spark, tmp_path):
     customers = [(n, *[None] * 6) for n in range(30)]
-    past = [sale((n, year), n, year * 10_000 + 301, 5) for n in range(30) for year in range(2020, 2021 + n % 5) if year < 2024]
+    years = {n: range(2020, min(2021 + n % 5, 2024)) for n in range(30)}
+    past = [sale((n, year), n, year * 10_000 + 301, 5) for n in years for year in years[n]]
     future = [sale(n, n, 20240101, 5) for n in range(0, 30, 2)]
-    blind, informed = (
-        repeat_purchase_scores(spark, write_tables(tmp_path / str(len(lines)), crm_cust_info=customers, crm_sales_details=lines))
+    folders = [
+        write_tables(tmp_path / str(len(lines)), crm_cust_info=customers, crm_sales_details=lines)
         for lines in (past, past + future)
-    )
+    ]
+    blind, informed = (repeat_purchase_scores(spark, folder) for folder in folders)
     assert sorted(rows_of(blind.drop("bought_again"))) == sorted(rows_of(informed.drop("bought_again")))
 
 

@@ -38,7 +38,10 @@ def largest_share(frame):
 @FEW_EXAMPLES
 @given(
     rows=strategies.lists(
-        strategies.tuples(strategies.sampled_from([None, 1, 2]), strategies.none() | strategies.text("aB é", max_size=3)),
+        strategies.tuples(
+            strategies.sampled_from([None, 1, 2]),
+            strategies.none() | strategies.text("aB é", max_size=3),
+        ),
         min_size=20,
         max_size=200,
     ),
@@ -102,8 +105,13 @@ def test_salted_lookup_equals_a_plain_join(spark, as_if_large, how):
 @pytest.mark.parametrize("hot", ["5", "NULL"])
 def test_salted_lookup_spreads_a_hot_key(spark, as_if_large, hot):
     rows = spark.range(0, 60_000, 1, 32).selectExpr(f"if(id % 2 = 0, {hot}, id) AS key")
+    labels = spark.range(60_000).selectExpr("id AS key", "-id AS label")
     with settings(spark, UNCOALESCED):
-        assert largest_share(Lookup(spark.range(60_000).selectExpr("id AS key", "-id AS label"), "key").join(rows)) < 0.3
+        assert largest_share(Lookup(labels, "key").join(rows)) < 0.3
+
+
+def test_a_lookup_without_hot_keys_is_not_salted(spark, as_if_large):
+    assert "_salt" not in plan_of(Lookup(spark.range(100), "id").join(spark.range(60_000), "left_semi"))
 
 
 def test_lookup_is_broadcast_only_within_the_limit(spark):
@@ -111,6 +119,7 @@ def test_lookup_is_broadcast_only_within_the_limit(spark):
     with settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
         assert Lookup(narrow, "id").broadcast
         assert not Lookup(wide, "id").broadcast
+        assert not Lookup(wide.withColumn("text", F.array("text")), "id").broadcast
 
 
 @pytest.mark.parametrize("long_history", [1, 1000], ids=["by month", "by key"])
@@ -121,7 +130,8 @@ def test_as_of_join_picks_the_version_in_force(spark, long_history):
     rows = [(rng.choice([None, "a", "b", "c"]), rng.choice(days)) for _ in range(300)]
 
     def in_force(key, day):
-        begun = [(start, id_) for other, start, id_ in versions if key and other == key and day and start and start <= day]
+        history = [(start, id_) for other, start, id_ in versions if key and other == key and start]
+        begun = [(start, id_) for start, id_ in history if day and start <= day]
         return max(begun, key=nulls_first, default=(None, None))
 
     joined = as_of_join(
@@ -152,7 +162,8 @@ def test_frequent_pairs_are_exact_for_baskets_of_any_size(spark, min_baskets, bl
     baskets = [sorted({item for other, item in rows if other == basket}) for basket in {basket for basket, _ in rows}]
     singles = Counter(item for basket in baskets for item in basket)
     pairs = Counter(pair for basket in baskets for pair in combinations(basket, 2))
-    expected = [(a, b, n, n * len(baskets) / (singles[a] * singles[b])) for (a, b), n in pairs.items() if n >= min_baskets]
+    frequent = [(a, b, n) for (a, b), n in pairs.items() if n >= min_baskets]
+    expected = [(a, b, n, n * len(baskets) / (singles[a] * singles[b])) for a, b, n in frequent]
 
     frame = spark.createDataFrame([*rows, (None, "i1"), ("lone", None)], "basket string, item string")
     assert bag(frequent_pairs(frame, min_baskets, block_size).collect()) == bag(expected)
@@ -169,7 +180,8 @@ def test_exact_cube_equals_the_built_in_cube(spark):
     rng = random.Random(4)
     rows = [tuple(rng.choice([None, *range(size)]) for size in (2, 3, 2, 9, 30, 6)) for _ in range(300)]
     frame = spark.createDataFrame(rows, "x int, y int, z int, amount int, p int, q int")
-    expected = frame.cube("x", "y", "z").agg(F.grouping_id(), F.sum("amount"), F.count_distinct("p"), F.count_distinct("q"))
+    measures = F.sum("amount"), F.count_distinct("p"), F.count_distinct("q")
+    expected = frame.cube("x", "y", "z").agg(F.grouping_id(), *measures)
     cube = exact_cube(frame, ("x", "y", "z"), "level", sums={"total": "amount"}, counts={"ps": "p", "qs": "q"})
     assert bag(cube.select("x", "y", "z", "level", "total", "ps", "qs").collect()) == bag(expected.collect())
 

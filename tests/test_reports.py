@@ -1,12 +1,15 @@
 """Every table, check and report with an exact result returns what its plain SQL statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from starmill.plain_sql import plain_sql
 from starmill.reports import MODELS, REPORTS
-from tests.support import assert_matches_sql, database, fetch, plan_of, rows_of
+from tests.support import AS_IF_LARGE, assert_matches_sql, database, fetch, plan_of, rows_of, settings
 
-EXACT = [name for name in REPORTS if name not in MODELS and not name.startswith("approx_")]
+WITHOUT_SQL = {*MODELS, "profile_cleaning", *(name for name in REPORTS if name.startswith("approx_"))}
+EXACT = [name for name in REPORTS if name not in WITHOUT_SQL]
 
 SORTED_BY = {
     "check_sales_consistency": "layer, sls_sales, sls_quantity, sls_price",
@@ -21,23 +24,53 @@ SORTED_BY = {
 }
 
 
+def compare_together(request, spark, folder):
+    """Compare the selected reports several at a time, since one alone leaves most cores idle.
+
+    Each future gives the report's DataFrame, or raises what its comparison raised.
+    """
+
+    def compare(name):
+        result = REPORTS[name](spark, folder)
+        assert_matches_sql(result, folder, name)
+        return result
+
+    users = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(compare, name) for name in (test.callspec.params["name"] for test in users)}
+
+
+@pytest.fixture(scope="module")
+def compared_on_sample(request, spark, sample_dir):
+    return compare_together(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def compared_on_odd(request, spark, odd_dir):
+    with settings(spark, AS_IF_LARGE):
+        return compare_together(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def compared_on_empty(request, spark, empty_dir):
+    return compare_together(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_sample_tables(spark, sample_dir, name):
-    result = REPORTS[name](spark, sample_dir)
-    assert_matches_sql(result, sample_dir, name)
-    plan = plan_of(result)
+def test_sample_tables(compared_on_sample, name):
+    plan = plan_of(compared_on_sample[name].result())
     assert not any(node in plan for node in ("EvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"))
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_odd_tables_on_the_paths_for_large_data(spark, odd_dir, as_if_large, name):
+def test_odd_tables_on_the_paths_for_large_data(compared_on_odd, odd_dir, name):
+    compared_on_odd[name].result()
     assert fetch(odd_dir, plain_sql(name)), "two empty results would prove nothing"
-    assert_matches_sql(REPORTS[name](spark, odd_dir), odd_dir, name)
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(REPORTS[name](spark, empty_dir), empty_dir, name)
+def test_empty_tables(compared_on_empty, name):
+    compared_on_empty[name].result()
 
 
 @pytest.mark.parametrize(("name", "columns"), SORTED_BY.items())

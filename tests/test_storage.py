@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmill.operators.lookup import Lookup
 from starmill.schemas import BIGINT, schema
-from starmill.storage.dataset import Dataset, superseded
+from starmill.storage.dataset import Dataset, Version, superseded
 from starmill.storage.files import Folder
 from starmill.storage.scratch import new_folder, shared_folder
 from starmill.storage.warehouse import CONTROL
@@ -53,6 +53,21 @@ def test_upsert_rewrites_only_the_segments_that_it_touches(spark, numbers):
     numbers.upsert(spark.range(500, 501), F.col("id"), Lookup(spark.range(10, 21), "id"))
     assert ids(numbers.read()) == [*range(10), *range(21, 120), 500]
     assert {path.rpartition("=")[2] for path in before - set(numbers.locations())} == {"1", "2"}
+    assert set(superseded(spark, [numbers.folder])) == before - set(numbers.locations())
+
+
+def test_the_latest_of_many_commits_is_current(numbers):
+    for number in range(1, 19):
+        numbers.commit([], batch_id=number)
+        assert numbers.current() == Version(number, [], batch_id=number)
+
+
+def test_a_change_that_builds_on_an_outdated_version_is_refused(spark, numbers):
+    outdated = numbers.current()
+    numbers.append(spark.range(2))
+    with pytest.raises(FileExistsError):
+        numbers.commit(numbers.stage(spark.range(5)), base=outdated)
+    assert ids(numbers.read()) == [0, 1]
 
 
 def test_only_unused_folders_are_superseded(spark, numbers):

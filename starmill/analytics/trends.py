@@ -55,7 +55,7 @@ def order_behavior(spark: SparkSession, source: Source) -> DataFrame:
     """
     # Keys rise with ids, so the smallest known id of an order stands for its smallest key.
     buyer = F.min(F.when(F.col("customer_keys").isNotNull(), F.col("customer_id")))
-    lines = open_layers(spark, source).gold.lines("customer_keys")
+    lines = open_layers(spark, source).gold.lines("customer_id", "customer_keys")
     orders = sum_orders(lines, buyer=buyer).where(F.col("order_date").isNotNull())
     days_to_ship = F.datediff("shipping_date", "order_date")
     days = orders.groupBy("buyer", "order_date").agg(

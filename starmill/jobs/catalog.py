@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from starmill.jobs.loads import import_extracts, quarantine, refresh_silver
 from starmill.jobs.merges import customer_keys
 from starmill.jobs.publish import declare_warehouse, publish_views
-from starmill.jobs.snapshot import STAR_SCHEMAS, snapshot_table
 from starmill.jobs.steps import load_log
 from starmill.operators.frames import small_frame
 from starmill.plans.layers import DEFAULT_RUN_TIME
+from starmill.plans.stored_star import STAR_SCHEMAS
 from starmill.schemas import BIGINT, BOOLEAN, EXTRACTS, INT, TEXT, schema
 from starmill.session import in_parallel
 from starmill.storage.warehouse import LAYERS, Warehouse, given_or_scratch
@@ -30,7 +30,7 @@ def attach_warehouse(warehouse: Warehouse) -> None:
         load_log(warehouse),
         customer_keys(warehouse),
         *(quarantine(warehouse, extract) for extract in EXTRACTS),
-        *(snapshot_table(warehouse, view) for view in STAR_SCHEMAS),
+        *(warehouse.snapshot(view) for view in STAR_SCHEMAS),
     ]
     for table in optional:
         if table.exists():

@@ -1,54 +1,56 @@
-"""Stores the star schema, for SQL and BI users who query it often.
+"""Stores the star schema, for a warehouse that is queried more often than it is loaded.
 
 The gold views hand out keys and join the order lines on every read. A snapshot does that once, in tables beside
-the views, and stays as it is until the next snapshot.
+the views. Reports use it by themselves until a clean table changes; SQL and BI users name its tables.
 """
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmill.jobs.loads import refresh_silver
 from starmill.operators.lookup import Lookup
 from starmill.plans.dimensions import CUSTOMER, PRODUCT, Dimension
-from starmill.plans.layers import Source, open_layers
-from starmill.plans.star import FACT_NAME, FACT_SCHEMA, Star
+from starmill.plans.layers import DEFAULT_RUN_TIME, Source, open_layers
+from starmill.plans.star import FACT_NAME
 from starmill.session import in_parallel
-from starmill.storage.warehouse import GOLD, Table, Warehouse, given_or_scratch
+from starmill.storage.warehouse import Warehouse, given_or_scratch
 
-STAR_SCHEMAS = {CUSTOMER.name: CUSTOMER.schema, PRODUCT.name: PRODUCT.schema, FACT_NAME: FACT_SCHEMA}
 
-
-def snapshot_table(warehouse: Warehouse, view: str) -> Table:
-    """The table that holds the snapshot of a gold view."""
-    return warehouse.table(GOLD, f"{view}_snapshot", STAR_SCHEMAS[view])
-
-
-def store_star(warehouse: Warehouse, gold: Star) -> Table:
-    """Replace the snapshots of both dimensions and of the sales fact, and return the fact's table.
+def store_star(warehouse: Warehouse) -> None:
+    """Replace the snapshots of both dimensions and of the sales fact, unless they are current.
 
     Keys shift when members are added, so the fact takes its keys from the very files of the new dimensions, and no
     table switches until all three are written.
     """
+    if warehouse.snapshot_is_current():
+        return
+    silver_state = warehouse.silver_state()
+    gold = warehouse.layers().gold
 
-    def stage(dimension: Dimension) -> tuple[Table, list[str], Lookup]:
-        table = snapshot_table(warehouse, dimension.name)
+    def stage(dimension: Dimension) -> tuple[str, list[str], Lookup]:
+        table = warehouse.snapshot(dimension.name)
         segments = table.stage(gold.keyed(dimension, *dimension.columns))
         keys = table.read_segments(segments).select(dimension.natural_key, dimension.surrogate_key)
-        return table, segments, Lookup(keys, dimension.natural_key)
+        return dimension.name, segments, Lookup(keys, dimension.natural_key)
 
-    lines, commits = gold.sales, []
-    for table, segments, keys in in_parallel(warehouse.spark, (partial(stage, each) for each in (PRODUCT, CUSTOMER))):
+    lines, staged = gold.sales, {}
+    for name, segments, keys in in_parallel(warehouse.spark, (partial(stage, each) for each in (PRODUCT, CUSTOMER))):
+        staged[name] = segments
         lines = keys.join(lines, origin=gold.sales)
-        commits.append((table, segments))
+    staged[FACT_NAME] = warehouse.snapshot(FACT_NAME).stage(lines)
 
-    fact = snapshot_table(warehouse, FACT_NAME)
-    commits.append((fact, fact.stage(lines)))
-    for table, segments in commits:
-        table.commit(segments)
-    return fact
+    for name, segments in staged.items():
+        warehouse.snapshot(name).commit(segments)
+    warehouse.record_snapshot(silver_state)
 
 
-def snapshot_star(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store both dimensions and the sales fact with keys that agree, and return the stored fact."""
+def snapshot_star(
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Replace the clean tables from the raw tables of `source`, store their star, and return the stored fact."""
     with given_or_scratch(spark, warehouse) as warehouse:
-        return store_star(warehouse, open_layers(spark, source).gold).read()
+        refresh_silver(warehouse, open_layers(spark, source, run_time)).raise_on_failure()
+        store_star(warehouse)
+        return warehouse.snapshot(FACT_NAME).read()

@@ -28,7 +28,8 @@ def exact_cube(
         .groupBy(*axes, *(F.when(turn == place, F.col(name)).alias(name) for place, name in enumerate(counted)))
         .agg(*(F.sum(F.when(turn == 0, F.col(column))).alias(name) for name, column in sums.items()))
     )
-    flagged = cells.withColumns({f"_first_{number}": flag for number, flag in _first_flags(counted, axes).items()})
+    flags = {f"_first_{number}": flag for number, flag in _first_flags(counted, axes).items()}
+    flagged = cells.withColumn("_hash", F.xxhash64(*counted)).withColumns(flags)
     per_cell = flagged.groupBy(*axes).agg(
         *(F.sum(name).alias(name) for name in sums),
         *(
@@ -50,12 +51,13 @@ def _first_flags(counted: list[str], axes: Axes) -> dict[int, Column]:
     """Per level, whether a row is its counted value's first in its group.
 
     Every subset of three axes is the start of one of their rotations, so three sorts serve all levels. A window
-    holds at most one row per cell of the result, however hot the value.
+    holds at most one row per cell of the result, however hot the value. Leading with the value's hash makes the
+    sorts faster.
     """
     flags = {0: F.lit(True)}
     for shift in range(3):
         order = axes[shift:] + axes[:shift]
-        window = Window.partitionBy(*counted).orderBy(*order)
+        window = Window.partitionBy("_hash", *counted).orderBy(*order)
         number, first = LEVELS[-1], F.row_number().over(window) == 1
         flags.setdefault(number, first)
         for axis in order[:2]:

@@ -38,7 +38,7 @@ class Ranges:
 
     def assign(self, rows: str) -> str:
         """The query that adds `row_range` to `rows`, by binary search in the sorted bounds."""
-        key = f"struct({', '.join(self.cut_by)})"
+        key = self.cut_by[0] if len(self.cut_by) == 1 else f"struct({', '.join(self.cut_by)})"
         size = self.known_rows or f"(SELECT count(*) FROM {self.table})"
         steps = ", ".join(str(1 << bit) for bit in reversed(range((self.count - 1).bit_length())))
         bounds = f"""
@@ -62,7 +62,8 @@ class Ranges:
 class Numbering:
     """Numbers rows from 1 in column `name`, by `order`, starting again for each value of `within`.
 
-    Null sorts lowest. Rows that tie in `within` and `order` must be equal in all of `columns`.
+    Null sorts lowest. Rows that tie in `within` and `order` must be equal in all of `columns`. If the first
+    `cut_depth` sort columns are enough to keep ranges small, ranges are cut by those alone.
     """
 
     name: str
@@ -70,6 +71,7 @@ class Numbering:
     order: tuple[str, ...]
     within: tuple[str, ...] = ()
     descending: bool = False
+    cut_depth: int | None = None
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """The number, followed by `columns`. A row with a column `copies` stands for that many.
@@ -84,20 +86,23 @@ class Numbering:
             stored = stored.coalesce(1)
             counted = f"SELECT *, {self._running_count(self.within)} AS last_number FROM {{rows}}"
         else:
-            ranges = Ranges("{rows}", self.within + self.order, partitions, size["rows"])
-            counted = self._count_by_ranges("{rows}", ranges)
+            counted = self._count_by_ranges("{rows}", Ranges("{rows}", self._cut_by, partitions, size["rows"]))
         if (size["most_copies"] or 0) > COPIES_PER_PIECE:
             counted = self._spread_copies(counted, partitions)
         return spark.sql(self._number_copies(counted), rows=stored)
 
-    def view_sql(self, rows_sql: str, ranges: Ranges) -> str:
+    def view_sql(self, rows_sql: str, outline_sql: str, partitions: int) -> str:
         """The same numbering over a query that gives `columns` and `copies`, fit for any size it may reach.
 
-        The ranges may be cut by the first few sort columns only, in a table that is cheaper to read than the rows.
+        Ranges are cut in `outline_sql`, a cheaper query that need only give the first `cut_depth` sort columns.
         A reader that does not use the number pays for none of it.
         """
-        counted = self._count_by_ranges(f"({rows_sql})", ranges)
-        return self._number_copies(self._spread_copies(counted, ranges.partitions))
+        counted = self._count_by_ranges(f"({rows_sql})", Ranges(f"({outline_sql})", self._cut_by, partitions))
+        return self._number_copies(self._spread_copies(counted, partitions))
+
+    @property
+    def _cut_by(self) -> tuple[str, ...]:
+        return (self.within + self.order)[: self.cut_depth]
 
     @property
     def _direction(self) -> str:

@@ -42,21 +42,20 @@ PRODUCT_NAMES = {
     "prd_key": "product_number",
     "prd_nm": "product_name",
     "cat_id": "category_id",
-    "cat": "category",
-    "subcat": "subcategory",
-    "maintenance": "maintenance",
     "prd_cost": "cost",
     "prd_line": "product_line",
     "prd_start_dt": "start_date",
 }
+CATEGORY_NAMES = {"cat": "category", "subcat": "subcategory", "maintenance": "maintenance"}
 
 
 @dataclass(frozen=True, eq=False)
 class Dimension:
     """A dimension: its columns, how order lines find its rows, the order of its keys and where the rows come from.
 
-    `rows` takes the clean layer and some attributes, and gives those attributes and `copies`, without keys.
     `key_count` names a column that an order line can ask for: how many keys it matches, or null if none.
+    `cut_depth` says how many columns at the start of `key_order` come from the CRM table, before any join.
+    `rows` takes the clean layer and some attributes, and gives those attributes and `copies`, without keys.
     """
 
     name: str
@@ -64,6 +63,7 @@ class Dimension:
     natural_key: str
     key_count: str
     key_order: tuple[str, ...]
+    cut_depth: int
     rows: Callable[[Layer, Sequence[str]], DataFrame]
 
     @property
@@ -94,7 +94,7 @@ class Dimension:
         depth = max(place for place, name in enumerate(self.key_order, 1) if name in wanted)
         order = self.key_order[:depth]
         columns = tuple(name for name in self.attributes if name in wanted or name in order)
-        return Numbering(self.surrogate_key, columns, order)
+        return Numbering(self.surrogate_key, columns, order, cut_depth=self.cut_depth)
 
 
 def customer_rows(silver: Layer, attributes: Sequence[str]) -> DataFrame:
@@ -136,7 +136,7 @@ def product_rows(silver: Layer, attributes: Sequence[str]) -> DataFrame:
     """The current product versions, which have no end date, with their categories."""
     current = silver(PRODUCTS).where(F.col("prd_end_dt").isNull())
     listed = current.join(silver(CATEGORIES), F.col("cat_id") == F.col("id"), "left")
-    return condense(listed.withColumnsRenamed(PRODUCT_NAMES), attributes)
+    return condense(listed.withColumnsRenamed(PRODUCT_NAMES | CATEGORY_NAMES), attributes)
 
 
 CUSTOMER = Dimension(
@@ -156,6 +156,7 @@ CUSTOMER = Dimension(
     natural_key="customer_id",
     key_count="customer_keys",
     key_order=("customer_id", "country", "gender", "birthdate"),
+    cut_depth=1,
     rows=customer_rows,
 )
 
@@ -188,5 +189,6 @@ PRODUCT = Dimension(
         "cost",
         "product_line",
     ),
+    cut_depth=5,
     rows=product_rows,
 )

@@ -1,5 +1,6 @@
 """The three layers as DataFrames: what every check and report reads."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import cache
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmill.plans.cleaning import CLEANERS
 from starmill.plans.star import Star
+from starmill.plans.stored_star import StoredStar
 from starmill.schemas import Extract, Layer
 from starmill.sources.tables import read_extract
 
@@ -17,14 +19,21 @@ DEFAULT_RUN_TIME = datetime(2025, 1, 1)
 class Layers:
     """The raw tables (`bronze`), the clean tables (`silver`) and the star (`gold`), as of one run time.
 
-    Without stored clean tables, they are derived from the raw ones when first used.
+    Without stored clean tables, they are derived from the raw ones when first used. Without a `snapshot`, which
+    gives the stored dimensions and fact by name, the star is derived from the clean tables.
     """
 
-    def __init__(self, bronze: Layer, silver: Layer | None = None, run_time: datetime = DEFAULT_RUN_TIME):
+    def __init__(
+        self,
+        bronze: Layer,
+        silver: Layer | None = None,
+        snapshot: Callable[[str], DataFrame] | None = None,
+        run_time: datetime = DEFAULT_RUN_TIME,
+    ):
         self.run_time = run_time
         self.bronze: Layer = cache(bronze)
         self.silver: Layer = cache(silver or self._clean)
-        self.gold = Star(self.silver)
+        self.gold = StoredStar(self.silver, snapshot) if snapshot else Star(self.silver)
 
     def _clean(self, extract: Extract) -> DataFrame:
         return CLEANERS[extract](self.bronze(extract), self.run_time)

@@ -76,6 +76,11 @@ def sum_orders(lines: DataFrame, **more: Column) -> DataFrame:
     )
 
 
+def join_order(columns: Sequence[str]) -> tuple[Dimension, Dimension]:
+    """The dimension to join before lines are summed by `columns`, and the one to join after."""
+    return (CUSTOMER, PRODUCT) if PRODUCT.own(columns) else (PRODUCT, CUSTOMER)
+
+
 class Star:
     """The dimensions and facts over one set of clean tables."""
 
@@ -92,12 +97,12 @@ class Star:
 
     def members(self, dimension: Dimension, *attributes: str) -> DataFrame:
         """The distinct values of some attributes, with the number of dimension rows that hold each in `copies`."""
-        return condense(dimension.rows(self._silver, attributes), attributes)
+        return condense(self._rows(dimension, attributes), attributes)
 
     def keyed(self, dimension: Dimension, *columns: str) -> DataFrame:
         """Some columns of the dimension, with one row per surrogate key."""
         numbering = dimension.numbering(columns)
-        return numbering.apply(dimension.rows(self._silver, numbering.columns)).select(*columns)
+        return numbering.apply(self._rows(dimension, numbering.columns)).select(*columns)
 
     def matches(self, dimension: Dimension, *columns: str) -> DataFrame:
         """What an order line finds under each natural key: `columns`, and `copies` unless they hold the surrogate key.
@@ -107,7 +112,7 @@ class Star:
         if dimension.surrogate_key in columns:
             return self.keyed(dimension, dimension.natural_key, *columns)
         attributes = [name for name in columns if name != dimension.key_count]
-        rows = dimension.rows(self._silver, [dimension.natural_key, *attributes])
+        rows = self._rows(dimension, [dimension.natural_key, *attributes])
         if dimension.key_count in columns:
             return rows.withColumn(dimension.key_count, F.col(COPIES))
         return rows if columns else rows.where(F.col(COPIES) > 1)
@@ -117,7 +122,7 @@ class Star:
 
         Fact rows that a dimension repeats, and that `columns` do not tell apart, stay one row: `line_count` says
         how many it stands for, and `quantity` and `sales_amount` are their totals. Asking for both surrogate keys
-        gives exactly one row per fact row. `product_number` and `customer_id` are always the line's own.
+        gives exactly one row per fact row. `product_number` and `customer_id` are the line's own, matched or not.
         """
         lines = self.sales
         for lookup in self.lookups((PRODUCT, CUSTOMER), columns):
@@ -134,7 +139,7 @@ class Star:
         The lines are summed per product, or per customer if only customer columns are wanted, before that
         dimension is joined. Its hot keys are gone by then.
         """
-        early, late = (CUSTOMER, PRODUCT) if PRODUCT.own(columns) else (PRODUCT, CUSTOMER)
+        early, late = join_order(columns)
         early_lookup, late_lookup = self.lookups((early, late), columns)
         lines = weigh(early_lookup.join(self.sales)).withColumns(line_groups)
         per_key = lines.groupBy(late.natural_key, *early.own(columns), *line_groups).agg(*measure_sums())
@@ -150,5 +155,8 @@ class Star:
         """Each dimension's `matches` for its share of `columns`, computed side by side and ready to be joined."""
         return in_parallel(self.sales.sparkSession, (partial(self._lookup, each, columns) for each in dimensions))
 
+    def _rows(self, dimension: Dimension, attributes: Sequence[str]) -> DataFrame:
+        return dimension.rows(self._silver, attributes)
+
     def _lookup(self, dimension: Dimension, columns: Sequence[str]) -> Lookup:
         return Lookup(self.matches(dimension, *dimension.own(columns)), dimension.natural_key)

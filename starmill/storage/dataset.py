@@ -12,6 +12,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,6 @@ COMMIT_FILE = "{:010d}.json"
 SEGMENT = "segment"
 WRITE_FOLDER = r"v\d+-[0-9a-f]+"
 SEGMENT_FOLDER = rf"{SEGMENT}=\w+"
-SEGMENT_OF_FILE = rf"(/{WRITE_FOLDER}(?:/{SEGMENT_FOLDER})?)/[^/]+$"
 
 
 @dataclass(frozen=True)
@@ -87,11 +87,7 @@ class Dataset:
         """
         (key_name,) = replaced.keys
         base = self.current()
-        located = self.read_segments(base.segments).select(
-            key.alias(key_name), F.regexp_extract("_metadata.file_path", SEGMENT_OF_FILE, 1).alias(SEGMENT)
-        )
-        hits = tuple(row[SEGMENT] for row in replaced.join(located, "left_semi").select(SEGMENT).distinct().collect())
-        touched = [segment for segment in base.segments if segment.endswith(hits)]
+        touched = self._holding(base.segments, key.alias(key_name), replaced)
         if touched:
             kept = replaced.join(self.read_segments(touched).withColumn(key_name, key), "left_anti")
             rows = kept.select(*self.schema.names).unionByName(rows.select(*self.schema.names))
@@ -126,6 +122,13 @@ class Dataset:
         version = Version(base.number + 1, list(segments), base.batch_id if batch_id is None else batch_id)
         self._folder(COMMITS).create_text(COMMIT_FILE.format(version.number), json.dumps(asdict(version), indent=1))
 
+    def _holding(self, segments: list[str], key: Column, listed: Lookup) -> list[str]:
+        """The segments with a row whose key is listed. The last two names in a segment's path identify it."""
+        folders = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2).alias("folders")
+        hits = listed.join(self.read_segments(segments).select(key, folders), "left_semi").select("folders").distinct()
+        endings = tuple(unquote(row.folders) for row in hits.collect())
+        return [segment for segment in segments if segment.endswith(endings)]
+
     def _or_empty(self, segments: list[str]) -> list[str]:
         return segments or [self._folder("empty").make()]
 

@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from starmill.plans.layers import DEFAULT_RUN_TIME, Layers
-from starmill.schemas import Extract
+from starmill.plans.stored_star import STAR_SCHEMAS
+from starmill.schemas import EXTRACTS, Extract
 from starmill.storage.dataset import SEGMENT, Dataset, Version, superseded
 from starmill.storage.files import Folder
 from starmill.storage.scratch import new_folder
@@ -20,6 +21,9 @@ BRONZE, SILVER, GOLD = LAYERS = ("bronze", "silver", "gold")
 # Load logs, rejected lines and other records of the warehouse's own work stay out of the three layers.
 CONTROL = "control"
 
+# Holds one empty file for each state of the clean tables whose snapshot was completed.
+SNAPSHOT_RECORDS = "_snapshots"
+
 
 @dataclass(frozen=True, kw_only=True)
 class Table(Dataset):
@@ -105,11 +109,29 @@ class Warehouse:
         """Name a query in the gold layer, without storing its rows."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(GOLD, view)} AS {query}")
 
+    def snapshot(self, view: str) -> Table:
+        """The table that holds the rows of a gold view as of the last snapshot."""
+        return self.table(GOLD, f"{view}_snapshot", STAR_SCHEMAS[view])
+
+    def silver_state(self) -> str:
+        """Names the present contents of the clean tables. Any commit to one of them gives a name never used before."""
+        return "-".join(str(self.silver(extract).current().number) for extract in EXTRACTS)
+
+    def record_snapshot(self, silver_state: str) -> None:
+        """Note that the snapshot is complete, and which clean tables it was made from."""
+        Folder(self.spark, f"{self.root}/{SNAPSHOT_RECORDS}").create_text(silver_state, "")
+
+    def snapshot_is_current(self) -> bool:
+        """Whether the snapshot was made from the clean tables as they are now."""
+        root = Folder(self.spark, self.root)
+        return root.holds(SNAPSHOT_RECORDS) and root.holds(f"{SNAPSHOT_RECORDS}/{self.silver_state()}")
+
     def layers(self, run_time: datetime = DEFAULT_RUN_TIME) -> Layers:
-        """The stored layers, as a source for any check or report."""
+        """The stored layers, as a source for any check or report. They use the snapshot only if it is current."""
         return Layers(
             bronze=lambda extract: self.bronze(extract).read().select(*extract.columns.names),
             silver=lambda extract: self.silver(extract).read(),
+            snapshot=(lambda view: self.snapshot(view).read()) if self.snapshot_is_current() else None,
             run_time=run_time,
         )
 

@@ -5,12 +5,13 @@ from datetime import date
 import pytest
 
 from starmill.analytics.breakdowns import revenue_by_category
+from starmill.analytics.measures import total_sales
 from starmill.jobs import catalog, exports, loads, publish, snapshot
 from starmill.plain_sql import plain_sql
 from starmill.plans.star import FACT_SCHEMA
 from starmill.schemas import CATEGORIES, CUSTOMERS, EXTRACTS, SALES
 from starmill.storage.warehouse import GOLD
-from tests.support import assert_matches_sql, bag, fetch
+from tests.support import assert_matches_sql, bag, fetch, plan_of
 
 VIEWS = ("dim_customers", "dim_products", "fact_sales")
 
@@ -61,11 +62,22 @@ def test_a_managed_table_of_the_same_name_is_never_dropped(spark, warehouse):
     assert spark.table(name).count() == 3
 
 
-def test_a_snapshot_stores_the_star_and_replaces_the_one_before(spark, warehouse, sample_dir, odd_dir, empty_dir):
-    for folder in (sample_dir, odd_dir, empty_dir):
+def test_a_snapshot_stores_the_star_and_replaces_the_one_before(spark, warehouse, odd_dir, empty_dir):
+    for folder in (odd_dir, empty_dir):
         assert_matches_sql(snapshot.snapshot_star(spark, folder, warehouse), folder, "fact_sales")
         for view in VIEWS:
-            assert_matches_sql(spark.table(snapshot.snapshot_table(warehouse, view).name), folder, view)
+            assert_matches_sql(spark.table(warehouse.snapshot(view).name), folder, view)
+    snapshot.store_star(warehouse)
+    assert [warehouse.snapshot(view).current().number for view in VIEWS] == [2, 2, 2]
+
+
+def test_reports_use_a_snapshot_only_while_it_is_current(spark, warehouse, sample_dir, odd_dir):
+    snapshot.snapshot_star(spark, sample_dir, warehouse)
+    plan = plan_of(total_sales(spark, warehouse.layers()))
+    assert "Join" not in plan and "struct<sales_amount:bigint>" in plan
+
+    loads.load_silver(spark, odd_dir, warehouse)
+    assert_matches_sql(total_sales(spark, warehouse.layers()), odd_dir, "total_sales")
 
 
 def test_an_export_replaces_the_one_before(spark, sample_dir, odd_dir, empty_dir, tmp_path):

@@ -48,8 +48,9 @@ def largest_share(frame):
     partitions=strategies.integers(1, 5),
     grouped=strategies.booleans(),
     descending=strategies.booleans(),
+    cut_depth=strategies.sampled_from([None, 1]),
 )
-def test_numbering_by_ranges_equals_sorting(spark, rows, partitions, grouped, descending):
+def test_numbering_by_ranges_equals_sorting(spark, rows, partitions, grouped, descending, cut_depth):
     groups = defaultdict(list)
     for row in sorted(rows, key=nulls_first, reverse=descending):
         groups[row[0] if grouped else None].append(row)
@@ -58,7 +59,7 @@ def test_numbering_by_ranges_equals_sorting(spark, rows, partitions, grouped, de
     within, order = (("id",), ("name",)) if grouped else ((), ("id", "name"))
     frame = spark.createDataFrame(rows, "id int, name string").repartition(partitions)
     with settings(spark, {ONE_TASK_SETTING: "0"}):
-        numbered = Numbering("number", ("id", "name"), order, within, descending).apply(frame)
+        numbered = Numbering("number", ("id", "name"), order, within, descending, cut_depth).apply(frame)
         assert bag(numbered.collect()) == bag(expected)
 
 

@@ -4,8 +4,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from starmill.jobs.loads import import_extracts
+from starmill.jobs.snapshot import snapshot_star
 from starmill.plain_sql import plain_sql
+from starmill.plans.layers import DEFAULT_RUN_TIME
 from starmill.reports import MODELS, REPORTS
+from starmill.storage.warehouse import given_or_scratch
 from tests.support import AS_IF_LARGE, assert_matches_sql, database, fetch, plan_of, rows_of, settings
 
 WITHOUT_SQL = {*MODELS, "profile_cleaning", *(name for name in REPORTS if name.startswith("approx_"))}
@@ -24,14 +28,14 @@ SORTED_BY = {
 }
 
 
-def compare_together(request, spark, folder):
+def compare_together(request, spark, folder, source=None):
     """Compare the selected reports several at a time, since one alone leaves most cores idle.
 
     Each future gives the report's DataFrame, or raises what its comparison raised.
     """
 
     def compare(name):
-        result = REPORTS[name](spark, folder)
+        result = REPORTS[name](spark, source or folder)
         assert_matches_sql(result, folder, name)
         return result
 
@@ -56,6 +60,14 @@ def compared_on_empty(request, spark, empty_dir):
     return compare_together(request, spark, empty_dir)
 
 
+@pytest.fixture(scope="module")
+def compared_on_snapshot(request, spark, odd_dir):
+    with given_or_scratch(spark, None) as warehouse:
+        import_extracts(warehouse, odd_dir, DEFAULT_RUN_TIME)
+        snapshot_star(spark, warehouse.layers(), warehouse)
+        return compare_together(request, spark, odd_dir, warehouse.layers())
+
+
 @pytest.mark.parametrize("name", EXACT)
 def test_sample_tables(compared_on_sample, name):
     plan = plan_of(compared_on_sample[name].result())
@@ -73,6 +85,11 @@ def test_empty_tables(compared_on_empty, name):
     compared_on_empty[name].result()
 
 
+@pytest.mark.parametrize("name", EXACT)
+def test_odd_tables_stored_with_a_snapshot(compared_on_snapshot, name):
+    compared_on_snapshot[name].result()
+
+
 @pytest.mark.parametrize(("name", "columns"), SORTED_BY.items())
 def test_row_order(spark, odd_dir, name, columns):
     expected = database(odd_dir).sql(plain_sql(name)).to_arrow_table().select(columns.split(", "))

@@ -19,7 +19,7 @@ NUMBERS = schema(id=BIGINT)
 
 @pytest.fixture
 def numbers(spark, tmp_path):
-    return Dataset(spark, str(tmp_path / "some numbers"), NUMBERS)
+    return Dataset(spark, str(tmp_path / "100% a+b é numbers"), NUMBERS)
 
 
 def ids(frame):
@@ -56,6 +56,12 @@ def test_upsert_rewrites_only_the_segments_that_it_touches(spark, numbers):
     assert set(superseded(spark, [numbers.folder])) == before - set(numbers.locations())
 
 
+def test_upsert_finds_rows_below_a_folder_with_an_awkward_name(spark, numbers):
+    numbers.replace(spark.range(3))
+    numbers.upsert(spark.range(7, 8), F.col("id"), Lookup(spark.range(1, 2), "id"))
+    assert ids(numbers.read()) == [0, 2, 7]
+
+
 def test_the_latest_of_many_commits_is_current(numbers):
     for number in range(1, 19):
         numbers.commit([], batch_id=number)

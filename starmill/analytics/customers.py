@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starmill.functions.amounts import sum_or_zero
 from starmill.functions.dates import month_start, months_crossed
 from starmill.operators.frames import condense
+from starmill.operators.lookup import Lookup
 from starmill.operators.numbering import Numbering
 from starmill.operators.ordering import equal_bands
 from starmill.plans.dimensions import CUSTOMER, PRODUCT
@@ -34,7 +35,7 @@ def customer_segments(spark: SparkSession, source: Source, min_months: int = 12,
         .when(F.coalesce("total_spend", F.lit(0)) > high_spend, "High value")
         .otherwise("Regular")
     )
-    customers = gold.keyed(CUSTOMER, "customer_id", "customer_key").join(histories, "customer_id", "left")
+    customers = Lookup(histories, "customer_id").join(gold.keyed(CUSTOMER, "customer_id", "customer_key"))
     segmented = customers.select("*", lifespan.alias("lifespan_months"), segment.alias("segment"))
     return segmented.drop("customer_id").fillna({"total_orders": 0, "total_spend": 0})
 

@@ -75,7 +75,7 @@ def _merge(spark: SparkSession, options: Namespace) -> None:
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Start or resume a streaming job."""
     job = StreamJob(spark, options.folder, options.files_per_batch, options.interval)
-    _deliver(STREAMS[options.name](spark, options.extracts, job), options)
+    _deliver(STREAMS[options.name](spark, options.source, job), options)
 
 
 def _snapshot(spark: SparkSession, options: Namespace) -> None:
@@ -169,7 +169,7 @@ def _parser() -> ArgumentParser:
 
     stream = command("stream", _stream, _result_options)
     stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--extracts", required=True, help=EXTRACTS_HELP)
+    stream.add_argument("--extracts", "--delivery", dest="source", required=True, help="folder in which files arrive")
     stream.add_argument("--folder", required=True, help="folder of the job's progress and tables")
     stream.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
     stream.add_argument("--interval", help='keep running at this pace, such as "1 minute"')

@@ -1,55 +1,73 @@
 """Joins from a large, skewed table to a lookup table of any size."""
 
-from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.operators.salting import HotKeys, find_hot_keys
 from starmill.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, TEXT, TIMESTAMP
-from starmill.session import broadcast_limit, shuffle_partitions
+from starmill.session import broadcast_limit
 from starmill.storage.scratch import checkpoint_and_measure
 
 FIXED_WIDTH_TYPES = (BOOLEAN, INT, BIGINT, DOUBLE, DATE, TIMESTAMP)
 BYTES_PER_FIELD = 8
-HOT_KEY_SAMPLE = 0.01
-PIECES_PER_PARTITION = 4
+
+LEFT_SALT, RIGHT_SALT = "_left_salt", "_right_salt"
 
 
 class Lookup:
     """The right side of equi-joins, computed once and measured.
 
-    Its `rows` are broadcast if their measured size is within the session's limit. Otherwise `join` is a shuffle in
-    which the hot keys of the left side, null among them, are spread over several tasks.
+    It is broadcast if its measured size is within the session's limit. Otherwise the join is a shuffle in which
+    the hot keys of either side are spread over several tasks.
     """
 
     def __init__(self, rows: DataFrame, *keys: str):
-        stored, size = checkpoint_and_measure(rows.dropna(subset=keys), bytes=F.sum(_row_bytes(rows)))
         self.keys = keys
+        self.rows, size = checkpoint_and_measure(rows.dropna(subset=keys), bytes=F.sum(_row_bytes(rows)))
         self.broadcast = (size["bytes"] or 0) <= broadcast_limit(rows.sparkSession)
-        self.rows = F.broadcast(stored) if self.broadcast else stored
 
     def join(
         self, rows: DataFrame, how: str = "left", condition: Column | None = None, origin: DataFrame | None = None
     ) -> DataFrame:
         """Join `rows` to the lookup on the key columns, which both name alike, and on an optional `condition`.
 
-        `how` is "left", "inner", "left_semi" or "left_anti". Hot keys are found in a sample of `origin`, which
-        defaults to `rows`; pass the table that `rows` came from if that is cheaper to read. The sample decides
-        only where rows are joined, never which.
+        `how` is "left", "inner", "left_semi" or "left_anti". Hot keys are looked for in `origin`, which defaults
+        to `rows`; pass the table that `rows` came from if that is cheaper to read.
         """
-        lookup, keys = self.rows, self.keys
-        hot = None if self.broadcast else _hot_keys(rows if origin is None else origin, keys)
-        if hot is not None:
-            # A retried task has the same partition id and the same rows, so it sends them to the same places.
-            rows = _with_salt(rows, keys, hot, F.spark_partition_id() % F.col("_pieces"))
-            lookup = _with_salt(lookup, keys, hot, F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
-            keys = (*keys, "_salt")
+        hot = None if self.broadcast else find_hot_keys(rows if origin is None else origin, self.keys)
+        return self._join(rows, hot, how, condition)
+
+    def join_totals(self, totals: DataFrame) -> DataFrame:
+        """Left-join rows that were summed per key, and so have no hot keys to look for."""
+        return self._join(totals, None, "left", None)
+
+    @cached_property
+    def _own_hot_keys(self) -> HotKeys | None:
+        return None if self.broadcast else find_hot_keys(self.rows, self.keys)
+
+    def _join(self, left: DataFrame, left_hot: HotKeys | None, how: str, condition: Column | None) -> DataFrame:
+        """The lookup's own hot keys are split only where a row gets all of its key's matches."""
+        right, keys = self.rows, list(self.keys)
+        right_hot = self._own_hot_keys if how in ("left", "inner") and condition is None else None
+        if left_hot:
+            left, right = left_hot.split(left, LEFT_SALT), left_hot.replicate(right, LEFT_SALT)
+            keys.append(LEFT_SALT)
+        if right_hot:
+            left, right = right_hot.replicate(left, RIGHT_SALT), right_hot.split(right, RIGHT_SALT)
+            keys.append(RIGHT_SALT)
 
         twins = {key: f"_lookup_{key}" for key in keys}
+        right = right.withColumnsRenamed(twins)
         matches = [F.col(key) == F.col(twin) for key, twin in twins.items()]
         if condition is not None:
             matches.append(condition)
-        return rows.join(lookup.withColumnsRenamed(twins), matches, how).drop("_salt", *twins.values())
+        joined = left.join(F.broadcast(right) if self.broadcast else right, matches, how)
+        if right_hot:
+            # A hot key of the lookup always has matches, so a copy that meets an empty piece is no orphan.
+            joined = joined.where((F.col(RIGHT_SALT) == 0) | F.col(twins[RIGHT_SALT]).isNotNull())
+        return joined.drop(LEFT_SALT, RIGHT_SALT, *twins.values())
 
 
 def _row_bytes(rows: DataFrame) -> Column:
@@ -57,22 +75,3 @@ def _row_bytes(rows: DataFrame) -> Column:
     varying = [F.col(field.name).cast(TEXT) for field in rows.schema if field.dataType not in FIXED_WIDTH_TYPES]
     fixed = F.lit(BYTES_PER_FIELD * (len(rows.columns) + 1)).cast(BIGINT)
     return sum((F.coalesce(F.octet_length(text), F.lit(0)) for text in varying), fixed)
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The hashes of the keys that would fill more than one piece of a shuffle, with the pieces that each needs.
-
-    Shares add up to 1, so there are fewer such keys than pieces, whatever the size of the table, and they are safe
-    to broadcast. They are stored because both sides of the join must see the same sample. None if there are none.
-    """
-    pieces = shuffle_partitions(rows.sparkSession) * PIECES_PER_PARTITION
-    counts = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(F.xxhash64(*keys).alias("_hash")).count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    needs = counts.select("_hash", F.ceil(share * pieces).cast(INT).alias("_pieces"))
-    hot, size = checkpoint_and_measure(needs.where(F.col("_pieces") > 1), keys=F.count("*"))
-    return hot if size["keys"] else None
-
-
-def _with_salt(rows: DataFrame, keys: Sequence[str], hot: DataFrame, salt: Column) -> DataFrame:
-    marked = rows.withColumn("_hash", F.xxhash64(*keys)).join(F.broadcast(hot), "_hash", "left")
-    return marked.fillna({"_pieces": 1}).select(*rows.columns, salt.alias("_salt"))

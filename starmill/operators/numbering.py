@@ -13,10 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.functions.amounts import sum_or_zero
 from starmill.operators.frames import COPIES, condense
 from starmill.session import rows_for_one_task, shuffle_partitions
 from starmill.storage.scratch import checkpoint_and_measure
 
+FEW_COPIES = 16
 COPIES_PER_PIECE = 10_000
 RANGES_PER_PARTITION = 16
 MAX_RANGES = 1 << 16
@@ -81,13 +83,14 @@ class Numbering:
         spark = rows.sparkSession
         partitions = shuffle_partitions(spark)
         condensed = rows if COPIES in rows.columns else condense(rows, self.columns)
-        stored, size = checkpoint_and_measure(condensed, rows=F.count("*"), most_copies=F.max(COPIES))
+        in_bulk = sum_or_zero(F.when(F.col(COPIES) > FEW_COPIES, F.col(COPIES)))
+        stored, size = checkpoint_and_measure(condensed, rows=F.count("*"), copies_in_bulk=in_bulk)
         if size["rows"] <= rows_for_one_task(spark):
             stored = stored.coalesce(1)
             counted = f"SELECT *, {self._running_count(self.within)} AS last_number FROM {{rows}}"
         else:
             counted = self._count_by_ranges("{rows}", Ranges("{rows}", self._cut_by, partitions, size["rows"]))
-        if (size["most_copies"] or 0) > COPIES_PER_PIECE:
+        if size["copies_in_bulk"] > COPIES_PER_PIECE:
             counted = self._spread_copies(counted, partitions)
         return spark.sql(self._number_copies(counted), rows=stored)
 

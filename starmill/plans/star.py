@@ -143,7 +143,7 @@ class Star:
         early_lookup, late_lookup = self.lookups((early, late), columns)
         lines = weigh(early_lookup.join(self.sales)).withColumns(line_groups)
         per_key = lines.groupBy(late.natural_key, *early.own(columns), *line_groups).agg(*measure_sums())
-        joined = weigh(per_key.join(late_lookup.rows, late.natural_key, "left"))
+        joined = weigh(late_lookup.join_totals(per_key))
         return joined.groupBy(*columns, *line_groups).agg(*measure_sums())
 
     def customer_orders(self) -> DataFrame:

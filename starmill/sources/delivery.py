@@ -6,8 +6,9 @@ A source folder holds the files themselves, at any depth, or holds them packed i
 from dataclasses import dataclass
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from starmill.operators.lookup import Lookup
 from starmill.schemas import BIGINT, EXTRACTS, TEXT, Extract, schema
@@ -38,14 +39,18 @@ class Delivery:
         return self.lines.where(F.col("file_name") == extract.file_name)
 
 
-def open_delivery(spark: SparkSession, source: str | Delivery) -> Delivery:
-    """The delivery in a source folder. One that is open already passes through."""
-    if isinstance(source, Delivery):
-        return source
-    folder = Folder(spark, source)
-    if folder.holds(table_file(PACKED_TABLE)):
+def is_packed(spark: SparkSession, source: str) -> bool:
+    """Whether a source folder holds its files as a table of lines."""
+    return Folder(spark, source).holds(table_file(PACKED_TABLE))
+
+
+def open_delivery(spark: SparkSession, source: str) -> Delivery:
+    """The delivery in a source folder."""
+    if is_packed(spark, source):
         return packed_delivery(read_table(spark, source, PACKED_TABLE, LINES_SCHEMA))
-    return _file_delivery(spark, folder.path)
+    scanned = scan_files(spark.read, source)
+    file_names = frozenset(unquote(path).rpartition("/")[2] for path in scanned.inputFiles())
+    return Delivery(number_lines(scanned, source), file_names)
 
 
 def packed_delivery(lines: DataFrame) -> Delivery:
@@ -54,27 +59,33 @@ def packed_delivery(lines: DataFrame) -> Delivery:
     return Delivery(lines, frozenset(row.file_name for row in known.collect()))
 
 
-def _file_delivery(spark: SparkSession, root: str) -> Delivery:
-    """Reads and numbers the files below `root`, with a large file still split over many tasks.
+def scan_files(reader: DataFrameReader | DataStreamReader, source: str) -> DataFrame:
+    """The lines of the extracts' files below `source`, each with its file and the split of it that it lies in."""
+    names = ",".join(FILE_NAMES)
+    text = reader.text(source, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"{{{names}}}")
+    return text.selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS split", "value AS line_text")
+
+
+def number_lines(scanned: DataFrame, source: str) -> DataFrame:
+    """Number the lines of `scan_files` within their files, with a large file still split over many tasks.
 
     A line's number is its place in its split plus the lines of the file's earlier splits. The lines are stored
-    first, because a second scan need not split the files in the same way.
+    first, because a second scan need not split the files in the same way. They are stored with their file's name,
+    so that the load of one extract skips the others.
     """
-    text = spark.read.text(root, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"{{{','.join(FILE_NAMES)}}}")
-    scanned = text.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line_text"),
+    spark = scanned.sparkSession
+    placed = scanned.withColumns(
+        {"file_name": F.substring_index("path", "/", -1), "position": F.monotonically_increasing_id()}
     )
     landing = new_folder(spark, "landing")
-    scanned.write.parquet(landing)
-    landed = spark.read.schema(scanned.schema).parquet(landing)
+    placed.write.parquet(landing)
+    landed = spark.read.schema(placed.schema).parquet(landing)
 
-    lines_so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("split"))
+    root = urlsplit(Folder(spark, source).path, allow_fragments=False).path.rstrip("/")
     # File paths are URLs, in which a plus sign stands for itself.
     full_path = F.url_decode(F.replace(F.parse_url("path", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
-    below_root = F.substr(full_path, F.lit(len(urlsplit(root, allow_fragments=False).path.rstrip("/")) + 2))
+    below_root = F.substr(full_path, F.lit(len(root) + 2))
+    lines_so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("split"))
     splits = (
         landed.groupBy("path", "split")
         .agg(F.count("*").alias("lines"), F.min("position").alias("first_position"))
@@ -82,10 +93,8 @@ def _file_delivery(spark: SparkSession, root: str) -> Delivery:
             "path",
             "split",
             F.regexp_extract(below_root, "^(.*)/", 1).alias("folder"),
-            F.substring_index(below_root, "/", -1).alias("file_name"),
             (lines_so_far - F.col("lines") - F.col("first_position") + 1).alias("shift"),
         )
     )
-    lines = Lookup(splits, "path", "split").join(landed).withColumn("line_no", F.col("position") + F.col("shift"))
-    file_names = frozenset(unquote(path).rpartition("/")[2] for path in text.inputFiles())
-    return Delivery(lines.select(*LINES_SCHEMA.names), file_names)
+    lines = Lookup(splits, "path", "split").join(landed)
+    return lines.withColumn("line_no", F.col("position") + F.col("shift")).select(*LINES_SCHEMA.names)

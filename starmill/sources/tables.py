@@ -1,6 +1,7 @@
 """Typed extracts: a folder that holds `<table>.parquet`, as one file or as a folder of files, for each table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from starmill.schemas import CUSTOMERS, PRODUCTS, SALES, Extract
@@ -29,12 +30,7 @@ def read_delta(spark: SparkSession, folder: str, extract: Extract) -> DataFrame:
     return read_table(spark, folder, DELTA_TABLES[extract], extract.columns)
 
 
-def stream_table(
-    spark: SparkSession, folder: str, table: str, columns: StructType, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(reader: DataStreamReader, folder: str, table: str, columns: StructType) -> DataFrame:
     """Read a table as a stream of its files, under its declared schema."""
-    reader = spark.readStream.schema(columns)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The braces make the path a pattern, without which the file source accepts a folder but not a single file.
-    return reader.parquet(f"{folder}/{{{table_file(table)}}}")
+    return reader.schema(columns).parquet(f"{folder}/{{{table_file(table)}}}")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmill.operators.frames import labelled, union_all
 from starmill.schemas import BIGINT, EXTRACTS, TEXT, Extract, schema
 from starmill.session import in_parallel
-from starmill.sources.delivery import LINES_SCHEMA, PACKED_TABLE
+from starmill.sources.delivery import LINES_SCHEMA, PACKED_TABLE, is_packed, number_lines, scan_files
 from starmill.sources.parsing import HEADER, LOADED, REJECTED, REJECTS_SCHEMA, parse_lines, stage_by_outcome
 from starmill.streaming.runner import StreamJob
 
@@ -18,7 +18,8 @@ ORIGIN_SCHEMA = schema(folder=TEXT, file_name=TEXT, line_no=BIGINT)
 def stream_source_files(spark: SparkSession, source: str, job: StreamJob | None = None) -> DataFrame:
     """Append each arriving line, with its origin, to its raw table or to the quarantine. Returns the counts per file.
 
-    Headers are kept in a table of their own, so that a file without data is still reported.
+    The source is a delivery folder, into which files must be moved whole. Headers are kept in a table of their own,
+    so that a file without data is still reported.
     """
     job = job or StreamJob.scratch(spark)
     raw = {extract: job.dataset(extract.table, schema(extract.columns, ORIGIN_SCHEMA)) for extract in EXTRACTS}
@@ -35,7 +36,10 @@ def stream_source_files(spark: SparkSession, source: str, job: StreamJob | None
         for outcome, table in shared.items():
             table.add([segment for segments in staged for segment in segments[outcome]], batch_id)
 
-    job.run(job.read(source, PACKED_TABLE, LINES_SCHEMA), store)
+    if is_packed(spark, source):
+        job.run(job.read(source, PACKED_TABLE, LINES_SCHEMA), store)
+    else:
+        job.run(scan_files(job.reader(), source), lambda files, batch_id: store(number_lines(files, source), batch_id))
 
     tables = [*((LOADED, table) for table in raw.values()), *shared.items()]
     stored = union_all(labelled(table.read().select("folder", "file_name"), outcome=kind) for kind, table in tables)

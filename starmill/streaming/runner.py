@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from starmill.sources.tables import stream_table
@@ -38,9 +39,14 @@ class StreamJob:
         """One of the job's stored tables."""
         return Dataset(self.spark, f"{self.folder}/{name}", columns)
 
+    def reader(self) -> DataStreamReader:
+        """A reader of arriving files that keeps to the job's pace."""
+        reader = self.spark.readStream
+        return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader
+
     def read(self, source: str, table: str, columns: StructType) -> DataFrame:
         """The stream of one table in the source folder."""
-        return stream_table(self.spark, source, table, columns, self.files_per_batch)
+        return stream_table(self.reader(), source, table, columns)
 
     def run(self, stream: DataFrame, store: Callable[[DataFrame, int], None], output_mode: str = "append") -> None:
         """Pass each batch and its id to `store`, and return when the stream ends."""

@@ -111,6 +111,22 @@ def test_salted_lookup_spreads_a_hot_key(spark, as_if_large, hot):
         assert largest_share(Lookup(labels, "key").join(rows)) < 0.3
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_lookup_with_hot_keys_on_both_sides_equals_a_plain_join(spark, as_if_large, how):
+    rows = spark.range(0, 3000, 1, 8).selectExpr("id", "CASE id % 3 WHEN 0 THEN 900 WHEN 1 THEN id % 1000 END AS key")
+    lookup = spark.range(0, 1000, 1, 8).selectExpr("if(id BETWEEN 300 AND 800, 5, id) AS key", "id AS label")
+    joined = Lookup(lookup, "key").join(rows, how)
+    assert bag(joined.collect()) == bag(rows.join(lookup, "key", how).select(joined.columns).collect())
+
+
+def test_a_hot_key_of_the_lookup_is_spread(spark, as_if_large):
+    lookup = spark.range(0, 60_000, 1, 32).selectExpr("if(id % 2 = 0, 0, id) AS key", "id AS label")
+    with settings(spark, UNCOALESCED):
+        joined = Lookup(lookup, "key").join_totals(spark.range(60_000).selectExpr("id AS key"))
+        assert rows_of(joined.agg(F.count("*"), F.count_distinct("label"))) == [(89_999, 60_000)]
+        assert largest_share(joined) < 0.25
+
+
 def test_a_lookup_without_hot_keys_is_not_salted(spark, as_if_large):
     assert "_salt" not in plan_of(Lookup(spark.range(100), "id").join(spark.range(60_000), "left_semi"))
 

@@ -3,10 +3,11 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starmill.sources.parsing import REJECTS_SCHEMA
 from starmill.storage.dataset import Dataset
 from starmill.streaming import customers, ingest, sales
 from starmill.streaming.runner import StreamJob
-from tests.support import SCHEMAS, add_file, assert_matches_sql, fetch
+from tests.support import SCHEMAS, add_file, assert_matches_sql, fetch, write_delivery
 
 STREAMS = [
     (ingest.stream_source_files, "source_file_lines", "lines_per_file"),
@@ -51,6 +52,15 @@ def test_resumes_after_a_stop_and_after_a_crash(spark, odd_dir, tmp_path, monkey
     assert_matches_sql(stream(spark, source, job), odd_dir, statement)
 
 
+def test_delivered_files_are_loaded_as_they_arrive(spark, odd_dir, tmp_path):
+    job = StreamJob(spark, str(tmp_path / "job"))
+    for arrived in ("folder = 'a'", "folder <> 'a'"):
+        delivery = write_delivery(tmp_path / "delivery", fetch(odd_dir, f"FROM source_file_lines WHERE {arrived}"))
+        counts = ingest.stream_source_files(spark, delivery, job)
+    assert_matches_sql(counts, odd_dir, "lines_per_file")
+    assert_matches_sql(job.dataset("quarantine", REJECTS_SCHEMA).read(), odd_dir, "bronze_rejected_lines")
+
+
 def test_keys_stay_fixed_across_a_restart(spark, tmp_path):
     source, job = str(tmp_path / "source"), StreamJob(spark, str(tmp_path / "job"))
     for table in SCHEMAS:

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import date_literal, month_start, months_crossed
@@ -12,6 +12,9 @@ from starmill.storage.scratch import checkpoint
 YEAR = 12
 HISTORY_MONTHS = 5 * YEAR
 
+# A past month counts with at most this many times the revenue that is usual for its year or its season.
+SPIKE_FACTOR = 4
+
 
 def sales_forecast(spark: SparkSession, source: Source, cutoff: date = date(2024, 1, 1)) -> DataFrame:
     """Each category's forecast for twelve months from the month of `cutoff`, learned from the months before it.
@@ -55,7 +58,7 @@ def _with_forecast(series: DataFrame) -> DataFrame:
     seasonal factor is its past revenue over what the trend gives for those same months.
     """
     month = F.col("month")
-    past_month, past_revenue = F.when(month < 0, month), F.when(month < 0, F.col("revenue"))
+    past_month, past_revenue = F.when(month < 0, month), F.col("past_revenue")
     category = Window.partitionBy("category")
     season = Window.partitionBy("category", F.pmod(month, F.lit(YEAR)))
 
@@ -65,7 +68,17 @@ def _with_forecast(series: DataFrame) -> DataFrame:
     trend = F.avg(past_revenue).over(category) + rise
     factor = F.try_divide(F.sum(past_revenue).over(season), F.sum(F.when(month < 0, F.col("trend"))).over(season))
     return (
-        series.withColumn("offset", past_month - F.avg(past_month).over(season))
+        series.withColumn("past_revenue", _past_without_spikes(season))
+        .withColumn("offset", past_month - F.avg(past_month).over(season))
         .withColumn("trend", F.greatest(trend, F.lit(0.0)))
         .withColumn("forecast_revenue", F.greatest(F.col("trend") * F.coalesce(factor, F.lit(1)), F.lit(0.0)))
     )
+
+
+def _past_without_spikes(season: WindowSpec) -> Column:
+    """A past month's revenue, trimmed so that one huge order is not taken for a trend or a season."""
+    month = F.col("month")
+    past = F.when(month < 0, F.col("revenue").cast("double"))
+    median = F.percentile_approx(past, 0.5)
+    usual = F.greatest(median.over(season), median.over(Window.partitionBy("category", F.floor(month / YEAR))))
+    return F.when(month < 0, F.greatest(F.least(past, SPIKE_FACTOR * usual), F.lit(0)))

@@ -95,6 +95,15 @@ def test_forecast_holds_up_against_last_year(spark, request, folder):
     assert error <= 1.25 * sum(abs(row.last_year_revenue - row.actual_revenue) for row in rows)
 
 
+@pytest.mark.parametrize("months", [range(1, 13), [12]], ids=["all year", "one season"])
+def test_forecast_is_not_misled_by_one_huge_order(spark, tmp_path, months):
+    lines = [sale(n, 1, year * 10_000 + n * 100 + 1, 100 * (year - 2017)) for year in range(2019, 2025) for n in months]
+    lines += [sale("first", 1, 20190101, 1), sale("huge", 1, 20210615, 10**9)]
+    rows = sales_forecast(spark, write_tables(tmp_path, crm_sales_details=lines)).collect()
+    error = sum(abs(row.forecast_revenue - row.actual_revenue) for row in rows)
+    assert error <= 1.25 * sum(abs(row.last_year_revenue - row.actual_revenue) for row in rows)
+
+
 def test_forecast_ignores_lines_after_the_cutoff(spark, sample_dir):
     columns = ("category", "forecast_month", "forecast_revenue")
     blind = sales_forecast(spark, before_2024(spark, sample_dir)).select(*columns)

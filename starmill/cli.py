@@ -15,7 +15,7 @@ from starmill.quality.report import ChecksFailed, quality_report, require_passed
 from starmill.reports import MERGES, REPORTS, STREAMS
 from starmill.session import build_session
 from starmill.sources.delivery import open_delivery
-from starmill.storage.warehouse import LAYERS, Warehouse
+from starmill.storage.warehouse import LAYERS, NotLoaded, Warehouse
 from starmill.streaming.runner import StreamJob
 
 logger = logging.getLogger(__name__)
@@ -32,7 +32,7 @@ EXTRACTS_HELP = "folder of typed Parquet extracts"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status, which is 1 if a load or a required check fails."""
+    """Run one command and return the exit status: 1 after a failed load or check, or for a missing warehouse."""
     parser = _parser()
     options = parser.parse_args(argv)
     if options.command == "list":
@@ -49,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("starmill").setLevel(logging.INFO)
     try:
         options.run(build_session(), options)
-    except (LoadFailed, ChecksFailed) as failure:
+    except (LoadFailed, NotLoaded, ChecksFailed) as failure:
         logger.error("%s", failure)
         return 1
     return 0
@@ -80,8 +80,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
 def _snapshot(spark: SparkSession, options: Namespace) -> None:
     """Store the dimensions and the sales fact as tables beside their views."""
-    warehouse = _warehouse(spark, options)
-    snapshot.store_star(warehouse, warehouse.layers(options.run_time).gold)
+    snapshot.store_star(_loaded_warehouse(spark, options))
 
 
 def _check(spark: SparkSession, options: Namespace) -> None:
@@ -98,7 +97,7 @@ def _report(spark: SparkSession, options: Namespace) -> None:
 
 def _catalog(spark: SparkSession, options: Namespace) -> None:
     """List the warehouse's tables and views, or the columns of one name."""
-    warehouse = _warehouse(spark, options)
+    warehouse = _loaded_warehouse(spark, options)
     catalog.attach_warehouse(warehouse)
     listing = catalog.list_columns(warehouse, options.table) if options.table else catalog.list_tables(warehouse)
     _deliver(listing, options)
@@ -106,7 +105,7 @@ def _catalog(spark: SparkSession, options: Namespace) -> None:
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Run Spark SQL over the warehouse's tables and views."""
-    catalog.attach_warehouse(_warehouse(spark, options))
+    catalog.attach_warehouse(_loaded_warehouse(spark, options))
     _deliver(spark.sql(options.query), options)
 
 
@@ -120,9 +119,15 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.prefix)
 
 
+def _loaded_warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
+    warehouse = _warehouse(spark, options)
+    warehouse.require_loaded()
+    return warehouse
+
+
 def _layers(spark: SparkSession, options: Namespace) -> Layers:
     if options.warehouse:
-        return _warehouse(spark, options).layers(options.run_time)
+        return _loaded_warehouse(spark, options).layers(options.run_time)
     return open_layers(spark, options.extracts, options.run_time)
 
 

@@ -25,6 +25,10 @@ CONTROL = "control"
 SNAPSHOT_RECORDS = "_snapshots"
 
 
+class NotLoaded(RuntimeError):
+    """A warehouse that was to be read holds no tables."""
+
+
 @dataclass(frozen=True, kw_only=True)
 class Table(Dataset):
     """A dataset with a name in the catalog, which follows each commit."""
@@ -105,6 +109,11 @@ class Warehouse:
         """The table of an extract in the bronze or the silver layer."""
         return {BRONZE: self.bronze, SILVER: self.silver}[layer](extract)
 
+    def require_loaded(self) -> None:
+        """Raise NotLoaded if no table was ever written, so that a mistyped path does not pass for empty tables."""
+        if not any(table(extract).exists() for table in (self.silver, self.bronze) for extract in EXTRACTS):
+            raise NotLoaded(f"Nothing was loaded into {self.root}")
+
     def publish_view(self, view: str, query: str) -> None:
         """Name a query in the gold layer, without storing its rows."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(GOLD, view)} AS {query}")

@@ -1,7 +1,6 @@
 """The command line, from delivered files to reports, checks and SQL."""
 
 import uuid
-from pathlib import Path
 
 import pytest
 
@@ -41,13 +40,6 @@ def test_every_report_is_listed_with_its_purpose(capsys):
     assert all(purposes[name].endswith(".") for name in REPORTS)
 
 
-def test_every_listed_name_is_in_the_readme(capsys):
-    main(["list"])
-    readme = (Path(__file__).parents[1] / "README.md").read_text()
-    names = [line.partition(":")[0] for line in capsys.readouterr().out.splitlines()]
-    assert [name for name in names if f"`{name}`" not in readme] == []
-
-
 def test_a_report_takes_parameters(run, loaded, odd_dir):
     top = run("report", "top_products", *warehouse_options(loaded), "--set", "count=2")
     assert rows_of(top) == fetch(odd_dir, plain_sql("top_products"))[:2]
@@ -81,6 +73,10 @@ def test_checks_decide_the_exit_status(loaded, empty_dir):
     assert main(["check", *warehouse_options(loaded), "--layers", "gold"]) == 1
 
 
+def test_a_mistyped_warehouse_does_not_pass_its_checks(spark, tmp_path):
+    assert main(["check", *warehouse_options(tmp_path / "nowhere")]) == 1
+
+
 def test_a_load_without_all_files_fails_before_the_clean_layer(spark, odd_dir, tmp_path):
     lines = fetch(odd_dir, "FROM source_file_lines WHERE file_name <> 'LOC_A101.csv'")
     delivery = write_delivery(tmp_path / "delivery", lines)

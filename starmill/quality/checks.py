@@ -82,11 +82,13 @@ def check_impossible_dates(spark: SparkSession, source: Source) -> DataFrame:
 def check_order_dates(spark: SparkSession, source: Source) -> DataFrame:
     """Order lines shipped or due before they were ordered, with dates as yyyyMMdd in both layers."""
     layers = open_layers(spark, source)
-    raw, clean = (
-        layer(SALES).where(rules.is_out_of_sequence()).select("sls_ord_num", "sls_prd_key", "sls_cust_id", *SALES_DATES)
-        for layer in (layers.bronze, layers.silver)
-    )
-    return by_layer(raw, clean.withColumns({name: to_int_date(F.col(name)) for name in SALES_DATES}))
+    line = ("sls_ord_num", "sls_prd_key", "sls_cust_id")
+    raw = layers.bronze(SALES).where(rules.is_out_of_sequence()).select(*line, *SALES_DATES)
+    # A generator picks the clean lines. A filter would get its own copy of the date parsing, and the generated
+    # method would then be too large for the JVM to compile.
+    dates = F.struct(*(to_int_date(F.col(name)).alias(name) for name in SALES_DATES))
+    clean = layers.silver(SALES).select(*line, F.inline(F.when(rules.is_out_of_sequence(), F.array(dates))))
+    return by_layer(raw, clean)
 
 
 def check_sales_consistency(spark: SparkSession, source: Source) -> DataFrame:

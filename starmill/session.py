@@ -18,6 +18,9 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 ONE_TASK_SETTING = "spark.starmill.rowsForOneTask"
 DEFAULT_ROWS_FOR_ONE_TASK = 100_000
 
+# The JVM only interprets a method of more bytes than this, which is many times slower.
+LARGEST_COMPILED_METHOD = 8000
+
 # Results do not depend on any of these, so every job also runs in a session that was built elsewhere.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -26,6 +29,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.hugeMethodLimit": str(LARGEST_COMPILED_METHOD),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,5 +1,6 @@
 """Every table, check and report with an exact result returns what its plain SQL statement returns."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -9,6 +10,7 @@ from starmill.jobs.snapshot import snapshot_star
 from starmill.plain_sql import plain_sql
 from starmill.plans.layers import DEFAULT_RUN_TIME
 from starmill.reports import MODELS, REPORTS
+from starmill.session import LARGEST_COMPILED_METHOD
 from starmill.storage.warehouse import given_or_scratch
 from tests.support import AS_IF_LARGE, assert_matches_sql, database, fetch, plan_of, rows_of, settings
 
@@ -69,9 +71,13 @@ def compared_on_snapshot(request, spark, odd_dir):
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_sample_tables(compared_on_sample, name):
-    plan = plan_of(compared_on_sample[name].result())
+def test_sample_tables(compared_on_sample, capsys, name):
+    result = compared_on_sample[name].result()
+    plan = plan_of(result)
     assert not any(node in plan for node in ("EvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"))
+    result.explain("codegen")
+    method_sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert all(int(size) <= LARGEST_COMPILED_METHOD for size in method_sizes)
 
 
 @pytest.mark.parametrize("name", EXACT)

@@ -15,6 +15,7 @@ from starmill.quality.report import ChecksFailed, quality_report, require_passed
 from starmill.reports import MERGES, REPORTS, STREAMS
 from starmill.session import build_session
 from starmill.sources.delivery import open_delivery
+from starmill.storage.dataset import superseded
 from starmill.storage.warehouse import LAYERS, NotLoaded, Warehouse
 from starmill.streaming.runner import StreamJob
 
@@ -110,8 +111,14 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
 
 
 def _superseded(spark: SparkSession, options: Namespace) -> None:
-    """Print the warehouse's folders that no table uses any more."""
-    for folder in _warehouse(spark, options).superseded():
+    """Print the folders of a warehouse, streaming job or export that no table uses any more."""
+    if options.warehouse:
+        folders = _warehouse(spark, options).superseded()
+    elif options.job:
+        folders = StreamJob(spark, options.job).superseded()
+    else:
+        folders = superseded(spark, [options.export])
+    for folder in folders:
         print(folder)
 
 
@@ -191,7 +198,11 @@ def _parser() -> ArgumentParser:
 
     command("catalog", _catalog, _warehouse_options, _result_options).add_argument("table", nargs="?")
     command("sql", _sql, _warehouse_options, _result_options).add_argument("query")
-    command("superseded", _superseded, _warehouse_options)
+
+    owner = command("superseded", _superseded, _run_options).add_mutually_exclusive_group(required=True)
+    owner.add_argument("--warehouse", help=WAREHOUSE_HELP)
+    owner.add_argument("--job", help="folder of a streaming job")
+    owner.add_argument("--export", help="folder of an export")
     return parser
 
 

@@ -63,7 +63,8 @@ class Lookup:
         matches = [F.col(key) == F.col(twin) for key, twin in twins.items()]
         if condition is not None:
             matches.append(condition)
-        joined = left.join(F.broadcast(right) if self.broadcast else right, matches, how)
+        # The hint binds both ways, since Spark's own estimate of the size can be far below the measured one.
+        joined = left.join(right.hint("broadcast" if self.broadcast else "merge"), matches, how)
         if right_hot:
             # A hot key of the lookup always has matches, so a copy that meets an empty piece is no orphan.
             joined = joined.where((F.col(RIGHT_SALT) == 0) | F.col(twins[RIGHT_SALT]).isNotNull())

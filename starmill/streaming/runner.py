@@ -14,7 +14,8 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from starmill.sources.tables import stream_table
-from starmill.storage.dataset import Dataset
+from starmill.storage.dataset import Dataset, superseded
+from starmill.storage.files import Folder
 from starmill.storage.scratch import new_folder
 
 
@@ -39,6 +40,10 @@ class StreamJob:
         """One of the job's stored tables."""
         return Dataset(self.spark, f"{self.folder}/{name}", columns)
 
+    def superseded(self) -> list[str]:
+        """The folders of earlier and failed batches that no table uses, which a retention policy may remove."""
+        return superseded(self.spark, [f"{self.folder}/{name}" for name in Folder(self.spark, self.folder).names()])
+
     def reader(self) -> DataStreamReader:
         """A reader of arriving files that keeps to the job's pace."""
         reader = self.spark.readStream

@@ -93,6 +93,19 @@ def test_a_merge_leaves_folders_that_retention_may_remove(spark, odd_dir, tmp_pa
     assert "/silver/crm_cust_info/v000001-" in folder
 
 
-def test_a_stream_runs_to_the_end_of_its_input(run, odd_dir, tmp_path):
-    totals = run("stream", "stream_daily_revenue", "--extracts", odd_dir, "--folder", str(tmp_path / "job"))
+def test_a_stream_runs_to_the_end_of_its_input(run, odd_dir, tmp_path, capsys):
+    job = str(tmp_path / "job")
+    totals = run("stream", "stream_daily_revenue", "--extracts", odd_dir, "--folder", job, "--files-per-batch", "1")
     assert_matches_sql(totals, odd_dir, "daily_revenue")
+
+    assert main(["superseded", "--job", job]) == 0
+    (first_batch,) = capsys.readouterr().out.splitlines()
+    assert "/daily_revenue/v000001-" in first_batch
+
+
+def test_a_new_export_supersedes_the_one_before(run, odd_dir, tmp_path, capsys):
+    for name in ("silver_categories", "silver_locations"):
+        assert_matches_sql(run("report", name, "--extracts", odd_dir, "--run-time", "2025-01-01"), odd_dir, name)
+    assert main(["superseded", "--export", str(tmp_path / "export")]) == 0
+    (earlier,) = capsys.readouterr().out.splitlines()
+    assert "/export/v000001-" in earlier

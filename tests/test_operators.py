@@ -137,6 +137,7 @@ def test_lookup_is_broadcast_only_within_the_limit(spark):
         assert Lookup(narrow, "id").broadcast
         assert not Lookup(wide, "id").broadcast
         assert not Lookup(wide.withColumn("text", F.array("text")), "id").broadcast
+        assert "SortMergeJoin" in plan_of(Lookup(wide, "id").join(spark.range(60_000)))
 
 
 @pytest.mark.parametrize("long_history", [1, 1000], ids=["by month", "by key"])

@@ -1,5 +1,7 @@
 """Each stream ends with the batch result, whatever the batches, stops and crashes on the way."""
 
+from urllib.parse import urlsplit
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -49,7 +51,10 @@ def test_resumes_after_a_stop_and_after_a_crash(spark, odd_dir, tmp_path, monkey
         patch.setattr(Dataset, "commit", crash_before_the_batch_is_recorded)
         stream(spark, source, job)
 
-    assert_matches_sql(stream(spark, source, job), odd_dir, statement)
+    result = stream(spark, source, job)
+    assert_matches_sql(result, odd_dir, statement)
+    unused = tuple(urlsplit(folder).path for folder in job.superseded())
+    assert unused and not any(urlsplit(file).path.startswith(unused) for file in result.inputFiles())
 
 
 def test_delivered_files_are_loaded_as_they_arrive(spark, odd_dir, tmp_path):

@@ -25,6 +25,7 @@ from starmill.storage.scratch import new_folder
 
 ID_TYPE = np.dtype("<u4")
 FINEST_BITS = 16
+TEXT_SLICE_BYTES = 1 << 22
 
 ENCODED = pa.schema({"doc_id": pa.int64(), "curve": pa.int64(), "doc_tokens": pa.int64(), "ids": pa.binary()})
 PIECE_PLACE = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
@@ -45,7 +46,7 @@ def pack_documents(
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    texts = docs.select(F.col("doc_id").cast("long"), text_of().cast("binary").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
     encoded = map_batches(texts, partial(_encode, definition, end_id, dimensions), ENCODED)
 
     folder = new_folder(spark, "tokens")
@@ -75,13 +76,17 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 40
 
 def _encode(definition: Broadcast, end_id: int, dimensions: int, batches: Batches) -> Batches:
     encoder = encoder_of(definition.value)
-    end, directions = encoder.packed([end_id]), _directions(max(encoder.vocabulary_size, end_id + 1), dimensions)
+    directions = _directions(max(encoder.vocabulary_size, end_id + 1), dimensions)
     for batch in batches:
-        for part in slices(batch["text"]):
-            encoded = [encoder.encode(text) + end for text in batch["text"][part].to_pylist()]
-            counts = np.fromiter(map(len, encoded), np.int64) // len(end)
-            curve = _curve(np.frombuffer(b"".join(encoded), encoder.id_type), counts, directions)
-            yield pa.record_batch([batch["doc_id"][part], curve, counts, encoded], ENCODED)
+        for docs in (batch[part] for part in slices(batch["text"], TEXT_SLICE_BYTES)):
+            ids, counts = encoder.encode(docs["text"])
+            ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
+            columns = [docs["doc_id"], _curve(ids, counts, directions), counts, _split(ids, counts)]
+            yield pa.record_batch(columns, ENCODED)
+
+
+def _split(ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
+    return [part.tobytes() for part in np.split(ids, np.cumsum(counts)[:-1])]
 
 
 def _directions(vocabulary_size: int, dimensions: int) -> np.ndarray:
@@ -112,6 +117,5 @@ def _cut(sequence_length: int, batches: Batches) -> Batches:
 
             width = pc.sum(pc.binary_length(docs["ids"])).as_py() // tokens.sum()
             stream = np.frombuffer(b"".join(docs["ids"].to_pylist()), f"u{width}").astype(ID_TYPE)
-            ids = [piece.tobytes() for piece in np.split(stream, np.cumsum(length)[:-1])]
             places = [begin - before[doc], length, tokens[doc], sequence, begin % sequence_length]
-            yield pa.record_batch([docs["doc_id"].take(doc), *places, ids], PIECES)
+            yield pa.record_batch([docs["doc_id"].take(doc), *places, _split(stream, length)], PIECES)

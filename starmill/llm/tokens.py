@@ -4,18 +4,28 @@ import os
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
-from string import ascii_lowercase
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from starmill.llm.words import Words, as_list
+
 REMEMBERED_WORDS = 500_000
 LONGEST_REMEMBERED_WORD = 40
-# Has everything on which a tokenizer could treat a word differently alone than in its text.
-PROBE = f"The cat's  hat,\n\tand {ascii_lowercase}. Café, naïve. ÜBER, x1, 2024. it's... (so) ".encode()
+# Latin, Greek and Cyrillic. Unicode normalisation never merges two of these letters.
+SIMPLE_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
+CLOSING_MARKS = '.,:;!?)]}"#$%&*'
+# Has everything on which a tokenizer could treat a word or a letter differently alone than in its text.
+PROBE = f"The cat's  hat,\n\t{''.join(SIMPLE_LETTERS)}. Café, ÜBER ΟΔΟΣ iPad x1, 2024. it's... (so) end{CLOSING_MARKS}"
 
 
 class Encoder:
-    """Turns UTF-8 texts into packed ids, without adding special tokens: 16 bits each if they fit, otherwise 32."""
+    """Turns texts into ids, without adding special tokens: 16 bits each if they fit, otherwise 32.
+
+    If the tokenizer ignores white space, each distinct word is encoded once, and frequent words are remembered.
+    """
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -24,31 +34,44 @@ class Encoder:
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
         self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
-        self.id_type = "H" if self.vocabulary_size <= 1 << 16 else "I"
-        self._words = _Memo(self._encode_word)
-        self._word_by_word = self._encode_words(PROBE) == self._encode_whole(PROBE)
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a text. If the tokenizer ignores white space, the ids of frequent words are remembered."""
-        return self._encode_words(text) if self._word_by_word else self._encode_whole(text)
+        self.id_type = np.dtype(np.uint16 if self.vocabulary_size <= 1 << 16 else np.uint32)
 
-    def packed(self, ids: list[int]) -> bytes:
-        """Ids in the form that `encode` gives."""
-        return array(self.id_type, ids).tobytes()
+        inside_words = {letter: self._pieces(f"a{letter}a") for letter in SIMPLE_LETTERS}
+        self._spelling = {ord(letter): pieces[0][1:-1] for letter, pieces in inside_words.items() if len(pieces) == 1}
+        self._letters = frozenset(map(chr, self._spelling))
+        self._words = _Memo(self._encode_word)
+        self._word_by_word = b"".join(map(self._encode_word, PROBE.split())) == self._encode_whole(PROBE)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after the other, and how many each text has."""
+        if self._word_by_word:
+            words = Words.between_spaces(texts)
+            encoded = pa.array(list(map(self._words.__getitem__, as_list(words.vocabulary))), pa.large_binary())
+            owner, parts = words.text, encoded.take(words.entry)
+        else:
+            owner, parts = np.arange(len(texts)), pa.array(map(self._encode_whole, texts.to_pylist()), pa.binary())
+        counts = np.bincount(owner, pc.binary_length(parts), len(texts)).astype(np.int64) // self.id_type.itemsize
+        return np.frombuffer(parts.buffers()[2], self.id_type, counts.sum()), counts
+
+    def _encode_word(self, word: str) -> bytes:
+        """Normalising and splitting cost more than the model does, so a word of simple letters is spelled directly."""
+        if self._letters.issuperset(word):
+            return self._packed([token.id for token in self._model.tokenize(word.translate(self._spelling))])
+        if (stem := word.rstrip(CLOSING_MARKS)) and self._letters.issuperset(stem):
+            return self._words[stem] + self._words[word.removeprefix(stem)]
+        return self._encode_whole(word)
 
-    def _encode_whole(self, text: bytes) -> bytes:
-        return self.packed(self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids)
+    def _encode_whole(self, text: str) -> bytes:
+        return self._packed(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
 
-    def _encode_words(self, text: bytes) -> bytes:
-        return b"".join(map(self._words.__getitem__, text.split()))
+    def _pieces(self, text: str) -> list[str]:
+        """What the model gets to see of a text."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]
 
-    def _encode_word(self, word: bytes) -> bytes:
-        """Normalising and splitting cost more than the model does, so words that need neither skip them."""
-        if word.isalpha() and word.islower():
-            return self.packed([token.id for token in self._model.tokenize(word.decode())])
-        if word.endswith((b".", b",")) and word[-2:-1].isalpha():
-            return self._words[word[:-1]] + self._words[word[-1:]]
-        return self._encode_whole(word)
+    def _packed(self, ids: list[int]) -> bytes:
+        return array(self.id_type.char, ids).tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -60,11 +83,11 @@ def encoder_of(definition: str) -> Encoder:
 class _Memo(dict):
     """When full, it forgets its newer half: frequent words come early and stay."""
 
-    def __init__(self, compute: Callable[[bytes], bytes]):
+    def __init__(self, compute: Callable[[str], bytes]):
         super().__init__()
         self._compute = compute
 
-    def __missing__(self, word: bytes) -> bytes:
+    def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             for _ in range(REMEMBERED_WORDS // 2):
                 self.popitem()

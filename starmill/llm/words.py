@@ -50,6 +50,11 @@ class Words:
         return pairs // size, pairs % size, counts
 
 
+def as_list(strings: pa.Array) -> list[str]:
+    """The same as `to_pylist`, which is several times slower on short strings."""
+    return strings.to_numpy(zero_copy_only=False).tolist()
+
+
 def code_points(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The characters of all strings as numbers, and the index of the string that each belongs to."""
     codes = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32)

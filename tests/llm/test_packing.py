@@ -6,6 +6,7 @@ from itertools import groupby
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -19,7 +20,7 @@ from tests.support import bag
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 WORD_FILE = str(FOLDER / TOKENIZER_NAME)
-FRAGMENTS = [*"aZİJßΣ.,'1 \n\x0b\x1c\x85 ́̌क़😀", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*"aZİJßΣ.,!#)'1 \n\x0b\x1c\x85 ́̌क़😀", "'s", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=[TOKENIZER_NAME, "byte_bpe_50k.json"])
@@ -28,6 +29,13 @@ def encoders(request):
     return tokens.Encoder(path.read_text(encoding="utf-8")), Tokenizer.from_file(str(path))
 
 
+def assert_same_ids(encoders, texts):
+    encoder, tokenizer = encoders
+    ids, counts = encoder.encode(pa.array(texts))
+    expected = [encoding.ids for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
+
+
 def unpacked(ids):
     return np.frombuffer(ids, "<u4").tolist()
 
@@ -36,14 +44,17 @@ def unpacked(ids):
 @example(text="İ. क़, J̌. it's.")
 @given(text=st.one_of(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), st.text(max_size=20)))
 def test_remembered_words_give_the_tokenizers_own_ids(encoders, text):
-    encoder, tokenizer = encoders
-    assert encoder.encode(text.encode()) == encoder.packed(tokenizer.encode(text, add_special_tokens=False).ids)
+    assert_same_ids(encoders, [text, "", text[::-1]])
+
+
+def test_every_simple_letter_is_spelled_as_the_tokenizer_does(encoders):
+    pairs = zip(tokens.SIMPLE_LETTERS, reversed(tokens.SIMPLE_LETTERS))
+    assert_same_ids(encoders, [f"{one} {one}. {other}{one}, {one}{other}" for one, other in pairs])
 
 
 def test_a_full_memory_changes_no_id(encoders, monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 10)
-    (encoder, tokenizer), text = encoders, prose(1, 500).replace("a ", "a, ")
-    assert encoder.encode(text.encode()) == encoder.packed(tokenizer.encode(text, add_special_tokens=False).ids)
+    assert_same_ids(encoders, [prose(1, 500).replace("a ", "a, ")])
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_corpus"])

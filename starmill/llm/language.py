@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starmill.llm.documents import text_of
 from starmill.llm.fitting import softmax
 from starmill.llm.tasks import Batches, map_batches, per_text
-from starmill.llm.words import Words, gram_hashes, padded, slices, spans, word_hashes
+from starmill.llm.words import Words, as_list, gram_hashes, padded, slices, spans, word_hashes
 from starmill.operators.lookup import Lookup
 from starmill.storage.scratch import checkpoint
 
@@ -77,7 +77,7 @@ class LanguageModel:
     def predictions(self, texts: pa.Array) -> pa.Array:
         """The likeliest language of each text, and the confidence in it."""
         words, names = Words.made_of(texts, WORD_CHARACTERS), self.languages or [UNDETERMINED]
-        gains = self._word_gains(words.vocabulary.to_pylist(), len(names))
+        gains = self._word_gains(as_list(words.vocabulary), len(names))
         totals = np.stack([np.bincount(words.text, gain[words.entry], len(texts)) for gain in gains.T], axis=1)
         # Words of one text are not independent, so confidence grows only with the root of their number.
         beliefs = softmax(totals / np.sqrt(np.maximum(np.bincount(words.text, minlength=len(texts)), 1))[:, None])
@@ -158,7 +158,7 @@ def _count_words(batches: Batches) -> Batches:
 def _count_features(longest_gram: int, batches: Batches) -> Batches:
     for batch in batches:
         for rows in (batch[part] for part in slices(batch["word"], WORD_SLICE_BYTES)):
-            lang, words = rows["lang"].dictionary_encode(), rows["word"].to_pylist()
+            lang, words = rows["lang"].dictionary_encode(), as_list(rows["word"])
             whole = (WHOLE_WORD, np.arange(len(words)), word_hashes(words))
             for size, word, hashes in (whole, *gram_hashes(padded(words), longest_gram)):
                 counts = rows["count"].take(word)

@@ -2,11 +2,13 @@
 
 Overwriting plain Parquet deletes the old files first, so a job that fails halfway loses the table. Here Spark
 writes to new folders, called segments, and a small commit file then names the segments that make up the table.
-Until that file exists, readers and restarted jobs see the table as it was. Nothing is ever deleted: `superseded`
-lists what a retention policy may remove.
+Until that file exists, readers and restarted jobs see the table as it was. It names them relative to the table, so
+a warehouse can be copied, moved or reached through a link. Nothing is ever deleted: `superseded` lists what a
+retention policy may remove.
 """
 
 import json
+import posixpath
 import re
 import uuid
 from bisect import bisect_left
@@ -26,6 +28,13 @@ COMMIT_FILE = "{:010d}.json"
 SEGMENT = "segment"
 WRITE_FOLDER = r"v\d+-[0-9a-f]+"
 SEGMENT_FOLDER = rf"{SEGMENT}=\w+"
+MOST_APPENDED_SEGMENTS = 32
+
+Reduce = Callable[[DataFrame], DataFrame]
+
+
+class SegmentMissing(FileNotFoundError):
+    """A table has rows in a folder that is not where it is expected."""
 
 
 @dataclass(frozen=True)
@@ -76,9 +85,9 @@ class Dataset:
         if not self.exists():
             self.replace(rows(), split_by)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows."""
-        self.add(self.stage(rows), batch_id)
+    def append(self, rows: DataFrame, batch_id: int | None = None, reduce: Reduce | None = None) -> None:
+        """Add rows; see `add`."""
+        self.add(self.stage(rows), batch_id, reduce)
 
     def upsert(self, rows: DataFrame, key: Column, replaced: Lookup, split_by: Column | None = None) -> None:
         """Remove the stored rows whose `key` is listed in `replaced`, and add `rows`, in one commit.
@@ -105,10 +114,19 @@ class Dataset:
         split.write.options(**self.options).save(target.path, self.format, partitionBy=SEGMENT)
         return _entries(self.spark, [target.path], SEGMENT_FOLDER)
 
-    def add(self, segments: Iterable[str], batch_id: int | None = None) -> None:
-        """Add staged segments to the table."""
+    def add(self, segments: Iterable[str], batch_id: int | None = None, reduce: Reduce | None = None) -> None:
+        """Add staged segments to the table.
+
+        If it then has too many, the smaller half is rewritten as one, through `reduce` if that is given. Large
+        segments are thus seldom touched.
+        """
         base = self.current()
-        self.commit([*base.segments, *segments], batch_id, base)
+        segments = [*base.segments, *segments]
+        if len(segments) > MOST_APPENDED_SEGMENTS:
+            segments.sort(key=lambda segment: -Folder(self.spark, segment).size())
+            small = self.read_segments(segments[MOST_APPENDED_SEGMENTS // 2 :])
+            segments[MOST_APPENDED_SEGMENTS // 2 :] = self.stage(reduce(small) if reduce else small)
+        self.commit(segments, batch_id, base)
 
     def commit(self, segments: Iterable[str], batch_id: int | None = None, base: Version | None = None) -> None:
         """Make `segments` the contents of the table. A streaming batch that is replayed commits only once.
@@ -119,7 +137,9 @@ class Dataset:
         base = base or self.current()
         if batch_id is not None and batch_id <= base.batch_id:
             return
-        version = Version(base.number + 1, list(segments), base.batch_id if batch_id is None else batch_id)
+        own_path = Folder(self.spark, self.folder).path
+        relative = [posixpath.relpath(f"/{segment}", f"/{own_path}") for segment in segments]
+        version = Version(base.number + 1, relative, base.batch_id if batch_id is None else batch_id)
         self._folder(COMMITS).create_text(COMMIT_FILE.format(version.number), json.dumps(asdict(version), indent=1))
 
     def _holding(self, segments: list[str], key: Column, listed: Lookup) -> list[str]:
@@ -137,14 +157,18 @@ class Dataset:
 
 
 def superseded(spark: SparkSession, datasets: Sequence[str]) -> list[str]:
-    """The written folders of the given datasets that none of them uses any more. Ask while no job is writing."""
+    """The written folders of the given datasets that none of them uses any more. Ask while no job is writing.
+
+    Raises SegmentMissing if a folder in use is not among theirs, since it could be one of them by another path.
+    """
     live = {segment for dataset in datasets for segment in _current_version(spark, dataset).segments}
     partly_live = {segment.rpartition(f"/{SEGMENT}=")[0] for segment in live}
-    unused = []
+    written = []
     for write in _entries(spark, datasets, WRITE_FOLDER):
-        segments = _entries(spark, [write], SEGMENT_FOLDER) if write in partly_live else [write]
-        unused += [segment for segment in segments if segment not in live]
-    return unused
+        written += _entries(spark, [write], SEGMENT_FOLDER) if write in partly_live else [write]
+    if missing := live.difference(written):
+        raise SegmentMissing(f"Cannot tell what is unused: {min(missing)} is in use, but is not among these folders")
+    return [segment for segment in written if segment not in live]
 
 
 def _entries(spark: SparkSession, paths: Sequence[str], pattern: str) -> list[str]:
@@ -163,4 +187,12 @@ def _current_version(spark: SparkSession, dataset: str) -> Version:
     while not is_missing(beyond):
         beyond *= 2
     last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
-    return Version(**json.loads(commits.read_text(COMMIT_FILE.format(last)))) if last else Version()
+    stored = Version(**json.loads(commits.read_text(COMMIT_FILE.format(last)))) if last else Version()
+    own_path = commits.path.removesuffix(f"/{COMMITS}")
+    return Version(stored.number, [_absolute(segment, own_path) for segment in stored.segments], stored.batch_id)
+
+
+def _absolute(segment: str, dataset: str) -> str:
+    if ":/" in segment:
+        return segment
+    return f"{dataset.rsplit('/', segment.count('../'))[0]}/{segment.replace('../', '')}"

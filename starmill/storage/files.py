@@ -1,6 +1,8 @@
 """Small files and listings on whichever file system Spark is configured for."""
 
+import re
 import uuid
+from collections.abc import Iterator, Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -8,12 +10,18 @@ from pyspark.sql import SparkSession
 HADOOP_PATH_CLASS = "org.apache.hadoop.fs.Path"
 
 
+def as_pattern(path: str) -> str:
+    """The pattern that matches just this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder, reached through Hadoop's file API so that it uses the same credentials as Spark's own reads."""
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
-        location = getattr(context._jvm, HADOOP_PATH_CLASS)(path)
+        self._new_path = getattr(context._jvm, HADOOP_PATH_CLASS)
+        location = self._new_path(path)
         self._files = location.getFileSystem(context._jsc.hadoopConfiguration())
         self._location = self._files.makeQualified(location)
 
@@ -32,6 +40,25 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._location))
 
+    def find(self, name: str) -> list[str]:
+        """Patterns, one per depth, that together match all entries below the folder whose name matches `name`."""
+        return [f"{level}/{name}" for level in self._levels() if self._matches(f"{level}/{name}")]
+
+    def hidden_folders(self) -> list[str]:
+        """The folders at any depth that Spark's own listing passes over, for a leading underscore or dot."""
+        hidden = (entry for pattern in self.find("[_.]*") for entry in self._matches(pattern) if entry.isDirectory())
+        paths = [entry.getPath().toString() for entry in hidden]
+        return [path for path in paths if not re.search("/_[^/]*=[^/]*$", path)]
+
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry another name. An existing entry is never replaced."""
+        if self.holds(new_name) or not self._files.rename(self._entry(name), self._entry(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name} exists already")
+
     def make(self) -> str:
         """Create the folder if it is missing, and return its path."""
         self._files.mkdirs(self._location)
@@ -51,14 +78,22 @@ class Folder:
 
     def create(self, name: str, content: bytes) -> None:
         """Create a small file, which readers see whole or not at all. An existing file is never replaced."""
-        draft = self._entry(f".draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._entry(draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.holds(name) or not self._files.rename(draft, self._entry(name)):
-            raise FileExistsError(f"{self.path}/{name} exists already")
+        self.rename(draft, name)
+
+    def _levels(self) -> Iterator[str]:
+        level = as_pattern(self.path)
+        while self._matches(f"{level}/*"):
+            yield level
+            level += "/*"
+
+    def _matches(self, pattern: str) -> Sequence[JavaObject]:
+        return self._files.globStatus(self._new_path(pattern)) or []
 
     def _entry(self, name: str) -> JavaObject:
         return self._location.suffix(f"/{name}")

@@ -1,5 +1,6 @@
 """The warehouse: stored tables under one root folder, and their names in Spark's catalog."""
 
+import os.path
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 from starmill.plans.layers import DEFAULT_RUN_TIME, Layers
 from starmill.plans.stored_star import STAR_SCHEMAS
 from starmill.schemas import EXTRACTS, Extract
-from starmill.storage.dataset import SEGMENT, Dataset, Version, superseded
+from starmill.storage.dataset import Dataset, Version, superseded
 from starmill.storage.files import Folder
 from starmill.storage.scratch import new_folder
 
@@ -21,6 +22,10 @@ BRONZE, SILVER, GOLD = LAYERS = ("bronze", "silver", "gold")
 # Load logs, rejected lines and other records of the warehouse's own work stay out of the three layers.
 CONTROL = "control"
 
+# So does what is made on request: the star as of the last snapshot, the star on keys that never change, the order
+# lines that passed all checks, and further views.
+SNAPSHOTS, STABLE, TRUSTED, MARTS = ON_REQUEST = ("snapshots", "stable", "trusted", "marts")
+
 # Holds one empty file for each state of the clean tables whose snapshot was completed.
 SNAPSHOT_RECORDS = "_snapshots"
 
@@ -41,26 +46,14 @@ class Table(Dataset):
         self.register()
 
     def register(self) -> None:
-        """Point the catalog entry at the current rows. An entry with another schema is dropped and created anew.
-
-        A table of several segments is declared as partitioned by segment, because that is how the catalog gives
-        one table several locations.
-        """
-        declared = self._declared_schema()
-        locations = [_quoted(path) for path in self.locations()]
-        if declared == self.schema and len(locations) == 1:
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {locations[0]}")
-            return
-        if declared is not None:
-            self.spark.sql(f"DROP TABLE {self.name}")
-        columns = ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in self.schema)
-        create = f"CREATE TABLE {self.name} ({columns}) USING {self.format}"
-        if len(locations) == 1:
-            self.spark.sql(f"{create} LOCATION {locations[0]}")
-            return
-        parts = " ".join(f"PARTITION ({SEGMENT} = {place}) LOCATION {path}" for place, path in enumerate(locations))
-        self.spark.sql(f"{create} PARTITIONED BY ({SEGMENT} INT) LOCATION {_quoted(self.folder)}")
-        self.spark.sql(f"ALTER TABLE {self.name} ADD {parts}")
+        """Point the catalog entry at the current rows, in one step. One with another schema is created anew."""
+        declared, location = self._declared_schema(), _quoted(_one_pattern(self.locations()))
+        if declared != self.schema:
+            columns = ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in self.schema)
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+            self.spark.sql(f"CREATE TABLE {self.name} ({columns}) USING {self.format} LOCATION {location}")
+        else:
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
 
     def _declared_schema(self) -> StructType | None:
         """The schema that the catalog has under this name, if any.
@@ -77,21 +70,29 @@ class Table(Dataset):
 class Warehouse:
     """The layers under `root`, as the catalog namespaces `<prefix>bronze`, `<prefix>silver` and `<prefix>gold`.
 
-    Opening a warehouse creates its namespaces if they are missing.
+    Opening a warehouse creates these and `control` if they are missing. Further namespaces are created on first use.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = spark
         self.root = Folder(spark, root).path
-        self.namespaces = {layer: f"{prefix}{layer}" for layer in (*LAYERS, CONTROL)}
-        for layer, namespace in self.namespaces.items():
+        self.prefix = prefix
+        self.namespaces: dict[str, str] = {}
+        for layer in (*LAYERS, CONTROL):
+            self.namespace(layer)
+
+    def namespace(self, layer: str) -> str:
+        """The catalog namespace of a layer."""
+        if layer not in self.namespaces:
             # A namespace has a folder apart from the tables, because dropping the namespace removes that folder.
             location = _quoted(f"{self.root}/_namespaces/{layer}")
-            spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {location}")
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.prefix}{layer} LOCATION {location}")
+            self.namespaces[layer] = f"{self.prefix}{layer}"
+        return self.namespaces[layer]
 
     def name(self, layer: str, table: str) -> str:
         """The qualified catalog name of a table or view."""
-        return f"{self.namespaces[layer]}.{table}"
+        return f"{self.namespace(layer)}.{table}"
 
     def table(self, layer: str, table: str, columns: StructType) -> Table:
         """A stored table of one layer."""
@@ -114,13 +115,13 @@ class Warehouse:
         if not any(table(extract).exists() for table in (self.silver, self.bronze) for extract in EXTRACTS):
             raise NotLoaded(f"Nothing was loaded into {self.root}")
 
-    def publish_view(self, view: str, query: str) -> None:
-        """Name a query in the gold layer, without storing its rows."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(GOLD, view)} AS {query}")
+    def publish_view(self, view: str, query: str, layer: str = GOLD) -> None:
+        """Name a query, without storing its rows."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, view)} AS {query}")
 
     def snapshot(self, view: str) -> Table:
         """The table that holds the rows of a gold view as of the last snapshot."""
-        return self.table(GOLD, f"{view}_snapshot", STAR_SCHEMAS[view])
+        return self.table(SNAPSHOTS, view, STAR_SCHEMAS[view])
 
     def silver_state(self) -> str:
         """Names the present contents of the clean tables. Any commit to one of them gives a name never used before."""
@@ -146,7 +147,7 @@ class Warehouse:
 
     def superseded(self) -> list[str]:
         """The folders of earlier and failed writes, which a retention policy may remove."""
-        layers = [Folder(self.spark, f"{self.root}/{layer}") for layer in self.namespaces]
+        layers = [Folder(self.spark, f"{self.root}/{layer}") for layer in (*LAYERS, CONTROL, *ON_REQUEST)]
         return superseded(self.spark, [f"{layer.path}/{table}" for layer in layers for table in layer.names()])
 
 
@@ -164,5 +165,13 @@ def given_or_scratch(spark: SparkSession, warehouse: Warehouse | None) -> Iterat
             spark.sql(f"DROP NAMESPACE {namespace} CASCADE")
 
 
+def _one_pattern(paths: list[str]) -> str:
+    """A catalog entry has one location, so several folders are given as a pattern such as `table/{first,second}`."""
+    if len(paths) == 1:
+        return paths[0]
+    parent = os.path.commonprefix(paths).rpartition("/")[0]
+    return f"{parent}/{{{','.join(path.removeprefix(f'{parent}/') for path in paths)}}}"
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

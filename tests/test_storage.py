@@ -1,5 +1,8 @@
 """Stored tables change all at once, and scratch data goes to the shared folder."""
 
+import json
+import shutil
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +11,8 @@ from pyspark.sql import functions as F
 
 from starmill.operators.lookup import Lookup
 from starmill.schemas import BIGINT, schema
-from starmill.storage.dataset import Dataset, Version, superseded
+from starmill.storage import dataset
+from starmill.storage.dataset import Dataset, SegmentMissing, Version, superseded
 from starmill.storage.files import Folder
 from starmill.storage.scratch import new_folder, shared_folder
 from starmill.storage.warehouse import CONTROL
@@ -84,6 +88,42 @@ def test_only_unused_folders_are_superseded(spark, numbers):
     assert superseded(spark, [numbers.folder]) == replaced
 
 
+@pytest.mark.parametrize("reach", [shutil.copytree, lambda root, other: other.symlink_to(root)], ids=["copy", "link"])
+def test_a_copied_or_linked_table_reads_its_own_files_and_lists_no_live_one(spark, tmp_path, reach):
+    table, borrower = (Dataset(spark, str(tmp_path / "first" / name), NUMBERS) for name in ("raw/table", "borrower"))
+    table.replace(spark.range(1))
+    kept, lent = table.stage(spark.range(2), split_by=F.col("id"))
+    table.commit([kept])
+    borrower.commit([lent])
+
+    reach(tmp_path / "first", tmp_path / "second")
+    others = [Dataset(spark, str(tmp_path / "second" / name), NUMBERS) for name in ("raw/table", "borrower")]
+    assert [ids(other.read()) for other in others] == [[0], [1]]
+    assert all("/second/raw/table/v000002-" in file for other in others for file in other.read().inputFiles())
+    (unused,) = superseded(spark, [other.folder for other in others])
+    assert "/second/raw/table/v000001-" in unused
+
+
+def test_nothing_is_listed_while_a_live_segment_is_known_by_another_path(spark, tmp_path):
+    table = Dataset(spark, str(tmp_path / "table"), NUMBERS)
+    absolute = json.dumps({"number": 1, "segments": table.stage(spark.range(2))})
+    Folder(spark, f"{table.folder}/{dataset.COMMITS}").create_text(dataset.COMMIT_FILE.format(1), absolute)
+    assert (ids(table.read()), superseded(spark, [table.folder])) == ([0, 1], [])
+    (tmp_path / "link").symlink_to(Path(table.folder))
+    with pytest.raises(SegmentMissing):
+        superseded(spark, [str(tmp_path / "link")])
+
+
+def test_appends_merge_small_segments_and_leave_large_ones(spark, numbers, monkeypatch):
+    monkeypatch.setattr(dataset, "MOST_APPENDED_SEGMENTS", 4)
+    numbers.append(spark.range(10, 5000))
+    (large,) = numbers.locations()
+    for number in range(10):
+        numbers.append(spark.range(number, number + 1, 1, 1), batch_id=number)
+        assert large in numbers.locations() and len(numbers.locations()) <= 4
+    assert ids(numbers.read()) == list(range(5000))
+
+
 def test_a_commit_file_is_never_replaced(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create_text("note", "first")
@@ -98,6 +138,8 @@ def test_the_catalog_follows_commits(spark, warehouse):
     assert ids(spark.table(table.name)) == [0, 1]
     table.append(spark.range(1))
     assert ids(spark.table(table.name)) == [0, 0, 1]
+    table.replace(spark.range(3), split_by=F.col("id"))
+    assert (spark.table(table.name).schema, ids(spark.table(table.name))) == (NUMBERS, [0, 1, 2])
 
 
 def test_scratch_folders_lie_in_the_shared_folder(spark):

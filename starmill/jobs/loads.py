@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmill.jobs.publish import publish_views
 from starmill.jobs.steps import LoadRun, Staged, load_layer
-from starmill.operators.frames import union_all
+from starmill.operators.frames import small_frame, union_all
 from starmill.plans.cleaning import CLEANERS, with_load_time
 from starmill.plans.layers import DEFAULT_RUN_TIME, Layers, Source, open_layers
 from starmill.schemas import EXTRACTS, SALES, Extract
@@ -93,13 +93,13 @@ def bronze_sales_rows(spark: SparkSession, source: str, warehouse: Warehouse | N
 
 def bronze_rejected_lines(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Validate a delivery without loading it: store and return each line that a load would reject, and why."""
-    lines = open_delivery(spark, source).lines
-    rejected = union_all(
-        parse_lines(lines.where(F.col("file_name") == extract.file_name), extract.columns)
-        .where(F.col("outcome") == REJECTED)
-        .select(*REJECTS_SCHEMA.names)
+    delivery = open_delivery(spark, source)
+    parsed = [
+        parse_lines(lines, extract.columns).where(F.col("outcome") == REJECTED).select(*REJECTS_SCHEMA.names)
         for extract in EXTRACTS
-    )
+        if (lines := delivery.lines_named(extract.file_name)) is not None
+    ]
+    rejected = union_all([*parsed, small_frame(spark, [], REJECTS_SCHEMA)])
     with given_or_scratch(spark, warehouse) as warehouse:
         table = warehouse.table(CONTROL, "validation_quarantine", REJECTS_SCHEMA)
         table.replace(rejected)

@@ -3,21 +3,22 @@
 A source folder holds the files themselves, at any depth, or holds them packed into one table of lines.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from urllib.parse import unquote, urlsplit
+from functools import cache
+from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from starmill.operators.lookup import Lookup
 from starmill.schemas import BIGINT, EXTRACTS, TEXT, Extract, schema
 from starmill.sources.tables import read_table, table_file
 from starmill.storage.files import Folder
-from starmill.storage.scratch import new_folder
 
 PACKED_TABLE = "source_file_lines"
-LINES_SCHEMA = schema(folder=TEXT, file_name=TEXT, line_no=BIGINT, line_text=TEXT)
+ORIGIN_SCHEMA = schema(folder=TEXT, file_name=TEXT, line_no=BIGINT)
+LINES_SCHEMA = schema(ORIGIN_SCHEMA, line_text=TEXT)
 FILE_NAMES = tuple(extract.file_name for extract in EXTRACTS)
 
 
@@ -27,16 +28,15 @@ class MissingSource(FileNotFoundError):
 
 @dataclass(frozen=True)
 class Delivery:
-    """The lines of all delivered files, and the names of the files that came."""
+    """Gives the lines of all files of one name, from all folders, or None if no such file came."""
 
-    lines: DataFrame
-    file_names: frozenset[str]
+    lines_named: Callable[[str], DataFrame | None]
 
     def lines_of(self, extract: Extract) -> DataFrame:
-        """The lines of an extract, from all folders. Raises MissingSource if it has no file."""
-        if extract.file_name not in self.file_names:
+        """The lines of an extract. Raises MissingSource if it has no file."""
+        if (lines := self.lines_named(extract.file_name)) is None:
             raise MissingSource(f"The delivery has no file named {extract.file_name}")
-        return self.lines.where(F.col("file_name") == extract.file_name)
+        return lines
 
 
 def is_packed(spark: SparkSession, source: str) -> bool:
@@ -45,41 +45,38 @@ def is_packed(spark: SparkSession, source: str) -> bool:
 
 
 def open_delivery(spark: SparkSession, source: str) -> Delivery:
-    """The delivery in a source folder."""
-    if is_packed(spark, source):
-        return packed_delivery(read_table(spark, source, PACKED_TABLE, LINES_SCHEMA))
-    scanned = scan_files(spark.read, source)
-    file_names = frozenset(unquote(path).rpartition("/")[2] for path in scanned.inputFiles())
-    return Delivery(number_lines(scanned, source), file_names)
+    """The delivery in a source folder. Nothing is listed or read until the lines of an extract are asked for."""
+    packed = cache(lambda: packed_delivery(read_table(spark, source, PACKED_TABLE, LINES_SCHEMA)))
+
+    def lines_named(file_name: str) -> DataFrame | None:
+        folder = Folder(spark, source)
+        if not folder.holds("."):
+            raise MissingSource(f"The folder {folder.path} does not exist")
+        if is_packed(spark, source):
+            return packed().lines_named(file_name)
+        # Spark's recursive listing would pass over folders whose names start with an underscore or a dot.
+        patterns = folder.find(file_name)
+        return read_lines(spark, patterns, source) if patterns else None
+
+    return Delivery(lines_named)
 
 
 def packed_delivery(lines: DataFrame) -> Delivery:
     """The delivery that a table of numbered lines holds."""
     known = lines.select("file_name").where(F.col("file_name").isin(*FILE_NAMES)).distinct()
-    return Delivery(lines, frozenset(row.file_name for row in known.collect()))
-
+    return Delivery({name: lines.where(F.col("file_name") == name) for (name,) in known.collect()}.get)
 
-def scan_files(reader: DataFrameReader | DataStreamReader, source: str) -> DataFrame:
-    """The lines of the extracts' files below `source`, each with its file and the split of it that it lies in."""
-    names = ",".join(FILE_NAMES)
-    text = reader.text(source, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"{{{names}}}")
-    return text.selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS split", "value AS line_text")
 
+def read_lines(spark: SparkSession, patterns: list[str], source: str) -> DataFrame:
+    """The numbered lines of some files below `source`, with a large file still split over many tasks.
 
-def number_lines(scanned: DataFrame, source: str) -> DataFrame:
-    """Number the lines of `scan_files` within their files, with a large file still split over many tasks.
-
-    A line's number is its place in its split plus the lines of the file's earlier splits. The lines are stored
-    first, because a second scan need not split the files in the same way. They are stored with their file's name,
-    so that the load of one extract skips the others.
+    A line's number is its place in its split plus the lines of the file's earlier splits. A first pass counts those,
+    and stores nothing but one row per split.
     """
-    spark = scanned.sparkSession
-    placed = scanned.withColumns(
-        {"file_name": F.substring_index("path", "/", -1), "position": F.monotonically_increasing_id()}
+    scan = spark.read.text(patterns, lineSep="\n").selectExpr(
+        "_metadata.file_path AS path", "_metadata.file_block_start AS split", "value AS line_text"
     )
-    landing = new_folder(spark, "landing")
-    placed.write.parquet(landing)
-    landed = spark.read.schema(placed.schema).parquet(landing)
+    placed = _with_fixed_partitions(scan).withColumn("position", F.monotonically_increasing_id())
 
     root = urlsplit(Folder(spark, source).path, allow_fragments=False).path.rstrip("/")
     # File paths are URLs, in which a plus sign stands for itself.
@@ -87,14 +84,21 @@ def number_lines(scanned: DataFrame, source: str) -> DataFrame:
     below_root = F.substr(full_path, F.lit(len(root) + 2))
     lines_so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("split"))
     splits = (
-        landed.groupBy("path", "split")
+        placed.groupBy("path", "split")
         .agg(F.count("*").alias("lines"), F.min("position").alias("first_position"))
         .select(
             "path",
             "split",
             F.regexp_extract(below_root, "^(.*)/", 1).alias("folder"),
+            F.substring_index("path", "/", -1).alias("file_name"),
             (lines_so_far - F.col("lines") - F.col("first_position") + 1).alias("shift"),
         )
     )
-    lines = Lookup(splits, "path", "split").join(landed)
+    lines = Lookup(splits, "path", "split").join(placed)
     return lines.withColumn("line_no", F.col("position") + F.col("shift")).select(*LINES_SCHEMA.names)
+
+
+def _with_fixed_partitions(scan: DataFrame) -> DataFrame:
+    """The scan as it is planned now. Planned again, it could split the files otherwise, as after losing an executor."""
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)

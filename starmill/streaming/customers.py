@@ -1,29 +1,33 @@
 """Keeps the clean customer table current from a stream of CRM records."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.operators.lookup import Lookup
+from starmill.operators.latest import latest_per_key
 from starmill.plans.cleaning import clean_customers
 from starmill.plans.layers import DEFAULT_RUN_TIME
-from starmill.schemas import CUSTOMERS
-from starmill.storage.scratch import checkpoint
+from starmill.schemas import BIGINT, CUSTOMERS, schema
 from starmill.streaming.runner import StreamJob
 
+CHANGES_SCHEMA = schema(CUSTOMERS.columns, batch_id=BIGINT)
+
 
 def stream_latest_customers(spark: SparkSession, source: str, job: StreamJob | None = None) -> DataFrame:
-    """Upsert each customer's latest record, in whatever order records arrive, and return the stored customers.
+    """Store each customer's latest record, in whatever order records arrive, and return the current customers.
 
     The stream's state holds the latest raw record of each id. It has no watermark, because a customer never expires.
-    A replayed batch upserts the same rows again, which changes nothing.
+    A batch appends only the customers that it holds, and a reader takes each one's row of the last batch. Outdated
+    rows go whenever the table merges its small segments.
     """
     job = job or StreamJob.scratch(spark)
-    customers = job.dataset("customers", CUSTOMERS.columns)
+    changes = job.dataset("customers", CHANGES_SCHEMA)
+    current = partial(latest_per_key, keys=["cst_id"], order=["batch_id"])
 
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        changed = checkpoint(batch)
-        customers.upsert(changed, F.col("cst_id"), Lookup(changed.select("cst_id"), "cst_id"))
+    def store(batch: DataFrame, batch_id: int) -> None:
+        changes.append(batch.withColumn("batch_id", F.lit(batch_id)), batch_id, reduce=current)
 
     records = job.read(source, CUSTOMERS.table, CUSTOMERS.columns)
     job.run(clean_customers(records, DEFAULT_RUN_TIME), store, output_mode="update")
-    return customers.read()
+    return current(changes.read()).drop("batch_id")

@@ -1,45 +1,59 @@
 """Loads delivered lines into the raw tables as they arrive."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.operators.frames import labelled, union_all
-from starmill.schemas import BIGINT, EXTRACTS, TEXT, Extract, schema
+from starmill.schemas import EXTRACTS, Extract, schema
 from starmill.session import in_parallel
-from starmill.sources.delivery import LINES_SCHEMA, PACKED_TABLE, is_packed, number_lines, scan_files
+from starmill.sources.delivery import (
+    FILE_NAMES,
+    LINES_SCHEMA,
+    ORIGIN_SCHEMA,
+    PACKED_TABLE,
+    Delivery,
+    is_packed,
+    read_lines,
+)
 from starmill.sources.parsing import HEADER, LOADED, REJECTED, REJECTS_SCHEMA, parse_lines, stage_by_outcome
+from starmill.storage.files import Folder, as_pattern
 from starmill.streaming.runner import StreamJob
 
-ORIGIN_SCHEMA = schema(folder=TEXT, file_name=TEXT, line_no=BIGINT)
+ANY_EXTRACT = f"{{{','.join(FILE_NAMES)}}}"
+FILES_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+class HiddenDelivery(RuntimeError):
+    """Files were delivered into a folder that a stream cannot watch."""
 
 
 def stream_source_files(spark: SparkSession, source: str, job: StreamJob | None = None) -> DataFrame:
     """Append each arriving line, with its origin, to its raw table or to the quarantine. Returns the counts per file.
 
     The source is a delivery folder, into which files must be moved whole. Headers are kept in a table of their own,
-    so that a file without data is still reported.
+    so that a file without data is still reported. Spark's streams do not see into folders whose names start with an
+    underscore or a dot, so a delivered file in one stops the job with HiddenDelivery.
     """
     job = job or StreamJob.scratch(spark)
     raw = {extract: job.dataset(extract.table, schema(extract.columns, ORIGIN_SCHEMA)) for extract in EXTRACTS}
     shared = {REJECTED: job.dataset("quarantine", REJECTS_SCHEMA), HEADER: job.dataset("headers", LINES_SCHEMA)}
 
-    def append(lines: DataFrame, batch_id: int, extract: Extract) -> dict[str, list[str]]:
-        parsed = parse_lines(lines.where(F.col("file_name") == extract.file_name), extract.columns)
-        segments = stage_by_outcome(parsed, raw[extract])
+    def append(arrived: Delivery, batch_id: int, extract: Extract) -> dict[str, list[str]]:
+        if (lines := arrived.lines_named(extract.file_name)) is None:
+            return {}
+        segments = stage_by_outcome(parse_lines(lines, extract.columns), raw[extract])
         raw[extract].add(segments[LOADED], batch_id)
         return segments
 
-    def store(lines: DataFrame, batch_id: int) -> None:
-        staged = in_parallel(spark, (partial(append, lines, batch_id, extract) for extract in EXTRACTS))
+    def store(arrived: Delivery, batch_id: int) -> None:
+        staged = in_parallel(spark, (partial(append, arrived, batch_id, extract) for extract in EXTRACTS))
         for outcome, table in shared.items():
-            table.add([segment for segments in staged for segment in segments[outcome]], batch_id)
+            table.add([segment for segments in staged for segment in segments.get(outcome, [])], batch_id)
 
-    if is_packed(spark, source):
-        job.run(job.read(source, PACKED_TABLE, LINES_SCHEMA), store)
-    else:
-        job.run(scan_files(job.reader(), source), lambda files, batch_id: store(number_lines(files, source), batch_id))
+    (_follow_lines if is_packed(spark, source) else _follow_files)(job, source, store)
 
     tables = [*((LOADED, table) for table in raw.values()), *shared.items()]
     stored = union_all(labelled(table.read().select("folder", "file_name"), outcome=kind) for kind, table in tables)
@@ -47,3 +61,33 @@ def stream_source_files(spark: SparkSession, source: str, job: StreamJob | None
         F.count_if(F.col("outcome") == LOADED).alias("rows_loaded"),
         F.count_if(F.col("outcome") == REJECTED).alias("rows_rejected"),
     )
+
+
+def _follow_lines(job: StreamJob, source: str, store: Callable[[Delivery, int], None]) -> None:
+    def store_lines(lines: DataFrame, batch_id: int) -> None:
+        store(Delivery(lambda file_name: lines.where(F.col("file_name") == file_name)), batch_id)
+
+    job.run(job.read(source, PACKED_TABLE, LINES_SCHEMA), store_lines)
+
+
+def _follow_files(job: StreamJob, source: str, store: Callable[[Delivery, int], None]) -> None:
+    """The stream carries only the paths of new files, so that each extract reads just its own."""
+
+    def store_files(files: DataFrame, batch_id: int) -> None:
+        paths = [as_pattern(row.path) for row in files.collect()]
+
+        def lines_named(file_name: str) -> DataFrame | None:
+            named = [path for path in paths if path.endswith(f"/{file_name}")]
+            return read_lines(job.spark, named, source) if named else None
+
+        _refuse_hidden_files(job.spark, source)
+        store(Delivery(lines_named), batch_id)
+
+    _refuse_hidden_files(job.spark, source)
+    files = job.reader().load(source, "binaryFile", FILES_SCHEMA, recursiveFileLookup=True, pathGlobFilter=ANY_EXTRACT)
+    job.run(files.select("path"), store_files)
+
+
+def _refuse_hidden_files(spark: SparkSession, source: str) -> None:
+    if hidden := [path for path in Folder(spark, source).hidden_folders() if Folder(spark, path).find(ANY_EXTRACT)]:
+        raise HiddenDelivery(f"Rename these folders, or load them in a batch: {', '.join(hidden)}")

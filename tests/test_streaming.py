@@ -1,11 +1,13 @@
 """Each stream ends with the batch result, whatever the batches, stops and crashes on the way."""
 
+from datetime import date
 from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from starmill.sources.parsing import REJECTS_SCHEMA
+from starmill.storage import dataset
 from starmill.storage.dataset import Dataset
 from starmill.streaming import customers, ingest, sales
 from starmill.streaming.runner import StreamJob
@@ -66,6 +68,25 @@ def test_delivered_files_are_loaded_as_they_arrive(spark, odd_dir, tmp_path):
     assert_matches_sql(job.dataset("quarantine", REJECTS_SCHEMA).read(), odd_dir, "bronze_rejected_lines")
 
 
+def test_a_file_in_a_folder_that_streams_cannot_watch_stops_the_job(spark, tmp_path):
+    delivery = write_delivery(tmp_path, [(folder, "sales_details.csv", 1, "header") for folder in ("a", "a/_late/b")])
+    with pytest.raises(ingest.HiddenDelivery, match="a/_late$"):
+        ingest.stream_source_files(spark, delivery)
+
+
+def test_a_batch_of_one_customer_writes_one_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dataset, "MOST_APPENDED_SEGMENTS", 2)
+    source, job = str(tmp_path / "source"), StreamJob(spark, str(tmp_path / "job"))
+    stored = job.dataset("customers", customers.CHANGES_SCHEMA)
+    sizes = []
+    for day, ids in enumerate([range(2000), [7], [7]], 1):
+        add_file(source, "crm_cust_info", [(n, f"K{n}", f"day {day}", *[None] * 3, date(2024, 1, day)) for n in ids])
+        current = customers.stream_latest_customers(spark, source, job)
+        sizes.append([stored.read_segments([segment]).count() for segment in stored.locations()])
+    assert sizes == [[2000], [2000, 1], [2000, 1]]
+    assert dict(current.groupBy("cst_firstname").count().collect()) == {"day 1": 1999, "day 3": 1}
+
+
 def test_keys_stay_fixed_across_a_restart(spark, tmp_path):
     source, job = str(tmp_path / "source"), StreamJob(spark, str(tmp_path / "job"))
     for table in SCHEMAS:

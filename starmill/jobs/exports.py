@@ -1,12 +1,20 @@
-"""Datasets for BI tools. A new export supersedes the one before it only once it is complete."""
+"""Datasets for BI tools, which read them at one fixed path: the subfolder `current` of the export's folder.
+
+A new export is written under another name and takes that place only once it is complete. The one before it is kept
+under a name that starts with an underscore, which Spark's readers pass over.
+"""
+
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.plans.gold import dim_products
 from starmill.plans.layers import Source, open_layers
-from starmill.storage.dataset import Dataset
+from starmill.storage.files import Folder
 from starmill.storage.scratch import new_folder
 
+CURRENT, UNFINISHED, EARLIER = "current", "_unfinished-", "_earlier-"
+
 # Comma-separated UTF-8 with a header, ISO dates and the word NULL, quoted as RFC 4180 describes.
 CSV_OPTIONS = {
     "header": "true",
@@ -41,26 +49,39 @@ DASHBOARD_COLUMNS = (
 )
 
 
-def export_csv(rows: DataFrame, folder: str) -> Dataset:
-    """Export any result as comma-separated files, in place of an earlier export in `folder`."""
-    export = Dataset(rows.sparkSession, folder, rows.schema, "csv", CSV_OPTIONS)
-    export.replace(rows)
-    return export
+def export_csv(rows: DataFrame, folder: str) -> str:
+    """Export any result as comma-separated files, in place of an earlier export in `folder`, and return their path."""
+    return _export(rows, folder, "csv", **CSV_OPTIONS)
+
 
+def export_parquet(rows: DataFrame, folder: str) -> str:
+    """Export any result as Parquet files, in place of an earlier export in `folder`, and return their path."""
+    return _export(rows, folder, "parquet")
 
-def export_parquet(rows: DataFrame, folder: str) -> Dataset:
-    """Export any result as Parquet files, in place of an earlier export in `folder`."""
-    export = Dataset(rows.sparkSession, folder, rows.schema)
-    export.replace(rows)
-    return export
+
+def superseded_exports(spark: SparkSession, path: str) -> list[str]:
+    """The earlier and the failed exports in a folder. Ask while none is being written."""
+    folder = Folder(spark, path)
+    return [f"{folder.path}/{name}" for name in folder.names() if name.startswith((EARLIER, UNFINISHED))]
 
 
 def export_dim_products(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:
     """Export the product dimension as comma-separated files, and return what reads back from them."""
-    return export_csv(dim_products(spark, source), folder or new_folder(spark, "products")).read()
+    products = dim_products(spark, source)
+    path = export_csv(products, folder or new_folder(spark, "products"))
+    return spark.read.load(path, "csv", products.schema, **CSV_OPTIONS)
 
 
 def export_dashboard_sales(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:
     """Export the sales fact with its product and customer attributes as one flat table, and return what reads back."""
     flat = open_layers(spark, source).gold.lines(*DASHBOARD_COLUMNS).select(*DASHBOARD_COLUMNS)
-    return export_parquet(flat, folder or new_folder(spark, "dashboard")).read()
+    return spark.read.schema(flat.schema).parquet(export_parquet(flat, folder or new_folder(spark, "dashboard")))
+
+
+def _export(rows: DataFrame, path: str, file_format: str, **options: str) -> str:
+    folder, mark = Folder(rows.sparkSession, path), uuid.uuid4().hex[:12]
+    rows.write.options(**options).save(f"{folder.path}/{UNFINISHED}{mark}", file_format)
+    if folder.holds(CURRENT):
+        folder.rename(CURRENT, EARLIER + mark)
+    folder.rename(UNFINISHED + mark, CURRENT)
+    return f"{folder.path}/{CURRENT}"

@@ -1,4 +1,4 @@
-"""Monthly revenue forecasts per category, from a linear trend and multiplicative seasons."""
+"""Monthly revenue forecasts per category: last year's level plus the usual growth, spread by the usual seasons."""
 
 from datetime import date
 
@@ -10,14 +10,14 @@ from starmill.plans.layers import Source, open_layers
 from starmill.storage.scratch import checkpoint
 
 YEAR = 12
-HISTORY_MONTHS = 5 * YEAR
 
-# A past month counts with at most this many times the revenue that is usual for its year or its season.
-SPIKE_FACTOR = 4
+# The distances from the median at which a year counts half: for its growth as a part of the latest level, and for a
+# month's share of its revenue.
+GROWTH_SCALE, SHARE_SCALE = 0.1, 0.05
 
 
 def sales_forecast(spark: SparkSession, source: Source, cutoff: date = date(2024, 1, 1)) -> DataFrame:
-    """Each category's forecast for twelve months from the month of `cutoff`, learned from the months before it.
+    """Each category's forecast for twelve months from the month of `cutoff`, learned from all months before it.
 
     The actual revenue, and that of a year earlier, stand beside it as the truth and as the baseline to beat.
     """
@@ -25,9 +25,7 @@ def sales_forecast(spark: SparkSession, source: Source, cutoff: date = date(2024
     month = F.col("month")
     totals = open_layers(spark, source).gold.totals("category", month=months_crossed(start, "order_date"))
     series = _fill_months(checkpoint(totals.where(month < YEAR)))
-    compared = series.withColumn(
-        "last_year_revenue", F.lag("revenue", YEAR, 0).over(Window.partitionBy("category").orderBy(month))
-    )
+    compared = series.withColumn("last_year_revenue", F.lag("revenue", YEAR, 0).over(_in_time()))
     return (
         _with_forecast(compared)
         .where(month >= 0)
@@ -41,44 +39,51 @@ def sales_forecast(spark: SparkSession, source: Source, cutoff: date = date(2024
     )
 
 
+def _in_time() -> WindowSpec:
+    return Window.partitionBy("category").orderBy("month")
+
+
 def _fill_months(totals: DataFrame) -> DataFrame:
-    """A gap-free series for each category with a past, up to a year ahead. Months count from the cutoff's, 0."""
-    firsts = totals.groupBy("category").agg(F.min("month").alias("first")).where(F.col("first") < 0)
-    months = F.sequence(F.greatest("first", F.lit(-HISTORY_MONTHS)), F.lit(YEAR - 1))
-    grid = firsts.select("category", F.explode(months).alias("month"))
+    """Whole years without gaps for each category with a past, up to a year ahead. Months count from the cutoff's, 0."""
+    first = F.col("first")
+    firsts = totals.groupBy("category").agg(F.min("month").alias("first")).where(first < 0)
+    grid = firsts.withColumn("month", F.explode(F.sequence(first - F.pmod(first, F.lit(YEAR)), F.lit(YEAR - 1))))
     known = totals.select("category", "month", "sales_amount").toDF("sold_category", "sold_month", "revenue")
     same_cell = F.col("category").eqNullSafe(F.col("sold_category")) & (F.col("month") == F.col("sold_month"))
-    return grid.join(known, same_cell, "left").select("category", "month", "revenue").fillna({"revenue": 0})
+    return grid.join(known, same_cell, "left").select(*grid.columns, "revenue").fillna({"revenue": 0})
 
 
 def _with_forecast(series: DataFrame) -> DataFrame:
     """Fits each category to its past months only.
 
-    The slope compares each calendar month with itself in other years, so seasons cannot tilt it. A month's
-    seasonal factor is its past revenue over what the trend gives for those same months.
+    The months before a category's first sale borrow the revenue of a year later, so that its start passes neither for
+    growth nor for a season. Years without any revenue say nothing about seasons.
     """
-    month = F.col("month")
-    past_month, past_revenue = F.when(month < 0, month), F.col("past_revenue")
+    month, past, level = F.col("month"), F.col("past"), F.col("level")
     category = Window.partitionBy("category")
     season = Window.partitionBy("category", F.pmod(month, F.lit(YEAR)))
-
-    offset = F.col("offset")
-    slope = F.try_divide(F.sum(offset * past_revenue).over(category), F.sum(offset**2).over(category))
-    rise = F.coalesce(slope, F.lit(0)) * (month - F.avg(past_month).over(category))
-    trend = F.avg(past_revenue).over(category) + rise
-    factor = F.try_divide(F.sum(past_revenue).over(season), F.sum(F.when(month < 0, F.col("trend"))).over(season))
-    return (
-        series.withColumn("past_revenue", _past_without_spikes(season))
-        .withColumn("offset", past_month - F.avg(past_month).over(season))
-        .withColumn("trend", F.greatest(trend, F.lit(0.0)))
-        .withColumn("forecast_revenue", F.greatest(F.col("trend") * F.coalesce(factor, F.lit(1)), F.lit(0.0)))
+    year = Window.partitionBy("category", F.floor(month / YEAR))
+
+    known = F.when(month < 0, F.greatest(F.col("revenue").cast("double"), F.lit(0.0)))
+    borrowed = F.coalesce(F.lead(known, YEAR).over(_in_time()), F.lit(0.0))
+    level_before = F.lag(level, YEAR).over(_in_time())
+    years = (
+        series.withColumn("past", F.when(month < F.col("first"), borrowed).otherwise(known))
+        .withColumn("level", F.sum(past).over(year))
+        .withColumn("latest", F.max(F.when(month == -1, level)).over(category))
+        .withColumn("growth", F.when(level + level_before > 0, level - level_before))
+        .withColumn("share", F.try_divide(past, level))
     )
+    usual = _usual(_usual(years, "growth", GROWTH_SCALE * F.col("latest") + 1, category), "share", SHARE_SCALE, season)
+    spread = F.try_divide("share", F.sum("share").over(year))
+    return usual.withColumn("forecast_revenue", F.greatest((F.col("latest") + F.col("growth")) * spread, F.lit(0.0)))
 
 
-def _past_without_spikes(season: WindowSpec) -> Column:
-    """A past month's revenue, trimmed so that one huge order is not taken for a trend or a season."""
-    month = F.col("month")
-    past = F.when(month < 0, F.col("revenue").cast("double"))
-    median = F.percentile_approx(past, 0.5)
-    usual = F.greatest(median.over(season), median.over(Window.partitionBy("category", F.floor(month / YEAR))))
-    return F.when(month < 0, F.greatest(F.least(past, SPIKE_FACTOR * usual), F.lit(0)))
+def _usual(rows: DataFrame, name: str, scale: Column | float, window: WindowSpec) -> DataFrame:
+    """Replaces a column by its mean, or 0, with weights that fall off smoothly with the distance from the median.
+
+    Every year counts, but one with a freak order counts little.
+    """
+    weighed = rows.withColumn("weight", 1 / (1 + ((F.col(name) - F.median(name).over(window)) / scale) ** 2))
+    mean = F.sum(F.col(name) * F.col("weight")).over(window) / F.sum("weight").over(window)
+    return weighed.withColumn(name, F.coalesce(mean, F.lit(0.0)))

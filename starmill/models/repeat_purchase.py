@@ -1,84 +1,71 @@
 """How likely each customer is to order again within a year."""
 
-import math
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import date_literal
+from starmill.operators.logistic import fit_logistic, probability
 from starmill.plans.layers import Source, open_layers
-from starmill.storage.scratch import checkpoint_and_measure
+from starmill.storage.scratch import checkpoint
 
 HORIZON_MONTHS = 12
+# The customers are examples as they stood this many months before the cutoff.
+SNAPSHOT_AGES = (1, 3, 6, 9, 12, 18, 24)
 
-# Coefficients are kept to this many decimals, which hides the noise of summing in a different order on each run.
-DECIMALS = 6
+# What holds until examples say otherwise: recent and frequent buyers return, and more so the longer one waits.
+DEFAULT_WEIGHTS = {"idleness": -2.0, "frequency": 0.5, "wait": 1.0}
+PULL_OF_DEFAULT = 10.0
 
 
 def repeat_purchase_scores(spark: SparkSession, source: Source, cutoff: date = date(2024, 1, 1)) -> DataFrame:
     """For each customer who ordered before `cutoff`: the probability of an order within a year, and the outcome.
 
-    A logistic regression learns from the customers as they stood one year earlier, whose outcomes are known by
-    the cutoff. Later orders never reach the model.
+    A logistic regression learns from the customers as they stood at several earlier dates. A recent date's outcomes
+    are followed only up to the cutoff, and that shorter wait is a feature, so a short history still teaches something
+    and later orders never reach the model. With few examples, it stays near a ranking by recency and frequency.
     """
+    features = _features()
     orders = open_layers(spark, source).gold.customer_orders()
-    today = date_literal(cutoff)
-    is_example = F.col("as_of") < today
-    histories, counts = checkpoint_and_measure(
-        _histories(orders, F.add_months(today, -HORIZON_MONTHS), today),
-        examples=F.count_if(is_example),
-        returned=F.count_if(is_example & F.col("bought_again")),
-    )
-    log_odds = _learn_log_odds(histories.where(is_example), **counts)
-    score = 1 / (1 + F.exp(-log_odds))
-    return histories.where(~is_example).select(
-        "customer_key", "past_orders", "last_order_date", "bought_again", score.alias("score")
-    )
+    snapshots = checkpoint(_snapshots(orders, date_literal(cutoff)).withColumns(features))
+    default = [DEFAULT_WEIGHTS.get(name, 0.0) for name in features]
+    weights = fit_logistic(snapshots.where("age > 0"), list(features), "bought_again", default, PULL_OF_DEFAULT)
+    score = probability(list(features), weights).alias("score")
+    return snapshots.where("age = 0").select("customer_key", "past_orders", "last_order_date", "bought_again", score)
 
 
-def _histories(orders: DataFrame, *dates: Column) -> DataFrame:
-    """Each customer's orders before each of `dates`, and whether another follows within the horizon."""
-    day, as_of = F.col("order_date"), F.col("as_of")
+def _snapshots(orders: DataFrame, cutoff: Column) -> DataFrame:
+    """Each customer's orders up to `age` months before the cutoff, and whether another follows within the horizon."""
+    day, age, as_of = F.col("order_date"), F.col("age"), F.col("as_of")
+    horizon = F.when(age.between(1, HORIZON_MONTHS), age).otherwise(HORIZON_MONTHS)
     past_day = F.when(day < as_of, day)
     return (
-        orders.withColumn("as_of", F.explode(F.array(*dates)))
-        .groupBy("customer_key", "as_of")
+        orders.withColumn("age", F.explode(F.lit([0, *SNAPSHOT_AGES])))
+        .withColumns({"as_of": F.add_months(cutoff, -age), "horizon": horizon})
+        .groupBy("customer_key", "age", "as_of", "horizon")
         .agg(
             F.count(past_day).alias("past_orders"),
             F.count_if(past_day >= F.add_months(as_of, -HORIZON_MONTHS)).alias("recent_orders"),
             F.min(past_day).alias("first_order_date"),
             F.max(past_day).alias("last_order_date"),
-            F.bool_or((day >= as_of) & (day < F.add_months(as_of, HORIZON_MONTHS))).alias("bought_again"),
+            F.bool_or((day >= as_of) & (day < F.add_months(as_of, F.col("horizon")))).alias("bought_again"),
         )
         .where(F.col("past_orders") > 0)
     )
 
 
-def _features() -> list[Column]:
+def _features() -> dict[str, Column]:
     idle_years = F.datediff("as_of", "last_order_date") / 365
     known_years = F.datediff("as_of", "first_order_date") / 365
     orders_per_year = F.col("past_orders") / (known_years - idle_years + 1)
-    return [
-        F.log1p(idle_years),
-        F.log1p(known_years),
-        F.log("past_orders"),
-        F.log1p("recent_orders"),
+    return {
+        "constant": F.lit(1.0),
+        "idleness": F.log1p(idle_years),
+        "tenure": F.log1p(known_years),
+        "frequency": F.log("past_orders"),
+        "recent_frequency": F.log1p("recent_orders"),
         # The orders that the customer's usual pace would have brought since the last one.
-        F.log1p(orders_per_year * idle_years),
-    ]
-
-
-def _learn_log_odds(histories: DataFrame, examples: int, returned: int) -> Column:
-    """The fitted model as an expression. Without examples of both outcomes, it is their smoothed share."""
-    if returned in (0, examples):
-        return F.lit(math.log((returned + 1) / (examples - returned + 1)))
-    features = _features()
-    training = histories.select(
-        array_to_vector(F.array(*features)).alias("features"), F.col("bought_again").cast("double").alias("label")
-    )
-    model = LogisticRegression(regParam=1 / examples).fit(training)
-    terms = (feature * round(float(weight), DECIMALS) for feature, weight in zip(features, model.coefficients))
-    return sum(terms, F.lit(round(model.intercept, DECIMALS)))
+        "missed_orders": F.log1p(orders_per_year * idle_years),
+        "wait": F.log(F.col("horizon") / HORIZON_MONTHS),
+    }

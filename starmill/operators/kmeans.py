@@ -5,7 +5,6 @@ no starting point. Here each pass of Lloyd's algorithm is one aggregate. Feature
 so their sums do not depend on the order in which tasks finish.
 """
 
-import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,11 +12,8 @@ from pyspark.sql import functions as F
 
 from starmill.storage.scratch import checkpoint_and_measure
 
-logger = logging.getLogger(__name__)
-
 FIXED_POINT = 1_000_000
 SETTLED_SHARE = 0.99
-MAX_PASSES = 100
 
 Centres = Mapping[int, Sequence[float]]
 
@@ -50,17 +46,18 @@ def refine_clusters(rows: DataFrame, features: Sequence[Column], label: str) ->
 
 
 def _settled_labels(points: DataFrame, labels: Column, weights: Mapping[str, float], count: int) -> Column:
-    """Moves each point to its nearest mean until few points move, and returns the last labels as an expression."""
+    """Moves each point to its nearest mean until few points move, and returns the last labels as an expression.
+
+    That always ends: a pass that moves a point makes the clusters tighter, or settles a tie for the lower label.
+    """
     names = list(weights)
     centres, _ = _means(points, names, labels, labels)
-    for _ in range(MAX_PASSES):
+    while True:
         nearest = _nearest(centres, weights)
         moved_centres, settled = _means(points, names, nearest, labels)
         if settled >= SETTLED_SHARE * count:
             return labels
         labels, centres = nearest, {**centres, **moved_centres}
-    logger.warning("Clusters have not settled after %d passes", MAX_PASSES)
-    return labels
 
 
 def _means(points: DataFrame, names: Sequence[str], labels: Column, previous: Column) -> tuple[Centres, int]:

@@ -104,6 +104,29 @@ def test_forecast_is_not_misled_by_one_huge_order(spark, tmp_path, months):
     assert error <= 1.25 * sum(abs(row.last_year_revenue - row.actual_revenue) for row in rows)
 
 
+def test_forecast_of_a_sparse_category_follows_its_growth(spark, tmp_path):
+    amounts = {2022: 1000, 2023: 1100, 2024: 1200}
+    lines = [sale(n, 1, year * 10_000 + n * 100 + 1, amount) for year, amount in amounts.items() for n in (11, 12)]
+    rows = sales_forecast(spark, write_tables(tmp_path, crm_sales_details=[*lines, sale(0, 1, 20190301, 5)])).collect()
+    assert sum(abs(row.forecast_revenue - row.actual_revenue) for row in rows) < 200
+
+
+def test_forecast_learns_from_months_of_any_age(spark, tmp_path):
+    lines = [sale(year, 1, year * 10_000 + 601, 100 * (year - 2010)) for year in range(2015, 2024)]
+    forecasts = [
+        sales_forecast(spark, write_tables(tmp_path / str(n), crm_sales_details=[*lines, sale(0, 1, 20140601, n)]))
+        for n in (100, 400)
+    ]
+    after_a_jump, steady = (forecast.agg(F.sum("forecast_revenue")).first()[0] for forecast in forecasts)
+    assert after_a_jump > steady == pytest.approx(1400)
+
+
+def test_forecast_does_not_take_a_categorys_start_for_growth(spark, tmp_path):
+    days = [year * 10_000 + n * 100 + 1 for year in (2022, 2023) for n in range(1, 13)][7:]
+    forecast = sales_forecast(spark, write_tables(tmp_path, crm_sales_details=[sale(day, 1, day, 50) for day in days]))
+    assert [row.forecast_revenue for row in forecast.collect()] == pytest.approx([50] * 12)
+
+
 def test_forecast_ignores_lines_after_the_cutoff(spark, sample_dir):
     columns = ("category", "forecast_month", "forecast_revenue")
     blind = sales_forecast(spark, before_2024(spark, sample_dir)).select(*columns)
@@ -120,7 +143,15 @@ def test_repeat_scores_beat_their_baselines(spark, request, folder):
     """
     rows = repeat_purchase_scores(spark, folder).collect()
     assert bag(row[:4] for row in rows) == bag(fetch(folder, exact))
+    assert_scores_beat_their_baselines(rows)
+
+
+@pytest.mark.parametrize("cutoff", [date(2020, 1, 1), date(2020, 3, 1), date(2021, 1, 1)])
+def test_repeat_scores_beat_their_baselines_on_a_short_history(spark, larger_dir, cutoff):
+    assert_scores_beat_their_baselines(repeat_purchase_scores(spark, larger_dir, cutoff).collect())
+
 
+def assert_scores_beat_their_baselines(rows):
     scores, outcomes = np.array([row.score for row in rows]), np.array([row.bought_again for row in rows])
     recency = np.array([row.last_order_date.toordinal() for row in rows])
     assert ((scores >= 0) & (scores <= 1)).all()
@@ -141,6 +172,8 @@ def test_repeat_scores_ignore_orders_after_the_cutoff(spark, tmp_path):
     assert sorted(rows_of(blind.drop("bought_again"))) == sorted(rows_of(informed.drop("bought_again")))
 
 
-def test_repeat_scores_without_training_examples_are_even(spark, tmp_path):
-    folder = write_tables(tmp_path, crm_cust_info=[(1, *[None] * 6)], crm_sales_details=[sale(1, 1, 20231231, 5)])
-    assert rows_of(repeat_purchase_scores(spark, folder)) == [(1, 1, date(2023, 12, 31), False, 0.5)]
+def test_repeat_scores_without_training_examples_rank_by_recency(spark, tmp_path):
+    lines = [sale(n, n, 20231210 + 10 * n, 5) for n in range(3)]
+    folder = write_tables(tmp_path, crm_cust_info=[(n, *[None] * 6) for n in range(3)], crm_sales_details=lines)
+    earliest, middle, latest = (row.score for row in sorted(repeat_purchase_scores(spark, folder).collect()))
+    assert 0 < earliest < middle < latest < 1

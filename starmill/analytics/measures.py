@@ -1,6 +1,6 @@
 """Headline figures: the range of the data, and the totals of the whole business."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.amounts import int_mean, sum_or_zero
@@ -33,26 +33,22 @@ def customer_age_range(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _line_measures() -> list[Column]:
-    return [
+def _line_totals(spark: SparkSession, source: Source) -> DataFrame:
+    return open_layers(spark, source).gold.measures(price=F.col("price")).agg(
         F.sum("sales_amount").alias("total_sales"),
         F.sum("quantity").alias("total_items_sold"),
         int_mean("price", weight="line_count").alias("average_price"),
-    ]
-
-
-def _line_totals(spark: SparkSession, source: Source) -> DataFrame:
-    return open_layers(spark, source).gold.lines().agg(*_line_measures())
+    )
 
 
 def total_sales(spark: SparkSession, source: Source) -> DataFrame:
     """The revenue of the whole sales fact."""
-    return _line_totals(spark, source).select("total_sales")
+    return open_layers(spark, source).gold.measures().agg(F.sum("sales_amount").alias("total_sales"))
 
 
 def total_items_sold(spark: SparkSession, source: Source) -> DataFrame:
     """The quantity of the whole sales fact."""
-    return _line_totals(spark, source).select("total_items_sold")
+    return open_layers(spark, source).gold.measures().agg(F.sum("quantity").alias("total_items_sold"))
 
 
 def average_price(spark: SparkSession, source: Source) -> DataFrame:

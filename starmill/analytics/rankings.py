@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.analytics.breakdowns import CUSTOMER_LABEL, revenue_by_customer
+from starmill.operators.lookup import Lookup
 from starmill.operators.ordering import first_ranks
 from starmill.plans.dimensions import CUSTOMER
 from starmill.plans.layers import Source, open_layers
+from starmill.storage.scratch import checkpoint
 
 
 def _revenue_by_name(spark: SparkSession, source: Source) -> DataFrame:
@@ -44,7 +46,19 @@ def top_customers(spark: SparkSession, source: Source, count: int = 10) -> DataF
 
 
 def customers_fewest_orders(spark: SparkSession, source: Source, count: int = 3) -> DataFrame:
-    """The customers with the fewest distinct orders; ties go to the smaller key."""
-    lines = open_layers(spark, source).gold.lines_with(CUSTOMER, *CUSTOMER_LABEL)
-    orders = lines.groupBy(*CUSTOMER_LABEL).agg(F.count_distinct("order_number").alias("total_orders"))
-    return orders.orderBy("total_orders", "customer_key").limit(count)
+    """The customers with the fewest distinct orders; ties go to the smaller key.
+
+    Orders are counted per id before any key or name is joined. The lines of unknown ids form one group, in which an
+    order counts once however many of those ids it has.
+    """
+    gold = open_layers(spark, source).gold
+    orders = F.count_distinct("order_number").alias("total_orders")
+    per_id = gold.sales.groupBy("customer_id").agg(orders)
+    buyers = checkpoint(per_id.join(gold.matches(CUSTOMER, *CUSTOMER_LABEL), "customer_id", "left"))
+
+    # The hash of one 64-bit id is unique, and is not null for a null id.
+    buyer = [F.xxhash64("customer_id").alias("id_hash"), F.isnull("customer_id").alias("no_id")]
+    unknown = Lookup(buyers.where(F.isnull("customer_key")).select(*buyer, *CUSTOMER_LABEL), "id_hash", "no_id")
+    strangers = unknown.join(gold.sales.select("order_number", *buyer), "inner").groupBy(*CUSTOMER_LABEL).agg(orders)
+    known = buyers.dropna(subset="customer_key").select(*strangers.columns)
+    return known.union(strangers).orderBy("total_orders", "customer_key").limit(count)

@@ -79,9 +79,14 @@ def _pairs_within(blocks: DataFrame) -> DataFrame:
     return firsts.select("a", F.explode(F.slice("items", F.col("place") + 1, F.size("items"))).alias("b"))
 
 
+def block_pairs(blocks: DataFrame) -> DataFrame:
+    """Each block with the `others` of every earlier block of its basket. They meet by block, not in one task."""
+    wanted = blocks.where("block > 0").withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("block") - 1)))
+    return wanted.join(blocks.toDF("basket", "other_block", "others").hint("merge"), ["basket", "other_block"])
+
+
 def _pairs_across(blocks: DataFrame) -> DataFrame:
-    tiles = blocks.join(blocks.toDF("basket", "other_block", "others"), "basket").where("block < other_block")
-    spread = tiles.repartition(shuffle_partitions(blocks.sparkSession), "basket", "block", "other_block")
+    spread = block_pairs(blocks).repartition(shuffle_partitions(blocks.sparkSession), "basket", "block", "other_block")
     both = spread.select(F.explode("items").alias("item"), "others").select("item", F.explode("others").alias("other"))
     return both.select(F.least("item", "other").alias("a"), F.greatest("item", "other").alias("b"))
 

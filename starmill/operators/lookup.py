@@ -13,6 +13,9 @@ from starmill.storage.scratch import checkpoint_and_measure
 FIXED_WIDTH_TYPES = (BOOLEAN, INT, BIGINT, DOUBLE, DATE, TIMESTAMP)
 BYTES_PER_FIELD = 8
 
+# The size, in words of 64 bits, of the Bloom filter that stands for the keys of a lookup of any size.
+FILTER_WORDS = 1 << 21
+
 LEFT_SALT, RIGHT_SALT = "_left_salt", "_right_salt"
 
 
@@ -43,6 +46,19 @@ class Lookup:
         """Left-join rows that were summed per key, and so have no hot keys to look for."""
         return self._join(totals, None, "left", None)
 
+    def blank_misses(self, rows: DataFrame) -> DataFrame:
+        """Set the keys of nearly all rows without a match to null, which changes no match, without a shuffle.
+
+        Such rows can then be summed into few before they are joined.
+        """
+        mixed = F.xxhash64(*self.keys)
+        word = F.pmod(mixed, F.lit(FILTER_WORDS))
+        bits = _bit(F.shiftrightunsigned(mixed, 58)).bitwiseOR(_bit(F.shiftrightunsigned(mixed, 52) % 64))
+        bloom = self.rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        may_match = F.col("_bits").bitwiseAND(bits) == bits
+        filtered = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
+        return filtered.withColumns({key: F.when(may_match, F.col(key)) for key in self.keys}).drop("_word", "_bits")
+
     @cached_property
     def _own_hot_keys(self) -> HotKeys | None:
         return None if self.broadcast else find_hot_keys(self.rows, self.keys)
@@ -71,6 +87,10 @@ class Lookup:
         return joined.drop(LEFT_SALT, RIGHT_SALT, *twins.values())
 
 
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast(BIGINT), place.cast(INT))
+
+
 def _row_bytes(rows: DataFrame) -> Column:
     """The size of a row in memory. A field of varying width also counts with the length of its text."""
     varying = [F.col(field.name).cast(TEXT) for field in rows.schema if field.dataType not in FIXED_WIDTH_TYPES]

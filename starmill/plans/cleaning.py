@@ -26,16 +26,26 @@ def with_load_time(rows: DataFrame, run_time: datetime) -> DataFrame:
     return rows.withColumn(LOAD_TIME, time_literal(run_time))
 
 
-def clean_customers(raw: DataFrame, run_time: datetime) -> DataFrame:
-    """Keep the latest record of each id, trim the names and spell out the codes. Records without an id go."""
-    latest = latest_per_key(raw.where(F.col("cst_id").isNotNull()), ["cst_id"], ["cst_create_date", "cst_key"])
+def latest_customer_records(raw: DataFrame, *within: str) -> DataFrame:
+    """The latest raw record of each id, or of each id and value of the columns `within`. Records without an id go."""
+    order = [name for name in ("cst_create_date", "cst_key") if name not in within]
+    return latest_per_key(raw.where(F.col("cst_id").isNotNull()), ["cst_id", *within], order)
+
+
+def clean_customer_values(records: DataFrame) -> DataFrame:
+    """Trim the names and spell out the codes."""
     rules = {
         "cst_firstname": F.trim("cst_firstname"),
         "cst_lastname": F.trim("cst_lastname"),
         "cst_material_status": codes.decode_marital_status(F.col("cst_material_status")),
         "cst_gndr": codes.decode_gender(F.col("cst_gndr")),
     }
-    return with_load_time(latest.withColumns(rules), run_time)
+    return records.withColumns(rules)
+
+
+def clean_customers(raw: DataFrame, run_time: datetime) -> DataFrame:
+    """Keep the latest record of each id, and clean its values."""
+    return with_load_time(clean_customer_values(latest_customer_records(raw)), run_time)
 
 
 def clean_products(raw: DataFrame, run_time: datetime) -> DataFrame:

@@ -31,6 +31,7 @@ class Layers:
         run_time: datetime = DEFAULT_RUN_TIME,
     ):
         self.run_time = run_time
+        self.silver_is_stored = silver is not None
         self.bronze: Layer = cache(bronze)
         self.silver: Layer = cache(silver or self._clean)
         self.gold = StoredStar(self.silver, snapshot) if snapshot else Star(self.silver)

@@ -16,6 +16,7 @@ from starmill.operators.lookup import Lookup
 from starmill.plans.dimensions import CUSTOMER, PRODUCT, Dimension
 from starmill.schemas import BIGINT, DATE, INT, SALES, TEXT, Layer, schema
 from starmill.session import in_parallel
+from starmill.storage.scratch import checkpoint
 
 # The columns of the clean order lines, and their names in the star.
 SALES_NAMES = {
@@ -76,6 +77,19 @@ def sum_orders(lines: DataFrame, **more: Column) -> DataFrame:
     )
 
 
+def presummed(lines: DataFrame, repeats: Sequence[Lookup], *columns: str) -> DataFrame:
+    """Lines that are to be weighed by lookups of repeated members, and of which only the measures and `columns` matter.
+
+    Few members repeat. So before a join that would shuffle, the lines of all others are summed where they lie.
+    """
+    if all(lookup.broadcast for lookup in repeats):
+        return lines
+    for lookup in repeats:
+        lines = lookup.blank_misses(lines)
+    keys = [key for lookup in repeats for key in lookup.keys]
+    return checkpoint(lines.groupBy(*keys, *columns).agg(*measure_sums()))
+
+
 def join_order(columns: Sequence[str]) -> tuple[Dimension, Dimension]:
     """The dimension to join before lines are summed by `columns`, and the one to join after."""
     return (CUSTOMER, PRODUCT) if PRODUCT.own(columns) else (PRODUCT, CUSTOMER)
@@ -129,6 +143,14 @@ class Star:
             lines = weigh(lookup.join(lines, origin=self.sales))
         return lines
 
+    def measures(self, **line_groups: Column) -> DataFrame:
+        """Rows whose measures add up to the fact's, within each value of some expressions over the lines."""
+        repeats = self.lookups((PRODUCT, CUSTOMER), ())
+        rows = summed = presummed(self.sales.withColumns(line_groups), repeats, *line_groups)
+        for lookup in repeats:
+            rows = weigh(lookup.join(rows, origin=summed))
+        return rows
+
     def lines_with(self, dimension: Dimension, *columns: str) -> DataFrame:
         """The order lines joined to one dimension, as `lines` joins them to both."""
         return weigh(self._lookup(dimension, columns).join(self.sales))
@@ -141,7 +163,10 @@ class Star:
         """
         early, late = join_order(columns)
         early_lookup, late_lookup = self.lookups((early, late), columns)
-        lines = weigh(early_lookup.join(self.sales)).withColumns(line_groups)
+        lines = self.sales.withColumns(line_groups)
+        if not early.own(columns):
+            lines = presummed(lines, [early_lookup], late.natural_key, *line_groups)
+        lines = weigh(early_lookup.join(lines))
         per_key = lines.groupBy(late.natural_key, *early.own(columns), *line_groups).agg(*measure_sums())
         joined = weigh(late_lookup.join_totals(per_key))
         return joined.groupBy(*columns, *line_groups).agg(*measure_sums())

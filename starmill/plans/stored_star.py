@@ -44,6 +44,10 @@ class StoredStar(Star):
                 lines = Lookup(described, dimension.surrogate_key).join(lines, origin=fact)
         return lines
 
+    def measures(self, **line_groups: Column) -> DataFrame:
+        """The stored fact with some expressions over its lines."""
+        return self.lines().withColumns(line_groups)
+
     def totals(self, *columns: str, **line_groups: Column) -> DataFrame:
         """The stored fact's measures, summed per key before the last dimension is joined."""
         if NOT_STORED.intersection(columns):

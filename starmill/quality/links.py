@@ -6,7 +6,7 @@ differently; `check_null_references` shows what that would change.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions import text
@@ -30,14 +30,15 @@ class Link:
         known = Lookup(self.listed.toDF(self.key).distinct(), self.key)
         return known.join(self.rows.where(F.col(self.key).isNotNull()), "left_anti")
 
-    def counts(self) -> DataFrame:
-        """One row: the null keys on either side, the orphans, and the rows that NOT IN would report."""
+    def counts(self, weight: Column | int = 1) -> DataFrame:
+        """One row: the null keys on either side, the orphans, and the rows that NOT IN would report.
+
+        Each row counts `weight` times.
+        """
         key, tested, listed = F.col("key"), F.col("tested"), F.col("listed")
-        sides = self.rows.select(F.col(self.key).alias("key"), F.lit(True).alias("is_row")).union(
-            self.listed.select("*", F.lit(False))
-        )
-        per_key = sides.groupBy(key).agg(
-            F.count_if("is_row").alias("tested"), F.count_if(~F.col("is_row")).alias("listed")
+        sides = self.rows.select(self.key, F.lit(weight), F.lit(0)).union(self.listed.select("*", F.lit(0), F.lit(1)))
+        per_key = sides.toDF("key", "tested", "listed").groupBy(key).agg(
+            F.sum(tested).alias("tested"), F.sum(listed).alias("listed")
         )
         null_list_keys = sum_or_zero(F.when(key.isNull(), listed))
         orphans = sum_or_zero(F.when(key.isNotNull() & (listed == 0), tested))

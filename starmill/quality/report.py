@@ -1,22 +1,26 @@
 """Summaries of data quality across the whole warehouse."""
 
 from collections.abc import Callable, Collection
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.amounts import sum_or_zero
-from starmill.operators.frames import small_frame, union_all
+from starmill.operators.frames import COPIES, small_frame, union_all
 from starmill.plans.dimensions import CUSTOMER, PRODUCT
 from starmill.plans.layers import Layers, Source, open_layers
 from starmill.plans.star import order_lines
-from starmill.quality import checks, integrity
+from starmill.quality import checks, integrity, links, rules
 from starmill.quality.links import LINKS
 from starmill.schemas import BIGINT, BOOLEAN, SALES, TEXT, schema
 from starmill.session import in_parallel
+from starmill.storage.scratch import checkpoint_and_measure
 
 Check = Callable[[SparkSession, Source], DataFrame]
+# The number of findings, by check and layer.
+Findings = dict[tuple[str, str], int]
 
 REPORT_SCHEMA = schema(check_name=TEXT, layer=TEXT, findings=BIGINT, passed=BOOLEAN)
 
@@ -25,8 +29,6 @@ LAYERED_CHECKS = (
     checks.check_untrimmed,
     checks.check_null_or_negative,
     checks.check_validity_order,
-    checks.check_order_dates,
-    checks.check_sales_consistency,
     checks.check_date_range,
 )
 
@@ -36,6 +38,12 @@ SINGLE_LAYER_CHECKS = {
     integrity.check_product_fanout: "gold",
 }
 
+LINE_CHECKS = {
+    checks.check_order_dates.__name__: rules.is_out_of_sequence,
+    checks.check_sales_consistency.__name__: rules.is_inconsistent_sale,
+}
+UNSOLD_PRODUCTS, UNKNOWN_PRODUCTS = links.check_unsold_products.__name__, links.check_sales_product.__name__
+
 
 class ChecksFailed(RuntimeError):
     """A check that had to pass found something."""
@@ -44,19 +52,20 @@ class ChecksFailed(RuntimeError):
 def quality_report(spark: SparkSession, source: Source) -> DataFrame:
     """The number of findings of every check in every layer that it covers, and whether it passes.
 
-    The checks run side by side, each as a query of its own that returns only its counts.
+    The checks run side by side and return only their counts. Those on order lines share four passes over them.
     """
     layers = open_layers(spark, source)
-    counters = {
-        **{check.__name__: partial(_count_per_layer, spark, layers, check) for check in LAYERED_CHECKS},
-        **{check.__name__: partial(_count_rows, spark, layers, check) for check in SINGLE_LAYER_CHECKS},
-        **{name: partial(_count_orphans, layers, name) for name in LINKS},
-        integrity.check_fact_integrity.__name__: partial(_count_facts_without_product, layers),
-    }
+    counters = [
+        partial(_count_in_raw_lines, layers),
+        partial(_count_in_clean_lines, layers),
+        *(partial(_count_per_layer, spark, layers, check) for check in LAYERED_CHECKS),
+        *(partial(_count_rows, spark, layers, check) for check in SINGLE_LAYER_CHECKS),
+        *(partial(_count_orphans, layers, name) for name in LINKS if name not in (UNSOLD_PRODUCTS, UNKNOWN_PRODUCTS)),
+    ]
+    findings = sorted(finding for counted in in_parallel(spark, counters) for finding in counted.items())
     report = [
-        {"check_name": name, "layer": layer, "findings": findings, "passed": findings == 0}
-        for name, per_layer in zip(counters, in_parallel(spark, counters.values()), strict=True)
-        for layer, findings in per_layer.items()
+        {"check_name": name, "layer": layer, "findings": count, "passed": count == 0}
+        for (name, layer), count in findings
     ]
     return small_frame(spark, report, REPORT_SCHEMA)
 
@@ -72,37 +81,78 @@ def require_passed(report: DataFrame, layers: Collection[str], tolerated: Collec
         raise ChecksFailed(f"Failed checks: {', '.join(failed)}")
 
 
-def _count_per_layer(spark: SparkSession, layers: Layers, check: Check) -> dict[str, int]:
-    return {"bronze": 0, "silver": 0} | dict(check(spark, layers).groupBy("layer").count().collect())
+def _count_per_layer(spark: SparkSession, layers: Layers, check: Check) -> Findings:
+    counts = dict(check(spark, layers).groupBy("layer").count().collect())
+    return {(check.__name__, layer): counts.get(layer, 0) for layer in ("bronze", "silver")}
 
 
-def _count_rows(spark: SparkSession, layers: Layers, check: Check) -> dict[str, int]:
-    return {SINGLE_LAYER_CHECKS[check]: check(spark, layers).count()}
+def _count_rows(spark: SparkSession, layers: Layers, check: Check) -> Findings:
+    return {(check.__name__, SINGLE_LAYER_CHECKS[check]): check(spark, layers).count()}
 
 
-def _count_orphans(layers: Layers, link: str) -> dict[str, int]:
+def _count_orphans(layers: Layers, link: str) -> Findings:
     """Counts per key, which is cheaper than listing the orphans."""
-    return {"bronze": LINKS[link](layers).counts().first()["orphans"]}
+    return {(link, "bronze"): LINKS[link](layers).counts().first()["orphans"]}
 
 
-def _count_facts_without_product(layers: Layers) -> dict[str, int]:
-    """Counts without the customers' keys and attributes, which only the listing shows."""
-    orphans = integrity.unmatched_lines(layers.gold, PRODUCT, CUSTOMER)
-    return {"gold": orphans.agg(sum_or_zero("line_count")).first()[0]}
+def _check_lines(lines: DataFrame, layer: str, *keys: str) -> tuple[DataFrame, Findings]:
+    """In one pass: the `line_count` per value of `keys`, and the findings of the checks on single lines."""
+    offenders = (F.count_if(offends()).alias(name) for name, offends in LINE_CHECKS.items())
+    counts, totals = checkpoint_and_measure(
+        lines.groupBy(*keys).agg(F.count("*").alias("line_count"), *offenders),
+        **{name: sum_or_zero(name) for name in LINE_CHECKS},
+    )
+    return counts, {(name, layer): totals[name] for name in LINE_CHECKS}
+
+
+def _count_in_raw_lines(layers: Layers) -> Findings:
+    sold, findings = _check_lines(layers.bronze(SALES), "bronze", "sls_prd_key")
+    unsold = replace(LINKS[UNSOLD_PRODUCTS](layers), listed=sold.select("sls_prd_key"))
+    unknown = replace(LINKS[UNKNOWN_PRODUCTS](layers), rows=sold)
+    return findings | {
+        (UNSOLD_PRODUCTS, "bronze"): unsold.counts().first()["orphans"],
+        (UNKNOWN_PRODUCTS, "bronze"): unknown.counts(weight=F.col("line_count")).first()["orphans"],
+    }
+
+
+def _count_in_clean_lines(layers: Layers) -> Findings:
+    """Fact rows without a product are counted without the customers' attributes, which only their listing shows."""
+    products, repeated_customers = layers.gold.lookups((PRODUCT, CUSTOMER), [PRODUCT.key_count])
+    keys = {"sls_prd_key": PRODUCT.natural_key, "sls_cust_id": CUSTOMER.natural_key}
+    lines = repeated_customers.blank_misses(layers.silver(SALES).withColumnsRenamed(keys))
+    sold, findings = _check_lines(lines, "silver", *keys.values())
+    orphans = repeated_customers.join(products.join(sold, "left_anti"), origin=sold)
+    fact_rows = orphans.agg(sum_or_zero(F.col("line_count") * F.coalesce(COPIES, F.lit(1)))).first()[0]
+    return findings | {(integrity.check_fact_integrity.__name__, "gold"): fact_rows}
 
 
 def reconcile_layers(spark: SparkSession, source: Source) -> DataFrame:
-    """Lines, orders, missing amounts, quantity and revenue in each layer, to show what cleaning and joining change."""
+    """Lines, orders, missing amounts, quantity and revenue in each layer, to show what cleaning and joining change.
+
+    Neither changes an order number. So orders are counted once, unless stored clean lines may differ from the raw.
+    """
     layers = open_layers(spark, source)
-    lines = {"bronze": order_lines(layers.bronze(SALES)), "silver": layers.gold.sales, "gold": layers.gold.lines()}
+    missing = F.isnull("sales_amount")
+    raw = order_lines(layers.bronze(SALES)).withColumn("missing", missing)
+    clean = layers.gold.sales.withColumn("missing", missing)
+    orders = _order_count(clean)
+    counted = {
+        "bronze": (raw, _order_count(raw) if layers.silver_is_stored else orders),
+        "silver": (clean, orders),
+        "gold": (layers.gold.measures(missing=missing), orders),
+    }
     return union_all(
         rows.agg(
             F.lit(layer).alias("layer"),
             sum_or_zero("line_count").alias("line_count"),
-            F.count_distinct("order_number").alias("order_count"),
-            sum_or_zero(F.when(F.col("sales_amount").isNull(), F.col("line_count"))).alias("missing_amounts"),
+            order_count.alias("order_count"),
+            sum_or_zero(F.when(F.col("missing"), F.col("line_count"))).alias("missing_amounts"),
             F.sum("quantity").alias("total_quantity"),
             F.sum("sales_amount").alias("total_sales"),
         )
-        for layer, rows in lines.items()
+        for layer, (rows, order_count) in counted.items()
     )
+
+
+def _order_count(lines: DataFrame) -> Column:
+    return F.lit(lines.agg(F.count_distinct("order_number")).first()[0]).cast(BIGINT)

@@ -12,29 +12,22 @@ from pyspark.sql import functions as F
 
 from starmill.operators.as_of import as_of_join
 from starmill.operators.components import connected_components
-from starmill.operators.cooccurrence import frequent_pairs
+from starmill.operators.cooccurrence import block_pairs, frequent_pairs
 from starmill.operators.cube import exact_cube
 from starmill.operators.lookup import Lookup
 from starmill.operators.numbering import COPIES_PER_PIECE, Numbering
 from starmill.operators.ordering import first_ranks, sort_with_repeats
 from starmill.operators.validity import rebuild_validity
 from starmill.session import BROADCAST_LIMIT_SETTING, ONE_TASK_SETTING
-from tests.support import bag, plan_of, rows_of, settings
+from tests.support import UNCOALESCED, bag, largest_share, plan_of, rows_of, settings
 
 FEW_EXAMPLES = hypothesis_settings(max_examples=10, deadline=None, database=None, derandomize=True)
-UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def nulls_first(row):
     return [(value is not None, value) for value in row]
 
 
-def largest_share(frame):
-    """The share of the rows that the fullest task produces."""
-    sizes = Counter(task for task, *_ in frame.select(F.spark_partition_id(), "*").collect())
-    return max(sizes.values()) / sizes.total()
-
-
 @FEW_EXAMPLES
 @given(
     rows=strategies.lists(
@@ -194,6 +187,13 @@ def test_a_huge_basket_is_not_paired_up(spark):
     assert bag(pairs.collect()) == bag((n, n + 1, 2) for n in range(0, 100, 2))
 
 
+def test_the_block_pairs_of_two_huge_baskets_are_made_in_many_tasks(spark):
+    blocks = spark.range(0, 120, 1, 8).selectExpr("id % 2 AS basket", "id DIV 2 AS block", "array(id) AS items")
+    with settings(spark, UNCOALESCED):
+        assert block_pairs(blocks).count() == 60 * 59
+        assert largest_share(block_pairs(blocks)) < 0.25
+
+
 def test_exact_cube_equals_the_built_in_cube(spark):
     rng = random.Random(4)
     rows = [tuple(rng.choice([None, *range(size)]) for size in (2, 3, 2, 9, 30, 6)) for _ in range(300)]

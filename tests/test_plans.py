@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from starmill.analytics import breakdowns, measures, rankings
 from starmill.jobs import loads, publish
+from starmill.operators.lookup import Lookup
 from starmill.plans import gold, silver
 from starmill.plans.dimensions import CUSTOMER
+from starmill.plans.layers import Layers, open_layers
 from starmill.quality import duplicates
-from starmill.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS
+from starmill.quality.report import quality_report, reconcile_layers
+from starmill.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, SALES
+from starmill.storage.scratch import checkpoint
 from starmill.storage.warehouse import GOLD
-from tests.support import assert_matches_sql, plan_of, settings
+from tests.support import UNCOALESCED, assert_matches_sql, largest_share, plan_of, settings
 
 EAGER_TO_SPLIT = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -93,6 +97,45 @@ def test_a_view_numbers_its_rows_only_for_readers_of_the_key(spark, warehouse, s
     assert "row_range" not in plan_of(fact.agg(F.sum("sales_amount")))
 
 
+@pytest.mark.parametrize(("lines", "repeats"), [(16_000, 1), (2, 80_000)], ids=["much sold", "much repeated"])
+def test_a_hot_member_of_the_fact_view_spreads_over_tasks(spark, warehouse, as_if_large, lines, repeats):
+    def store(extract, count, **values):
+        rows = spark.range(0, count, 1, 8).withColumns({name: F.lit(None) for name in extract.clean_schema.names})
+        warehouse.silver(extract).replace(rows.withColumns({name: F.expr(value) for name, value in values.items()}))
+
+    store(CUSTOMERS, 1, cst_id="7", cst_key="'K'")
+    store(LOCATIONS, repeats, cid="'K'")
+    store(SALES, lines, sls_ord_num="id", sls_prd_key="id", sls_cust_id="7")
+    # Eight pieces that are hashed into only eight tasks would often collide by chance.
+    unaided = {**UNCOALESCED, "spark.sql.adaptive.skewJoin.enabled": "false", "spark.sql.shuffle.partitions": "40"}
+    with settings(spark, unaided):
+        publish.declare_warehouse(warehouse)
+        fact = checkpoint(spark.table(warehouse.name(GOLD, "fact_sales")).select("order_number", "customer_key"))
+    assert fact.count() == fact.dropna().distinct().count() == lines * repeats
+    assert largest_share(fact) < 0.4
+
+
+def test_a_total_shuffles_only_the_lines_of_repeated_members(spark, larger_dir, as_if_large, monkeypatch):
+    joined, join = [], Lookup.join
+    monkeypatch.setattr(Lookup, "join", lambda lookup, rows, **how: joined.append(rows) or join(lookup, rows, **how))
+    assert_matches_sql(measures.total_sales(spark, larger_dir), larger_dir, "total_sales")
+    assert 0 < max(rows.count() for rows in joined) < silver.silver_sales(spark, larger_dir).count() / 50
+
+
+@pytest.mark.parametrize(("query", "passes"), [(measures.total_sales, 1), (quality_report, 4), (reconcile_layers, 4)])
+def test_passes_over_the_order_lines(spark, sample_dir, as_if_large, query, passes):
+    raw, read = open_layers(spark, sample_dir).bronze, spark.sparkContext.accumulator(0)
+
+    def count_lines(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    counted = raw(SALES).mapInArrow(count_lines, SALES.columns)
+    query(spark, Layers(lambda extract: counted if extract is SALES else raw(extract))).collect()
+    assert read.value == passes * raw(SALES).count()
+
+
 @pytest.mark.parametrize("table", [gold.fact_sales, silver.silver_products, duplicates.customer_record_history])
 def test_lost_shuffle_output_is_recomputed_with_the_same_result(spark, odd_dir, as_if_large, table):
     result = table(spark, odd_dir)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.amounts import sum_or_zero
-from starmill.functions.dates import month_start
+from starmill.functions.dates import date_literal, month_start
 from starmill.plans.layers import Source, open_layers
 from starmill.plans.star import sum_orders
 
@@ -84,27 +84,45 @@ def order_behavior(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def order_backlog(spark: SparkSession, source: Source) -> DataFrame:
-    """For each day on which the backlog moves: orders placed and shipped, and those open or overdue at its end.
+    """For every day from the first order to the run date: orders placed and shipped, and the backlog at its end.
 
-    An order is open from its order date until it ships, and overdue if it is still open when its due date ends.
-    Orders without a shipping date on or after their order date are left out. Each order adds one event per change,
-    not one row per day that it is open.
+    An order is open from its order date, or without one from its earliest other date, until it ships. It is overdue
+    if it is still open when its due date ends. An order without a shipping date stays open, and `unshipped_orders`
+    says how many of the open ones those are. One that shipped before it was placed counts as shipped at once. Each
+    order adds one event per change, not one row per day that it is open.
     """
-    placed, shipped, due = F.col("order_date"), F.col("shipping_date"), F.col("due_date")
-    orders = sum_orders(open_layers(spark, source).gold.sales).where(shipped >= placed)
+    layers = open_layers(spark, source)
+    day, due, never = F.col("calendar_date"), F.col("due_date"), F.isnull("shipping_date")
+    placed = F.coalesce("order_date", F.least("shipping_date", due))
+    shipped = F.when(~never, F.greatest("shipping_date", placed))
+    late = due.isNotNull() & (never | (shipped > due))
     changes = {
         "placed": placed,
         "shipped": shipped,
-        "fell_overdue": F.when(shipped > due, F.greatest(due, placed)),
-        "caught_up": F.when(shipped > due, shipped),
+        "fell_overdue": F.when(late, F.greatest(due, placed)),
+        "caught_up": F.when(late, shipped),
+        "never_shipped": F.when(never, placed),
     }
-    events = orders.withColumns(changes).unpivot([], list(changes), "event", "calendar_date").dropna()
-    days = events.groupBy("calendar_date").agg(*(F.count_if(F.col("event") == name).alias(name) for name in changes))
-    so_far = Window.orderBy("calendar_date")
+    events = sum_orders(layers.gold.sales).withColumns(changes).unpivot([], list(changes), "event", "calendar_date")
+    today = date_literal(layers.run_time.date())
+    counts = (F.count_if(F.col("event") == name).alias(name) for name in changes)
+
+    so_far = Window.orderBy(day)
+    eventful = events.where(day <= today).groupBy(day).agg(*counts).withColumns(
+        {
+            "open_orders": F.sum(F.col("placed") - F.col("shipped")).over(so_far),
+            "overdue_orders": F.sum(F.col("fell_overdue") - F.col("caught_up")).over(so_far),
+            "unshipped_orders": F.sum("never_shipped").over(so_far),
+            "quiet_until": F.coalesce(F.date_sub(F.lead(day).over(so_far), 1), today),
+        }
+    )
+    days = eventful.withColumn("days_after", F.explode(F.sequence(F.lit(0), F.datediff("quiet_until", day))))
+    is_eventful = (F.col("days_after") == 0).cast("int")
     return days.select(
-        "calendar_date",
-        F.col("placed").alias("orders_placed"),
-        F.col("shipped").alias("orders_shipped"),
-        F.sum(F.col("placed") - F.col("shipped")).over(so_far).alias("open_orders"),
-        F.sum(F.col("fell_overdue") - F.col("caught_up")).over(so_far).alias("overdue_orders"),
+        F.date_add(day, F.col("days_after")).alias("calendar_date"),
+        (F.col("placed") * is_eventful).alias("orders_placed"),
+        (F.col("shipped") * is_eventful).alias("orders_shipped"),
+        "open_orders",
+        "overdue_orders",
+        "unshipped_orders",
     )

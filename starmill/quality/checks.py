@@ -1,15 +1,14 @@
 """Checks within one table. Each returns what offends, so no rows means a pass."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmill.functions.amounts import int_divide
 from starmill.functions.dates import to_int_date
 from starmill.operators.frames import labelled, union_all
 from starmill.operators.lookup import Lookup
 from starmill.operators.ordering import sort_with_repeats
 from starmill.plans.cleaning import SALES_AMOUNTS, SALES_DATES
-from starmill.plans.layers import Source, open_layers
+from starmill.plans.layers import Layers, Source, open_layers
 from starmill.quality import rules
 from starmill.quality.layered import by_layer, in_both_layers, layered_value_counts, value_counts
 from starmill.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, PRODUCTS, SALES, TIMESTAMP, Layer
@@ -81,14 +80,25 @@ def check_impossible_dates(spark: SparkSession, source: Source) -> DataFrame:
 
 def check_order_dates(spark: SparkSession, source: Source) -> DataFrame:
     """Order lines shipped or due before they were ordered, with dates as yyyyMMdd in both layers."""
-    layers = open_layers(spark, source)
+    return _lines_with_dates(open_layers(spark, source), rules.is_out_of_sequence())
+
+
+def check_ship_before_due(spark: SparkSession, source: Source) -> DataFrame:
+    """Order lines shipped after their due date, with dates as yyyyMMdd and, once they are clean, the days late."""
+    days_late = F.datediff("sls_ship_dt", "sls_due_dt")
+    return _lines_with_dates(open_layers(spark, source), rules.is_shipped_late(), days_late=days_late)
+
+
+def _lines_with_dates(layers: Layers, offends: Column, **of_clean_dates: Column) -> DataFrame:
+    """The lines of both layers whose dates offend. Raw dates compare as numbers, whether or not they name a day."""
     line = ("sls_ord_num", "sls_prd_key", "sls_cust_id")
-    raw = layers.bronze(SALES).where(rules.is_out_of_sequence()).select(*line, *SALES_DATES)
+    blanks = dict.fromkeys(of_clean_dates, F.lit(None))
+    raw = layers.bronze(SALES).where(offends).select(*line, *SALES_DATES).withColumns(blanks)
     # A generator picks the clean lines. A filter would get its own copy of the date parsing, and the generated
     # method would then be too large for the JVM to compile.
-    dates = F.struct(*(to_int_date(F.col(name)).alias(name) for name in SALES_DATES))
-    clean = layers.silver(SALES).select(*line, F.inline(F.when(rules.is_out_of_sequence(), F.array(dates))))
-    return by_layer(raw, clean)
+    shown = {name: to_int_date(F.col(name)) for name in SALES_DATES} | of_clean_dates
+    dates = F.struct(*(value.alias(name) for name, value in shown.items()))
+    return by_layer(raw, layers.silver(SALES).select(*line, F.inline(F.when(offends, F.array(dates)))))
 
 
 def check_sales_consistency(spark: SparkSession, source: Source) -> DataFrame:
@@ -116,15 +126,18 @@ def check_order_consistency(spark: SparkSession, source: Source) -> DataFrame:
 def check_price_outliers(spark: SparkSession, source: Source, factor: int = 5) -> DataFrame:
     """Clean order lines whose price is off by more than `factor` from what the product usually sells for.
 
-    Such a line can be consistent in itself, so no repair catches it. The usual price is the mean over the product's
-    other lines, which keeps an outlier from hiding itself. Only positive prices count.
+    Such a line can be consistent in itself, so no repair catches it. The usual price is the lower median of the
+    product's positive prices, which a few outliers do not move. It is taken from the counts per product and price.
     """
     price, usual = F.col("sls_price"), F.col("usual_price")
     lines = open_layers(spark, source).silver(SALES).where(price > 0)
-    products = lines.groupBy("sls_prd_key").agg(F.sum(price).alias("price_sum"), F.count("*").alias("lines"))
-    compared = Lookup(products, "sls_prd_key").join(lines, "inner")
+    product = Window.partitionBy("sls_prd_key")
+    reaches_half = 2 * F.sum("count").over(product.orderBy(price)) >= F.sum("count").over(product)
+    prices = lines.groupBy("sls_prd_key", price).count().withColumn("reaches_half", reaches_half)
+    medians = prices.where("reaches_half").groupBy("sls_prd_key").agg(F.min(price).alias("usual_price"))
     return (
-        compared.withColumn("usual_price", int_divide(F.col("price_sum") - price, F.col("lines") - 1))
+        Lookup(medians, "sls_prd_key")
+        .join(lines, "inner")
         .where((price > factor * usual) | (factor * price < usual))
         .select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_quantity", price, usual)
     )

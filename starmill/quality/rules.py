@@ -38,6 +38,11 @@ def is_out_of_sequence() -> Column:
     return (F.col("sls_ship_dt") < F.col("sls_order_dt")) | (F.col("sls_due_dt") < F.col("sls_order_dt"))
 
 
+def is_shipped_late() -> Column:
+    """The order line was shipped after its due date. A missing date passes."""
+    return F.col("sls_ship_dt") > F.col("sls_due_dt")
+
+
 def is_inconsistent_sale() -> Column:
     """The order line lacks a positive quantity, a positive price, or an amount that equals their product."""
     quantity, price = F.col("sls_quantity"), F.col("sls_price")

@@ -1,4 +1,4 @@
--- Clean lines whose positive price is over five times, or under a fifth of, the mean of the product's other lines.
+-- Clean lines whose positive price is over five times, or under a fifth of, the lower median of the product's.
 SELECT * FROM (
     SELECT
         sls_ord_num,
@@ -6,7 +6,7 @@ SELECT * FROM (
         sls_order_dt,
         sls_quantity,
         sls_price,
-        ((sum(sls_price) OVER product - sls_price) // nullif(count(*) OVER product - 1, 0))::BIGINT AS usual_price
+        quantile_disc(sls_price, 0.5) OVER product AS usual_price
     FROM silver_sales
     WHERE sls_price > 0 AND sls_prd_key IS NOT NULL
     WINDOW product AS (PARTITION BY sls_prd_key)

@@ -8,14 +8,14 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.jobs import catalog, exports, loads, publish, snapshot
+from starmill.jobs import catalog, exports, lineage, loads, publish, snapshot, trusted
 from starmill.jobs.steps import LoadFailed
 from starmill.plans.layers import Layers, open_layers
 from starmill.quality.report import ChecksFailed, quality_report, require_passed
 from starmill.reports import MERGES, REPORTS, STREAMS
 from starmill.session import build_session
 from starmill.sources.delivery import open_delivery
-from starmill.storage.dataset import superseded
+from starmill.storage.dataset import SegmentMissing
 from starmill.storage.warehouse import LAYERS, NotLoaded, Warehouse
 from starmill.streaming.runner import StreamJob
 
@@ -50,7 +50,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("starmill").setLevel(logging.INFO)
     try:
         options.run(build_session(), options)
-    except (LoadFailed, NotLoaded, ChecksFailed) as failure:
+    except (LoadFailed, NotLoaded, ChecksFailed, SegmentMissing) as failure:
         logger.error("%s", failure)
         return 1
     return 0
@@ -91,6 +91,21 @@ def _check(spark: SparkSession, options: Namespace) -> None:
     require_passed(report, options.layers, options.tolerate)
 
 
+def _trust(spark: SparkSession, options: Namespace) -> None:
+    """Quarantine the clean order lines that fail a check and publish the rest; fail if they are held back."""
+    warehouse = _loaded_warehouse(spark, options)
+    published = trusted.trusted_sales(warehouse).current()
+    lines = trusted.publish_trusted_sales(spark, warehouse.layers(options.run_time), warehouse, options.limit)
+    _deliver(lines.groupBy("status", "reasons").count(), options)
+    if trusted.trusted_sales(warehouse).current() == published:
+        raise ChecksFailed("Too many lines fail a check, so the trusted sales were not replaced")
+
+
+def _lineage(spark: SparkSession, options: Namespace) -> None:
+    """Trace the raw rows to their files and lines."""
+    _deliver(lineage.trace_rows(_loaded_warehouse(spark, options)).where(options.where), options)
+
+
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Show or export a table, check, profile or report."""
     _deliver(REPORTS[options.name](spark, _layers(spark, options), **options.parameters), options)
@@ -117,7 +132,7 @@ def _superseded(spark: SparkSession, options: Namespace) -> None:
     elif options.job:
         folders = StreamJob(spark, options.job).superseded()
     else:
-        folders = superseded(spark, [options.export])
+        folders = exports.superseded_exports(spark, options.export)
     for folder in folders:
         print(folder)
 
@@ -140,7 +155,7 @@ def _layers(spark: SparkSession, options: Namespace) -> Layers:
 
 def _deliver(rows: DataFrame, options: Namespace) -> None:
     if options.output:
-        print(*EXPORTERS[options.format](rows, options.output).locations())
+        print(EXPORTERS[options.format](rows, options.output))
     else:
         rows.show(options.rows, truncate=False)
 
@@ -192,6 +207,12 @@ def _parser() -> ArgumentParser:
     check.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS, help="layers whose checks must pass")
     check.add_argument("--tolerate", nargs="+", default=[], metavar="CHECK", help="checks that may fail")
 
+    trust = command("trust", _trust, _warehouse_options, _result_options)
+    trust.add_argument("--limit", type=float, default=trusted.DEFAULT_LIMIT, help="largest share of failing lines")
+
+    trace = command("lineage", _lineage, _warehouse_options, _result_options)
+    trace.add_argument("--where", default="true", help="SQL condition on the rows to show")
+
     report = command("report", _report, _source_options, _result_options)
     report.add_argument("name", choices=REPORTS, metavar="name", help="see the list command")
     report.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the report")

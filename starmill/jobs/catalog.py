@@ -6,10 +6,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmill.jobs.history import customer_versions
 from starmill.jobs.loads import import_extracts, quarantine, refresh_silver
-from starmill.jobs.merges import customer_keys
-from starmill.jobs.publish import declare_warehouse, publish_views
+from starmill.jobs.merges import stable_keys
+from starmill.jobs.publish import declare_warehouse, publish_mart_views, publish_views
+from starmill.jobs.restatement import monthly_revenue
+from starmill.jobs.stable_star import DIMENSIONS, stable_dimension, stable_fact
 from starmill.jobs.steps import load_log
+from starmill.jobs.trusted import sales_quarantine, trusted_sales
 from starmill.operators.frames import small_frame
 from starmill.plans.layers import DEFAULT_RUN_TIME
 from starmill.plans.stored_star import STAR_SCHEMAS
@@ -24,11 +28,13 @@ COLUMNS_SCHEMA = schema(
 
 
 def attach_warehouse(warehouse: Warehouse) -> None:
-    """Bring a stored warehouse into the session's catalog: its layers, and any snapshots and control tables it has."""
+    """Bring a stored warehouse into the session's catalog: its layers, its marts and whichever other tables it has."""
     declare_warehouse(warehouse)
+    publish_mart_views(warehouse)
     optional = [
-        load_log(warehouse),
-        customer_keys(warehouse),
+        *(table(warehouse) for table in (load_log, stable_fact, customer_versions, monthly_revenue)),
+        *(table(warehouse) for table in (trusted_sales, sales_quarantine)),
+        *(table(warehouse, dimension) for table in (stable_keys, stable_dimension) for dimension in DIMENSIONS),
         *(quarantine(warehouse, extract) for extract in EXTRACTS),
         *(warehouse.snapshot(view) for view in STAR_SCHEMAS),
     ]

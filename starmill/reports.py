@@ -7,7 +7,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from starmill.analytics import breakdowns, customers, dashboard, measures, products, rankings, trends
-from starmill.jobs import merges
+from starmill.jobs import history, merges, restatement, stable_star
 from starmill.models import clusters, forecast, repeat_purchase
 from starmill.plans import gold, silver
 from starmill.quality import checks, duplicates, integrity, links, profiles, report
@@ -37,5 +37,5 @@ ANALYTICS = _entry_points(measures, breakdowns, rankings, trends, customers, pro
 MODELS = _entry_points(clusters, forecast, repeat_purchase)
 REPORTS = {**TABLES, **QUALITY, **ANALYTICS, **MODELS}
 
-MERGES = _entry_points(merges)
+MERGES = _entry_points(merges, history, restatement, stable_star)
 STREAMS = _entry_points(ingest, customer_streams, sales_streams)

@@ -2,15 +2,17 @@
 
 from datetime import date
 
+import duckdb
 import pytest
+from pyspark.errors import PySparkException
 
 from starmill.analytics.breakdowns import revenue_by_category
 from starmill.analytics.measures import total_sales
-from starmill.jobs import catalog, exports, loads, publish, snapshot
+from starmill.jobs import catalog, exports, loads, marts, merges, publish, snapshot
 from starmill.plain_sql import plain_sql
 from starmill.plans.star import FACT_SCHEMA
 from starmill.schemas import CATEGORIES, CUSTOMERS, EXTRACTS, SALES
-from starmill.storage.warehouse import GOLD
+from starmill.storage.warehouse import GOLD, MARTS
 from tests.support import assert_matches_sql, bag, fetch, plan_of
 
 VIEWS = ("dim_customers", "dim_products", "fact_sales")
@@ -54,6 +56,22 @@ def test_columns_come_from_the_catalog_and_replace_an_older_schema(spark, wareho
     assert dict(one_name.collect()) == {"bronze": 4, "silver": 5}
 
 
+def test_a_merge_and_a_snapshot_change_no_object_or_column_of_the_layers(spark, warehouse, sample_dir):
+    declared = bag(catalog.catalog_columns(spark, sample_dir, warehouse).collect())
+    merges.merge_sales_orders(spark, sample_dir, warehouse)
+    snapshot.store_star(warehouse)
+    assert len(warehouse.silver(SALES).locations()) > 1
+    assert bag(catalog.list_columns(warehouse).collect()) == declared
+
+
+def test_marts_are_views_apart_from_the_layers_and_follow_a_reload(spark, warehouse, sample_dir, odd_dir):
+    assert_matches_sql(marts.publish_marts(spark, sample_dir, warehouse), sample_dir, "published_marts")
+    assert catalog.list_columns(warehouse).select("layer", "table_name").distinct().count() == 15
+    loads.load_silver(spark, odd_dir, warehouse)
+    for view in marts.LINKS:
+        assert_matches_sql(spark.table(warehouse.name(MARTS, view)), odd_dir, view)
+
+
 def test_a_managed_table_of_the_same_name_is_never_dropped(spark, warehouse):
     name = warehouse.silver(SALES).name
     spark.range(3).write.saveAsTable(name)
@@ -86,13 +104,26 @@ def test_an_export_replaces_the_one_before(spark, sample_dir, odd_dir, empty_dir
             assert_matches_sql(export(spark, folder, str(tmp_path / export.__name__)), folder, export.__name__)
 
 
+@pytest.mark.parametrize(("export", "suffix"), [(exports.export_csv, "csv"), (exports.export_parquet, "parquet")])
+def test_one_fixed_path_holds_just_the_last_complete_export(spark, tmp_path, export, suffix):
+    export(spark.range(5), str(tmp_path))
+    export(spark.range(7, 9, 1, 2), str(tmp_path))
+    with pytest.raises(PySparkException):
+        export(spark.range(9).selectExpr("if(id = 8, raise_error('broken'), id) AS id"), str(tmp_path))
+
+    assert sorted(duckdb.sql(f"FROM '{tmp_path}/current/*.{suffix}'").fetchall()) == [(7,), (8,)]
+    assert spark.read.load(str(tmp_path), suffix, recursiveFileLookup=True, header=True).count() == 2
+    assert not any(path.endswith("current") for path in exports.superseded_exports(spark, str(tmp_path)))
+
+
 def test_awkward_text_survives_a_csv_export(spark, tmp_path):
     # Made up to exercise every character that means something in CSV.
     texts = [None, "", " ", " a ", ",", '"', '""', '"a"', 'a""', "\\", '\\"', "a\\"]
     texts += ["\n", "\r", "a\r\nb", "#", "\t", "\0", "null"]
     rows = [(text, text) for text in texts]
-    export = exports.export_csv(spark.createDataFrame(rows, "first string, last string"), str(tmp_path))
-    assert bag(export.read().collect()) == bag(rows)
+    frame = spark.createDataFrame(rows, "first string, last string")
+    path = exports.export_csv(frame, str(tmp_path))
+    assert bag(spark.read.load(path, "csv", frame.schema, **exports.CSV_OPTIONS).collect()) == bag(rows)
 
 
 def test_csv_files_have_a_header_iso_dates_and_null_words(spark, tmp_path):

@@ -57,7 +57,7 @@ def test_sql_reaches_views_snapshots_and_the_load_log(run, loaded, odd_dir):
         return run("sql", query.format(prefix=options[3]), *options)
 
     assert main(["snapshot", *warehouse_options(loaded)]) == 0
-    assert_matches_sql(sql("SELECT * FROM {prefix}gold.dim_products_snapshot"), odd_dir, "dim_products")
+    assert_matches_sql(sql("SELECT * FROM {prefix}snapshots.dim_products"), odd_dir, "dim_products")
     total = sql("SELECT sum(sales_amount) AS total_sales FROM {prefix}gold.fact_sales")
     assert_matches_sql(total, odd_dir, "total_sales")
     assert rows_of(sql("SELECT status, count(*) AS steps FROM {prefix}control.load_log GROUP BY 1")) == [("loaded", 12)]
@@ -73,6 +73,19 @@ def test_checks_decide_the_exit_status(loaded, empty_dir):
     assert main(["check", *warehouse_options(loaded), "--layers", "gold"]) == 1
 
 
+def test_held_sales_decide_the_exit_status(loaded):
+    assert main(["trust", *warehouse_options(loaded)]) == 1
+    assert main(["trust", *warehouse_options(loaded), "--limit", "1"]) == 0
+
+
+def test_a_raw_row_is_traced_to_its_line(run, tmp_path):
+    lines = [("a", "cust_info.csv", 1, "header"), ("a", "cust_info.csv", 2, "07,K,,,,,")]
+    delivery = write_delivery(tmp_path / "delivery", lines)
+    assert main(["load", *warehouse_options(tmp_path / "root"), "--delivery", delivery]) == 1
+    traced = run("lineage", *warehouse_options(tmp_path / "root"), "--where", "row_values LIKE '7,%'")
+    assert rows_of(traced) == [("crm_cust_info", "a", "cust_info.csv", 2, "7,K,,,,,", True)]
+
+
 def test_a_mistyped_warehouse_does_not_pass_its_checks(spark, tmp_path):
     assert main(["check", *warehouse_options(tmp_path / "nowhere")]) == 1
 
@@ -108,4 +121,4 @@ def test_a_new_export_supersedes_the_one_before(run, odd_dir, tmp_path, capsys):
         assert_matches_sql(run("report", name, "--extracts", odd_dir, "--run-time", "2025-01-01"), odd_dir, name)
     assert main(["superseded", "--export", str(tmp_path / "export")]) == 0
     (earlier,) = capsys.readouterr().out.splitlines()
-    assert "/export/v000001-" in earlier
+    assert "/export/_earlier-" in earlier

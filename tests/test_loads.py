@@ -1,17 +1,23 @@
 """Full loads, from delivered files to published views. The corrupt lines are made up for the tests."""
 
+import time
+import uuid
 from datetime import date, datetime
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
-from starmill.jobs import loads
+from starmill.jobs import lineage, loads
 from starmill.jobs.steps import LoadFailed, load_log
+from starmill.operators.frames import union_all
 from starmill.plain_sql import plain_sql
 from starmill.plans.layers import Layers, open_layers
 from starmill.schemas import CUSTOMERS, EXTRACTS, LOAD_TIME, PRODUCTS, SALES
-from starmill.sources.delivery import FILE_NAMES, LINES_SCHEMA, open_delivery
+from starmill.sources.delivery import FILE_NAMES, LINES_SCHEMA, Delivery, open_delivery
 from starmill.sources.parsing import parse_lines
+from starmill.storage.scratch import shared_folder
 from tests.support import assert_matches_sql, bag, fetch, rows_of, settings, write_delivery, write_tables
 
 PRODUCT_LINES = {
@@ -59,9 +65,54 @@ def test_fields_bind_unmodified(spark):
 
 def test_lines_of_split_files_are_numbered_from_their_start(spark, odd_lines, tmp_path):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}):
-        delivery = open_delivery(spark, write_delivery(tmp_path / "the drop", odd_lines))
-    assert bag(delivery.lines.collect()) == bag(line for line in odd_lines if line[1] in FILE_NAMES)
-    assert delivery.file_names == set(FILE_NAMES)
+        delivery = open_delivery(spark, write_delivery(tmp_path / "the drop [1]", odd_lines))
+        extracts = [delivery.lines_of(extract) for extract in EXTRACTS]
+    assert bag(union_all(extracts).collect()) == bag(line for line in odd_lines if line[1] in FILE_NAMES)
+
+
+def test_files_load_from_every_folder_and_no_copy_of_them_is_stored(spark, tmp_path):
+    folders = ["", "day1", "_late", ".hidden/deep/er", "day2/_retry", "_part=1"]
+    marker = uuid.uuid4().hex
+    texts = ["header", *(f"{marker}{number},P,1,,,,,," for number in range(3000))]
+    source = write_delivery(tmp_path, [(at, SALES.file_name, *line) for at in folders for line in enumerate(texts, 1)])
+
+    scratch = Path(urlsplit(shared_folder(spark)).path)
+    before = set(scratch.iterdir())
+    lines = open_delivery(spark, source).lines_of(SALES)
+    assert dict(lines.groupBy("folder").count().collect()) == dict.fromkeys(folders, len(texts))
+    assert sum(file.stat().st_size for new in set(scratch.iterdir()) - before for file in new.rglob("*")) < 20_000
+    assert loads.bronze_sales_rows(spark, source).count() == 3000 * len(folders)
+
+
+def test_a_missing_folder_is_a_logged_failure(spark, warehouse, tmp_path):
+    log = loads.load_bronze(spark, str(tmp_path / "nowhere"), warehouse)
+    assert [row.status for row in log.collect()] == ["failed", *["skipped"] * 5]
+    failure = load_log(warehouse).read().where("status = 'failed'").first()
+    assert failure.error_code == "MissingSource" and "nowhere does not exist" in failure.error
+
+
+def test_the_logged_seconds_include_opening_the_files(spark, warehouse):
+    def slow_lines(file_name):
+        if file_name == CUSTOMERS.file_name:
+            time.sleep(2)
+            return spark.createDataFrame([], LINES_SCHEMA)
+
+    first, *_ = loads.refresh_bronze(warehouse, Delivery(slow_lines), datetime(2025, 1, 1)).steps
+    assert first.status == "loaded" and first.seconds > 1.9
+
+
+def test_origins_are_replaced_with_the_rows_and_need_no_delivery(spark, warehouse, sample_dir, odd_dir):
+    assert_matches_sql(lineage.bronze_row_lineage(spark, sample_dir, warehouse), sample_dir, "traced_rows")
+    loads.load_bronze(spark, odd_dir, warehouse)
+    assert_matches_sql(lineage.trace_rows(warehouse), odd_dir, "traced_rows")
+
+
+def test_the_first_copy_of_the_latest_record_reaches_the_clean_layer(spark, tmp_path):
+    old, new = "1,K,A,B,S,F,2020-01-01", "1,K,A,B,M,F,2021-01-01"
+    lines = [("a", 2, old), ("a", 3, ",K,,,,,"), ("a", 10, new), ("a", 9, new), ("b", 2, new), ("b", 3, "broken")]
+    folder = write_tables(tmp_path, source_file_lines=[(at, CUSTOMERS.file_name, *line) for at, *line in lines])
+    traced = lineage.bronze_row_lineage(spark, folder).select("folder", "line_no", "row_values", "reaches_silver")
+    assert bag(traced.collect()) == bag((*line, line[:2] == ("a", 9)) for line in lines[:-1])
 
 
 @pytest.mark.parametrize("query", [loads.bronze_sales_rows, loads.bronze_rejected_lines])

@@ -136,11 +136,12 @@ def document_shards(spark: SparkSession, corpus: str, folder: str | None = None)
     The curve runs through language, source and length. Within one of its cells, equal texts lie side by side.
     """
     docs, checksum = corpus_table(spark, corpus, "documents"), F.crc32(text_of())
+    size = F.octet_length(text_of()).cast("long") + BYTES_PER_ROW
     table = ShardedTable(spark, folder or new_folder(spark, "shards"))
-    table.write(assign_shards(docs, SHARD_DIMENSIONS, SHARDS, [checksum, F.col("doc_id")]), SHARD_DIMENSIONS)
+    table.write(assign_shards(docs, SHARD_DIMENSIONS, SHARDS, [checksum, F.col("doc_id")], size), SHARD_DIMENSIONS)
     return table.read().select(
         "doc_id",
-        (F.octet_length(text_of()).cast("long") + BYTES_PER_ROW).alias("size"),
+        size.alias("size"),
         checksum.alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",

@@ -11,12 +11,15 @@ from starmill.operators.numbering import Ranges
 from starmill.session import shuffle_partitions
 
 
-def sort_into_runs(rows: DataFrame, outline: DataFrame, order: Sequence[str], weight: Column) -> DataFrame:
+def sort_into_runs(
+    rows: DataFrame, outline: DataFrame, order: Sequence[str], weight: Column, load: Column | None = None
+) -> DataFrame:
     """Sort by the columns `order`, and add `before`, the total `weight` of all earlier rows, and `run`.
 
-    Runs are consecutive stretches of about equal weight, one per partition. `outline` is a stored table of the same
-    rows that need have only `order` and `weight`. The order is cut into ranges there, and their totals, 65,536 at most,
-    are all that is collected. `rows` is read and shuffled once. Rows that tie in all of `order` share a run.
+    Runs are consecutive stretches of about equal `load`, by default the weight, one per partition. `outline` is a
+    stored table of the same rows that need have only what the order, weight and load use. The order is cut into ranges
+    there, and their totals, 65,536 at most, are all that is collected. `rows` is read and shuffled once. Rows that tie
+    in all of `order` share a run.
     """
     spark = rows.sparkSession
     runs = shuffle_partitions(spark)
@@ -25,11 +28,12 @@ def sort_into_runs(rows: DataFrame, outline: DataFrame, order: Sequence[str], we
     def ranged(frame: DataFrame) -> DataFrame:
         return spark.sql(ranges.assign("{rows}"), rows=frame, outline=outline)
 
-    totals = ranged(outline).groupBy("row_range").agg(F.sum(weight).alias("weight")).toArrow()
-    weights = np.zeros(ranges.count, np.int64)
-    weights[totals["row_range"].to_numpy()] = totals["weight"].to_numpy()
-    starts = np.concatenate([[0], np.cumsum(weights)])
-    run_of_range = starts[:-1] // (starts[-1] // runs + 1)
+    totals = ranged(outline).groupBy("row_range").agg(F.sum(weight), F.sum(weight if load is None else load))
+    sums = np.zeros((2, ranges.count + 1), np.int64)
+    for row_range, *total in totals.collect():
+        sums[:, row_range + 1] = total
+    starts, loads = sums.cumsum(axis=1)
+    run_of_range = loads[:-1] // (loads[-1] // runs + 1)
     run_starts = starts[np.searchsorted(run_of_range, np.arange(runs))]
 
     dealt = ranged(rows).withColumn("run", long_array(run_of_range)[F.col("row_range")].cast("int")).drop("row_range")

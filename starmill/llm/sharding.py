@@ -24,27 +24,35 @@ ADDED_COLUMNS = ("curve", "shard", "slot")
 
 
 def assign_shards(
-    rows: DataFrame, dimensions: Sequence[str], shards: int, ties: Sequence[Column], bits: int = 8
+    rows: DataFrame,
+    dimensions: Sequence[str],
+    shards: int,
+    ties: Sequence[Column],
+    size: Column | int = 1,
+    bits: int = 8,
 ) -> DataFrame:
     """Every row, repeats included, in curve order with its `curve` position, `shard` and `slot`, both from 0.
 
     Shards differ by at most one row, so some are empty if there are fewer rows. `dimensions` may have any sortable
     type; each is cut into 2 ** `bits` cells at its exact quantiles, with null lowest. `ties` orders the rows of one
     cell, and lets a crowded cell spread over many tasks. Rows that are equal in these too take their slots in any
-    order. Columns with the names of the added ones are replaced.
+    order. Columns with the names of the added ones are replaced. A row's `size`, which must not be null, only evens
+    out the tasks and files where large rows lie together.
     """
     axes = [f"axis_{number}" for number in range(len(dimensions))]
     keyed = rows.select(
         F.struct("*").alias("row"),
+        F.lit(size).alias("size"),
         F.struct(*(tie.alias(f"tie_{number}") for number, tie in enumerate(ties))).alias("ties"),
         *(F.struct(F.col(name).alias("value")).alias(axis) for name, axis in zip(dimensions, axes, strict=True)),
     )
-    outline, size = checkpoint_and_measure(keyed.drop("row"), rows=F.count("*"))
-    count = max(size["rows"], 1)
+    outline, measured = checkpoint_and_measure(keyed.drop("row"), rows=F.count("*"))
+    count = max(measured["rows"], 1)
     borders = _quantiles(outline, axes, count, 1 << bits)
 
     placed_outline = checkpoint(_on_curve(outline, borders, axes, bits))
-    ordered = sort_into_runs(_on_curve(keyed, borders, axes, bits), placed_outline, ["curve", "ties"], F.lit(1))
+    on_curve = _on_curve(keyed, borders, axes, bits)
+    ordered = sort_into_runs(on_curve, placed_outline, ["curve", "ties"], F.lit(1), load=F.col("size"))
     shard = int_divide(F.col("before") * shards, F.lit(count))
     slot = F.col("before") - int_divide(shard * count + shards - 1, F.lit(shards))
     placed = ordered.withColumn("row", F.col("row").dropFields(*ADDED_COLUMNS))
@@ -111,7 +119,7 @@ def _quantiles(outline: DataFrame, axes: Sequence[str], count: int, cells: int)
     one_axis_each = outline.select(F.explode(F.sequence(F.lit(0), F.lit(len(axes) - 1))).alias("number"), *axes)
     own = [F.when(F.col("number") == number, F.col(axis)).alias(axis) for number, axis in enumerate(axes)]
     values = checkpoint(one_axis_each.groupBy("number", *own).count())
-    ranked = sort_into_runs(values, values, ["number", *axes], F.col("count"))
+    ranked = sort_into_runs(values, values, ["number", *axes], F.col("count"), load=F.lit(1))
 
     rank = F.col("before") - F.col("number").cast("long") * count
     begun = [int_divide(rows * cells + count - 1, F.lit(count)) for rows in (rank, rank + F.col("count"))]

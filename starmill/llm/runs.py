@@ -23,12 +23,16 @@ def sort_into_runs(
     """
     spark = rows.sparkSession
     runs = shuffle_partitions(spark)
-    ranges = Ranges("{outline}", order, runs, outline.count())
+    load = weight if load is None else load
+    # A row's chance of starting a range follows its load, so that heavy rows get short ranges.
+    ranges = Ranges("{bounds}", order, runs, known_rows=1)
+    load_per_range = (outline.agg(F.sum(load)).first()[0] or 0) // ranges.count + 1
+    bounds = outline.where(F.pmod(F.xxhash64(*order), F.lit(load_per_range)) < load)
 
     def ranged(frame: DataFrame) -> DataFrame:
-        return spark.sql(ranges.assign("{rows}"), rows=frame, outline=outline)
+        return spark.sql(ranges.assign("{rows}"), rows=frame, bounds=bounds)
 
-    totals = ranged(outline).groupBy("row_range").agg(F.sum(weight), F.sum(weight if load is None else load))
+    totals = ranged(outline).groupBy("row_range").agg(F.sum(weight), F.sum(load))
     sums = np.zeros((2, ranges.count + 1), np.int64)
     for row_range, *total in totals.collect():
         sums[:, row_range + 1] = total

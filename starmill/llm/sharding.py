@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from starmill.functions.amounts import int_divide
 from starmill.llm.hilbert import hilbert_index
 from starmill.llm.runs import sort_into_runs
-from starmill.llm.tasks import ship_library
+from starmill.llm.tasks import prepare_executors
 from starmill.storage.scratch import checkpoint, checkpoint_and_measure
 
 ADDED_COLUMNS = ("curve", "shard", "slot")
@@ -129,7 +129,7 @@ def _quantiles(outline: DataFrame, axes: Sequence[str], count: int, cells: int)
 
 def _on_curve(rows: DataFrame, borders: DataFrame, axes: Sequence[str], bits: int) -> DataFrame:
     """Replaces the axes by `curve`."""
-    ship_library(rows.sparkSession)
+    prepare_executors(rows.sparkSession)
 
     @F.arrow_udf("long")
     def position(cells: pa.Array) -> pa.Array:

@@ -2,6 +2,7 @@
 
 import io
 import sys
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -17,28 +18,32 @@ from starmill.storage.files import Folder
 from starmill.storage.scratch import new_folder
 
 LIBRARY_ARCHIVE = "starmill-library.zip"
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8000000"
 TUPLES_AT_ONCE = 256
 
 Batches = Iterator[pa.RecordBatch]
 
+_shipping = threading.Lock()
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this library to the executors, once per application, so that it need not be installed there."""
-    if any(path.endswith(LIBRARY_ARCHIVE) for path in spark.sparkContext.listFiles):
-        return
-    package, content = Path(starmill.__file__).parent, io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder = Folder(spark, new_folder(spark, "library"))
-    folder.create(LIBRARY_ARCHIVE, content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.path}/{LIBRARY_ARCHIVE}")
+
+def prepare_executors(spark: SparkSession) -> None:
+    """Send this library to the executors, once per application, so that it need not be installed there.
+
+    Unless the session says otherwise, also keep Arrow batches small: each is held in the JVM and in Python at once.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    with _shipping:
+        if not any(path.endswith(LIBRARY_ARCHIVE) for path in spark.sparkContext.listFiles):
+            folder = Folder(spark, new_folder(spark, "library"))
+            folder.create(LIBRARY_ARCHIVE, _zipped_library())
+            spark.sparkContext.addPyFile(f"{folder.path}/{LIBRARY_ARCHIVE}")
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: pa.Schema) -> DataFrame:
     """Turn the batches of each partition into batches of `schema`."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, from_arrow_schema(schema))
+    prepare_executors(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: _then_release(function(batches)), from_arrow_schema(schema))
 
 
 def to_tuples(batches: Batches) -> Iterator[tuple]:
@@ -62,12 +67,13 @@ def from_tuples(rows: Iterable[tuple], schema: pa.Schema) -> Batches:
 
 def per_text(spark: SparkSession, text: Column, function: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """One value per text, from a `function` of many texts. It is broadcast, with any model that it belongs to."""
-    ship_library(spark)
+    prepare_executors(spark)
     shared = spark.sparkContext.broadcast(function)
 
     @F.arrow_udf(returns)
-    def of_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value(texts[part]) for part in slices(texts)])
+    def of_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        parts = ([shared.value(texts[part]) for part in slices(texts)] for texts in batches)
+        return _then_release(map(pa.concat_arrays, parts))
 
     # Unmarked, the call would be copied into every filter on its result, and so run twice.
     return of_texts.asNondeterministic()(text)
@@ -76,3 +82,17 @@ def per_text(spark: SparkSession, text: Column, function: Callable[[pa.Array], p
 def long_array(values: Iterable[int]) -> Column:
     """A constant array, sent to the JVM in one call however long it is."""
     return F.from_json(F.lit(f"[{','.join(map(str, values))}]"), "array<bigint>")
+
+
+def _zipped_library() -> bytes:
+    package, content = Path(starmill.__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    return content.getvalue()
+
+
+def _then_release(results: Iterator) -> Iterator:
+    """A Python worker outlives its task, and would keep the memory that Arrow has freed while it waits for the next."""
+    yield from results
+    pa.default_memory_pool().release_unused()

@@ -1,9 +1,11 @@
-"""Every query has its columns, and a defined result, on tables without rows and on tables of nulls."""
+"""What holds for all queries: defined results on empty tables and on nulls, recovery, and the command line."""
 
 import pytest
 
 from starmill.llm import queries
-from tests.support import rows_of
+from starmill.llm.__main__ import main
+from tests.llm.corpora import ODD_PAGES
+from tests.support import bag, rows_of
 
 EMPTY_DIGEST = "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855"
 SCORES = "doc_id:bigint,held_out:boolean,score:double,predicted:int"
@@ -49,3 +51,23 @@ def test_empty_tables_give_no_rows(spark, empty_corpus, query):
 @pytest.mark.parametrize("query", CASES)
 def test_rows_of_nulls(spark, null_corpus, query):
     assert sorted(rows_of(query(spark, null_corpus))) == CASES[query][1]
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    "query", [queries.nearest_embeddings, queries.simhash_groups, queries.archived_pages, queries.packed_pieces]
+)
+def test_lost_shuffle_output_is_recomputed_with_the_same_result(spark, odd_corpus, query):
+    result = query(spark, odd_corpus)
+    undisturbed = bag(result.collect())
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty(), "nothing may live only on an executor"
+    assert bag(result.collect()) == undisturbed
+
+
+def test_the_command_line_stores_the_result_and_the_files(spark, odd_corpus, tmp_path):
+    output, archive = str(tmp_path / "result"), tmp_path / "archive"
+    main(["archived_pages", "--corpus", odd_corpus, "--output", output, "--folder", str(archive)])
+    assert spark.read.parquet(output).count() == len(ODD_PAGES)
+    assert any(archive.glob("records/*.warc.gz"))

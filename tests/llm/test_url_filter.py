@@ -80,8 +80,8 @@ def test_unruled_urls_follow_those_that_they_resemble(spark):
     sites = ["good.test/library/essay", "bad.test/casino/bonus"]
     urls = [f"https://{site}/{number}" for site in sites for number in range(100)]
     asked = ["https://new.example/casino-bonus", "https://new.example/essay-library", "https://good.test/casino/bonus"]
-    pages = frame(spark, "pages", list(enumerate(urls + asked)))
-    judged = judge_urls(pages, rules, learn_from_rules(pages, rules)).collect()[-3:]
+    model = learn_from_rules(frame(spark, "pages", list(enumerate(urls))), rules)
+    judged = judge_urls(frame(spark, "pages", list(enumerate(asked))), rules, model).collect()
     assert [(row.rule, row.verdict) for row in judged] == [(None, BLOCK), (None, ALLOW), ("good.test/", ALLOW)]
 
 
@@ -89,3 +89,4 @@ def test_every_odd_page_gets_a_verdict(spark, odd_corpus):
     rows = url_verdicts(spark, odd_corpus).collect()
     assert bag(row[:1] for row in rows) == bag(row[:1] for row in ODD_PAGES)
     assert all(row.verdict == (BLOCK if row.block_chance > 0.5 else ALLOW) for row in rows if row.rule is None)
+    assert judged[-1].block_chance > 0.5, "the rule must have overruled the model"

@@ -43,6 +43,17 @@ def nearest_centroids(points: np.ndarray, centroids: np.ndarray, count: int) ->
     return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
+def boundary_ratio(points: np.ndarray, centroids: np.ndarray, replicas: int, share: float) -> float:
+    """The ratio, at least 1, at which `assign_lists` adds about `share` replicas for each distinct point.
+
+    No fixed ratio would do: the more dimensions there are, the more centroids are almost equally far from any point.
+    """
+    _, distances = nearest_centroids(np.unique(points, axis=0), centroids, replicas)
+    distances = np.maximum(distances, SMALLEST_DISTANCE)
+    ratios = np.sort(distances / distances[:, :1], axis=None)
+    return float(ratios[: int((1 + share) * len(distances))][-1])
+
+
 def assign_lists(points: np.ndarray, centroids: np.ndarray, replicas: int, ratio: float) -> np.ndarray:
     """A row per point with its nearest centroid first, then those that get a replica, and -1 in unused places.
 
@@ -80,6 +91,9 @@ class CentroidGraph:
 
         The search spreads from the entry points along the links of every centroid that is selected so far, or is
         among the nearest found, and measures no other.
+
+        The centroid of a tight cluster, such as a group of copies, lies farther out than that of a loose one, so
+        distance underrates it. The measured list with the best mean inner product is therefore always among them.
         """
         seen = np.zeros(len(self.centroids), bool)
         followed = seen.copy()
@@ -96,7 +110,8 @@ class CentroidGraph:
             reached = self.links[front[~followed[front]]]
             followed[front] = True
             fresh = np.unique(reached[~seen[reached]])
-        return nodes[:selected]
+        best = np.argmax(self.centroids[nodes] @ point)
+        return nodes[:selected] if best < selected else np.append(nodes[:selected], nodes[best])
 
 
 def _halve(points: np.ndarray, count: int) -> list[np.ndarray]:

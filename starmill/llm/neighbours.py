@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from starmill.llm.centroids import CentroidGraph, assign_lists, balanced_centroids
+from starmill.llm.centroids import CentroidGraph, assign_lists, balanced_centroids, boundary_ratio
 from starmill.llm.tasks import Batches, long_array, map_batches
 from starmill.llm.top_matches import MATCHES, Matches, Vectors, merge_matches
 from starmill.storage.scratch import checkpoint, checkpoint_and_measure
@@ -52,13 +52,14 @@ class VectorIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, sample_rows: int = 32_768, replicas: int = 4, replica_ratio: float = 1.1
+        cls, vectors: DataFrame, sample_rows: int = 32_768, replicas: int = 4, replica_share: float = 0.25
     ) -> "VectorIndex":
         """Index every row of `vec_id` and `embedding` in up to `replicas` lists; see `assign_lists`.
 
         Rows take no part if the id is null, or the vector is null, empty, zero or has a null or non-finite component.
         Shorter vectors are filled up with zeros. Other columns are ignored. The centroids are fitted on at most
         `sample_rows` vectors. There are as many as the root of the row count, but at most an eighth of the sample.
+        The rows closest to a boundary are replicated, until there are about `replica_share` replicas for each row.
         """
         usable = _usable(vectors)
         squared = F.aggregate("embedding", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
@@ -67,8 +68,9 @@ class VectorIndex:
         if count:
             points = _lifted(Vectors.of(_sample(usable, count, sample_rows), dimensions).values / longest)
             centroids = balanced_centroids(points, max(min(isqrt(count), len(points) // FEWEST_SAMPLES_PER_LIST), 1))
+            replica_ratio = boundary_ratio(points, centroids, replicas, replica_share)
         else:
-            centroids = np.zeros((1, 2), np.float32)
+            centroids, replica_ratio = np.zeros((1, 2), np.float32), 1.0
 
         shared = vectors.sparkSession.sparkContext.broadcast(centroids)
         rows = _with_lists(usable, partial(_assign, shared, longest, replicas, replica_ratio))

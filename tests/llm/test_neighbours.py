@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from starmill.llm import neighbours
-from starmill.llm.centroids import CentroidGraph, assign_lists, balanced_centroids, nearest_centroids
+from starmill.llm.centroids import CentroidGraph, assign_lists, balanced_centroids, boundary_ratio, nearest_centroids
 from starmill.llm.queries import nearest_embeddings
 from starmill.llm.top_matches import Matches, Vectors
 from tests.llm.corpora import ODD_EMBEDDINGS, frame, records
@@ -88,6 +88,21 @@ def test_only_boundary_points_are_replicated():
     assert [row[row >= 0].tolist() for row in lists] == [[0], [0, 1]]
 
 
+@pytest.mark.parametrize("dimensions", [4, 16, 128])
+def test_the_share_of_replicas_holds_in_any_dimension(dimensions):
+    points = on_sphere(4000, dimensions)
+    centroids = balanced_centroids(points, 60)
+    lists = assign_lists(points, centroids, 4, boundary_ratio(points, centroids, 4, share=0.25))
+    assert (lists[:, 0] >= 0).all()
+    assert (lists >= 0).sum() / len(points) == pytest.approx(1.25, abs=0.02)
+
+
+def test_a_group_of_copies_is_read_although_loose_lists_are_nearer():
+    query, copies = np.eye(3)[0], [0.4, np.sqrt(1 - 0.4**2), 0.0]
+    centroids = np.array([[0.1, 0.0, 0.2], [0.0, 0.0, -0.2], copies])
+    assert CentroidGraph.of(centroids, np.full(3, 100)).select(query, 1.05, 20).tolist() == [0, 2]
+
+
 def test_the_graph_finds_the_lists_within_the_ratio():
     points = on_sphere(2100, 6)
     graph = CentroidGraph.of(points[:2000], np.full(2000, 10))

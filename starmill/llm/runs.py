@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.llm.tasks import long_array
-from starmill.operators.numbering import Ranges
+from starmill.operators.numbering import RANGES_PER_PARTITION, Ranges
 from starmill.session import shuffle_partitions
+from starmill.storage.scratch import checkpoint, checkpoint_and_measure
 
 
 def sort_into_runs(
@@ -19,7 +20,7 @@ def sort_into_runs(
     Runs are consecutive stretches of about equal `load`, by default the weight, one per partition. `outline` is a
     stored table of the same rows that need have only what the order, weight and load use. The order is cut into ranges
     there, and their totals, 65,536 at most, are all that is collected. `rows` is read and shuffled once. Rows that tie
-    in all of `order` share a run.
+    in all of `order` share a run; see `break_ties`.
     """
     spark = rows.sparkSession
     runs = shuffle_partitions(spark)
@@ -44,3 +45,24 @@ def sort_into_runs(
     so_far = Window.partitionBy("run").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = long_array(run_starts)[F.col("run")] + F.sum(weight).over(so_far) - weight
     return dealt.repartitionById(runs, "run").withColumn("before", before)
+
+
+def break_ties(rows: DataFrame, outline: DataFrame, order: Sequence[str], load: Column) -> list[DataFrame]:
+    """`rows` and their `outline`, with a further column to sort by, `copy`, that lets a crowd spread over runs.
+
+    A crowd is rows that tie in all of `order` and together have more than a sixteenth of a run's `load`, which bounds
+    the number of crowds. Their rows are numbered and stored, so that retried tasks agree. All others are copy 0.
+    """
+    tie, pieces = F.xxhash64(*order), shuffle_partitions(rows.sparkSession) * RANGES_PER_PARTITION
+    groups = outline.groupBy(tie.alias("crowd")).agg(F.count("*").alias("rows"), F.sum(load).alias("load"))
+    heavy = (F.col("rows") > 1) & (F.col("load") > outline.agg(F.sum(load)).scalar() / pieces)
+    crowds, found = checkpoint_and_measure(groups.where(heavy).select("crowd"), crowds=F.count("*"))
+    frames = [frame.withColumn("copy", F.lit(0).cast("long")) for frame in (rows, outline)]
+    if not found["crowds"]:
+        return frames
+
+    def join_crowds(frame: DataFrame, how: str) -> DataFrame:
+        return frame.join(F.broadcast(crowds), tie == F.col("crowd"), how)
+
+    numbered = checkpoint(join_crowds(rows, "left_semi").withColumn("copy", F.monotonically_increasing_id()))
+    return [join_crowds(frame, "left_anti").union(numbered.select(frame.columns)) for frame in frames]

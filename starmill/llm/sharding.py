@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from starmill.functions.amounts import int_divide
 from starmill.llm.hilbert import hilbert_index
-from starmill.llm.runs import sort_into_runs
+from starmill.llm.runs import break_ties, sort_into_runs
 from starmill.llm.tasks import prepare_executors
 from starmill.storage.scratch import checkpoint, checkpoint_and_measure
 
@@ -35,9 +35,9 @@ def assign_shards(
 
     Shards differ by at most one row, so some are empty if there are fewer rows. `dimensions` may have any sortable
     type; each is cut into 2 ** `bits` cells at its exact quantiles, with null lowest. `ties` orders the rows of one
-    cell, and lets a crowded cell spread over many tasks. Rows that are equal in these too take their slots in any
-    order. Columns with the names of the added ones are replaced. A row's `size`, which must not be null, only evens
-    out the tasks and files where large rows lie together.
+    cell. Rows that are equal in these too take their slots in any order, and spread over many tasks if they are many.
+    Columns with the names of the added ones are replaced. A row's `size`, which must not be null, only evens out the
+    tasks and files where large rows lie together.
     """
     axes = [f"axis_{number}" for number in range(len(dimensions))]
     keyed = rows.select(
@@ -51,8 +51,9 @@ def assign_shards(
     borders = _quantiles(outline, axes, count, 1 << bits)
 
     placed_outline = checkpoint(_on_curve(outline, borders, axes, bits))
-    on_curve = _on_curve(keyed, borders, axes, bits)
-    ordered = sort_into_runs(on_curve, placed_outline, ["curve", "ties"], F.lit(1), load=F.col("size"))
+    on_curve, order, load = _on_curve(keyed, borders, axes, bits), ["curve", "ties"], F.col("size")
+    on_curve, placed_outline = break_ties(on_curve, placed_outline, order, load)
+    ordered = sort_into_runs(on_curve, placed_outline, [*order, "copy"], F.lit(1), load)
     shard = int_divide(F.col("before") * shards, F.lit(count))
     slot = F.col("before") - int_divide(shard * count + shards - 1, F.lit(shards))
     placed = ordered.withColumn("row", F.col("row").dropFields(*ADDED_COLUMNS))

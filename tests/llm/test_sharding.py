@@ -13,8 +13,9 @@ from starmill.llm.hilbert import hilbert_index
 from starmill.llm.queries import SHARD_DIMENSIONS, document_shards
 from starmill.llm.runs import sort_into_runs
 from starmill.llm.sharding import ShardedTable, assign_shards
+from starmill.storage.scratch import checkpoint
 from tests.llm.corpora import records
-from tests.support import bag
+from tests.support import bag, largest_share
 
 
 @pytest.mark.parametrize(("dimensions", "bits"), [(1, 4), (2, 1), (2, 5), (3, 4), (4, 3), (5, 2)])
@@ -39,6 +40,16 @@ def test_a_hot_key_spreads_over_runs_with_exact_running_totals(spark):
     assert max(Counter(row.task for row in placed).values()) < 1.5 * 6000 / 8
 
 
+@pytest.mark.parametrize("repeated", ["7", "NULL"])
+def test_a_row_that_fills_half_the_table_spreads_over_tasks(spark, repeated):
+    ids = spark.range(0, 6000, 1, 3).selectExpr(f"if(id % 2 = 0, {repeated}, id) AS id")
+    rows = ids.selectExpr("id", "id % 9 AS x")
+    assigned = checkpoint(assign_shards(rows, ["x"], 40, [F.col("id")]))
+    assert largest_share(assigned) < 1.5 / 8
+    assert bag(assigned.select("id", "x").collect()) == bag(rows.collect())
+    assert bag(assigned.select("shard", "slot").collect()) == bag(product(range(40), range(150)))
+
+
 def null_first(value):
     return (value is not None, value)
 

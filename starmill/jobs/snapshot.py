@@ -13,7 +13,7 @@ from starmill.jobs.loads import refresh_silver
 from starmill.operators.lookup import Lookup
 from starmill.plans.dimensions import CUSTOMER, PRODUCT, Dimension
 from starmill.plans.layers import DEFAULT_RUN_TIME, Source, open_layers
-from starmill.plans.star import FACT_NAME
+from starmill.plans.star import FACT_NAME, sample_members
 from starmill.session import in_parallel
 from starmill.storage.warehouse import Warehouse, given_or_scratch
 
@@ -35,10 +35,10 @@ def store_star(warehouse: Warehouse) -> None:
         keys = table.read_segments(segments).select(dimension.natural_key, dimension.surrogate_key)
         return dimension.name, segments, Lookup(keys, dimension.natural_key)
 
-    lines, staged = gold.sales, {}
+    lines, sample, staged = gold.sales, sample_members(gold.sales), {}
     for name, segments, keys in in_parallel(warehouse.spark, (partial(stage, each) for each in (PRODUCT, CUSTOMER))):
         staged[name] = segments
-        lines = keys.join(lines, origin=gold.sales)
+        lines = keys.join(lines, origin=sample)
     staged[FACT_NAME] = warehouse.snapshot(FACT_NAME).stage(lines)
 
     for name, segments in staged.items():

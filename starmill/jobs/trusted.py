@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.dates import LATEST_SALES_DATE, null_future_date
 from starmill.operators.lookup import Lookup
+from starmill.operators.salting import KeySample
 from starmill.plans.layers import Layers, Source, open_layers
 from starmill.quality import rules
 from starmill.schemas import CUSTOMERS, PRODUCTS, SALES, TEXT, schema
@@ -33,7 +34,9 @@ def with_reasons(layers: Layers) -> DataFrame:
     lines = layers.silver(SALES)
     products = layers.silver(PRODUCTS).select("prd_key", F.lit(True)).distinct().toDF("sls_prd_key", "has_product")
     customers = layers.silver(CUSTOMERS).select("cst_id", F.lit(True)).toDF("sls_cust_id", "has_customer")
-    linked = Lookup(customers, "sls_cust_id").join(Lookup(products, "sls_prd_key").join(lines), origin=lines)
+    linked, sample = lines, KeySample(lines, "sls_prd_key", "sls_cust_id")
+    for known in (Lookup(products, "sls_prd_key"), Lookup(customers, "sls_cust_id")):
+        linked = known.join(linked, origin=sample)
     failed = F.concat_ws(",", *(F.when(offends, name) for name, offends in _checks().items()))
     return linked.withColumn("reasons", F.nullif(failed, F.lit("")))
 

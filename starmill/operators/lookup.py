@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.salting import HotKeys, find_hot_keys
+from starmill.operators.salting import HotKeys, KeySample, find_hot_keys
 from starmill.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, TEXT, TIMESTAMP
 from starmill.session import broadcast_limit
 from starmill.storage.scratch import checkpoint_and_measure
@@ -32,12 +32,16 @@ class Lookup:
         self.broadcast = (size["bytes"] or 0) <= broadcast_limit(rows.sparkSession)
 
     def join(
-        self, rows: DataFrame, how: str = "left", condition: Column | None = None, origin: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        how: str = "left",
+        condition: Column | None = None,
+        origin: DataFrame | KeySample | None = None,
     ) -> DataFrame:
         """Join `rows` to the lookup on the key columns, which both name alike, and on an optional `condition`.
 
         `how` is "left", "inner", "left_semi" or "left_anti". Hot keys are looked for in `origin`, which defaults
-        to `rows`; pass the table that `rows` came from if that is cheaper to read.
+        to `rows`; pass the table that `rows` came from if that is cheaper to read, or a sample that joins share.
         """
         hot = None if self.broadcast else find_hot_keys(rows if origin is None else origin, self.keys)
         return self._join(rows, hot, how, condition)

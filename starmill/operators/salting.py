@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.session import shuffle_partitions
-from starmill.storage.scratch import checkpoint_and_measure
+from starmill.session import broadcast_limit, shuffle_partitions
+from starmill.storage.scratch import checkpoint, checkpoint_and_measure
 
 SAMPLED_SHARE = 0.01
 PIECES_PER_PARTITION = 4
@@ -41,15 +42,38 @@ class HotKeys:
         return rows.join(F.broadcast(self.pieces), F.struct(*self.keys) == F.col("_key"), "left")
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+class KeySample:
+    """A sample of a table's key columns that several joins share. It is drawn when the first of them needs it."""
+
+    def __init__(self, rows: DataFrame, *columns: str):
+        self._table, self._columns = rows, columns
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The stored sample."""
+        return checkpoint(_sampled(self._table, self._columns))
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether Spark's estimate, which costs no job, puts `rows` within the broadcast limit, so that no key can hurt."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= broadcast_limit(rows.sparkSession)
+
+
+def find_hot_keys(rows: DataFrame | KeySample, keys: Sequence[str]) -> HotKeys | None:
     """The hot keys in a sample of `rows`, null among them, or None if there are none.
 
     The sample decides only where rows are joined, never which. Its result is stored, because both sides of the join
     must see the same one.
     """
-    pieces = shuffle_partitions(rows.sparkSession) * PIECES_PER_PARTITION
-    counts = rows.select(*keys).sample(SAMPLED_SHARE, seed=0).groupBy(*keys).count()
+    sample = rows.rows if isinstance(rows, KeySample) else _sampled(rows, keys)
+    pieces = shuffle_partitions(sample.sparkSession) * PIECES_PER_PARTITION
+    counts = sample.groupBy(*keys).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     needs = counts.select(F.struct(*keys).alias("_key"), F.ceil(share * pieces).cast("int").alias("_pieces"))
     hot, size = checkpoint_and_measure(needs.where(F.col("_pieces") > 1), keys=F.count("*"))
     return HotKeys(keys, hot) if size["keys"] else None
+
+
+def _sampled(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.select(*columns).sample(SAMPLED_SHARE, seed=0)

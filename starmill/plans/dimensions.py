@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from starmill.functions.codes import prefer_source
 from starmill.operators.frames import COPIES, condense
 from starmill.operators.numbering import Numbering
+from starmill.operators.salting import find_hot_keys, fits_one_task
 from starmill.schemas import (
     BIGINT,
     CATEGORIES,
@@ -98,15 +99,19 @@ class Dimension:
 
 
 def customer_rows(silver: Layer, attributes: Sequence[str]) -> DataFrame:
-    """CRM customers with their ERP rows. The CRM's gender wins unless it is unknown."""
-    customers = silver(CUSTOMERS).withColumnsRenamed(CUSTOMER_NAMES).withColumn(COPIES, F.lit(1))
-    number, cid = F.col("customer_number"), F.col("cid")
-    for place, erp in enumerate(_erp_tables(silver, attributes)):
-        # The hash changes no match. It gives both sides of each join a shuffle of their own, without which adaptive
-        # execution cannot split a number that very many customers share. It also sorts faster than the text.
-        same_number = [F.xxhash64(number, F.lit(place)) == F.xxhash64(cid, F.lit(place)), number == cid]
-        joined = customers.join(erp.withColumnRenamed(COPIES, "matches"), same_number, "left")
-        customers = joined.withColumn(COPIES, F.col(COPIES) * F.coalesce("matches", F.lit(1))).drop("cid", "matches")
+    """CRM customers with their ERP rows. The CRM's gender wins unless it is unknown.
+
+    A number that very many customers share, null included, is split over tasks. Both joins use the same shuffle.
+    """
+    customers = silver(CUSTOMERS).withColumnsRenamed(CUSTOMER_NAMES)
+    customers = customers.withColumns({"cid": F.col("customer_number"), COPIES: F.lit(1)})
+    erp_tables, keys = _erp_tables(silver, attributes), ["cid"]
+    if not fits_one_task(customers) and (shared := find_hot_keys(customers, keys)):
+        customers, keys = shared.split(customers, "salt"), ["cid", "salt"]
+        erp_tables = [shared.replicate(erp, "salt") for erp in erp_tables]
+    for erp in erp_tables:
+        joined = customers.join(erp.withColumnRenamed(COPIES, "matches"), keys, "left")
+        customers = joined.withColumn(COPIES, F.col(COPIES) * F.coalesce("matches", F.lit(1))).drop("matches")
     if "gender" in attributes:
         customers = customers.withColumn("gender", prefer_source(F.col("cst_gndr"), F.col("gender")))
     return customers.select(*attributes, COPIES)

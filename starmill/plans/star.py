@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmill.operators.frames import COPIES, condense
 from starmill.operators.lookup import Lookup
+from starmill.operators.salting import KeySample
 from starmill.plans.dimensions import CUSTOMER, PRODUCT, Dimension
 from starmill.schemas import BIGINT, DATE, INT, SALES, TEXT, Layer, schema
 from starmill.session import in_parallel
@@ -52,6 +53,11 @@ def order_lines(clean_sales: DataFrame) -> DataFrame:
     return clean_sales.selectExpr(*(f"{clean} AS {name}" for clean, name in SALES_NAMES.items()), "1L AS line_count")
 
 
+def sample_members(lines: DataFrame) -> KeySample:
+    """One sample of order lines, in which the joins to both dimensions look for their hot keys."""
+    return KeySample(lines, PRODUCT.natural_key, CUSTOMER.natural_key)
+
+
 def measure_sums() -> list[Column]:
     """Aggregates: the sum of each measure, under the measure's name."""
     return [F.sum(name).alias(name) for name in MEASURES]
@@ -138,9 +144,9 @@ class Star:
         how many it stands for, and `quantity` and `sales_amount` are their totals. Asking for both surrogate keys
         gives exactly one row per fact row. `product_number` and `customer_id` are the line's own, matched or not.
         """
-        lines = self.sales
+        lines, sample = self.sales, sample_members(self.sales)
         for lookup in self.lookups((PRODUCT, CUSTOMER), columns):
-            lines = weigh(lookup.join(lines, origin=self.sales))
+            lines = weigh(lookup.join(lines, origin=sample))
         return lines
 
     def measures(self, **line_groups: Column) -> DataFrame:

@@ -18,11 +18,14 @@ from starmill.storage.scratch import checkpoint
 from starmill.storage.warehouse import GOLD
 from tests.support import UNCOALESCED, assert_matches_sql, largest_share, plan_of, settings
 
-EAGER_TO_SPLIT = {
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-}
+# Spark neither splits nor merges tasks. Eight pieces that are hashed into only eight tasks would often collide.
+UNAIDED = {**UNCOALESCED, "spark.sql.adaptive.skewJoin.enabled": "false", "spark.sql.shuffle.partitions": "40"}
+
+
+def store(warehouse, extract, count, **values):
+    """Fill a clean table with `count` rows, of SQL expressions over `id` and of nulls."""
+    rows = warehouse.spark.range(0, count, 1, 8).withColumns({name: F.lit(None) for name in extract.clean_schema.names})
+    warehouse.silver(extract).replace(rows.withColumns({name: F.expr(value) for name, value in values.items()}))
 
 
 def columns_read(frame):
@@ -74,19 +77,20 @@ def test_large_tables_are_not_numbered_in_one_task(spark, sample_dir, as_if_larg
     assert any("Exchange hashpartitioning" in line and "row_range" in line for line in main_branch)
 
 
-@pytest.mark.parametrize(("attributes", "joins"), [([], 1), (["country"], 2), (["gender", "birthdate"], 2)])
-def test_a_customer_number_that_most_customers_share_is_split(spark, as_if_large, attributes, joins):
+@pytest.mark.parametrize(("shared", "copies"), [("0", 4), ("NULL", 1)])
+@pytest.mark.parametrize("attributes", [[], ["country"], ["gender", "birthdate"]])
+def test_a_customer_number_that_most_customers_share_is_split(spark, as_if_large, attributes, shared, copies):
     ids = spark.range(0, 40_000, 1, 8)
     erp = ids.where("id < 200").select((F.col("id") % 100).cast("string").alias("cid"))
     tables = {
-        CUSTOMERS: ids.selectExpr("id AS cst_id", "string(if(id < 100, id, 0)) AS cst_key", "'n/a' AS cst_gndr"),
+        CUSTOMERS: ids.selectExpr("id AS cst_id", f"string(if(id < 100, id, {shared})) AS cst_key", "'n/a' cst_gndr"),
         DEMOGRAPHICS: erp.selectExpr("cid", "date_from_unix_date(int(cid)) AS bdate", "reverse(cid) AS gen"),
         LOCATIONS: erp.selectExpr("cid", "reverse(cid) AS cntry"),
     }
-    with settings(spark, EAGER_TO_SPLIT):
-        rows = CUSTOMER.rows(tables.get, ["customer_id", *attributes])
-        assert [row.copies for row in rows.collect()] == [4] * 40_000
-    assert plan_of(rows).count("skew=true") == joins
+    with settings(spark, UNAIDED):
+        rows = checkpoint(CUSTOMER.rows(tables.get, ["customer_id", *attributes]))
+    assert [row.copies for row in sorted(rows.collect())] == [4] * 100 + [copies] * 39_900
+    assert largest_share(rows) < 0.4
 
 
 def test_a_view_numbers_its_rows_only_for_readers_of_the_key(spark, warehouse, sample_dir):
@@ -99,16 +103,10 @@ def test_a_view_numbers_its_rows_only_for_readers_of_the_key(spark, warehouse, s
 
 @pytest.mark.parametrize(("lines", "repeats"), [(16_000, 1), (2, 80_000)], ids=["much sold", "much repeated"])
 def test_a_hot_member_of_the_fact_view_spreads_over_tasks(spark, warehouse, as_if_large, lines, repeats):
-    def store(extract, count, **values):
-        rows = spark.range(0, count, 1, 8).withColumns({name: F.lit(None) for name in extract.clean_schema.names})
-        warehouse.silver(extract).replace(rows.withColumns({name: F.expr(value) for name, value in values.items()}))
-
-    store(CUSTOMERS, 1, cst_id="7", cst_key="'K'")
-    store(LOCATIONS, repeats, cid="'K'")
-    store(SALES, lines, sls_ord_num="id", sls_prd_key="id", sls_cust_id="7")
-    # Eight pieces that are hashed into only eight tasks would often collide by chance.
-    unaided = {**UNCOALESCED, "spark.sql.adaptive.skewJoin.enabled": "false", "spark.sql.shuffle.partitions": "40"}
-    with settings(spark, unaided):
+    store(warehouse, CUSTOMERS, 1, cst_id="7", cst_key="'K'")
+    store(warehouse, LOCATIONS, repeats, cid="'K'")
+    store(warehouse, SALES, lines, sls_ord_num="id", sls_prd_key="id", sls_cust_id="7")
+    with settings(spark, UNAIDED):
         publish.declare_warehouse(warehouse)
         fact = checkpoint(spark.table(warehouse.name(GOLD, "fact_sales")).select("order_number", "customer_key"))
     assert fact.count() == fact.dropna().distinct().count() == lines * repeats
@@ -122,7 +120,9 @@ def test_a_total_shuffles_only_the_lines_of_repeated_members(spark, larger_dir,
     assert 0 < max(rows.count() for rows in joined) < silver.silver_sales(spark, larger_dir).count() / 50
 
 
-@pytest.mark.parametrize(("query", "passes"), [(measures.total_sales, 1), (quality_report, 4), (reconcile_layers, 4)])
+@pytest.mark.parametrize(
+    ("query", "passes"), [(measures.total_sales, 1), (gold.fact_sales, 2), (quality_report, 4), (reconcile_layers, 4)]
+)
 def test_passes_over_the_order_lines(spark, sample_dir, as_if_large, query, passes):
     raw, read = open_layers(spark, sample_dir).bronze, spark.sparkContext.accumulator(0)
 

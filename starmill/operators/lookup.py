@@ -15,8 +15,10 @@ BYTES_PER_FIELD = 8
 
 # The size, in words of 64 bits, of the Bloom filter that stands for the keys of a lookup of any size.
 FILTER_WORDS = 1 << 21
+# With this many keys in it, nearly a third of the rows without a match pass the filter.
+MOST_FILTERED_KEYS = 50_000_000
 
-LEFT_SALT, RIGHT_SALT = "_left_salt", "_right_salt"
+LEFT_SALT, RIGHT_SALT, MAY_MATCH = "_left_salt", "_right_salt", "_may_match"
 
 
 class Lookup:
@@ -28,8 +30,10 @@ class Lookup:
 
     def __init__(self, rows: DataFrame, *keys: str):
         self.keys = keys
-        self.rows, size = checkpoint_and_measure(rows.dropna(subset=keys), bytes=F.sum(_row_bytes(rows)))
+        keyed = rows.dropna(subset=keys)
+        self.rows, size = checkpoint_and_measure(keyed, bytes=F.sum(_row_bytes(rows)), rows=F.count("*"))
         self.broadcast = (size["bytes"] or 0) <= broadcast_limit(rows.sparkSession)
+        self._fits_filter = size["rows"] <= MOST_FILTERED_KEYS
 
     def join(
         self,
@@ -46,6 +50,23 @@ class Lookup:
         hot = None if self.broadcast else find_hot_keys(rows if origin is None else origin, self.keys)
         return self._join(rows, hot, how, condition)
 
+    def join_sparse(self, rows: DataFrame, how: str, origin: DataFrame | None = None) -> DataFrame:
+        """The result of `join`, for `rows` of which few have a match: only those that may have one are shuffled.
+
+        The keys must have the same types on both sides. To keep the other rows, "left" and "left_anti" read `rows`
+        once more, so it must give the same rows each time.
+        """
+        if self.broadcast or not self._fits_filter:
+            return self.join(rows, how, origin=origin)
+
+        def sifted(frame: DataFrame, may_match: bool) -> DataFrame:
+            return self._screened(frame).where(F.col(MAY_MATCH) == may_match).drop(MAY_MATCH)
+
+        joined = self.join(sifted(rows, True), how, origin=None if origin is None else sifted(origin, True))
+        if how in ("inner", "left_semi"):
+            return joined
+        return joined.unionByName(sifted(rows, False), allowMissingColumns=True)
+
     def join_totals(self, totals: DataFrame) -> DataFrame:
         """Left-join rows that were summed per key, and so have no hot keys to look for."""
         return self._join(totals, None, "left", None)
@@ -55,13 +76,17 @@ class Lookup:
 
         Such rows can then be summed into few before they are joined.
         """
+        blanked = {key: F.when(F.col(MAY_MATCH), F.col(key)) for key in self.keys}
+        return self._screened(rows).withColumns(blanked).drop(MAY_MATCH)
+
+    def _screened(self, rows: DataFrame) -> DataFrame:
+        """Adds whether each row passes the Bloom filter, as all rows with a match do."""
         mixed = F.xxhash64(*self.keys)
         word = F.pmod(mixed, F.lit(FILTER_WORDS))
         bits = _bit(F.shiftrightunsigned(mixed, 58)).bitwiseOR(_bit(F.shiftrightunsigned(mixed, 52) % 64))
         bloom = self.rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-        may_match = F.col("_bits").bitwiseAND(bits) == bits
         filtered = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
-        return filtered.withColumns({key: F.when(may_match, F.col(key)) for key in self.keys}).drop("_word", "_bits")
+        return filtered.withColumn(MAY_MATCH, F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)).drop("_word", "_bits")
 
     @cached_property
     def _own_hot_keys(self) -> HotKeys | None:

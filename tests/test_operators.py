@@ -19,7 +19,7 @@ from starmill.operators.numbering import COPIES_PER_PIECE, Numbering
 from starmill.operators.ordering import first_ranks, sort_with_repeats
 from starmill.operators.validity import rebuild_validity
 from starmill.session import BROADCAST_LIMIT_SETTING, ONE_TASK_SETTING
-from tests.support import UNCOALESCED, bag, largest_share, plan_of, rows_of, settings
+from tests.support import UNCOALESCED, bag, largest_share, plan_of, rows_of, settings, shuffled_rows
 
 FEW_EXAMPLES = hypothesis_settings(max_examples=10, deadline=None, database=None, derandomize=True)
 
@@ -96,6 +96,24 @@ def test_salted_lookup_equals_a_plain_join(spark, as_if_large, how):
     assert bag(joined.collect()) == bag(rows.join(lookup, "key", how).select(joined.columns).collect())
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_sparse_lookup_equals_a_plain_join_and_leaves_misses_unshuffled(spark, as_if_large, how):
+    rows = spark.range(0, 6000, 1, 8).selectExpr("id", "CASE id % 60 WHEN 0 THEN 5 WHEN 1 THEN NULL ELSE id END AS key")
+    lookup = spark.createDataFrame([(5, "x"), (5, "y"), (7, "z"), (None, "n"), (-9, "u")], "key bigint, label string")
+    joined = Lookup(lookup, "key").join_sparse(rows, how)
+    assert bag(joined.collect()) == bag(rows.join(lookup, "key", how).select(joined.columns).collect())
+    assert 100 < shuffled_rows(joined) < 300
+
+
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_sparse_lookup_is_exact_when_misses_pass_its_filter(spark, as_if_large, monkeypatch, how):
+    monkeypatch.setattr("starmill.operators.lookup.FILTER_WORDS", 2)
+    rows, lookup = spark.range(2000).selectExpr("nullif(id, 3) AS key"), spark.range(80).selectExpr("id AS key", "id")
+    joined = Lookup(lookup, "key").join_sparse(rows, how)
+    assert bag(joined.collect()) == bag(rows.join(lookup, "key", how).collect())
+    assert 500 < shuffled_rows(joined) < 2000
+
+
 @pytest.mark.parametrize("hot", ["5", "NULL"])
 def test_salted_lookup_spreads_a_hot_key(spark, as_if_large, hot):
     rows = spark.range(0, 60_000, 1, 32).selectExpr(f"if(id % 2 = 0, {hot}, id) AS key")

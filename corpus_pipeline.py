@@ -1,9 +1,12 @@
 """From raw documents to packed training sequences: quality, language, near duplicates, benchmark leaks, packing.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder. Its result is
-written as Parquet and read again, so a lost executor never sends the job back further than one stage.
+written as Parquet and read again, so a lost executor never sends the job back further than one stage, and
+a run that broke off can be resumed after its last finished stage.
 """
 
+from itertools import chain, count
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.llm import queries
@@ -11,8 +14,12 @@ from starmill.llm.decontamination import drop_leaks
 from starmill.llm.language import keep_languages
 from starmill.llm.quality import keep_good
 from starmill.llm.simhash import drop_near_duplicates
+from starmill.storage.files import Folder, as_pattern
 from starmill.storage.scratch import new_folder
 
+# The file with which Spark marks a folder that it has written completely.
+FINISHED = "_SUCCESS"
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality model rejects, and with them all null and blank texts.
@@ -54,15 +61,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None, resume: bool = False) -> DataFrame:
     """Apply all stages to the documents of the corpus folder `sf_dir`, and return the packed pieces.
 
     Every stage's result stays under its name in `folder`, by default a new one under `spark.checkpoint.dir`. All but
     the last have exactly the columns of the documents, extra ones included. No documents give no pieces.
+
+    A folder that an earlier run wrote to is refused, unless `resume` says that this is the same run on the same
+    corpus. Its finished stages are then read instead of computed.
     """
-    folder = folder or new_folder(spark, "corpus")
+    results = Folder(spark, folder or new_folder(spark, "corpus"))
+    if not resume and any(results.holds(name) for name, _ in STAGES):
+        raise FileExistsError(f"{results.path} holds stages of an earlier run; resume it or name a new folder")
     docs = queries.corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        attempt = _current_attempt(results, name)
+        if not results.holds(attempt):
+            stage(spark, docs, sf_dir).write.parquet(f"{results.path}/{attempt}")
+        docs = spark.read.parquet(as_pattern(f"{results.path}/{attempt}"))
     return docs
+
+
+def _current_attempt(results: Folder, stage: str) -> str:
+    """The first of `stage`, `stage-2` and so on that is finished or unused. What a broken attempt left is not read."""
+    attempts = chain([stage], (f"{stage}-{number}" for number in count(2)))
+    return next(name for name in attempts if results.holds(f"{name}/{FINISHED}") or not results.holds(name))

@@ -64,3 +64,24 @@ def test_odd_rows_pass_through_all_stages(spark, odd_corpus):
 
 def test_nothing_is_left_of_rows_of_nulls(spark, null_corpus):
     assert corpus_pipeline.run(spark, null_corpus).isEmpty()
+
+
+def test_a_broken_run_resumes_after_its_last_finished_stage(spark, odd_corpus, tmp_path, monkeypatch):
+    started = []
+
+    def stage(name, condition):
+        return name, lambda spark, docs, corpus: started.append(name) or docs.select("doc_id").where(condition)
+
+    def run(condition, **options):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first", "doc_id > 0"), stage("second", condition)])
+        return sorted(row.doc_id for row in corpus_pipeline.run(spark, odd_corpus, str(tmp_path), **options).collect())
+
+    with pytest.raises(Exception, match="broken off"):
+        run("raise_error('broken off') IS NULL")
+    (tmp_path / "second").mkdir(exist_ok=True)
+    pq.write_table(pa.table({"doc_id": [1]}), tmp_path / "second" / "left-over.parquet")
+
+    with pytest.raises(FileExistsError):
+        run("doc_id < 4")
+    assert run("doc_id < 4", resume=True) == run("doc_id < 4", resume=True) == [1, 2, 3]
+    assert started == ["first", "second", "second"]

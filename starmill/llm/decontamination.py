@@ -7,6 +7,9 @@ upper bound sets the length of signature at which the containment threshold stil
 Signatures use one permutation (Li et al., 2012): the hash range is cut into bins, and a set's signature is its smallest
 hash in each. Only bins that are not empty are written out. A document and an item are candidates if enough bins have
 the same minimum in both, and each candidate is verified on the whole sets of shingles.
+
+The items' signatures are broadcast while their measured size allows. Beyond that, a Bloom filter of fixed size stands
+for them, so that only the minima that may match are shuffled, and only the texts of likely candidates.
 """
 
 from collections.abc import Callable
@@ -88,9 +91,9 @@ def _leaks(docs: DataFrame, items: DataFrame, rule: Containment) -> DataFrame:
     candidates = _candidates(texts, distinct, rule, rule.spare_bits(sizes["smallest"] or 1))
 
     suspected = Lookup(Lookup(distinct, "item").join(candidates, "inner"), *ROW_KEYS)
-    suspects = suspected.join(texts, "left_semi").withColumn("doc_set", _shingles(F.col("text"), rule)).drop("text")
+    suspects = suspected.join_sparse(texts, "left_semi").withColumn("doc_set", _shingles(F.col("text"), rule))
     shared = F.size(F.array_intersect("doc_set", "item_set")).alias("shared_shingles")
-    pairs = suspected.join(suspects, "inner", origin=texts)
+    pairs = suspected.join(suspects.drop("text"), "inner", origin=texts)
     verified = checkpoint(pairs.select("doc_id", *ROW_KEYS, "item_id", "item_copies", shared, "item_shingles"))
     measured = verified.withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
     return measured.where(F.col("containment") >= rule.threshold).distinct()
@@ -100,7 +103,7 @@ def _candidates(texts: DataFrame, items: DataFrame, rule: Containment, spare_bit
     """The pairs of a document and an item whose signatures, at the length of its partition, agree in enough bins."""
     index = Lookup(_item_index(items, rule, spare_bits), "minimum")
     sample = _signatures(texts.sample(SHARE_SEARCHED_FOR_HOT_KEYS, seed=0), rule, spare_bits)
-    met = index.join(_signatures(texts, rule, spare_bits), "inner", origin=sample)
+    met = index.join_sparse(_signatures(texts, rule, spare_bits), "inner", origin=sample)
     agreeing = met.where(_opens_bin(F.col("minimum"), F.col("previous"), F.col("bin_bits")))
     counted = agreeing.groupBy(*ROW_KEYS, "item", "needed").count()
     return checkpoint(counted.where(F.col("count") >= F.col("needed")).select(*ROW_KEYS, "item"))

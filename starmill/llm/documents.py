@@ -33,4 +33,4 @@ def one_of_each(docs: DataFrame, listed: DataFrame) -> DataFrame:
 
 def _join_listed(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     keyed = docs.select(F.struct("*").alias("row"), *row_keys())
-    return Lookup(listed.select(*ROW_KEYS), *ROW_KEYS).join(keyed, how)
+    return Lookup(listed.select(*ROW_KEYS), *ROW_KEYS).join_sparse(keyed, how)

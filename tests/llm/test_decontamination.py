@@ -7,7 +7,7 @@ from starmill.llm import decontamination
 from starmill.llm.decontamination import Containment, drop_leaks, find_leaks
 from starmill.llm.queries import benchmark_leaks, corpus_table
 from tests.llm.corpora import LEAKED_ITEM, frame, prose, records
-from tests.support import bag, plan_of, rows_of
+from tests.support import bag, plan_of, rows_of, shuffled_rows
 
 
 def shingles(text):
@@ -50,6 +50,23 @@ def test_a_template_in_all_items_and_documents_hides_and_invents_no_leak(spark):
     assert bag(found.collect()) == brute_force(docs, items)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_clean_documents_are_not_shuffled_when_the_items_are_too_many_to_broadcast(spark, monkeypatch):
+    items = [(number, prose(f"item {number}", 14)) for number in range(3)]
+    clean = [(number, prose(number, 100)) for number in range(2000)]
+    docs = frame(spark, "documents", [*clean, (-1, f"{prose('leak', 50)} {items[0][1]}")])
+    moved, checkpoint = [], decontamination.checkpoint
+
+    def measured_checkpoint(rows):
+        moved.append(shuffled_rows(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(decontamination, "checkpoint", measured_checkpoint)
+    kept = drop_leaks(docs, frame(spark, "benchmark", items)).select("doc_id", "text")
+    assert bag(kept.collect()) == bag(clean)
+    assert sum(moved) + shuffled_rows(kept) < len(clean) / 4
+
+
 def test_odd_rows_without_any_python(spark, odd_corpus, monkeypatch):
     plans, checkpoint = [], decontamination.checkpoint
     monkeypatch.setattr(decontamination, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))

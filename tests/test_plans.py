@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from starmill.analytics import breakdowns, measures, rankings
 from starmill.jobs import loads, publish
 from starmill.operators.lookup import Lookup
-from starmill.plans import gold, silver
+from starmill.operators.numbering import Numbering
+from starmill.plans import gold, silver, views
 from starmill.plans.dimensions import CUSTOMER
 from starmill.plans.layers import Layers, open_layers
 from starmill.quality import duplicates
 from starmill.quality.report import quality_report, reconcile_layers
 from starmill.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, SALES
 from starmill.storage.scratch import checkpoint
-from starmill.storage.warehouse import GOLD
+from starmill.storage.warehouse import GOLD, SILVER
 from tests.support import UNCOALESCED, assert_matches_sql, largest_share, plan_of, settings
 
 # Spark neither splits nor merges tasks. Eight pieces that are hashed into only eight tasks would often collide.
@@ -93,6 +94,21 @@ def test_a_customer_number_that_most_customers_share_is_split(spark, as_if_large
     assert largest_share(rows) < 0.4
 
 
+@pytest.mark.parametrize(("shared", "country"), [("0", "0"), ("NULL", None)])
+def test_a_shared_customer_number_is_split_in_the_view(spark, warehouse, as_if_large, monkeypatch, shared, country):
+    store(warehouse, CUSTOMERS, 40_000, cst_id="id", cst_key=f"string(if(id < 100, id, {shared}))")
+    store(warehouse, DEMOGRAPHICS, 200, cid="string(id % 100)")
+    store(warehouse, LOCATIONS, 200, cid="string(id % 100)", cntry="string(id % 100)")
+    # Without the numbering, which shuffles once more, the rows lie where they were joined.
+    monkeypatch.setattr(Numbering, "view_sql", lambda numbering, rows, *others: rows)
+    joins = views.customers_sql(lambda extract: warehouse.name(SILVER, extract.table), 40)
+    with settings(spark, UNAIDED):
+        rows = checkpoint(spark.sql(joins).select("customer_id", "country", "copies"))
+    expected = [(str(number), 4) for number in range(100)] + [(country, 4 if country else 1)] * 39_900
+    assert [row[1:] for row in sorted(rows.collect())] == expected
+    assert largest_share(rows) < 0.2
+
+
 def test_a_view_numbers_its_rows_only_for_readers_of_the_key(spark, warehouse, sample_dir):
     loads.load_silver(spark, sample_dir, warehouse)
     publish.publish_views(warehouse)

@@ -14,7 +14,7 @@ from starmill.operators.as_of import as_of_join
 from starmill.operators.components import connected_components
 from starmill.operators.cooccurrence import block_pairs, frequent_pairs
 from starmill.operators.cube import exact_cube
-from starmill.operators.lookup import Lookup
+from starmill.operators.lookup import Lookup, join_all
 from starmill.operators.numbering import COPIES_PER_PIECE, Numbering
 from starmill.operators.ordering import first_ranks, sort_with_repeats
 from starmill.operators.validity import rebuild_validity
@@ -138,6 +138,29 @@ def test_a_hot_key_of_the_lookup_is_spread(spark, as_if_large):
         assert largest_share(joined) < 0.25
 
 
+def test_a_sparse_lookup_matches_keys_of_another_type(spark, as_if_large):
+    lookup = Lookup(spark.range(3).selectExpr("int(id) AS id"), "id")
+    assert sorted(rows_of(lookup.join_sparse(spark.range(9), "left_semi"))) == [(0,), (1,), (2,)]
+
+
+def test_only_rows_that_miss_the_broadcast_part_of_a_lookup_are_shuffled(spark):
+    key = "CASE id % 20 WHEN 0 THEN id WHEN 1 THEN NULL ELSE id % 7 END AS key"
+    rows = spark.range(0, 20_000, 1, 4).selectExpr(key, "id")
+    labels = spark.range(1200).selectExpr("id % 1000 AS key", "id AS label")
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "5000"}):
+        joined = join_all(rows, [Lookup(labels, "key")])
+        assert bag(joined.collect()) == bag(rows.join(labels, "key", "left").collect())
+        assert 0 < shuffled_rows(joined) < 4000
+
+
+def test_a_long_table_passes_hash_tables_of_bounded_size_unsorted(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("starmill.operators.lookup.HASHED_BYTES", 25_000)
+    joined = join_all(spark.range(19_999, 20_001), [Lookup(spark.range(20_000).selectExpr("id", "-id AS label"), "id")])
+    assert sorted(rows_of(joined)) == [(19_999, -19_999), (20_000, None)]
+    assert "Sort" not in plan_of(joined)
+    assert joined.rdd.getNumPartitions() == 20
+
+
 def test_a_lookup_without_hot_keys_is_not_salted(spark, as_if_large):
     assert "_salt" not in plan_of(Lookup(spark.range(100), "id").join(spark.range(60_000), "left_semi"))
 

@@ -89,6 +89,27 @@ def test_keys_keep_their_owners_and_orphans_gain_keys(spark, warehouse, tmp_path
     assert sorted(rows_of(customers["customer_key", "customer_id"])) == [(1, 5), (2, 2), (3, 9)]
 
 
+def test_a_merge_renews_only_changed_members_and_rewrites_no_quarter_for_an_orphan(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    folder = write_tables(
+        tmp_path,
+        crm_cust_info=[customer(5, "Old")],
+        crm_cust_delta=[customer(2, "Late")],
+        crm_prd_info=[product(1, "M", 3)],
+        crm_sales_details=[line("kept", "M", 5), line("orphan", "M", 2)],
+    )
+    renewed, latest = [], stable_star.latest_per_key
+    monkeypatch.setattr(stable_star, "latest_per_key", lambda rows, *by: renewed.append(rows) or latest(rows, *by))
+    merged = stable_star.merge_star(spark, folder, warehouse)
+    assert sorted(rows_of(merged["order_number", "last_name"])) == [("kept", "Old"), ("orphan", "Late")]
+    assert sum(rows.count() for rows in renewed) == 1
+
+    fact = stable_star.stable_fact(warehouse)
+    first_written = fact.read_segments([segment for segment in fact.locations() if "/v000001-" in segment])
+    assert rows_of(first_written.select("order_number")) == [("kept",)]
+
+
 def test_a_back_dated_record_splits_a_version(spark, tmp_path):
     folder = write_tables(
         tmp_path,

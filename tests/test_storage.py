@@ -16,7 +16,7 @@ from starmill.storage.dataset import Dataset, SegmentMissing, Version, supersede
 from starmill.storage.files import Folder
 from starmill.storage.scratch import new_folder, shared_folder
 from starmill.storage.warehouse import CONTROL
-from tests.support import rows_of
+from tests.support import rows_of, shuffled_rows
 
 NUMBERS = schema(id=BIGINT)
 
@@ -60,6 +60,15 @@ def test_upsert_rewrites_only_the_segments_that_it_touches(spark, numbers):
     assert set(superseded(spark, [numbers.folder])) == before - set(numbers.locations())
 
 
+def test_upsert_leaves_kept_rows_unshuffled_when_its_keys_are_not_broadcast(spark, numbers, as_if_large, monkeypatch):
+    numbers.replace(spark.range(5000))
+    staged, stage = [], Dataset.stage
+    monkeypatch.setattr(Dataset, "stage", lambda table, rows, split_by: staged.append(rows) or stage(table, rows))
+    numbers.upsert(spark.range(9000, 9001), F.col("id"), Lookup(spark.range(10), "id"))
+    assert ids(numbers.read()) == [*range(10, 5000), 9000]
+    assert shuffled_rows(*staged) < 100
+
+
 def test_upsert_finds_rows_below_a_folder_with_an_awkward_name(spark, numbers):
     numbers.replace(spark.range(3))
     numbers.upsert(spark.range(7, 8), F.col("id"), Lookup(spark.range(1, 2), "id"))

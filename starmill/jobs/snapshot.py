@@ -10,10 +10,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.jobs.loads import refresh_silver
-from starmill.operators.lookup import Lookup
+from starmill.operators.lookup import Lookup, join_all
 from starmill.plans.dimensions import CUSTOMER, PRODUCT, Dimension
 from starmill.plans.layers import DEFAULT_RUN_TIME, Source, open_layers
-from starmill.plans.star import FACT_NAME, sample_members
+from starmill.plans.star import FACT_NAME
 from starmill.session import in_parallel
 from starmill.storage.warehouse import Warehouse, given_or_scratch
 
@@ -35,11 +35,11 @@ def store_star(warehouse: Warehouse) -> None:
         keys = table.read_segments(segments).select(dimension.natural_key, dimension.surrogate_key)
         return dimension.name, segments, Lookup(keys, dimension.natural_key)
 
-    lines, sample, staged = gold.sales, sample_members(gold.sales), {}
+    staged, lookups = {}, []
     for name, segments, keys in in_parallel(warehouse.spark, (partial(stage, each) for each in (PRODUCT, CUSTOMER))):
         staged[name] = segments
-        lines = keys.join(lines, origin=sample)
-    staged[FACT_NAME] = warehouse.snapshot(FACT_NAME).stage(lines)
+        lookups.append(keys)
+    staged[FACT_NAME] = warehouse.snapshot(FACT_NAME).stage(join_all(gold.sales, lookups))
 
     for name, segments in staged.items():
         warehouse.snapshot(name).commit(segments)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.frames import COPIES, condense
-from starmill.operators.lookup import Lookup
+from starmill.operators.lookup import Lookup, join_all
 from starmill.operators.salting import KeySample
 from starmill.plans.dimensions import CUSTOMER, PRODUCT, Dimension
 from starmill.schemas import BIGINT, DATE, INT, SALES, TEXT, Layer, schema
@@ -144,10 +144,7 @@ class Star:
         how many it stands for, and `quantity` and `sales_amount` are their totals. Asking for both surrogate keys
         gives exactly one row per fact row. `product_number` and `customer_id` are the line's own, matched or not.
         """
-        lines, sample = self.sales, sample_members(self.sales)
-        for lookup in self.lookups((PRODUCT, CUSTOMER), columns):
-            lines = weigh(lookup.join(lines, origin=sample))
-        return lines
+        return join_all(self.sales, self.lookups((PRODUCT, CUSTOMER), columns), after_each=weigh)
 
     def measures(self, **line_groups: Column) -> DataFrame:
         """Rows whose measures add up to the fact's, within each value of some expressions over the lines."""

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.frames import condense
-from starmill.operators.lookup import Lookup
+from starmill.operators.lookup import Lookup, join_all
 from starmill.plans.dimensions import CUSTOMER, PRODUCT, Dimension
 from starmill.plans.star import FACT_NAME, FACT_SCHEMA, Star, join_order, measure_sums
 from starmill.schemas import BIGINT, Layer
@@ -37,12 +37,12 @@ class StoredStar(Star):
         """The stored fact with the given dimension columns."""
         if NOT_STORED.intersection(columns):
             return super().lines(*columns)
-        fact = self._stored(FACT_NAME)
-        lines = fact.withColumn("line_count", F.lit(1).cast(BIGINT))
-        for dimension in (PRODUCT, CUSTOMER):
-            if (described := self._described(dimension, columns)) is not None:
-                lines = Lookup(described, dimension.surrogate_key).join(lines, origin=fact)
-        return lines
+        lookups = [
+            Lookup(described, dimension.surrogate_key)
+            for dimension in (PRODUCT, CUSTOMER)
+            if (described := self._described(dimension, columns)) is not None
+        ]
+        return join_all(self._stored(FACT_NAME).withColumn("line_count", F.lit(1).cast(BIGINT)), lookups)
 
     def measures(self, **line_groups: Column) -> DataFrame:
         """The stored fact with some expressions over its lines."""

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmill.analytics import breakdowns, measures, rankings
-from starmill.jobs import loads, publish
+from starmill.jobs import exports, loads, publish
 from starmill.operators.lookup import Lookup
 from starmill.operators.numbering import Numbering
 from starmill.plans import gold, silver, views
@@ -15,9 +15,10 @@ from starmill.plans.layers import Layers, open_layers
 from starmill.quality import duplicates
 from starmill.quality.report import quality_report, reconcile_layers
 from starmill.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, SALES
+from starmill.session import BROADCAST_LIMIT_SETTING
 from starmill.storage.scratch import checkpoint
 from starmill.storage.warehouse import GOLD, SILVER
-from tests.support import UNCOALESCED, assert_matches_sql, largest_share, plan_of, settings
+from tests.support import UNCOALESCED, assert_matches_sql, largest_share, plan_of, settings, shuffled_rows, write_tables
 
 # Spark neither splits nor merges tasks. Eight pieces that are hashed into only eight tasks would often collide.
 UNAIDED = {**UNCOALESCED, "spark.sql.adaptive.skewJoin.enabled": "false", "spark.sql.shuffle.partitions": "40"}
@@ -136,6 +137,21 @@ def test_a_total_shuffles_only_the_lines_of_repeated_members(spark, larger_dir,
     assert 0 < max(rows.count() for rows in joined) < silver.silver_sales(spark, larger_dir).count() / 50
 
 
+def test_an_export_shuffles_most_lines_once_when_no_dimension_fits_a_broadcast(spark, tmp_path, monkeypatch):
+    sold = [(f"O{n}", f"P{n % 5 if n % 20 else n // 20}", n % 1100, *[20240115] * 3, 2, 1, 2) for n in range(10_000)]
+    folder = write_tables(
+        tmp_path,
+        crm_cust_info=[(n, f"K{n}", None, None, "S", "F", None) for n in range(1000)],
+        crm_prd_info=[(n, f"AA-B{n // 300}-P{n % 300}", f"P{n}", n, "R", None, None) for n in range(301)],
+        crm_sales_details=sold,
+    )
+    written, export = [], exports.export_parquet
+    monkeypatch.setattr(exports, "export_parquet", lambda rows, path: written.append(rows) or export(rows, path))
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "5000"}):
+        assert_matches_sql(exports.export_dashboard_sales(spark, folder), folder, "export_dashboard_sales")
+        assert shuffled_rows(*written) < 1.5 * len(sold)
+
+
 @pytest.mark.parametrize(
     ("query", "passes"), [(measures.total_sales, 1), (gold.fact_sales, 2), (quality_report, 4), (reconcile_layers, 4)]
 )

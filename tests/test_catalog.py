@@ -72,6 +72,19 @@ def test_marts_are_views_apart_from_the_layers_and_follow_a_reload(spark, wareho
         assert_matches_sql(spark.table(warehouse.name(MARTS, view)), odd_dir, view)
 
 
+def test_marts_are_counted_without_storing_the_fact_or_joining_it_twice(spark, warehouse, odd_dir, monkeypatch):
+    frame = type(spark.range(0))
+    stored, store = [], frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: stored.extend(rows.columns) or store(rows))
+    assert_matches_sql(marts.publish_marts(spark, odd_dir, warehouse), odd_dir, "published_marts")
+    assert "order_number" not in stored
+    assert "Join" not in plan_of(spark.table(warehouse.name(MARTS, "fact_orders")).select("order_number", "due_date"))
+
+
+def test_marts_of_empty_tables_count_nothing(spark, empty_dir, as_if_large):
+    assert_matches_sql(marts.publish_marts(spark, empty_dir), empty_dir, "published_marts")
+
+
 def test_a_managed_table_of_the_same_name_is_never_dropped(spark, warehouse):
     name = warehouse.silver(SALES).name
     spark.range(3).write.saveAsTable(name)
